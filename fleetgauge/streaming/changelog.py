@@ -1,0 +1,137 @@
+"""The changelog of window results: one row when a window fires, and one for every late reading."""
+
+from __future__ import annotations
+
+import math
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from fleetgauge.functions import sketches
+from fleetgauge.functions.numbers import floor_div
+from fleetgauge.functions.validity import is_valid_event
+from fleetgauge.functions.windows import window_bounds
+from fleetgauge.operators.event_clock import revisions_caused
+from fleetgauge.operators.scans import scan, sum_before
+from fleetgauge.operators.sliding import sketch_panes
+from fleetgauge.schemas import READING_ORDER
+from fleetgauge.settings import JobSettings, Windows
+from fleetgauge.sources.dataset import Dataset
+from fleetgauge.sources.tables import BatchLog
+from fleetgauge.sources.topics import Consumer, Topic
+from fleetgauge.sources.workspace import new_folder, run_together, staged
+from fleetgauge.streaming.live_windows import LiveWindows
+from fleetgauge.streaming.replay import replay
+from fleetgauge.streaming.state import BatchState
+
+FIRINGS = (
+    "device_id string, window_end timestamp, revision int, sample_count bigint, percentile95 double"
+)
+
+_WINDOW = ["device_id", "window"]
+_FIRST_COUNTS = "device_id string, window bigint, first_count bigint"
+# Firings whose counts lie this close share one estimate, which moves its rank by at most 0.5 %.
+# A window then needs a number of estimates that grows with the logarithm of its late readings.
+_STEP_GROWTH = 1.005
+_LONGEST_STEP = 100_000
+
+
+def start_changelog(
+    spark: SparkSession,
+    topic: Topic,
+    consumer: Consumer,
+    changelog: BatchLog,
+    settings: JobSettings = JobSettings(),
+) -> StreamingQuery:
+    """Append every firing of every window of a reading stream, numbered by ``revision``."""
+
+    def process(readings: DataFrame, batch_id: int) -> None:
+        state = BatchState(spark, consumer, batch_id)
+        live = LiveWindows(readings, READING_ORDER, state, settings)
+        run_together(spark, partial(_log_firings, live, state, changelog, settings), live.hand_on)
+
+    return consumer.run(topic.subscribe(spark, consumer).where(is_valid_event()), process)
+
+
+def stream_window_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the archive and return the whole changelog."""
+    changelog = BatchLog(spark, new_folder(spark, "changelog"), FIRINGS)
+    job = partial(start_changelog, spark, changelog=changelog)
+    replay(Dataset(spark, data_dir).readings(), "received_at", job)
+    return changelog.read()
+
+
+def _log_firings(
+    live: LiveWindows, state: BatchState, changelog: BatchLog, settings: JobSettings
+) -> None:
+    """Each later firing adds one reading, so the count at the first one is enough to number them."""
+    known = state.rows("first_counts", _FIRST_COUNTS)
+    with (
+        staged(revisions_caused(live.arrivals).select(*_WINDOW, *READING_ORDER, "value")) as late,
+        staged(_before_late_readings(live.samples, late, known, settings.windows)) as bases,
+    ):
+        first = live.percentiles(live.newly_due.start, live.newly_due.stop, "first_on_time")
+        firings = first.withColumn("revision", F.lit(1)).unionByName(
+            _late_firings(late, bases, settings.fraction)
+        )
+        counts = known.unionByName(bases.select(*known.columns))
+        live_counts = counts.where(F.col("window") >= live.oldest_live).distinct()
+        window_end = window_bounds(settings.windows)[1]
+        run_together(
+            state.spark,
+            lambda: changelog.append(firings.select("*", window_end), state.batch_id),
+            lambda: state.keep_rows("first_counts", _FIRST_COUNTS, live_counts),
+        )
+
+
+def _before_late_readings(
+    samples: DataFrame, late: DataFrame, known: DataFrame, windows: Windows
+) -> DataFrame:
+    """What each revised window held before this batch's late readings, and its ``first_count``."""
+    revised = late.select(*_WINDOW).distinct()
+    panes_of = F.sequence(F.col("window"), F.col("window") + (windows.overlap - 1))
+    wanted, pane = revised.withColumn("last_window", F.explode(panes_of)), ["device_id", "last_window"]
+    on_time = samples.withColumn("first_window", F.col("first_on_time"))
+    held = (
+        sketch_panes(on_time.join(wanted, pane, "left_semi"), ["device_id"])
+        .join(wanted, pane)
+        .where(F.col("first_window") <= F.col("window"))
+        .groupBy(*_WINDOW)
+        .agg(sketches.merge_all("sketch").alias("sketch"))
+    )
+    return (
+        revised.join(held, _WINDOW, "left")
+        .join(known, _WINDOW, "left")
+        .withColumn("base_count", F.coalesce(sketches.sketch_count("sketch"), F.lit(0)))
+        .withColumn("first_count", F.coalesce("first_count", F.greatest("base_count", F.lit(1))))
+    )
+
+
+def _late_firings(late: DataFrame, bases: DataFrame, fraction: float) -> DataFrame:
+    """One firing per late reading, from a running merge of the base and the readings so far."""
+    count = F.col("sample_count")
+    steps = (
+        scan(late, _WINDOW, READING_ORDER, {"earlier": sum_before(F.lit(1))})
+        .join(bases.drop("sketch"), _WINDOW)
+        .withColumn("sample_count", F.col("base_count") + F.col("earlier") + 1)
+        .groupBy(*_WINDOW, "first_count", _step(count).alias("step"))
+        .agg(
+            sketches.sketch_of("value").alias("sketch"),
+            F.sequence(F.min(count), F.max(count)).alias("counts"),
+        )
+    )
+    base_first = Window.partitionBy(*_WINDOW).orderBy(F.asc_nulls_first("step"))
+    estimate = sketches.sketch_quantile(sketches.merge_all("sketch").over(base_first), fraction)
+    return (
+        steps.unionByName(bases.select(*_WINDOW, "sketch").dropna(), allowMissingColumns=True)
+        .withColumn("percentile95", estimate)
+        .withColumn("sample_count", F.explode("counts"))
+        .withColumn("revision", (count - F.col("first_count") + 1).cast("int"))
+        .select(*_WINDOW, "revision", "sample_count", "percentile95")
+    )
+
+
+def _step(count: Column) -> Column:
+    return F.floor(F.log(count) / math.log(_STEP_GROWTH)) + floor_div(count, _LONGEST_STEP)

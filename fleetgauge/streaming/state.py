@@ -1,0 +1,58 @@
+"""State that one micro-batch hands to the next, kept as tables inside the consumer's checkpoint.
+
+The jobs that use this need what Spark's keyed state cannot give them: a clock shared by all keys
+that moves with every row, or a hot key spread over many tasks. As a table, state is joined and
+aggregated like any other input.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from fleetgauge.sources import files
+from fleetgauge.sources.tables import empty_frame
+from fleetgauge.sources.topics import Consumer
+
+
+@dataclass(frozen=True)
+class BatchState:
+    """Named tables and a clock, read from the batch before and written for the batch after.
+
+    Two slots take turns. A batch never writes the slot that it reads, so a retry starts from the
+    same state, and Spark commits a batch before the next one reuses the slot that it read.
+    """
+
+    spark: SparkSession
+    consumer: Consumer
+    batch_id: int
+
+    def rows(self, name: str, schema: str) -> DataFrame:
+        path = self._inherited(name)
+        if path is None:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def clock(self) -> int | None:
+        path = self._inherited("clock")
+        text = files.read_note(self.spark, path) if path else ""
+        return int(text) if text else None
+
+    def keep_rows(self, name: str, schema: str, rows: DataFrame) -> None:
+        columns = StructType.fromDDL(schema).fieldNames()
+        rows.select(*columns).write.parquet(self._slot(name, self.batch_id), mode="overwrite")
+
+    def keep_clock(self, value: int | None) -> None:
+        text = "" if value is None else str(value)
+        files.write_note(self.spark, self._slot("clock", self.batch_id), text)
+
+    def _inherited(self, name: str) -> str | None:
+        """No path for a job's first batch, which has id 1 if batch 0 skipped a backlog."""
+        path = self._slot(name, self.batch_id - 1)
+        is_first = self.batch_id == 0 or (self.batch_id == 1 and not files.exists(self.spark, path))
+        return None if is_first else path
+
+    def _slot(self, name: str, batch_id: int) -> str:
+        return f"{self.consumer.checkpoint}/state/{batch_id % 2}/{name}"
