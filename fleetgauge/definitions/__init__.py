@@ -1,7 +1,8 @@
 """Plain DuckDB SQL that states what a query returns, with no regard for how it scales.
 
-A query's definition is the ``.sql`` file of the same name beside its module. ``$name`` in it
-stands for the shared subquery ``name.sql`` of this package.
+A query's definition is the ``.sql`` file of the same name beside its module. A query that
+estimates has ``<name>_bounds.sql`` instead, where the columns ``x_low`` and ``x_high`` enclose its
+column ``x``. In both, ``$name`` stands for the shared subquery ``name.sql`` of this package.
 """
 
 from __future__ import annotations
@@ -11,18 +12,21 @@ from importlib.resources import files
 from string import Template
 
 
-def definition_of(query: Callable[..., object]) -> str | None:
-    """The SQL of a query function, or ``None`` if its result is an estimate."""
-    package = query.__module__.rpartition(".")[0]
-    source = files(package) / f"{query.__name__}.sql"
-    return expand(source.read_text(encoding="utf-8")) if source.is_file() else None
+def definition_of(query: Callable[..., object]) -> str:
+    """The SQL that returns the same rows as a query function."""
+    return _load(_package_of(query), query.__name__)
 
 
-def expand(sql: str) -> str:
-    """Replace each ``$name`` by that shared subquery, in parentheses."""
-    template = Template(sql)
-    shared = {
-        name: (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
-        for name in template.get_identifiers()
-    }
-    return template.safe_substitute({name: f"(\n{expand(text)})" for name, text in shared.items()})
+def bounds_of(query: Callable[..., object]) -> str:
+    """The SQL that returns a query function's rows with a range in place of each estimate."""
+    return _load(_package_of(query), f"{query.__name__}_bounds")
+
+
+def _package_of(query: Callable[..., object]) -> str:
+    return query.__module__.rpartition(".")[0]
+
+
+def _load(package: str, name: str) -> str:
+    template = Template((files(package) / f"{name}.sql").read_text(encoding="utf-8"))
+    shared = {part: f"(\n{_load(__name__, part)})" for part in template.get_identifiers()}
+    return template.safe_substitute(shared)

@@ -99,7 +99,7 @@ class KeyedTable:
         both = self.read_near(changes).withColumn("_is_new", F.lit(False))
         both = both.unionByName(changes.withColumn("_is_new", F.lit(True)))
         fields = [merged(name) for name in changes.columns if name not in identity]
-        rows = self._spread(both).groupBy(*identity).agg(*fields)
+        rows = self._spread(both).groupBy(*identity).agg(F.count('*'), *fields)
         self._write(rows.select(*changes.columns), "dynamic")
 
     def _conform(self, rows: DataFrame) -> DataFrame:

@@ -73,9 +73,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side. All finish before the first failure is raised."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]
