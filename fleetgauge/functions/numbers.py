@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Rank = Callable[[Column], Column]
-"""Maps the size of a group to a position among its sorted values, counted from 1."""
-
 
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer division rounding down, without a detour through floating point."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+    by = F.lit(divisor)
+    return F.call_function("div", value - F.pmod(value, by), by)
 
 
 def is_finite(value: Column | str) -> Column:
@@ -23,25 +22,40 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < math.inf
 
 
-def clamp(value: Column, low: Column, high: Column) -> Column:
+def clamp(value: Column | str, low: Column | str, high: Column | str) -> Column:
     """``value`` moved into ``[low, high]``; null becomes ``low``."""
     return F.least(F.greatest(value, low), high)
 
 
+@dataclass(frozen=True)
+class Rank:
+    """A position among ``n`` sorted values: ``(n * factor + offset) // divisor``, from 1 to ``n``.
+
+    Integers keep it exact. In floating point, ``ceil(0.07 * 100)`` is 8.
+    """
+
+    factor: int
+    offset: int
+    divisor: int
+
+    def of(self, n: Column) -> Column:
+        scaled = n.cast("long") * self.factor + self.offset
+        return clamp(F.call_function("div", scaled, F.lit(self.divisor)), F.lit(1), n)
+
+    def of_array(self, n: np.ndarray) -> np.ndarray:
+        return np.clip((n * self.factor + self.offset) // self.divisor, 1, n)
+
+
 def nearest_rank(fraction: float) -> Rank:
     """The ``ceil(fraction * n)``-th smallest value: a percentile that is an actual sample."""
     top, bottom = _ratio(fraction)
-    return lambda n: F.greatest(floor_div(n.cast("long") * top + (bottom - 1), bottom), F.lit(1))
+    return Rank(top, bottom - 1, bottom)
 
 
 def neighbour_ranks(fraction: float) -> tuple[Rank, Rank]:
     """The two ranks around position ``1 + fraction * (n - 1)``, for :func:`interpolate`."""
     top, bottom = _ratio(fraction)
-
-    def lower(n: Column) -> Column:
-        return floor_div((n.cast("long") - 1) * top, bottom) + 1
-
-    return lower, lambda n: F.least(lower(n) + 1, n)
+    return Rank(top, bottom - top, bottom), Rank(top, 2 * bottom - top, bottom)
 
 
 def interpolate(fraction: float, n: Column, lower: Column, upper: Column) -> Column:

@@ -8,13 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def computed_once(expression: Column) -> Column:
-    """Select an expensive expression so that later filters use its value instead of repeating it.
+def computed_once(**columns: Column) -> Column:
+    """Select expensive columns so that later filters use their values instead of repeating them.
 
     Catalyst pushes a filter through a projection by copying the projection's expressions into it,
     but it never pushes one through a generator.
     """
-    return F.explode(F.array(expression))
+    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
 
 
 def overlay(top: Column, bottom: Column, fields: Sequence[str]) -> Column:
@@ -24,4 +24,6 @@ def overlay(top: Column, bottom: Column, fields: Sequence[str]) -> Column:
 
 def last_non_null(value: Column, order: Sequence[str]) -> Column:
     """Aggregate to the last non-null value in the given order."""
-    return F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
+    # A struct would make Spark aggregate by sorting, so a single column goes without one.
+    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    return F.max_by(value, F.when(value.isNotNull(), position))

@@ -3,10 +3,13 @@
 Plain ``from_json`` is too forgiving to validate with: it takes ``12`` for a string and ``"NaN"``
 for a number, and it ignores whatever follows the first value. Two steps close those gaps.
 
-* Every string in the payload gets a one-letter tag, and members are read as text. The first
-  character of a member then tells its JSON type.
-* The payload is parsed as the first of two array items. The second has an untagged name, so no
-  payload can forge it, and it is in second place only if the payload is exactly one value.
+* Members are read as text, and every string first gets a quote put in front of its content. The
+  first character of a member then tells its JSON type.
+* The payload is parsed as the first of two array items. The second has a name without that quote,
+  so no payload can forge it, and it is in second place only if the payload is exactly one value.
+
+Nearly all payloads are flat objects without escapes. Their members are cut straight out of the
+text, at a fraction of the parser's cost.
 """
 
 from __future__ import annotations
@@ -19,11 +22,16 @@ DEVICE_MEMBER = "deviceId"
 TIME_MEMBER = "timestamp"
 USAGE_MEMBER = "cpuUsage"
 
-_TAG = "s"
-_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_SPACE = r"[ \t\r\n]*+"
+_ANY_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_PLAIN_MEMBER = f"{_SPACE}{_PLAIN_STRING}{_SPACE}:{_SPACE}(?:{_PLAIN_STRING}|{_NUMBER}){_SPACE}"
+_FLAT_OBJECT = rf"\A{_SPACE}\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}{_SPACE}\z"
+
 _EVENT_SCHEMA = (
-    f"struct<{_TAG}{DEVICE_MEMBER}: string, {_TAG}{TIME_MEMBER}: string, "
-    f"{_TAG}{USAGE_MEMBER}: string, closing: string>"
+    f'struct<`"{DEVICE_MEMBER}`: string, `"{TIME_MEMBER}`: string, '
+    f'`"{USAGE_MEMBER}`: string, closing: string>'
 )
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -43,34 +51,38 @@ def encode_event() -> Column:
     )
 
 
-def parse_event(payload: Column) -> Column:
-    """Parse the three event members, for :func:`is_object` and :func:`event_fields`."""
-    return _parse(payload, _EVENT_SCHEMA)
+def parse_unless_flat(payload: Column) -> Column:
+    """Parse the three event members, for :func:`event_fields`; null if the payload is flat."""
+    return F.when(~payload.rlike(_FLAT_OBJECT).eqNullSafe(True), _parse(payload, _EVENT_SCHEMA))
 
 
 def parse_members(payload: Column) -> Column:
-    """Parse all top-level members, for :func:`is_object` and :func:`member_types`."""
+    """Parse all top-level members, for :func:`member_types`."""
     return _parse(payload, "map<string, string>")
 
 
 def is_object(parsed: Column) -> Column:
-    """Whether the payload was exactly one well-formed JSON object. Never null."""
+    """Whether the parsed payload was exactly one well-formed JSON object. Never null."""
     items = parsed["items"]
-    return (
+    return parsed.isNull() | (
         parsed["corrupt"].isNull()
         & F.get(items, 0).isNotNull()
         & F.get(items, 1)["closing"].isNotNull()
     )
 
 
-def event_fields(parsed: Column) -> dict[str, Column]:
-    """The typed event columns; null where a member is missing or has the wrong JSON type."""
-    body = F.when(is_object(parsed), F.get(parsed["items"], 0))
-    device = body[_TAG + DEVICE_MEMBER]
+def event_fields(payload: Column, parsed: Column) -> dict[str, Column]:
+    """The typed columns of an object; null where a member is missing or has the wrong JSON type."""
+    is_flat, body = parsed.isNull(), F.get(parsed["items"], 0)
+
+    def text_of(member: str) -> Column:
+        cut_out = F.regexp_extract(payload, rf'"{member}"\s*+:\s*+("[^"]*+|[^,}}\s]++)', 1)
+        return F.when(is_flat, cut_out).otherwise(body[f'"{member}'])
+
     return {
-        "device_id": F.when(device.startswith(_TAG), _untagged(device)),
-        "event_ms": body[_TAG + TIME_MEMBER].try_cast("long"),
-        "cpu_usage": body[_TAG + USAGE_MEMBER].try_cast("double"),
+        "device_id": _content_if_string(text_of(DEVICE_MEMBER)),
+        "event_ms": text_of(TIME_MEMBER).try_cast("long"),
+        "cpu_usage": text_of(USAGE_MEMBER).try_cast("double"),
     }
 
 
@@ -80,25 +92,25 @@ def member_types(parsed: Column) -> Column:
     return F.transform(
         F.array_distinct(F.map_keys(body)),
         lambda name: F.struct(
-            _untagged(name).alias("member_name"), _json_type(body[name]).alias("json_type")
+            _content_if_string(name).alias("member_name"), _json_type(body[name]).alias("json_type")
         ),
     )
 
 
 def _parse(payload: Column, item_type: str) -> Column:
-    tagged = F.regexp_replace(payload, _STRING, f'"{_TAG}$1')
-    framed = F.concat(F.lit('{"items":['), tagged, F.lit(',{"closing":"."}]}'))
+    marked = F.regexp_replace(payload, _ANY_STRING, r'"\\"$1')
+    framed = F.concat_ws("", F.lit('{"items":['), marked, F.lit(',{"closing":"."}]}'))
     return F.from_json(framed, f"items array<{item_type}>, corrupt string", _STRICT)
 
 
-def _untagged(text: Column) -> Column:
-    return F.substr(text, F.lit(len(_TAG) + 1))
+def _content_if_string(text: Column) -> Column:
+    return F.when(text.startswith('"'), F.substr(text, F.lit(2)))
 
 
 def _json_type(text: Column) -> Column:
     first = F.substring(text, 1, 1)
     return (
-        F.when(first == _TAG, "string")
+        F.when(first == '"', "string")
         .when(first.isNull(), "null")
         .when(first == "{", "object")
         .when(first == "[", "array")

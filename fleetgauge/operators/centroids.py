@@ -33,7 +33,7 @@ def build_digests(
     split = split_hot(points, keys)
 
     def in_pieces(hot: DataFrame) -> DataFrame:
-        pieces = math.ceil(split.hot_rows / group_limit(rows.sparkSession))
+        pieces = math.ceil(split.estimated_hot_rows / group_limit(rows.sparkSession))
         return _compress_as_tree(hot, keys, row_id, pieces, compression)
 
     return split.apply(lambda light: _compress(light, keys, compression), in_pieces)

@@ -11,19 +11,24 @@ from fleetgauge.functions.validity import event_defect
 
 
 def decode(messages: DataFrame) -> DataFrame:
-    """Add the event columns, and the ``reason`` why a message is unusable (null if it is fine)."""
-    parsed = F.col("_parsed")
-    reason = F.when(wire.is_object(parsed), event_defect("bad_timestamp")).otherwise("malformed")
+    """Add the event columns, and the ``reason`` why a message is unusable (null if it is fine).
+
+    Only unusable messages keep their ``payload``, which makes the result cheap to cache.
+    """
+    payload, parsed = F.col("payload"), F.col("_parsed")
+    fields = computed_once(_is_object=wire.is_object(parsed), **wire.event_fields(payload, parsed))
+    reason = F.when(F.col("_is_object"), event_defect("bad_timestamp")).otherwise("malformed")
     return (
-        messages.withColumn("_parsed", computed_once(wire.parse_event(F.col("payload"))))
-        .withColumns(wire.event_fields(parsed))
-        .withColumn("reason", computed_once(reason))
-        .drop("_parsed")
+        messages.select("*", computed_once(_parsed=wire.parse_unless_flat(payload)))
+        .select("*", fields)
+        .withColumn("reason", reason)
+        .withColumn("payload", F.when(F.col("reason").isNotNull(), payload))
+        .drop("_parsed", "_is_object")
     )
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
-    """The usable rows of :func:`decode`, without their payloads."""
+    """The usable rows of :func:`decode`."""
     return decoded.where(F.col("reason").isNull()).drop("reason", "payload")
 
 

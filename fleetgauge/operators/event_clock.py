@@ -3,23 +3,31 @@
 The clock decides which windows an event is on time for, revises or misses. Spark's own watermark
 moves only between micro-batches, so its verdicts depend on where batches are cut, and it discards
 late rows instead of handing them over. This clock moves with every event and does neither.
+
+``arrival`` names the two columns that order the events: a timestamp and a unique number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import clamp, floor_div
 from fleetgauge.functions.windows import first_ending_after
-from fleetgauge.operators.scans import max_before, scan
-from fleetgauge.operators.skew import array_constant, collect_if_small, with_insertion_point
+from fleetgauge.operators.skew import broadcast_if_small, collect_if_small
 from fleetgauge.operators.sliding import as_samples
 from fleetgauge.settings import JobSettings, Windows
+from fleetgauge.sources.workspace import write_table
+
+_MAX_STEPS_PER_BUCKET = 256
+_NEVER = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
@@ -30,47 +38,70 @@ class Clocked:
     final_ms: int
 
 
-def with_exact_clock(events: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """Add ``clock_ms`` to the millisecond; null for the first event. Shuffles the events once."""
-    return scan(events, [], arrival, {"clock_ms": max_before(F.col("event_ms"))})
+def with_exact_clock(events: DataFrame, arrival: tuple[str, str]) -> DataFrame:
+    """Add ``clock_ms`` to the millisecond; null for the first event. Shuffles the events once.
+
+    Each task runs the clock over its own stretch of arrivals, which is then raised to the largest
+    event time of the stretches before it.
+    """
+
+    def within_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        clock = pa.nulls(1, pa.int64())
+        for batch in batches:
+            times = pa.concat_arrays([clock[-1:], batch["event_ms"]])
+            clock = pc.cumulative_max(times, skip_nulls=True)
+            yield batch.append_column("clock_ms", clock[:-1])
+
+    stretches = write_table(
+        events.repartitionByRange(*arrival)
+        .sortWithinPartitions(*arrival)
+        .mapInArrow(within_stretch, f"{events.schema.toDDL()}, clock_ms bigint")
+        .withColumn("_stretch", F.spark_partition_id())
+    )
+    # One row per task remains, so a single window can scan them.
+    earlier = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = stretches.groupBy("_stretch").agg(
+        F.max(F.max("event_ms")).over(earlier).alias("_inherited_ms")
+    )
+    return (
+        stretches.join(broadcast_if_small(inherited), "_stretch")
+        .withColumn("clock_ms", F.greatest("clock_ms", "_inherited_ms"))
+        .drop("_stretch", "_inherited_ms")
+    )
 
 
 def run_clock(
-    events: DataFrame, arrival: Sequence[str], tick_ms: int, start_ms: int = 0
+    events: DataFrame, arrival: tuple[str, str], tick_ms: int, start_ms: int = 0
 ) -> Clocked:
     """Add ``clock_ms``, accurate to the tick, without shuffling the events.
 
     The clock can enter a tick only with the first event that falls in it, so one row per tick
     describes its whole course. Those rows grow with the time covered, not with traffic. If they
-    are too many to ship to the executors all the same, the exact clock is used.
+    are too many to broadcast all the same, the exact clock is used.
     """
-    tick = floor_div(F.col("event_ms"), tick_ms) * tick_ms
-    firsts = events.groupBy(tick.alias("tick")).agg(F.min(F.struct(*arrival)).alias("arrival"))
-    course = collect_if_small(firsts)
-    if course is None:
-        latest = events.agg(F.max(tick)).first()[0]
-        events = with_exact_clock(events, arrival)
-        reading = F.col("clock_ms")
-    elif course.num_rows == 0:
-        latest, reading = start_ms, F.lit(None)
+    tick = (floor_div(F.col("event_ms"), tick_ms) * tick_ms).alias("clock_ms")
+    ahead = events.where(F.col("event_ms") >= start_ms + tick_ms)
+    firsts = collect_if_small(
+        ahead.groupBy(tick).agg(F.min(_position(arrival)).alias("at")).select("clock_ms", "at.*")
+    )
+    if firsts is None:
+        final_ms, events = ahead.agg(F.max(tick)).first()[0], with_exact_clock(events, arrival)
+    elif firsts.num_rows == 0:
+        final_ms, events = start_ms, events.withColumn("clock_ms", F.lit(None))
     else:
-        course = course.sort_by("arrival")
-        reached = pc.cumulative_max(course["tick"]).combine_chunks()
-        latest = reached[-1].as_py()
-        arrivals = course["arrival"].combine_chunks()
-        events = with_insertion_point(events, "clock_ms", arrivals, F.struct(*arrival))
-        reading = F.get(array_constant(events.sparkSession, reached), F.col("clock_ms") - 1)
-    clock = F.greatest(reading, F.lit(start_ms).cast("long"))
-    return Clocked(events.withColumn("clock_ms", clock), max(latest, start_ms))
+        final_ms = pc.max(firsts["clock_ms"]).as_py()
+        events = _look_up_clock(events, arrival, firsts.to_pandas())
+    clock = F.greatest("clock_ms", F.lit(start_ms).cast("long"))
+    return Clocked(events.withColumn("clock_ms", clock), final_ms)
 
 
-def first_window_within(grace_ms: int, windows: Windows) -> Column:
+def first_window_within(grace_ms: int | Column, windows: Windows) -> Column:
     """A sample's first window that the clock had not passed by ``grace_ms`` when it arrived.
 
     ``last_window + 1`` means that the clock had passed them all.
     """
     earliest = first_ending_after(F.col("clock_ms") - grace_ms, windows)
-    return clamp(earliest, F.col("first_window"), F.col("last_window") + 1)
+    return clamp(earliest, "first_window", F.col("last_window") + 1)
 
 
 def judge_lateness(clocked: DataFrame, settings: JobSettings) -> DataFrame:
@@ -95,5 +126,36 @@ def judge_lateness(clocked: DataFrame, settings: JobSettings) -> DataFrame:
 def revisions_caused(judged: DataFrame) -> DataFrame:
     """One row for each event and each ``window`` that was due but still live when it arrived."""
     revised = F.sequence("first_live", F.col("first_on_time") - 1)
-    late = judged.where(F.col("first_live") < F.col("first_on_time"))
-    return late.withColumn("window", F.explode(revised))
+    return judged.where("first_live < first_on_time").withColumn("window", F.explode(revised))
+
+
+def _position(arrival: tuple[str, str]) -> Column:
+    time, number = arrival
+    return F.struct(F.unix_micros(time).alias("_time"), F.col(number).cast("long").alias("_number"))
+
+
+def _look_up_clock(events: DataFrame, arrival: tuple[str, str], firsts: pd.DataFrame) -> DataFrame:
+    """A range join with the clock's steps, on buckets of arrival time that hold about one each."""
+    firsts = firsts.sort_values(["_time", "_number"], ignore_index=True)
+    steps = firsts[firsts["clock_ms"] == firsts["clock_ms"].cummax()]
+    steps = steps.join(steps[["_time", "_number"]].shift(-1, fill_value=_NEVER), rsuffix="_next")
+    first_us, last_us = int(steps["_time"].min()), int(steps["_time"].max())
+    width_us = (last_us - first_us) // len(steps) + 1
+    if (steps["_time"] // width_us).value_counts().max() > _MAX_STEPS_PER_BUCKET:
+        return with_exact_clock(events, arrival)
+
+    def bucket(time_us: Column | str) -> Column:
+        return floor_div(F.least(time_us, F.lit(last_us)), width_us)
+
+    course = events.sparkSession.createDataFrame(pa.Table.from_pandas(steps, preserve_index=False))
+    course = course.select(
+        "clock_ms",
+        F.struct("_time", "_number").alias("_after"),
+        F.struct("_time_next", "_number_next").alias("_until"),
+        F.explode(F.sequence(bucket("_time"), bucket("_time_next"))).alias("_bucket"),
+    )
+    position = _position(arrival)
+    is_within = (position > F.col("_after")) & (position <= F.col("_until"))
+    same_bucket = bucket(position["_time"]) == F.col("_bucket")
+    clocked = events.join(F.broadcast(course), same_bucket & is_within, "left")
+    return clocked.drop("_after", "_until", "_bucket")

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.scans import number_descending
+from fleetgauge.operators.scans import number_rows
 
 TOP_SIZE = 10
 
-_LOAD_ORDER = ("percentile95", "device_id")
 # Up to this rank Spark cuts every group down before the shuffle, by default.
 _EARLY_CUT_LIMIT = 1000
 
@@ -24,10 +23,11 @@ def top_per_window(metrics: DataFrame, n: int = TOP_SIZE) -> DataFrame:
     if n < 0:
         raise ValueError(f"n cannot be negative, got {n}")
     candidates = metrics.where(F.col("percentile95").isNotNull())
+    hottest_first = [F.desc("percentile95"), F.desc("device_id")]
     if n <= _EARLY_CUT_LIMIT:
-        hottest_first = Window.partitionBy("window_end").orderBy(*map(F.desc, _LOAD_ORDER))
-        ranked = candidates.withColumn("top_rank", F.row_number().over(hottest_first))
+        place = F.row_number().over(Window.partitionBy("window_end").orderBy(*hottest_first))
+        ranked = candidates.withColumn("top_rank", place)
     else:
-        ranked = number_descending(candidates, ["window_end"], _LOAD_ORDER, "top_rank")
+        ranked = number_rows(candidates, ["window_end"], hottest_first, "top_rank")
     rank = F.col("top_rank")
     return ranked.where(rank <= n).withColumn("top_rank", rank.cast("int"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.rows import last_non_null
-from fleetgauge.operators.skew import split_hot, with_range
+from fleetgauge.operators.skew import in_ranges, split_hot
 
 
 @dataclass(frozen=True)
@@ -23,24 +23,29 @@ class Running:
 
     value: Column
     accumulate: Callable[[Column], Column]
-    reduce_range: Callable[[Column, Sequence[str]], Column]
+    reduce_range: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     initial: int | None = None
 
 
 def sum_before(value: Column) -> Running:
     """The sum of earlier values; 0 for a group's first row."""
-    return Running(value, F.sum, lambda v, _: F.sum(v), lambda near, far: near + far, initial=0)
+    return Running(value, F.sum, F.sum, lambda near, far: near + far, initial=0)
 
 
 def max_before(value: Column) -> Running:
     """The largest earlier value; null if there is none."""
-    return Running(value, F.max, lambda v, _: F.max(v), F.greatest)
+    return Running(value, F.max, F.max, F.greatest)
 
 
 def last_before(value: Column) -> Running:
     """The latest earlier value that is not null; null if there is none."""
-    return Running(value, lambda v: F.last(v, ignorenulls=True), last_non_null, F.coalesce)
+    return Running(
+        value,
+        lambda v: F.last(v, ignorenulls=True),
+        lambda v: last_non_null(v, ["_position"]),
+        F.coalesce,
+    )
 
 
 def scan(
@@ -48,80 +53,68 @@ def scan(
 ) -> DataFrame:
     """Add running aggregates per group. A pass may use the columns of the passes before it.
 
-    ``order`` must be unique within a group. Without keys, all rows form one group.
+    ``order`` must be unique within a group.
     """
+    split = split_hot(rows, keys)
 
-    def whole(part: DataFrame) -> DataFrame:
+    def whole(light: DataFrame) -> DataFrame:
         for columns in passes:
-            part = part.withColumns(
+            light = light.withColumns(
                 {name: _over_earlier(r, r.value, keys, order) for name, r in columns.items()}
             )
-        return part
+        return light
 
-    def by_range(part: DataFrame) -> DataFrame:
+    def by_range(hot: DataFrame) -> DataFrame:
+        hot = in_ranges(hot, [*keys, *order], split.estimated_hot_rows)
         for columns in passes:
-            part = _scan_ranges(part, keys, order, columns)
-        return part
+            hot = _scan_ranges(hot, keys, columns)
+        return hot.drop("_range", "_position")
 
-    return _route(rows, keys, order, whole, by_range)
+    return split.apply(whole, by_range)
 
 
-def number_descending(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str
 ) -> DataFrame:
-    """Number the rows of each group 1, 2, ... from the greatest ``order`` down."""
-
-    def within(*group: str) -> Column:
-        downwards = Window.partitionBy(*group).orderBy(*[F.desc(column) for column in order])
-        return F.row_number().over(downwards).cast("long")
-
-    def by_range(part: DataFrame) -> DataFrame:
-        cell = [*keys, "_range"]
-        size = F.col("count")
-        above = _over_earlier(sum_before(size), size, keys, [F.desc("_range")])
-        offsets = part.groupBy(*cell).count().select(*cell, above.alias("_above"))
-        numbered = part.join(offsets, cell).withColumn(name, F.col("_above") + within(*cell))
-        return numbered.drop("_above")
-
-    return _route(rows, keys, order, lambda part: part.withColumn(name, within(*keys)), by_range)
+    """Number the rows of each group 1, 2, ... in an order that is unique within it."""
+    split = split_hot(rows, keys)
+    in_order = Window.partitionBy(*keys).orderBy(*order)
 
+    def whole(light: DataFrame) -> DataFrame:
+        return light.withColumn(name, F.row_number().over(in_order).cast("long"))
 
-def _route(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    whole: Callable[[DataFrame], DataFrame],
-    by_range: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    def ranged(part: DataFrame, row_count: int) -> DataFrame:
-        return by_range(with_range(part, keys, order, row_count)).drop("_range")
+    def by_range(hot: DataFrame) -> DataFrame:
+        hot, cell = in_ranges(hot, [*keys, *order], split.estimated_hot_rows), [*keys, "_range"]
+        last_number = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range"))
+        shifts = (
+            hot.groupBy(*cell)
+            .agg(F.count("*").alias("count"), F.max("_position").alias("last"))
+            .select(*cell, (last_number - F.col("last")).alias("_shift"))
+        )
+        numbered = hot.join(shifts, cell).withColumn(name, F.col("_position") + F.col("_shift"))
+        return numbered.drop("_range", "_position", "_shift")
 
-    if not keys:
-        return ranged(rows, rows.count())
-    split = split_hot(rows, keys)
-    return split.apply(whole, lambda hot: ranged(hot, split.hot_rows))
+    return split.apply(whole, by_range)
 
 
-def _scan_ranges(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
-) -> DataFrame:
+def _scan_ranges(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
     cell = [*keys, "_range"]
     totals = rows.groupBy(*cell).agg(
-        *[r.reduce_range(r.value, order).alias(name) for name, r in columns.items()]
+        *[r.reduce_range(r.value).alias(name) for name, r in columns.items()]
     )
     inherited = totals.withColumns(
         {name: _over_earlier(r, F.col(name), keys, ["_range"]) for name, r in columns.items()}
     )
     return rows.join(inherited, cell).withColumns(
         {
-            name: r.combine(_over_earlier(r, r.value, cell, order), F.col(name))
+            name: r.combine(_over_earlier(r, r.value, cell, ["_position"]), F.col(name))
             for name, r in columns.items()
         }
     )
 
 
 def _over_earlier(
-    running: Running, value: Column, group: Sequence[str], order: Sequence[str | Column]
+    running: Running, value: Column, group: Sequence[str], order: Sequence[str]
 ) -> Column:
     earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     result = running.accumulate(value).over(earlier)

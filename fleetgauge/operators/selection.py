@@ -1,7 +1,7 @@
 """Exact order statistics for groups of any size.
 
-A small group is sorted as one array. A hot group is never sorted: its values are counted by
-range, the counts tell which range holds each wanted rank, and only those ranges are looked into.
+A small group is sorted as one array. A hot group is reduced to a count per distinct value and cut
+into ranges. The ranges' totals tell which one holds each wanted rank, and only those are read.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import Rank
-from fleetgauge.operators.skew import split_hot, with_range
+from fleetgauge.operators.skew import in_ranges, split_hot
 
 
 def order_statistics(
@@ -28,30 +28,22 @@ def order_statistics(
     split = split_hot(rows, keys)
 
     def by_sorting(light: DataFrame) -> DataFrame:
-        values = F.col("_values")
-        return (
-            light.groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(value)).alias("_values"), *others)
-            .withColumns({name: pick(values, rank) for name, rank in ranks.items()})
-            .drop("_values")
-        )
+        values, size = F.col("_values"), F.size("_values")
+        picks = {name: F.get(values, rank.of(size).cast("int") - 1) for name, rank in ranks.items()}
+        ascending = F.sort_array(F.collect_list(value)).alias("_values")
+        return light.groupBy(*keys).agg(ascending, *others).withColumns(picks).drop("_values")
 
     def by_counting(hot: DataFrame) -> DataFrame:
-        present = hot.select(*keys, F.col(value).alias("value")).where(F.col("value").isNotNull())
-        ranged = with_range(present, keys, ["value"], split.hot_rows)
-        targets = ranges_holding(ranged.groupBy(*keys, "_range").count(), keys, ranks)
-        found = values_at(ranged.join(targets, [*keys, "_range"]), keys, ranks).drop("_total")
-        groups = hot.groupBy(*keys).agg(F.count("*").alias("_rows"), *others).drop("_rows")
-        return groups.join(found, keys, "left")
+        tallies = hot.groupBy(*keys, F.col(value).alias("value")).count().where("value IS NOT NULL")
+        tallies = in_ranges(tallies, [*keys, "value"], split.estimated_hot_rows)
+        counts = tallies.groupBy(*keys, "_range").agg(F.sum("count").alias("count"))
+        candidates = tallies.join(ranges_holding(counts, keys, ranks), [*keys, "_range"])
+        groups = hot.groupBy(*keys).agg(F.count("*").alias("_rows"), *others)
+        return groups.join(values_at(candidates, keys, ranks), keys, "left").drop("_rows", "_total")
 
     return split.apply(by_sorting, by_counting)
 
 
-def pick(ascending: Column, rank: Rank) -> Column:
-    """The item of a sorted array at a rank; null if the array is empty."""
-    return F.get(ascending, rank(F.size(ascending)).cast("int") - 1)
-
-
 def ranges_holding(counts: DataFrame, group: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
     """From a ``count`` per group and ``_range``, the ranges in which a wanted rank falls.
 
@@ -65,20 +57,19 @@ def ranges_holding(counts: DataFrame, group: Sequence[str], ranks: Mapping[str,
             "_total": F.sum("count").over(whole),
         }
     )
-    return placed.where(reduce(or_, map(_holds, ranks.values()))).drop("count")
+    return placed.where(reduce(or_, map(_holds, set(ranks.values())))).drop("count")
 
 
 def values_at(candidates: DataFrame, group: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
-    """From the ``value`` rows inside :func:`ranges_holding`, each group's value at each rank."""
-    upwards = Window.partitionBy(*group, "_range").orderBy("value")
+    """From the ``count`` per ``value`` inside :func:`ranges_holding`, the value at each rank."""
+    upwards = Window.partitionBy(*group, "_range").orderBy("_position")
+    below = F.col("_below") + F.sum("count").over(upwards) - F.col("count")
     return (
-        candidates.groupBy(*group, "_range", "_below", "_total", "value")
-        .count()
-        .withColumn("_below", F.col("_below") + F.sum("count").over(upwards) - F.col("count"))
+        candidates.withColumn("_below", below)
         .groupBy(*group, "_total")
         .agg(*[F.max(F.when(_holds(r), F.col("value"))).alias(name) for name, r in ranks.items()])
     )
 
 
 def _holds(rank: Rank) -> Column:
-    return (rank(F.col("_total")) - F.col("_below")).between(1, F.col("count"))
+    return (rank.of(F.col("_total")) - F.col("_below")).between(1, F.col("count"))

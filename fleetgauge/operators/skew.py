@@ -1,12 +1,13 @@
 """Finding groups that are too large for one task, and cutting them into ordered ranges.
 
 Most groups are small, and the cheapest plan handles each of them in one piece. The operators
-built on this module use that plan wherever a count has shown it to be safe, and send only the
-remaining *hot* groups down a slower path that has no limit on group size.
+built on this module use that plan wherever it is safe, and send only the remaining *hot* groups
+down a slower path that has no limit on group size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,18 +15,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.rows import computed_once
+from fleetgauge.functions.numbers import floor_div
+from fleetgauge.sources.workspace import write_table
 
 GROUP_LIMIT_SETTING = "spark.fleetgauge.maxGroupRows"
 BROADCAST_LIMIT_SETTING = "spark.fleetgauge.maxBroadcastRows"
 
+# A group at the limit is drawn this often on average. The chance of overlooking one that is
+# three times as large is then below one in a trillion.
+_DRAWS_AT_LIMIT = 32
 _RANGES_PER_FULL_GROUP = 64
-_MAX_RANGES = 60_000
 
 
 def group_limit(spark: SparkSession) -> int:
-    """The most rows of one group that a task may hold at once."""
-    return int(spark.conf.get(GROUP_LIMIT_SETTING, "200000"))
+    """The number of rows from which a group is no longer given to a single task."""
+    return int(spark.conf.get(GROUP_LIMIT_SETTING, "500000"))
 
 
 def collect_if_small(rows: DataFrame) -> pa.Table | None:
@@ -47,7 +51,7 @@ class Split:
 
     light: DataFrame
     hot: DataFrame | None = None
-    hot_rows: int = 0
+    estimated_hot_rows: int = 0
 
     def apply(
         self, light: Callable[[DataFrame], DataFrame], hot: Callable[[DataFrame], DataFrame]
@@ -57,72 +61,40 @@ class Split:
         return result if self.hot is None else result.unionByName(hot(self.hot))
 
 
-def split_hot(
-    rows: DataFrame, keys: Sequence[str], limit: int | None = None, forced: Column | None = None
-) -> Split:
-    """Separate the groups with more than ``limit`` rows, or with a row where ``forced`` holds.
+def split_hot(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Split:
+    """Separate the groups with more than about ``limit`` rows. Keys must not be null.
 
-    Runs one counting job over the key columns, which must not be null.
+    Sizes are estimated at once, from a random draw of the key columns. The draw only chooses the
+    path that a group takes: every row is in exactly one of the two parts.
     """
-    is_hot = F.col("_rows") > (limit or group_limit(rows.sparkSession))
-    measures = [F.count("*").alias("_rows")]
-    if forced is not None:
-        measures.append(F.max(forced).alias("_forced"))
-        is_hot |= F.col("_forced")
-    groups = rows.groupBy(*keys).agg(*measures).where(is_hot)
+    limit = limit or group_limit(rows.sparkSession)
+    share = min(_DRAWS_AT_LIMIT / limit, 1.0)
+    size = (F.count("*") / share).alias("_rows")
+    groups = rows.sample(share, seed=0).groupBy(*keys).agg(size).where(F.col("_rows") > limit)
 
     few = collect_if_small(groups)
     if few is None:
+        groups = write_table(groups)
         hot_rows = groups.agg(F.sum("_rows")).first()[0]
     elif few.num_rows == 0:
         return Split(rows)
     else:
         groups, hot_rows = _broadcast(few, groups), sum(few["_rows"].to_pylist())
-    on = list(keys)
-    return Split(rows.join(groups, on, "left_anti"), rows.join(groups, on, "left_semi"), hot_rows)
+    light, hot = (rows.join(groups, list(keys), how) for how in ("left_anti", "left_semi"))
+    return Split(light, hot, math.ceil(hot_rows))
 
 
-def with_range(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int
-) -> DataFrame:
-    """Add ``_range``: a number that never decreases along ``order`` within a group.
+def in_ranges(rows: DataFrame, order: Sequence[str | Column], estimated_rows: int) -> DataFrame:
+    """Sort rows across tasks. Adds a rising ``_position`` and the ``_range`` that holds it.
 
-    Ranges hold similar numbers of rows, except that rows equal in ``order`` stay together. Their
-    bounds are drawn once and become part of the plan, so a recomputed task gets the same numbers.
-    The draw affects balance only, never a result.
+    Positions are consecutive within a range, and neither the size of a range nor the number of
+    ranges grows faster than the square root of the input. Spark draws new bounds each time it
+    sorts, so the result is fixed on shared storage.
     """
-    spark = rows.sparkSession
-    group = [F.xxhash64(*keys).alias("_group")] if keys else []
-    position = F.struct(*group, *order)
-    share = min(_RANGES_PER_FULL_GROUP / group_limit(spark), _MAX_RANGES / max(row_count, 1), 0.25)
-    drawn = rows.select(position.alias("bound")).sample(share, seed=0).limit(2 * _MAX_RANGES)
-    bounds = drawn.agg(F.sort_array(F.collect_list("bound")).alias("bounds")).toArrow()
-    return with_insertion_point(rows, "_range", bounds["bounds"][0].values, position)
-
-
-def array_constant(spark: SparkSession, values: pa.Array) -> Column:
-    """An array for lookups that is shipped with the plan but not spelled out in it."""
-    whole = pa.ListArray.from_arrays([0, len(values)], values)
-    return spark.createDataFrame(pa.table({"values": whole})).scalar()
-
-
-def with_insertion_point(
-    rows: DataFrame, name: str, ascending: pa.Array, probe: Column
-) -> DataFrame:
-    """Add the number of ``ascending`` items that are smaller than ``probe``.
-
-    The binary search is unrolled into one projection per step, which keeps it in generated code.
-    """
-    rows = rows.withColumn(name, F.lit(0))
-    if len(ascending) == 0:
-        return rows
-    items, found = array_constant(rows.sparkSession, ascending), F.col(name)
-    rows = rows.withColumn("_probe", probe)
-    for bit in reversed(range(len(ascending).bit_length())):
-        further = found + 2**bit
-        is_smaller = F.try_element_at(items, further) < F.col("_probe")
-        rows = rows.withColumn(name, F.when(is_smaller, further).otherwise(found))
-    return rows.withColumn(name, computed_once(found)).drop("_probe")
+    size = max(group_limit(rows.sparkSession) // _RANGES_PER_FULL_GROUP, math.isqrt(estimated_rows))
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    fixed = write_table(ordered.withColumn("_position", F.monotonically_increasing_id()))
+    return fixed.withColumn("_range", floor_div(F.col("_position"), size))
 
 
 def _broadcast(small: pa.Table, like: DataFrame) -> DataFrame:

@@ -1,43 +1,36 @@
 """Percentiles over sliding windows that shuffle each sample about once, not once per window.
 
-A *sample* is a row with its keys, a ``value`` and the range ``first_window`` to ``last_window``.
-Consecutive windows form a *block*, and a sample is sent to the one or two blocks that its windows
-fall in. Ordered by time, a block's samples are one array in which every window is a slice.
+A *sample* is a row with a key, a ``value`` and the range ``first_window`` to ``last_window``.
+Consecutive windows form a *block*. A sample is sent to the one or two blocks that its windows fall
+in, and there all of a block's windows are answered in one sweep.
 
-Blocks too large for that are found by a count and handled without holding them in memory: by
-counting value ranges where results must be exact, and by merging sketches where they need not be.
+No task has to hold an unbounded block. Where results must be exact, an oversized one is counted
+by ranges of values instead. Where they may be estimates, each crowded *pane* (the samples of a key
+within one slide) is reduced to a sketch before anything is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import sketches
-from fleetgauge.functions.numbers import Rank, floor_div, nearest_rank
+from fleetgauge.functions.numbers import clamp, floor_div, nearest_rank
 from fleetgauge.functions.windows import each_window, window_range
-from fleetgauge.operators.selection import pick, ranges_holding, values_at
-from fleetgauge.operators.skew import split_hot, with_range
+from fleetgauge.operators.chunks import map_chunks
+from fleetgauge.operators.selection import ranges_holding, values_at
+from fleetgauge.operators.skew import group_limit, in_ranges, split_hot
+from fleetgauge.operators.sweep import Measure, Sweep
 from fleetgauge.settings import Windows
 
+PANE_LIMIT = 2 * sketches.SKETCH_SIZE
+
 # With blocks this many window lengths long, a quarter of the samples go to two blocks.
 _WINDOW_LENGTHS_PER_BLOCK = 4
-
-
-@dataclass(frozen=True)
-class Measure:
-    """A count and some order statistics, named by the output columns that they fill.
-
-    A sample takes part from the window in its column ``since`` on. That is how a late reading is
-    kept out of its older windows; ``last_window + 1`` keeps it out of all.
-    """
-
-    count: str
-    ranks: Mapping[str, Rank] = field(default_factory=dict)
-    since: str = "first_window"
+# Standing in for a sketch with this many weighted values moves a rank by at most 0.2 %.
+_POINTS_PER_SKETCH = 512
 
 
 def as_samples(
@@ -47,185 +40,141 @@ def as_samples(
     return rows.withColumns({"value": F.col(value), **window_range(F.col(epoch_ms), windows)})
 
 
-def sliding_exact(
-    samples: DataFrame, keys: Sequence[str], windows: Windows, *measures: Measure
-) -> DataFrame:
+def sliding_exact(samples: DataFrame, key: str, windows: Windows, *measures: Measure) -> DataFrame:
     """Exact measures for every key and ``window`` in which at least one of them has a sample."""
-    split = split_hot(_in_blocks(samples, windows), [*keys, "_block"])
+    starts = _starts(measures)
+    blocks = in_blocks(samples.select(key, "value", *starts, "last_window"), windows, starts)
+    split = split_hot(blocks, [key, "_block"])
     return split.apply(
-        lambda light: _by_slicing(light, keys, windows, measures),
-        lambda hot: _by_counting(hot, split.hot_rows, keys, windows, measures),
+        lambda light: _by_sweeping(light, key, windows, measures),
+        lambda hot: _by_counting(hot, split.estimated_hot_rows, key, measures),
     )
 
 
-def sliding_quantiles(
-    samples: DataFrame,
-    keys: Sequence[str],
-    windows: Windows,
-    fractions: Mapping[str, float],
-    since: str = "first_window",
+def sliding_estimates(
+    samples: DataFrame, key: str, windows: Windows, *measures: Measure
+) -> DataFrame:
+    """Like :func:`sliding_exact` but cheaper for hot keys, whose ranks may be off by 0.5 %."""
+    return sliding_condensed(condense(samples, key, _starts(measures)), key, windows, *measures)
+
+
+def sliding_condensed(
+    condensed: DataFrame, key: str, windows: Windows, *measures: Measure
 ) -> DataFrame:
-    """The exact ``sample_count`` and estimated percentiles of every key and non-empty ``window``.
+    """:func:`sliding_estimates` for samples that have already been through :func:`condense`."""
+    starts = _starts(measures)
+    points = as_weighted(condensed).select(key, "value", "weight", *starts, "last_window")
+    return _by_sweeping(in_blocks(points, windows, starts), key, windows, measures)
+
+
+def condense(samples: DataFrame, key: str, starts: Sequence[str]) -> DataFrame:
+    """Bound the size of every pane. Each row then holds either one ``value`` or a ``sketch``.
 
-    A sample may carry a ``sketch`` of many values in place of a single ``value``.
+    ``starts`` names the window columns to preserve. The result can be condensed again.
     """
     if "sketch" not in samples.columns:
         samples = samples.withColumn("sketch", F.lit(None).cast("binary"))
-    ranks = {name: nearest_rank(fraction) for name, fraction in fractions.items()}
-    blocks = _in_blocks(samples.where(F.col(since) <= F.col("last_window")), windows)
-    return split_hot(blocks, [*keys, "_block"], forced=F.col("sketch").isNotNull()).apply(
-        lambda light: _by_slicing(light, keys, windows, [Measure("sample_count", ranks, since)]),
-        lambda hot: merge_panes(
-            sketch_panes(_cut_to_block(hot, windows, since), keys), keys, fractions
-        ),
+    columns = [key, *starts, "last_window"]
+    limit = min(PANE_LIMIT, group_limit(samples.sparkSession))
+    return split_hot(samples, [key, "last_window"], limit).apply(
+        lambda light: light.select(*columns, "value", "sketch"),
+        lambda hot: as_sketches(hot, columns).withColumn("value", F.lit(None)),
     )
 
 
-def sketch_panes(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One ``sketch`` per *pane*: the samples of a key that lie in the very same windows."""
+def as_sketches(condensed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One ``sketch`` of all values and sketches that agree in ``columns``."""
     sketch = sketches.merge_pair(sketches.sketch_of("value"), sketches.merge_all("sketch"))
-    return samples.groupBy(*keys, "first_window", "last_window").agg(sketch.alias("sketch"))
+    return condensed.groupBy(*columns).agg(sketch.alias("sketch"))
 
 
-def merge_panes(panes: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """Merge pane sketches into the count and percentiles of each key and ``window``."""
-    return (
-        panes.select(*keys, "sketch", each_window())
-        .groupBy(*keys, "window")
-        .agg(sketches.merge_all("sketch").alias("sketch"))
-        .select(
-            *keys,
-            "window",
-            sketches.sketch_count("sketch").alias("sample_count"),
-            *[sketches.sketch_quantile("sketch", q).alias(name) for name, q in fractions.items()],
-        )
-    )
+def as_weighted(condensed: DataFrame) -> DataFrame:
+    """Replace each sketch by evenly spaced values whose ``weight`` adds up to its count."""
+    columns = [name for name in condensed.columns if name not in ("value", "sketch")]
+    single = condensed.where("value IS NOT NULL").selectExpr(*columns, "value", "1L AS weight")
 
+    def weight_before(index: Column) -> Column:
+        return floor_div(index * F.col("count") + _POINTS_PER_SKETCH // 2, _POINTS_PER_SKETCH)
 
-def _block_length(windows: Windows) -> int:
-    return _WINDOW_LENGTHS_PER_BLOCK * windows.overlap
+    points, index = sketches.sketch_midpoints("sketch", _POINTS_PER_SKETCH), F.col("index")
+    return single.unionByName(
+        condensed.where("sketch IS NOT NULL")
+        .withColumn("count", sketches.sketch_count("sketch"))
+        .select(*columns, "count", F.posexplode(points).alias("index", "value"))
+        .withColumn("weight", weight_before(index + 1) - weight_before(index))
+        .where("weight > 0")
+        .drop("count", "index")
+    )
 
 
-def _block_start(windows: Windows) -> Column:
-    return F.col("_block") * _block_length(windows)
+def in_blocks(samples: DataFrame, windows: Windows, starts: Sequence[str]) -> DataFrame:
+    """One row per sample and ``_block``, its window range cut to the part within that block."""
+    length = _WINDOW_LENGTHS_PER_BLOCK * windows.overlap
+    blocks = F.sequence(floor_div(_earliest(starts), length), floor_div(F.col("last_window"), length))
+    first = F.col("_block") * length
+    placed = samples.withColumn("_block", F.explode(blocks))
+    return restrict(placed, starts, first, first + (length - 1))
 
 
-def _in_blocks(samples: DataFrame, windows: Windows) -> DataFrame:
-    length = _block_length(windows)
-    first, last = (floor_div(F.col(name), length) for name in ("first_window", "last_window"))
-    return samples.withColumn("_block", F.explode(F.sequence(first, last)))
+def restrict(samples: DataFrame, starts: Sequence[str], first: Column, last: Column) -> DataFrame:
+    """The samples as far as they lie in the windows from ``first`` to ``last``."""
+    beyond = F.col("last_window") + 1
+    return (
+        samples.withColumn("last_window", F.least("last_window", last))
+        .withColumns({name: clamp(name, first, beyond) for name in starts})
+        .where(_earliest(starts) < beyond)
+    )
 
 
-def _cut_to_block(samples: DataFrame, windows: Windows, since: str) -> DataFrame:
-    """Narrow each sample's window range to the part that its block answers for."""
-    start = _block_start(windows)
-    return samples.withColumns(
-        {
-            "first_window": F.greatest(F.col(since), start),
-            "last_window": F.least(F.col("last_window"), start + (_block_length(windows) - 1)),
-        }
-    ).where(F.col("first_window") <= F.col("last_window"))
+def _starts(measures: Sequence[Measure]) -> list[str]:
+    return sorted({measure.since for measure in measures})
 
 
-def _by_slicing(
-    samples: DataFrame, keys: Sequence[str], windows: Windows, measures: Sequence[Measure]
-) -> DataFrame:
-    """Answer each window from a slice of its block's array. Windows count from the block's start."""
-    length, overlap = _block_length(windows), windows.overlap
-    offset, entries = F.col("_offset"), F.col("_entries")
-    # A measure needs no filter when a slice by time holds exactly its samples.
-    filtered = {m.since for m in measures} - ({"first_window"} if windows.is_aligned else set())
-    bounds = ["last_window", *sorted(filtered)]
-
-    # Spark sorts an array as primitives only if its type rules out nulls.
-    entry = F.struct(
-        *[
-            F.coalesce((F.col(name) - _block_start(windows)).cast("int"), F.lit(0)).alias(name)
-            for name in bounds
-        ],
-        F.coalesce(F.col("value"), F.lit(0.0)).alias("value"),
-    )
-    every_offset = F.sequence(F.lit(0), F.lit(length + overlap))
-    lasts = entries["last_window"]
-    blocks = (
-        samples.select(*keys, "_block", entry.alias("_entry"))
-        .repartition(*keys, "_block")
-        .groupBy(*keys, "_block")
-        .agg(F.sort_array(F.collect_list("_entry")).alias("_entries"))
-        .select(
-            *keys,
-            "_block",
-            *[entries[name].alias(name) for name in ("value", *filtered)],
-            *[F.sort_array(F.concat(entries[n], every_offset)).alias(f"_index_{n}") for n in bounds],
-            F.greatest(F.array_min(lasts) - (overlap - 1), F.lit(0)).alias("_from"),
-            F.least(F.array_max(lasts), F.lit(length - 1)).alias("_to"),
-        )
-    )
+def _earliest(starts: Sequence[str]) -> Column:
+    return F.least(*starts) if len(starts) > 1 else F.col(starts[0])
 
-    def count_below(bound: str, limit: Column) -> Column:
-        """An index holds each offset once more than the samples do, so it is always found."""
-        return F.array_position(F.col(f"_index_{bound}"), limit) - limit - 1
-
-    passed, width = F.col("_passed"), F.col("_width")
-    counts = {
-        m.count: count_below(m.since, offset + 1) - passed if m.since in filtered else width
-        for m in measures
-    }
-    slices = (
-        blocks.withColumn("_offset", F.explode(F.sequence("_from", "_to")))
-        .withColumn("_passed", count_below("last_window", offset))
-        .withColumn("_width", count_below("last_window", offset + overlap) - passed)
-        .withColumns(counts)
-        .where(sum(map(F.col, counts)) > 0)
-        .withColumns({name: F.slice(name, passed + 1, width) for name in ("value", *filtered)})
-    )
 
-    def ascending(measure: Measure) -> Column:
-        values = F.col("value")
-        if measure.since in filtered:
-            taking_part = F.filter(values, lambda _, i: F.col(measure.since)[i] <= offset)
-            values = F.when(F.col(measure.count) == width, values).otherwise(taking_part)
-        return F.sort_array(values)
-
-    return slices.withColumns({f"_sorted_{m.count}": ascending(m) for m in measures}).select(
-        *keys,
-        (_block_start(windows) + offset).alias("window"),
-        *counts,
-        *[
-            pick(F.col(f"_sorted_{m.count}"), rank).alias(name)
-            for m in measures
-            for name, rank in m.ranks.items()
-        ],
+def _by_sweeping(
+    blocks: DataFrame, key: str, windows: Windows, measures: Sequence[Measure]
+) -> DataFrame:
+    fields = {}
+    for measure in measures:
+        fields |= {measure.count: "bigint"} | dict.fromkeys(measure.ranks, "double")
+    schema = f"{blocks.select(key).schema.toDDL()}, first_window bigint, last_window bigint, "
+    schema += ", ".join(f"`{name}` {data_type}" for name, data_type in fields.items())
+    overlap = windows.overlap
+    runs = map_chunks(
+        blocks, [key, "_block"], lambda chunk: Sweep(chunk, key, overlap).runs(measures), schema
     )
+    return runs.select(key, each_window(), *fields)
 
 
 def _by_counting(
-    samples: DataFrame,
-    row_count: int,
-    keys: Sequence[str],
-    windows: Windows,
-    measures: Sequence[Measure],
+    blocks: DataFrame, estimated_rows: int, key: str, measures: Sequence[Measure]
 ) -> DataFrame:
     """Slide counts of value ranges, then fetch for each window only the ranges it has a rank in."""
-    series = [*keys, "_block", "_measure"]
+    series = [key, "_block", "_measure"]
     group = [*series, "window"]
     ranks = {name: rank for m in measures for name, rank in m.ranks.items()}
     ranks = ranks or {"_smallest": nearest_rank(0)}
 
-    per_measure = with_range(samples, [*keys, "_block"], ["value"], row_count).select(
-        "*", F.posexplode(F.array(*[m.since for m in measures])).alias("_measure", "_since")
+    order = [key, "_block", "value", *_starts(measures), "last_window"]
+    starts = F.posexplode(F.array(*[m.since for m in measures])).alias("_measure", "_since")
+    tallies = (
+        in_ranges(blocks.groupBy(*order).count(), order, estimated_rows)
+        .select("*", starts)
+        .where("_since <= last_window")
     )
-    ranged = _cut_to_block(per_measure, windows, "_since")
+    total = F.sum("count").alias("count")
     counts = (
-        ranged.groupBy(*series, "_range", "first_window", "last_window")
-        .count()
-        .select(*series, "_range", "count", each_window())
+        tallies.groupBy(*series, "_range", "_since", "last_window")
+        .agg(total)
+        .select(*series, "_range", "count", each_window("_since"))
         .groupBy(*group, "_range")
-        .agg(F.sum("count").alias("count"))
-    )
-    candidates = ranged.join(ranges_holding(counts, group, ranks), [*series, "_range"]).where(
-        F.col("window").between(F.col("first_window"), F.col("last_window"))
+        .agg(total)
     )
+    candidates = tallies.join(ranges_holding(counts, group, ranks), [*series, "_range"])
+    found = values_at(candidates.where("window BETWEEN _since AND last_window"), group, ranks)
 
     def of_measure(index: int, column: str) -> Column:
         return F.max(F.when(F.col("_measure") == index, F.col(column)))
@@ -234,4 +183,4 @@ def _by_counting(
     for index, measure in enumerate(measures):
         columns.append(F.coalesce(of_measure(index, "_total"), F.lit(0)).alias(measure.count))
         columns.extend(of_measure(index, name).alias(name) for name in measure.ranks)
-    return values_at(candidates, group, ranks).groupBy(*keys, "window").agg(*columns)
+    return found.groupBy(key, "window").agg(*columns)

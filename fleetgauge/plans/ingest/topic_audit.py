@@ -21,7 +21,7 @@ def members_seen(messages: DataFrame) -> DataFrame:
     malformed = F.struct(F.lit("").alias("member_name"), F.lit("malformed").alias("json_type"))
     members = F.when(wire.is_object(parsed), wire.member_types(parsed))
     return (
-        messages.withColumn("parsed", computed_once(wire.parse_members(F.col("payload"))))
+        messages.select("received_at", computed_once(parsed=wire.parse_members(F.col("payload"))))
         .select("received_at", F.inline(members.otherwise(F.array(malformed))))
         .groupBy("member_name", "json_type")
         .agg(

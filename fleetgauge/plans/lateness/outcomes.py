@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import nearest_rank
 from fleetgauge.functions.times import MINUTE_MS
-from fleetgauge.functions.windows import first_ending_after, window_bounds
+from fleetgauge.functions.windows import window_bounds
 from fleetgauge.functions.wire import encode_event
 from fleetgauge.operators.event_clock import (
     first_window_within,
@@ -23,8 +23,9 @@ from fleetgauge.operators.event_clock import (
     run_clock,
     with_exact_clock,
 )
-from fleetgauge.operators.sliding import Measure, as_samples, sliding_exact
-from fleetgauge.schemas import READING_ORDER
+from fleetgauge.operators.sliding import as_samples, sliding_exact
+from fleetgauge.operators.sweep import Measure
+from fleetgauge.schemas import EVENT_COLUMNS, READING_ORDER
 from fleetgauge.settings import JobSettings
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.workspace import new_folder
@@ -34,10 +35,10 @@ SWEEP_MINUTES = (0, 1, 2, 5, 10, 15, 30, 60)
 
 def reading_outcomes(readings: DataFrame, settings: JobSettings = JobSettings()) -> DataFrame:
     """For each reading, the clock it met and in how many windows it was on time, late or lost."""
-    return judge_lateness(with_exact_clock(readings, READING_ORDER), settings).select(
+    clocked = with_exact_clock(readings.select(*READING_ORDER, *EVENT_COLUMNS), READING_ORDER)
+    return judge_lateness(clocked, settings).select(
         "reading_id",
-        "device_id",
-        "event_ms",
+        *EVENT_COLUMNS,
         F.col("clock_ms").alias("max_seen_ms"),
         (F.col("last_window") + 1 - F.col("first_on_time")).cast("int").alias("on_time_windows"),
         (F.col("first_on_time") - F.col("first_live")).cast("int").alias("revised_windows"),
@@ -52,13 +53,12 @@ def served_percentiles(readings: DataFrame, settings: JobSettings = JobSettings(
     windows = settings.windows
     found = sliding_exact(
         samples,
-        ["device_id"],
+        "device_id",
         windows,
         _measure("sample_count", "percentile95", "first_live", settings),
         Measure("on_time_count", since="first_on_time"),
     )
-    first_pending = first_ending_after(F.lit(final_ms - settings.lateness.due_after_ms), windows)
-    return found.where(F.col("window") < first_pending).select(
+    return found.where(F.col("window") < settings.first_pending(final_ms)).select(
         "device_id",
         *window_bounds(windows),
         "sample_count",
@@ -72,7 +72,7 @@ def revised_windows(readings: DataFrame, settings: JobSettings = JobSettings())
     samples, _ = _replay(readings, settings)
     found = sliding_exact(
         samples,
-        ["device_id"],
+        "device_id",
         settings.windows,
         _measure("final_count", "final_p95", "first_live", settings),
         _measure("on_time_count", "on_time_p95", "first_on_time", settings),
@@ -99,7 +99,7 @@ def windows_with_losses(readings: DataFrame, settings: JobSettings = JobSettings
     samples, _ = _replay(readings, settings)
     found = sliding_exact(
         samples,
-        ["device_id"],
+        "device_id",
         settings.windows,
         _measure("served_count", "served_p95", "first_live", settings),
         _measure("full_count", "full_p95", "first_window", settings),
@@ -148,11 +148,10 @@ def classify_reading_lateness(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Judge every archived reading, and write those that came too late as JSON dead letters."""
-    readings = Dataset(spark, data_dir).valid_readings()
-    samples, _ = _replay(readings, JobSettings())
-    letters = samples.where("too_late").select(encode_event())
+    outcomes = reading_outcomes(Dataset(spark, data_dir).valid_readings())
+    letters = outcomes.where("too_late").select(encode_event())
     letters.write.text(output or new_folder(spark, "dead-letters"))
-    return reading_outcomes(readings)
+    return outcomes.drop("cpu_usage")
 
 
 def sliding_p95_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

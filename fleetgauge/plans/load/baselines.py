@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.operators.chunks import map_chunks
 from fleetgauge.operators.skew import split_hot
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.workspace import staged, write_table
@@ -16,16 +17,20 @@ MAX_PASSES = 10
 
 # Keeps floating-point noise from clipping the values of a device that never varies.
 _SLACK = 1e-9
+_CLIPPED = (
+    "device_id string, reading_count bigint, kept_count bigint, clip_rounds int, "
+    "mean double, deviation double"
+)
 
 
 def clipped_baselines(readings: DataFrame) -> DataFrame:
     """Per device, the mean of the usage that survives clipping and an alert level above it.
 
-    An ordinary device is shuffled once and runs all its passes inside one row. The readings of a
+    An ordinary device is shuffled once and runs all its passes inside one task. The readings of a
     hot device stay spread out, and each pass over them is an aggregation.
     """
     usage = readings.select("device_id", "cpu_usage")
-    clipped = split_hot(usage, ["device_id"]).apply(_clip_in_arrays, _clip_by_aggregating)
+    clipped = split_hot(usage, ["device_id"]).apply(_clip_in_chunks, _clip_by_aggregating)
     return clipped.select(
         "device_id",
         "reading_count",
@@ -46,36 +51,34 @@ def _limits(mean: Column, deviation: Column) -> tuple[Column, Column]:
     return mean - reach, mean + reach
 
 
-def _clip_in_arrays(usage: DataFrame) -> DataFrame:
-    def measured(values: Column, passes: Column) -> Column:
-        def around(mean: Column) -> Column:
-            squares = F.aggregate(values, F.lit(0.0), lambda s, v: s + (v - mean) * (v - mean))
-            return F.struct(
-                values.alias("kept"),
-                passes.alias("clip_rounds"),
-                mean.alias("mean"),
-                F.sqrt(squares / F.size(values)).alias("deviation"),
-            )
-
-        return F.aggregate(
-            values, F.lit(0.0), lambda s, v: s + v, lambda total: around(total / F.size(values))
-        )
-
-    def clip(state: Column, number: Column) -> Column:
-        low, high = _limits(state["mean"], state["deviation"])
-        has_outlier = (F.array_min(state["kept"]) < low) | (F.array_max(state["kept"]) > high)
-        remaining = F.array(F.filter(state["kept"], lambda value: value.between(low, high)))
-        clipped = F.transform(remaining, lambda values: measured(values, number))[0]
-        return F.when((state["clip_rounds"] == number - 1) & has_outlier, clipped).otherwise(state)
-
-    passes = F.sequence(F.lit(1), F.lit(MAX_PASSES))
-    return (
-        usage.groupBy("device_id")
-        .agg(F.count("*").alias("reading_count"), F.collect_list("cpu_usage").alias("values"))
-        .withColumn("state", F.aggregate(passes, measured(F.col("values"), F.lit(0)), clip))
-        .select("device_id", "reading_count", F.inline(F.array("state")))
-        .withColumn("kept_count", F.size("kept").cast("long"))
-        .drop("kept")
+def _clip_in_chunks(usage: DataFrame) -> DataFrame:
+    return map_chunks(usage, ["device_id"], _clip_chunk, _CLIPPED)
+
+
+def _clip_chunk(chunk: pa.Table) -> pa.Table:
+    devices = chunk["device_id"].combine_chunks().dictionary_encode()
+    device, value = devices.indices.to_numpy(), chunk["cpu_usage"].to_numpy()
+    reading_count = np.bincount(device)
+    clip_rounds = np.zeros(len(reading_count), np.int32)
+    for number in range(1, MAX_PASSES + 2):
+        kept_count = np.bincount(device)
+        mean = np.bincount(device, value) / kept_count
+        distance = np.abs(value - mean[device])
+        deviation = np.sqrt(np.bincount(device, distance**2) / kept_count)
+        is_outlier = distance > CLIP_SIGMAS * deviation[device] + _SLACK
+        if number > MAX_PASSES or not is_outlier.any():
+            break
+        clip_rounds[device[is_outlier]] = number
+        device, value = device[~is_outlier], value[~is_outlier]
+    return pa.table(
+        {
+            "device_id": devices.dictionary,
+            "reading_count": reading_count,
+            "kept_count": kept_count,
+            "clip_rounds": clip_rounds,
+            "mean": mean,
+            "deviation": deviation,
+        }
     )
 
 

@@ -78,8 +78,7 @@ class DigestStore:
 
     def build(self, events: DataFrame) -> None:
         """Fill the store from the archive."""
-        with staged(hourly_summaries(events, "archived")) as summaries:
-            self._summaries.replace(summaries)
+        self._summaries.replace(hourly_summaries(events, "archived"))
 
     def add_late(self, events: DataFrame) -> None:
         """Fold in the events that the ledger doesn't hold yet, without reading the archive."""
@@ -96,8 +95,7 @@ class DigestStore:
                 F.greatest("archived.max_usage", "late.max_usage").alias("max_usage"),
                 F.coalesce(merged, F.col("late.sketch")).alias("sketch"),
             )
-            with staged(both.select(*_HOUR_KEY, corrected.alias("corrected"))) as changes:
-                self._summaries.upsert(changes)
+            self._summaries.upsert(both.select(*_HOUR_KEY, corrected.alias("corrected")))
 
     def summaries(self) -> DataFrame:
         """The current ``summary`` of every device and hour."""

@@ -17,7 +17,8 @@ from fleetgauge.functions.windows import each_window, first_ending_after, window
 from fleetgauge.operators.decoding import valid_events
 from fleetgauge.operators.ranking import TOP_SIZE, top_per_window
 from fleetgauge.operators.selection import order_statistics
-from fleetgauge.operators.sliding import Measure, as_samples, sliding_exact, sliding_quantiles
+from fleetgauge.operators.sliding import as_samples, sliding_estimates, sliding_exact
+from fleetgauge.operators.sweep import Measure
 from fleetgauge.schemas import EVENT_COLUMNS
 from fleetgauge.settings import JobSettings, Windows
 from fleetgauge.sources.dataset import Dataset
@@ -46,7 +47,7 @@ def exact_percentiles(events: DataFrame, settings: JobSettings = JobSettings())
     lower, upper = neighbour_ranks(settings.fraction)
     ranks = {"percentile95": nearest_rank(settings.fraction), "lower": lower, "upper": upper}
     samples = as_samples(events, settings.windows)
-    found = sliding_exact(samples, ["device_id"], settings.windows, Measure("sample_count", ranks))
+    found = sliding_exact(samples, "device_id", settings.windows, Measure("sample_count", ranks))
     between = interpolate(settings.fraction, F.col("sample_count"), F.col("lower"), F.col("upper"))
     return found.select(
         "device_id",
@@ -61,9 +62,10 @@ def estimated_percentiles(
     events: DataFrame, fractions: Sequence[float] = DEFAULT_FRACTIONS, windows: Windows = Windows()
 ) -> DataFrame:
     """Several percentiles of each device and window, in columns such as ``p50`` and ``p99_9``."""
-    columns = {f"p{100 * fraction:g}".replace(".", "_"): fraction for fraction in fractions}
-    found = sliding_quantiles(as_samples(events, windows), ["device_id"], windows, columns)
-    return found.select("device_id", *window_bounds(windows), "sample_count", *columns)
+    ranks = {f"p{100 * q:g}".replace(".", "_"): nearest_rank(q) for q in fractions}
+    samples = as_samples(events, windows)
+    found = sliding_estimates(samples, "device_id", windows, Measure("sample_count", ranks))
+    return found.select("device_id", *window_bounds(windows), "sample_count", *ranks)
 
 
 def fleet_percentiles(events: DataFrame, settings: JobSettings = JobSettings()) -> DataFrame:
@@ -113,7 +115,8 @@ def windowed_quantile(rows: DataFrame, report: QuantileReport) -> DataFrame:
         F.col(report.key).alias("key"), epoch_ms.alias("event_ms"), value.alias("value")
     )
     samples = as_samples(usable, report.windows, value="value")
-    found = sliding_quantiles(samples, ["key"], report.windows, {"quantile_value": report.fraction})
+    measure = Measure("sample_count", {"quantile_value": nearest_rank(report.fraction)})
+    found = sliding_estimates(samples, "key", report.windows, measure)
     return found.select(
         F.col("key").alias(report.key),
         *window_bounds(report.windows, as_time),

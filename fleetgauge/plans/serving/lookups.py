@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.numbers import is_finite
 from fleetgauge.functions.times import MINUTE_MS, period_number
 from fleetgauge.operators.ranking import newest_window_end
-from fleetgauge.operators.scans import number_descending
+from fleetgauge.operators.scans import number_rows
 from fleetgauge.operators.series import end_minute
 from fleetgauge.schemas import METRIC_COLUMNS, METRIC_FIELDS
 from fleetgauge.sources.dataset import Dataset
@@ -46,7 +46,7 @@ def history_of_device(metrics: DataFrame, device_id: str) -> DataFrame:
 def rows_of_window(metrics: DataFrame, window_end: datetime) -> DataFrame:
     """One window's rows, numbered in their stored order of descending device."""
     rows = metrics.where(F.col("window_end") == F.lit(window_end))
-    numbered = number_descending(rows, ["window_end"], ["device_id"], "row_in_window")
+    numbered = number_rows(rows, ["window_end"], [F.desc("device_id")], "row_in_window")
     return numbered.select("row_in_window", *METRIC_COLUMNS)
 
 

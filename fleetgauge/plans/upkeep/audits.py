@@ -47,8 +47,8 @@ def audit_values(
         )
     )
     size, has_value = F.col("sample_count"), claim.isNotNull() & ~F.isnan(claim)
-    lowest = nearest_rank(max(settings.fraction - RANK_TOLERANCE, 0))(size)
-    highest = nearest_rank(min(settings.fraction + RANK_TOLERANCE, 1))(size)
+    lowest = nearest_rank(max(settings.fraction - RANK_TOLERANCE, 0)).of(size)
+    highest = nearest_rank(min(settings.fraction + RANK_TOLERANCE, 1)).of(size)
     verdict = (
         F.when(~has_value, "no_value")
         .when(size == 0, "no_readings")

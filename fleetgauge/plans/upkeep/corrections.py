@@ -11,7 +11,8 @@ from fleetgauge.functions.validity import is_valid_event
 from fleetgauge.functions.windows import window_bounds
 from fleetgauge.operators.decoding import valid_events
 from fleetgauge.operators.skew import broadcast_if_small
-from fleetgauge.operators.sliding import Measure, as_samples, sliding_exact, sliding_quantiles
+from fleetgauge.operators.sliding import as_samples, sliding_estimates, sliding_exact
+from fleetgauge.operators.sweep import Measure
 from fleetgauge.plans.ingest.events import unusable_readings
 from fleetgauge.schemas import EVENT_COLUMNS, METRIC_KEY
 from fleetgauge.settings import JobSettings
@@ -39,15 +40,12 @@ def backfill(
 
     def recompute() -> None:
         samples = as_samples(readings.where(is_valid_event()), windows)
-        fractions = {"percentile95": settings.fraction}
-        found = sliding_quantiles(samples, ["device_id"], windows, fractions)
-        tables.publish(
-            found.select("device_id", *window_bounds(windows), "sample_count", "percentile95")
-        )
+        measure = Measure("sample_count", {"percentile95": nearest_rank(settings.fraction)})
+        found = sliding_estimates(samples, "device_id", windows, measure)
+        tables.publish(found.select("*", *window_bounds(windows)))
 
     def set_aside() -> None:
-        with staged(unusable_readings(readings)) as unusable:
-            quarantine.upsert(unusable)
+        quarantine.upsert(unusable_readings(readings))
 
     run_together(readings.sparkSession, recompute, set_aside)
 
@@ -90,7 +88,7 @@ def cpu_p95_backfill_job(
 ) -> DataFrame:
     """Backfill working copies of the serving tables from the archive; return the by-window one."""
     data = Dataset(spark, data_dir)
-    tables = ServingTables.copy_of(data)
+    tables = data.working_copies()
     quarantine = reading_quarantine(spark, new_folder(spark, "quarantine"))
     backfill(data.readings(), tables, quarantine, settings)
     return tables.by_window.read().select(
@@ -101,7 +99,7 @@ def cpu_p95_backfill_job(
 def reconcile_late_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct working copies of the serving tables with the dead letters; return the report."""
     data = Dataset(spark, data_dir)
-    return reconcile(data.dead_letters(), data.readings(), ServingTables.copy_of(data))
+    return reconcile(data.dead_letters(), data.readings(), data.working_copies())
 
 
 def _readings_near(late: DataFrame, readings: DataFrame, reach_ms: int) -> DataFrame:
@@ -135,7 +133,7 @@ def _windows_holding(late: DataFrame, readings: DataFrame, settings: JobSettings
     )
     found = sliding_exact(
         samples,
-        ["device_id"],
+        "device_id",
         windows,
         Measure("sample_count", {"percentile95": nearest_rank(settings.fraction)}, "counted_since"),
         Measure("letter_count", since="marks_since"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.rows import overlay
-from fleetgauge.operators.scans import number_descending
+from fleetgauge.operators.scans import number_rows
 from fleetgauge.operators.writes import side_by_side
 from fleetgauge.schemas import METRIC_COLUMNS, METRIC_FIELDS, METRIC_KEY
 from fleetgauge.sources.dataset import Dataset
@@ -79,7 +79,7 @@ def layout_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair working copies of the serving tables and return their agreed content."""
-    return repair(ServingTables.copy_of(Dataset(spark, data_dir)))
+    return repair(Dataset(spark, data_dir).working_copies())
 
 
 def rebuild_window_layout(
@@ -88,7 +88,7 @@ def rebuild_window_layout(
     """Write the by-window table afresh from the by-device table, and read it back numbered."""
     table = ServingTables.at(spark, output).by_window
     table.replace(Dataset(spark, data_dir).by_device())
-    numbered = number_descending(table.read(), ["window_end"], ["device_id"], "row_in_window")
+    numbered = number_rows(table.read(), ["window_end"], [F.desc("device_id")], "row_in_window")
     return numbered.select(
         table.folders.name, "window_end", "row_in_window", "device_id", *METRIC_FIELDS
     )

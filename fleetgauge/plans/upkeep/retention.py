@@ -15,6 +15,7 @@ from fleetgauge.sources.workspace import new_folder, staged
 KEEP_HOURS = 2
 
 _HOUR_KEY = ("device_id", "hour_start")
+_COVERAGE = ("value_count", "window_count")
 _HISTORY_SCHEMA = (
     "device_id string, hour_start timestamp, window_count bigint, value_count bigint, "
     "min_p95 double, mean_p95 double, max_p95 double"
@@ -43,7 +44,8 @@ def expire(table: KeyedTable, history: KeyedTable, keep_hours: int = KEEP_HOURS)
     """Keep the newest hour and ``keep_hours`` before it; summarise and drop everything older.
 
     Hours expire whole and their summaries are stored first, so a run that stopped between the two
-    steps can simply be repeated.
+    steps can simply be repeated. If a correction brings back a few windows of an expired hour,
+    their summary does not displace the fuller one.
     """
     hour = period_number("window_end", HOUR_MS)
     newest = table.read().agg(F.max(hour)).first()[0]
@@ -51,9 +53,12 @@ def expire(table: KeyedTable, history: KeyedTable, keep_hours: int = KEEP_HOURS)
         return
     is_expired = hour < newest - keep_hours
     with staged(summarise_hours(table.read().where(is_expired))) as summaries:
-        history.upsert(summaries, skip_nulls=False)
-    with staged(table.read().where(~is_expired)) as kept:
-        table.replace(kept)
+        stored = history.read_near(summaries).select(
+            *_HOUR_KEY, F.struct(*_COVERAGE).alias("stored")
+        )
+        is_fuller = F.col("stored").isNull() | (F.struct(*_COVERAGE) >= F.col("stored"))
+        history.upsert(summaries.join(stored, list(_HOUR_KEY), "left").where(is_fuller))
+    table.retain(~is_expired)
 
 
 def metrics_retention_rollup(

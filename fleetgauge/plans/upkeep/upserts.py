@@ -75,8 +75,8 @@ def upsert_skip_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     table = ServingTables.at(spark).by_device
     table.replace(data.by_device())
-    with staged(net_writes(data.writes())) as changes:
-        table.upsert(changes)
+    table.upsert(net_writes(data.writes()))
+    table.compact()
     return label_changes(data.by_device(), table.read())
 
 

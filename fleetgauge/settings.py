@@ -36,11 +36,6 @@ class Windows:
         """The most windows that one instant can lie in."""
         return math.ceil(self.size_ms / self.slide_ms)
 
-    @property
-    def is_aligned(self) -> bool:
-        """Whether every instant lies in the same number of windows."""
-        return self.size_ms % self.slide_ms == 0
-
     def first_ending_after(self, epoch_ms: int) -> int:
         """The number of the earliest window whose end lies after an instant."""
         return (epoch_ms - self.size_ms) // self.slide_ms + 1
@@ -84,10 +79,18 @@ class JobSettings:
 
     @property
     def tick_ms(self) -> int:
-        """The coarsest clock resolution that still tells exactly which windows are due or expired."""
+        """The coarsest clock resolution that tells exactly which windows are due or expired."""
         return math.gcd(
             self.windows.size_ms,
             self.windows.slide_ms,
             self.lateness.due_after_ms,
             self.lateness.expired_after_ms,
         )
+
+    def first_pending(self, clock_ms: int) -> int:
+        """The number of the earliest window that is not yet due when the clock shows a time."""
+        return self.windows.first_ending_after(clock_ms - self.lateness.due_after_ms)
+
+    def first_live(self, clock_ms: int) -> int:
+        """The number of the earliest window that has not expired when the clock shows a time."""
+        return self.windows.first_ending_after(clock_ms - self.lateness.expired_after_ms)

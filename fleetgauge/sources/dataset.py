@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge import schemas
 from fleetgauge.functions.validity import is_valid_event
+from fleetgauge.sources.serving_tables import ServingTables
+from fleetgauge.sources.tables import KeyedTable
+from fleetgauge.sources.workspace import run_together
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables at ``<folder>/<name>.parquet``, each a file or a folder of files."""
+    """The tables at ``<folder>/<name>.parquet``, each a file or a folder of files.
+
+    The two result tables may be plain Parquet or the :class:`ServingTables` that the jobs write.
+    """
 
     spark: SparkSession
     folder: str
@@ -39,11 +45,11 @@ class Dataset:
 
     def by_device(self) -> DataFrame:
         """The stored results, in the copy that is keyed by device."""
-        return self.table("metrics_by_device", schemas.METRICS).select(*schemas.METRIC_COLUMNS)
+        return self._results(ServingTables.at(self.spark, self.folder).by_device)
 
     def by_window(self) -> DataFrame:
         """The stored results, in the copy that is keyed by window."""
-        return self.table("metrics_by_window", schemas.METRICS).select(*schemas.METRIC_COLUMNS)
+        return self._results(ServingTables.at(self.spark, self.folder).by_window)
 
     def writes(self) -> DataFrame:
         """The log of upserts that are still to be applied to the stored results."""
@@ -52,3 +58,19 @@ class Dataset:
     def requests(self) -> DataFrame:
         """The log of the read service."""
         return self.table("api_requests", schemas.REQUESTS)
+
+    def working_copies(self, root: str | None = None) -> ServingTables:
+        """The stored results as tables that jobs may change, by default in a new shared folder."""
+        tables = ServingTables.at(self.spark, root)
+        run_together(
+            self.spark,
+            lambda: tables.by_device.replace(self.by_device()),
+            lambda: tables.by_window.replace(self.by_window()),
+        )
+        return tables
+
+    def _results(self, table: KeyedTable) -> DataFrame:
+        if table.exists():
+            return table.read().select(*schemas.METRIC_COLUMNS)
+        plain = self.spark.read.schema(schemas.METRICS).parquet(table.path)
+        return plain.select(*schemas.METRIC_COLUMNS)

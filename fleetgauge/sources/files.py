@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as Hadoop names it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,26 +22,36 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it doesn't exist."""
+def partition_folders(spark: SparkSession, path: str) -> list[str]:
+    """The sorted ``column=value`` names directly inside a folder; none if it doesn't exist."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(child.getPath().getName() for child in file_system.listStatus(location))
+    names = (child.getPath().getName() for child in file_system.listStatus(location))
+    return sorted(name for name in names if "=" in name)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    file_system, location = locate(spark, source)
-    if not file_system.rename(location, locate(spark, target)[1]):
+    """Rename a folder. Of two callers with the same target, one gets a ``FileExistsError``."""
+    file_system, origin = locate(spark, source)
+    destination = locate(spark, target)[1]
+    if file_system.exists(destination):
+        raise FileExistsError(target)
+    if not file_system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")
+    # If the target appeared in between, Hadoop has moved the folder into it.
+    nested = locate(spark, f"{target}/{origin.getName()}")[1]
+    if file_system.exists(nested):
+        file_system.rename(nested, origin)
+        raise FileExistsError(target)
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Store a short text, such as a marker or a single number, without running a job."""
+    """Store a short text in a new file without running a job."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, True)
+    stream = file_system.create(location, False)
     try:
-        stream.writeUTF(text)
+        stream.write(text.encode())
     finally:
         stream.close()
 
@@ -50,6 +60,6 @@ def read_note(spark: SparkSession, path: str) -> str:
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
-        return stream.readUTF()
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()

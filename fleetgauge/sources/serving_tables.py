@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge import schemas
-from fleetgauge.sources import files
-from fleetgauge.sources.dataset import Dataset
-from fleetgauge.sources.tables import Folders, KeyedTable
+from fleetgauge.sources.tables import Folders, KeyedTable, conform
 from fleetgauge.sources.workspace import new_folder, run_together, staged
 
 SCHEMA = f"{schemas.METRICS}, sample_count bigint"
@@ -20,7 +18,7 @@ HOURLY = Folders.by_hour("window_hour", "window_end")
 
 @dataclass(frozen=True)
 class ServingTables:
-    """``by_device`` keeps a device's rows newest first, ``by_window`` a window's devices descending."""
+    """``by_device`` has a device's rows newest first, ``by_window`` a window's devices descending."""
 
     by_device: KeyedTable
     by_window: KeyedTable
@@ -32,39 +30,29 @@ class ServingTables:
         """The tables under ``root``, or under a new shared folder.
 
         ``folders`` applies to new tables; an existing one keeps its own. Hourly folders suit a
-        live job, which rewrites the newest folder on every trigger.
+        live job, which compacts the newest folder again and again.
         """
         root = root or new_folder(spark, "serving")
 
         def table(name: str, key: tuple[str, str]) -> KeyedTable:
-            path = f"{root}/{name}.parquet"
-            in_use = {child.partition("=")[0] for child in files.child_names(spark, path)}
-            layout = next((known for known in (DAILY, HOURLY) if known.name in in_use), folders)
-            return KeyedTable(spark, path, SCHEMA, key, layout, descending=key[1:])
+            def laid_out(layout: Folders) -> KeyedTable:
+                return KeyedTable(spark, f"{root}/{name}.parquet", SCHEMA, key, layout, key[1:])
+
+            in_use = {folder.partition("=")[0] for folder in laid_out(folders).folder_names()}
+            return laid_out(next((f for f in (DAILY, HOURLY) if f.name in in_use), folders))
 
         return cls(
             table("metrics_by_device", ("device_id", "window_end")),
             table("metrics_by_window", ("window_end", "device_id")),
         )
 
-    @classmethod
-    def copy_of(cls, data: Dataset) -> ServingTables:
-        """Working copies of a dataset's stored results, in a new shared folder."""
-        tables = cls.at(data.spark)
-        run_together(
-            data.spark,
-            lambda: tables.by_device.replace(data.by_device()),
-            lambda: tables.by_window.replace(data.by_window()),
-        )
-        return tables
-
     def create_if_absent(self) -> None:
         self.by_device.create_if_absent()
         self.by_window.create_if_absent()
 
     def upsert(self, changes: DataFrame) -> None:
         """Apply one row per key to both tables. Null fields never erase stored values."""
-        with staged(changes) as fixed:
+        with staged(conform(changes, SCHEMA)) as fixed:
             run_together(
                 changes.sparkSession,
                 lambda: self.by_device.upsert(fixed),

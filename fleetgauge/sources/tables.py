@@ -1,23 +1,38 @@
-"""Output tables on plain Parquet whose writes can be repeated without harm."""
+"""Output tables on plain Parquet whose writes are atomic and can be repeated without harm.
+
+Nothing is ever overwritten. Each write adds one folder, so a failed job leaves a table as it was
+and a query that is already running keeps seeing the state in which it started.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetgauge.functions.rows import last_non_null
 from fleetgauge.functions.times import utc_date, utc_hour_of_day
 from fleetgauge.sources import files
+from fleetgauge.sources.workspace import Publisher
+
+COMPACT_FROM_VERSIONS = 16
+
+# What a version holds: the whole table, the whole of some folders, or changed rows.
+_WHOLE, _COMPACTED, _CHANGES = "kind=whole", "kind=compacted", "kind=changes"
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer recognises and prunes from joins and unions."""
-    fields = StructType.fromDDL(schema).fields
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(1).select(*nulls).limit(0)
+    return conform(spark.range(1).select().limit(0), schema)
+
+
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the columns and types of a schema. Columns that the rows lack are null."""
+    return rows.to(StructType.fromDDL(schema))
 
 
 @dataclass(frozen=True)
@@ -41,86 +56,151 @@ class Folders:
 
         return cls(name, "string", value)
 
-    @classmethod
-    def by_hash(cls, name: str, column: str, count: int) -> Folders:
-        return cls(name, "bigint", lambda: F.pmod(F.xxhash64(column), F.lit(count)))
-
 
 @dataclass(frozen=True)
+class _Version:
+    path: str
+    kind: str
+    folders: list[str]
+
+
 class KeyedTable:
-    """A table with one row per key, stored in key order so that readers can skip files.
+    """A table with one row per key, its files in key order so that readers can skip most of them.
 
-    An upsert rewrites only the folders that it touches. Spark swaps them in when the whole job
-    has succeeded, so failed tasks and lost executors leave the table as it was. The swap itself
-    is not atomic across folders, and a table takes one writer at a time.
+    An upsert costs as much as its own rows: they are added as a new version, and reading takes
+    each field's newest value that is not null. Folders are compacted before versions pile up.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    key: tuple[str, ...]
-    folders: Folders
-    descending: tuple[str, ...] = ()
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        folders: Folders,
+        descending: Sequence[str] = (),
+    ) -> None:
+        self.spark, self.path, self.schema, self.folders = spark, path, schema, folders
+        self._identity, self._descending = (folders.name, *key), descending
+        self._publisher = Publisher(spark, path)
+
+    def exists(self) -> bool:
+        return bool(self._numbers())
 
     def create_if_absent(self) -> None:
-        files.make_folder(self.spark, self.path)
+        if not self.exists():
+            files.make_folder(self.spark, f"{self.path}/version=0/{_WHOLE}")
 
     def read(self) -> DataFrame:
-        """All rows, with the folder column last."""
-        schema = f"{self.schema}, {self.folders.name} {self.folders.data_type}"
-        if not files.exists(self.spark, self.path):
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        """All rows, with the folder column last. Filters on the key reach the files."""
+        layers = self._layers()
+        settled = [paths[0] for paths in layers if len(paths) == 1]
+        layered = [path for paths in layers if len(paths) > 1 for path in paths]
+        rows = self._scan(settled).drop("version")
+        return rows.unionByName(self._fold(self._scan(layered))) if layered else rows
 
     def read_near(self, keys: DataFrame) -> DataFrame:
-        """The rows of those folders that the given keys fall in."""
+        """The rows of those folders that the given keys fall in: one per day or hour at most."""
         touched = keys.select(self.folders.value()).distinct().collect()
         return self.read().where(F.col(self.folders.name).isin([row[0] for row in touched]))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content. They must not be read from this table."""
-        self._write(self._spread(self._conform(rows)), "static")
-
-    def upsert(self, changes: DataFrame, skip_nulls: bool = True) -> None:
-        """Insert or overwrite rows. ``changes`` holds each key once and is read more than once.
-
-        With ``skip_nulls``, a field that is null or absent in a change keeps its stored value.
-        """
-        changes = self._conform(changes)
-        identity = (self.folders.name, *self.key)
-        is_new = F.col("_is_new")
-
-        def merged(name: str) -> Column:
-            new = F.first(F.when(is_new, F.col(name)), ignorenulls=True)
-            old = F.first(F.when(~is_new, F.col(name)), ignorenulls=True)
-            takes_new = new.isNotNull() if skip_nulls else F.max(is_new)
-            return F.when(takes_new, new).otherwise(old).alias(name)
-
-        both = self.read_near(changes).withColumn("_is_new", F.lit(False))
-        both = both.unionByName(changes.withColumn("_is_new", F.lit(True)))
-        fields = [merged(name) for name in changes.columns if name not in identity]
-        rows = self._spread(both).groupBy(*identity).agg(F.count('*'), *fields)
-        self._write(rows.select(*changes.columns), "dynamic")
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        present = set(rows.columns)
-        columns = [
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in StructType.fromDDL(self.schema).fields
-        ]
-        return rows.select(*columns, self.folders.value().alias(self.folders.name))
+        """Make ``rows`` the whole content."""
+        self._rewrite(self._spread(self._in_folders(rows)), _WHOLE, self._next_version())
+
+    def retain(self, condition: Column) -> None:
+        """Drop the rows that fail a condition. Fails if another job writes in the meantime."""
+        version = self._next_version()
+        self._rewrite(self._spread(self.read().where(condition)), _WHOLE, version)
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Insert or overwrite rows, one per key. A null or absent field keeps its stored value."""
+        with self._publisher.draft(self._next_version) as draft:
+            self._write(self._in_folders(changes), f"{draft}/{_CHANGES}")
+        if any(len(paths) >= COMPACT_FROM_VERSIONS for paths in self._layers()):
+            # If another job writes in the meantime, a later upsert tries again.
+            with suppress(FileExistsError):
+                self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the folders that have several versions, so that reading them needs no shuffle."""
+        version = self._next_version()
+        layered = [path for paths in self._layers() if len(paths) > 1 for path in paths]
+        if layered:
+            self._rewrite(self._fold(self._spread(self._scan(layered))), _COMPACTED, version)
+
+    def folder_names(self) -> set[str]:
+        return {folder for version in self._versions() for folder in version.folders}
+
+    def obsolete(self) -> list[str]:
+        """The versions that no new query will read, for whoever reclaims the storage."""
+        versions = self._versions()
+        in_use = {path.rsplit("/", 2)[0] for paths in self._layers() for path in paths}
+        # Even when empty, these two cancel older rows and keep version numbers from coming back.
+        in_use.update(v.path for v in versions if v.kind == _WHOLE or v is versions[-1])
+        paths = (f"{self.path}/version={number}" for number in self._numbers())
+        return [path for path in paths if path not in in_use]
+
+    def _numbers(self) -> list[int]:
+        names = (name.partition("=") for name in files.partition_folders(self.spark, self.path))
+        return sorted(int(number) for column, _, number in names if column == "version")
+
+    def _next_version(self) -> str:
+        return f"version={max(self._numbers(), default=0) + 1}"
+
+    def _versions(self) -> list[_Version]:
+        """The versions from the last whole one on, oldest first."""
+        versions = []
+        for number in reversed(self._numbers()):
+            path = f"{self.path}/version={number}"
+            for kind in files.partition_folders(self.spark, path):
+                folders = files.partition_folders(self.spark, f"{path}/{kind}")
+                versions.append(_Version(path, kind, folders))
+                if kind == _WHOLE:
+                    return versions[::-1]
+        return versions[::-1]
+
+    def _layers(self) -> list[list[str]]:
+        """For each folder, the paths that together make up its content."""
+        layers: dict[str, list[str]] = {}
+        for version in self._versions():
+            for folder in version.folders:
+                below = layers.get(folder, []) if version.kind == _CHANGES else []
+                layers[folder] = [*below, f"{version.path}/{version.kind}/{folder}"]
+        return list(layers.values())
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, version bigint, {self.folders.name} {self.folders.data_type}"
+        if not paths:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths).drop("kind")
+
+    def _fold(self, versions: DataFrame) -> DataFrame:
+        fields = [name for name in versions.columns if name not in self._identity]
+        newest = [last_non_null(F.col(name), ["version"]).alias(name) for name in fields]
+        return versions.groupBy(*self._identity).agg(*newest).drop("version")
+
+    def _in_folders(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.schema).withColumn(self.folders.name, self.folders.value())
 
     def _order(self) -> list[Column]:
-        names = (self.folders.name, *self.key)
-        return [F.desc(name) if name in self.descending else F.asc(name) for name in names]
+        return [(F.desc if name in self._descending else F.asc)(name) for name in self._identity]
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        """One range shuffle balances hot folders, brings equal keys together and orders the files."""
+        """One range shuffle balances hot folders, brings equal keys together and orders files."""
         return rows.repartitionByRange(*self._order())
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.sortWithinPartitions(*self._order()).write.partitionBy(self.folders.name)
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, mode="overwrite")
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.sortWithinPartitions(*self._order()).write.partitionBy(self.folders.name).parquet(path)
+
+    def _rewrite(self, rows: DataFrame, kind: str, version: str) -> None:
+        """What this rewrite supersedes stays until the next one, for queries still reading it."""
+        superseded_earlier = self.obsolete()
+        with self._publisher.draft(version) as draft:
+            self._write(rows, f"{draft}/{kind}")
+        for path in superseded_earlier:
+            self._publisher.withdraw(path)
 
 
 @dataclass(frozen=True)
@@ -133,18 +213,13 @@ class BatchLog:
     format: str = "parquet"
     folders: Sequence[str] = ()
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        (
-            rows.select(*self._columns(), F.lit(batch_id).alias("batch_id"))
-            .write.partitionBy(*self.folders, "batch_id")
-            .option("partitionOverwriteMode", "dynamic")
-            .save(self.path, self.format, mode="overwrite")
-        )
+    def append(self, rows: DataFrame, batch_label: str) -> None:
+        name = f"batch={batch_label}"
+        if not files.exists(self.spark, f"{self.path}/{name}"):
+            with Publisher(self.spark, self.path).draft(name) as draft:
+                conform(rows, self.schema).write.partitionBy(*self.folders).save(draft, self.format)
 
     def read(self) -> DataFrame:
         if not files.exists(self.spark, self.path):
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.load(self.path, self.format, self.schema).select(*self._columns())
-
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).fieldNames()
+        return conform(self.spark.read.load(self.path, self.format, self.schema), self.schema)

@@ -1,60 +1,17 @@
-"""Topics as streams, and the named consumer that remembers how far it has read."""
+"""Topics that a streaming job can read: a folder of arriving files, or Kafka."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge import schemas
-from fleetgauge.settings import to_millis
-from fleetgauge.sources import files
-
-START_POSITIONS = ("earliest", "latest")
 
 _PARTITION_BITS = 16
 
 
-@dataclass(frozen=True)
-class Consumer:
-    """Who reads a topic, from where, and how often.
-
-    ``start_at`` matters on the very first start only; later ones resume from the checkpoint.
-    Without an ``interval`` the consumer reads what is there and stops.
-    """
-
-    name: str
-    checkpoint_root: str
-    start_at: str = "earliest"
-    interval: timedelta | None = None
-
-    def __post_init__(self) -> None:
-        if self.start_at not in START_POSITIONS:
-            raise ValueError(f"start_at must be one of {START_POSITIONS}, got {self.start_at!r}")
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.checkpoint_root}/{self.name}"
-
-    def run(
-        self,
-        stream: DataFrame,
-        handle_batch: Callable[[DataFrame, int], None],
-        output_mode: str = "append",
-    ) -> StreamingQuery:
-        """Start a query. After a failure, ``handle_batch`` gets the same rows and id again."""
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
-        if self.interval is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{to_millis(self.interval)} milliseconds")
-        return writer.option("checkpointLocation", f"{self.checkpoint}/stream").start()
-
-
 @dataclass(frozen=True)
 class FolderTopic:
     """A folder into which complete files are moved, in the order in which their rows arrived."""
@@ -64,21 +21,17 @@ class FolderTopic:
     format: str = "parquet"
     files_per_batch: int | None = None
 
-    def subscribe(self, spark: SparkSession, consumer: Consumer) -> DataFrame:
-        marker = f"{consumer.checkpoint}/subscribed"
-        if not files.exists(spark, marker):
-            if consumer.start_at == "latest":
-                # A batch that does nothing marks the backlog as read without opening its files.
-                once = Consumer(consumer.name, consumer.checkpoint_root)
-                once.run(self._stream(spark, None), lambda *_: None).awaitTermination()
-            files.write_note(spark, marker, consumer.start_at)
-        return self._stream(spark, self.files_per_batch)
-
-    def _stream(self, spark: SparkSession, files_per_batch: int | None) -> DataFrame:
+    def stream(self, spark: SparkSession, consumer_name: str, start_at: str) -> DataFrame:
+        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        return self._load(spark, **limit)
+
+    def skipping_backlog(self, spark: SparkSession) -> DataFrame:
+        """A stream without rows that marks all present files as read, and opens none of them."""
+        return self._load(spark).where("_metadata.file_size < 0")
+
+    def _load(self, spark: SparkSession, **options: int) -> DataFrame:
         reader = spark.readStream.option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.load(self.path, self.format, self.schema)
+        return reader.load(self.path, self.format, self.schema, **options)
 
 
 @dataclass(frozen=True)
@@ -89,21 +42,24 @@ class KafkaTopic:
     name: str
     messages_per_batch: int | None = None
 
-    def source_options(self, consumer: Consumer) -> dict[str, str]:
+    def source_options(self, consumer_name: str, start_at: str) -> dict[str, str]:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": consumer.start_at,
-            "groupIdPrefix": consumer.name,
+            "startingOffsets": start_at,
+            "groupIdPrefix": consumer_name,
         }
         if self.messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
         return options
 
-    def subscribe(self, spark: SparkSession, consumer: Consumer) -> DataFrame:
-        return as_messages(spark.readStream.load(format="kafka", **self.source_options(consumer)))
+    def stream(self, spark: SparkSession, consumer_name: str, start_at: str) -> DataFrame:
+        # The partition of a hot device is read by as many tasks as its share of the traffic needs.
+        reader = spark.readStream.option("minPartitions", spark.sparkContext.defaultParallelism)
+        options = self.source_options(consumer_name, start_at)
+        return as_messages(reader.load(format="kafka", **options))
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_label: str) -> None:
         """Publish the ``payload`` column at least once: a retried batch is sent again."""
         writer = rows.select(F.col("payload").alias("value")).write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()

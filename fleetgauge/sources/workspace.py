@@ -1,4 +1,7 @@
-"""Scratch space in the cluster's shared folder, so that losing an executor loses no data."""
+"""Folders on shared storage, so that losing an executor loses no data.
+
+This is the only module that removes anything, and only folders that it has made in the same run.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +19,8 @@ from fleetgauge.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_Result = TypeVar("_Result")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -28,9 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path inside the shared folder that no run has used."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """A path that no run has used, by default inside the shared folder."""
+    return f"{(parent or shared_folder(spark)).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
 def write_table(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -45,22 +51,44 @@ def write_table(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """Make a new folder in the shared folder, and remove that same folder when the block ends."""
-    path = new_folder(spark, label)
-    file_system, location = files.locate(spark, path)
-    file_system.mkdirs(location)
+def temporary_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
+    """A :func:`new_folder` for a block to write to. What is still there afterwards is removed."""
+    path = new_folder(spark, label, parent)
     try:
         yield path
     finally:
-        file_system.delete(location, True)
+        _remove(spark, path)
+
+
+class Publisher:
+    """Adds folders to a parent so that readers see each of them complete or not at all."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._spark, self._parent = spark, parent
+        self._published: set[str] = set()
+
+    @contextmanager
+    def draft(self, name: str | Callable[[], str]) -> Iterator[str]:
+        """A hidden folder that takes its name, if anything was written, once the block succeeds."""
+        with temporary_folder(self._spark, "_draft", self._parent) as folder:
+            yield folder
+            if files.exists(self._spark, folder):
+                path = f"{self._parent}/{name if isinstance(name, str) else name()}"
+                files.move(self._spark, folder, path)
+                self._published.add(path)
+
+    def withdraw(self, path: str) -> None:
+        """Remove a folder if this very object published it. Any other path is left alone."""
+        if path in self._published:
+            _remove(self._spark, path)
+            self._published.remove(path)
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Fix rows on shared storage for a block, so that every reader sees the very same values."""
     with temporary_folder(rows.sparkSession, "staged") as folder:
-        yield write_table(rows, f"{folder}/rows")
+        yield write_table(rows, folder)
 
 
 @contextmanager
@@ -73,8 +101,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+def run_together(spark: SparkSession, *actions: Callable[[], _Result]) -> list[_Result]:
     """Run independent Spark actions side by side. All finish before the first failure is raised."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = files.locate(spark, own_folder)
+    file_system.delete(location, True)

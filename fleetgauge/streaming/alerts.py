@@ -15,10 +15,9 @@ from fleetgauge.plans.load.overload import OVERLOAD_FROM
 from fleetgauge.schemas import METRIC_KEY, WRITE_ORDER
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.tables import BatchLog
-from fleetgauge.sources.topics import Consumer, Topic
 from fleetgauge.sources.workspace import new_folder, run_together, staged
+from fleetgauge.streaming.consumer import Batch, Consumer
 from fleetgauge.streaming.replay import replay
-from fleetgauge.streaming.state import BatchState
 
 CALM_BELOW = 80.0
 
@@ -30,8 +29,6 @@ _DEVICE_STATE = "device_id string, window_end timestamp, on_alert boolean"
 
 
 def start_overload_alerts(
-    spark: SparkSession,
-    topic: Topic,
     consumer: Consumer,
     alerts: BatchLog,
     raise_from: float = OVERLOAD_FROM,
@@ -46,17 +43,19 @@ def start_overload_alerts(
     decision = F.when(value >= raise_from, True).when(value < calm_below, False)
     is_current = F.col("window_end") >= F.coalesce("newest_before", "window_end")
     decisive = F.when(is_current, wanted)
+    passes = (
+        {"newest_before": max_before(F.col("window_end"))},
+        {"was_on_alert": last_before(decisive)},
+    )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        state = BatchState(spark, consumer, batch_id)
-        writes = batch.select(*WRITE_ORDER, *METRIC_KEY, value, decision.alias("on_alert"))
+    def decide(writes: DataFrame) -> DataFrame:
+        usable = writes.where(is_finite(value))
+        return usable.select(*WRITE_ORDER, *METRIC_KEY, value, decision.alias("on_alert"))
+
+    def process(writes: DataFrame, batch: Batch) -> None:
         # A device's inherited condition has no write time, so it sorts before the device's writes.
         history = writes.distinct().unionByName(
-            state.rows("devices", _DEVICE_STATE), allowMissingColumns=True
-        )
-        passes = (
-            {"newest_before": max_before(F.col("window_end"))},
-            {"was_on_alert": last_before(decisive)},
+            batch.rows("devices", _DEVICE_STATE), allowMissingColumns=True
         )
         with staged(scan(history, ["device_id"], WRITE_ORDER, *passes)) as scanned:
             flips = decisive != F.coalesce("was_on_alert", F.lit(False))
@@ -68,17 +67,17 @@ def start_overload_alerts(
                 last_non_null(decisive, WRITE_ORDER).alias("on_alert"),
             )
             run_together(
-                spark,
-                lambda: alerts.append(transitions, batch_id),
-                lambda: state.keep_rows("devices", _DEVICE_STATE, devices),
+                batch.spark,
+                lambda: alerts.append(transitions, batch.label),
+                lambda: batch.keep_rows("devices", _DEVICE_STATE, devices),
             )
 
-    return consumer.run(topic.subscribe(spark, consumer).where(is_finite(value)), process)
+    return consumer.run(process, decide)
 
 
 def stream_overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the write log and return every alert that it raises or clears."""
     alerts = BatchLog(spark, new_folder(spark, "alerts"), TRANSITIONS)
-    job = partial(start_overload_alerts, spark, alerts=alerts)
+    job = partial(start_overload_alerts, alerts=alerts)
     replay(Dataset(spark, data_dir).writes(), "written_at", job)
     return alerts.read()

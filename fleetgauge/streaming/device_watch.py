@@ -14,10 +14,9 @@ from fleetgauge.functions.numbers import floor_div
 from fleetgauge.settings import Windows, to_millis
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.tables import Folders, KeyedTable
-from fleetgauge.sources.topics import Consumer, Topic
 from fleetgauge.sources.workspace import new_folder, run_together, staged
+from fleetgauge.streaming.consumer import Batch, Consumer
 from fleetgauge.streaming.replay import replay
-from fleetgauge.streaming.state import BatchState
 
 SILENT_AFTER = Windows().size
 
@@ -43,11 +42,7 @@ def heavy_device_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_silence_watch(
-    spark: SparkSession,
-    topic: Topic,
-    consumer: Consumer,
-    silences: KeyedTable,
-    silent_after: timedelta = SILENT_AFTER,
+    consumer: Consumer, silences: KeyedTable, silent_after: timedelta = SILENT_AFTER
 ) -> StreamingQuery:
     """Record a device as soon as it has been quiet for too long, and again when it returns.
 
@@ -56,18 +51,18 @@ def start_silence_watch(
     limit_us = 1000 * to_millis(silent_after)
     received_us, last_us, next_us = F.unix_micros("received_at"), F.col("last_us"), F.col("next_us")
 
-    def process(readings: DataFrame, batch_id: int) -> None:
-        state = BatchState(spark, consumer, batch_id)
+    def process(readings: DataFrame, batch: Batch) -> None:
+        before_us = F.lit(batch.value("now_us", None))
         # No silence fits inside a period this short, so its first and last arrival stand for it.
         spells = (
             readings.groupBy("device_id", floor_div(received_us, limit_us).alias("period"))
             .agg(F.min(received_us).alias("first_us"), F.max(received_us).alias("last_us"))
-            .unionByName(state.rows("last_seen", _LAST_SEEN), allowMissingColumns=True)
+            .unionByName(batch.rows("last_seen", _LAST_SEEN), allowMissingColumns=True)
         )
         in_time = Window.partitionBy("device_id").orderBy(F.asc_nulls_first("period"))
         with staged(spells.withColumn("next_us", F.lead("first_us").over(in_time))) as pauses:
             now_us = pauses.agg(F.max(last_us)).first()[0]
-            is_news = next_us.isNotNull() | (F.lit(state.clock() or 0) - last_us <= limit_us)
+            is_news = next_us.isNotNull() | (F.coalesce(before_us, last_us) - last_us <= limit_us)
             is_long = F.coalesce(next_us, F.lit(now_us)) - last_us > limit_us
             changes = pauses.where(is_long & is_news).select(
                 "device_id",
@@ -75,18 +70,16 @@ def start_silence_watch(
                 F.timestamp_micros(next_us).alias("resumed_at"),
             )
             run_together(
-                spark,
+                batch.spark,
                 lambda: silences.upsert(changes),
-                lambda: state.keep_rows("last_seen", _LAST_SEEN, pauses.where(next_us.isNull())),
+                lambda: batch.keep_rows("last_seen", _LAST_SEEN, pauses.where(next_us.isNull())),
             )
-        state.keep_clock(now_us)
+        batch.keep_value("now_us", now_us)
 
-    return consumer.run(_signs_of_life(topic.subscribe(spark, consumer)), process)
+    return consumer.run(process, _signs_of_life)
 
 
-def start_heavy_device_watch(
-    spark: SparkSession, topic: Topic, consumer: Consumer, days: KeyedTable
-) -> StreamingQuery:
+def start_heavy_device_watch(consumer: Consumer, days: KeyedTable) -> StreamingQuery:
     """List each UTC day's heaviest senders. A day's state is one frequent-items sketch."""
     most_frequent = F.call_function(
         "approx_top_k",
@@ -95,25 +88,23 @@ def start_heavy_device_watch(
         F.lit(TRACKED_DEVICES),
     )
     is_heavy = F.filter("top", lambda device: device["count"] >= HEAVY_SHARE * F.col("day_total"))
-    per_day = (
-        _signs_of_life(topic.subscribe(spark, consumer))
-        .withWatermark("received_at", "1 day")
-        .groupBy(F.window("received_at", "24 hours"))
-        .agg(F.count("*").alias("day_total"), most_frequent.alias("top"))
-        .select(F.col("window.start").alias("day"), "day_total", is_heavy.alias("devices"))
-    )
 
-    def publish(updated: DataFrame, _: int) -> None:
-        with staged(updated) as changes:
-            days.upsert(changes)
+    def per_day(readings: DataFrame) -> DataFrame:
+        return (
+            _signs_of_life(readings)
+            .withWatermark("received_at", "1 day")
+            .groupBy(F.window("received_at", "24 hours"))
+            .agg(F.count("*").alias("day_total"), most_frequent.alias("top"))
+            .select(F.col("window.start").alias("day"), "day_total", is_heavy.alias("devices"))
+        )
 
-    return consumer.run(per_day, publish, output_mode="update")
+    return consumer.run(lambda updated, _: days.upsert(updated), per_day, output_mode="update")
 
 
 def stream_silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive and return every silence, finished or still open."""
     silences = silence_table(spark, new_folder(spark, "silences"))
-    job = partial(start_silence_watch, spark, silences=silences)
+    job = partial(start_silence_watch, silences=silences)
     replay(_signs_of_life(Dataset(spark, data_dir).readings()), "received_at", job)
     return silences.read().drop(silences.folders.name)
 
@@ -121,7 +112,7 @@ def stream_silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_heavy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive and return the devices that flooded the topic on each day."""
     days = heavy_device_table(spark, new_folder(spark, "heavy-devices"))
-    job = partial(start_heavy_device_watch, spark, days=days)
+    job = partial(start_heavy_device_watch, days=days)
     replay(_signs_of_life(Dataset(spark, data_dir).readings()), "received_at", job)
     return days.read().select(
         "received_date", F.inline("devices").alias("device_id", "estimated_count"), "day_total"

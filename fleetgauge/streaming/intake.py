@@ -5,23 +5,22 @@ from __future__ import annotations
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge import schemas
-from fleetgauge.functions.numbers import floor_div
 from fleetgauge.functions.times import utc_date
 from fleetgauge.functions.validity import is_valid_event
 from fleetgauge.operators.decoding import accepted, decode, rejected
+from fleetgauge.operators.scans import max_before, scan
 from fleetgauge.schemas import EVENT_COLUMNS, READING_ORDER
 from fleetgauge.settings import to_millis
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.tables import BatchLog
-from fleetgauge.sources.topics import Consumer, Topic
 from fleetgauge.sources.workspace import cached, new_folder, run_together
+from fleetgauge.streaming.consumer import Batch, Consumer
 from fleetgauge.streaming.replay import replay
-from fleetgauge.streaming.state import BatchState
 
 RETRY_MEMORY = timedelta(minutes=10)
 EXAMPLE_FIRST_START = datetime(2025, 3, 10, 23, tzinfo=UTC)
@@ -37,78 +36,60 @@ def archive_table(spark: SparkSession, path: str) -> BatchLog:
     return BatchLog(spark, path, f"{schemas.READINGS}, event_date date", folders=["event_date"])
 
 
-def start_archive(
-    spark: SparkSession, topic: Topic, consumer: Consumer, archive: BatchLog, quarantine: BatchLog
-) -> StreamingQuery:
+def start_archive(consumer: Consumer, archive: BatchLog, quarantine: BatchLog) -> StreamingQuery:
     """Write every message exactly once: decoded to the archive, or as it came to the quarantine."""
 
-    def process(messages: DataFrame, batch_id: int) -> None:
-        with cached(decode(messages)) as decoded:
+    def process(messages: DataFrame, batch: Batch) -> None:
+        with cached(messages) as decoded:
             readings = accepted(decoded).withColumns(
                 {"reading_id": F.col("message_id"), "event_date": utc_date(F.col("event_ms"))}
             )
             run_together(
-                spark,
-                lambda: archive.append(readings, batch_id),
-                lambda: quarantine.append(rejected(decoded), batch_id),
+                batch.spark,
+                lambda: archive.append(readings, batch.label),
+                lambda: quarantine.append(rejected(decoded), batch.label),
             )
 
-    return consumer.run(topic.subscribe(spark, consumer), process)
+    return consumer.run(process, lambda stream: decode(stream).drop("message_key"))
 
 
-def start_tap(
-    spark: SparkSession, topic: Topic, consumer: Consumer, output: BatchLog
-) -> StreamingQuery:
+def start_tap(consumer: Consumer, output: BatchLog) -> StreamingQuery:
     """Copy each message from the consumer's starting position on, whatever it holds."""
-    return consumer.run(topic.subscribe(spark, consumer), output.append)
+    return consumer.run(lambda messages, batch: output.append(messages, batch.label))
 
 
 def without_retries(readings: DataFrame, memory: timedelta = RETRY_MEMORY) -> DataFrame:
-    """Drop the readings that repeat an event received at most ``memory`` earlier, kept or not.
-
-    Of the copies within one period of that length only the first can stay. So any number of them
-    is reduced to one row per period before anything is sorted.
-    """
-    memory_us, received_us = 1000 * to_millis(memory), F.unix_micros("received_at")
-    periods = readings.groupBy(*EVENT_COLUMNS, floor_div(received_us, memory_us)).agg(
-        F.min(F.struct(*READING_ORDER, "cpu_usage")).alias("first"),
-        F.max(received_us).alias("last_us"),
-    )
-    previous_us = F.lag("last_us").over(Window.partitionBy(*EVENT_COLUMNS).orderBy("last_us"))
-    return (
-        periods.withColumn("pause_us", F.unix_micros("first.received_at") - previous_us)
-        .where(F.col("pause_us").isNull() | (F.col("pause_us") > memory_us))
-        .select("first.reading_id", "first.received_at", "device_id", "event_ms", "first.cpu_usage")
-    )
+    """Drop the readings that repeat an event received at most ``memory`` earlier, kept or not."""
+    received_us = F.unix_micros("received_at")
+    # The time comes first because it nearly always settles the sort.
+    event = ["event_ms", "cpu_usage", "device_id"]
+    copies = scan(readings, event, READING_ORDER, {"previous_us": max_before(received_us)})
+    is_retry = received_us - F.col("previous_us") <= 1000 * to_millis(memory)
+    return copies.where(~is_retry.eqNullSafe(True)).drop("previous_us")
 
 
 def start_dedupe(
-    spark: SparkSession,
-    topic: Topic,
-    consumer: Consumer,
-    output: BatchLog,
-    memory: timedelta = RETRY_MEMORY,
+    consumer: Consumer, output: BatchLog, memory: timedelta = RETRY_MEMORY
 ) -> StreamingQuery:
-    """Append a reading stream :func:`without_retries`. The state is the last ``memory`` of events."""
+    """Append a reading stream :func:`without_retries`. The state is the last ``memory`` of it."""
 
-    def process(readings: DataFrame, batch_id: int) -> None:
-        state = BatchState(spark, consumer, batch_id)
+    def process(readings: DataFrame, batch: Batch) -> None:
         # Remembered events have no id: they suppress retries and are not written again.
-        known = readings.unionByName(state.rows("recent", _RECENT), allowMissingColumns=True)
-        kept = without_retries(known, memory).where(F.col("reading_id").isNotNull())
-        received_ms = F.unix_millis("received_at")
-        recent = (
-            known.where(received_ms >= known.agg(F.max(received_ms)).scalar() - to_millis(memory))
-            .groupBy(*EVENT_COLUMNS)
-            .agg(F.max("received_at").alias("received_at"))
-        )
-        run_together(
-            spark,
-            lambda: output.append(kept, batch_id),
-            lambda: state.keep_rows("recent", _RECENT, recent),
-        )
-
-    return consumer.run(topic.subscribe(spark, consumer).where(is_valid_event()), process)
+        known = readings.unionByName(batch.rows("recent", _RECENT), allowMissingColumns=True)
+
+        def publish() -> None:
+            kept = without_retries(known, memory).where(F.col("reading_id").isNotNull())
+            output.append(kept, batch.label)
+
+        def remember() -> None:
+            received_ms = F.unix_millis("received_at")
+            horizon_ms = known.agg(F.max(received_ms)).scalar() - to_millis(memory)
+            recent = known.where(received_ms >= horizon_ms).groupBy(*EVENT_COLUMNS)
+            batch.keep_rows("recent", _RECENT, recent.agg(F.max("received_at").alias("received_at")))
+
+        run_together(batch.spark, publish, remember)
+
+    return consumer.run(process, lambda stream: stream.where(is_valid_event()))
 
 
 def stream_archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +97,7 @@ def stream_archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_folder(spark, "archive")
     archive = archive_table(spark, f"{root}/readings")
     quarantine = BatchLog(spark, f"{root}/quarantine", schemas.QUARANTINE)
-    job = partial(start_archive, spark, archive=archive, quarantine=quarantine)
+    job = partial(start_archive, archive=archive, quarantine=quarantine)
     replay(Dataset(spark, data_dir).messages(), "received_at", job)
     days = archive.read().groupBy("device_id", "event_date")
     return days.agg(
@@ -136,7 +117,7 @@ def stream_start_at_latest(
 ) -> DataFrame:
     """Replay the stored messages to a consumer that joins midway; count what it reads."""
     output = BatchLog(spark, new_folder(spark, "consumed"), schemas.MESSAGES)
-    job = partial(start_tap, spark, output=output)
+    job = partial(start_tap, output=output)
     messages = Dataset(spark, data_dir).messages()
     replay(messages, "received_at", job, consumer_name, start_at, backlog_before=first_start)
     partitions = output.read().groupBy("topic_partition")
@@ -150,6 +131,6 @@ def stream_start_at_latest(
 def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive and return its usable readings without the producers' retries."""
     output = BatchLog(spark, new_folder(spark, "deduplicated"), KEPT_READINGS)
-    job = partial(start_dedupe, spark, output=output)
+    job = partial(start_dedupe, output=output)
     replay(Dataset(spark, data_dir).readings(), "received_at", job)
     return output.read()

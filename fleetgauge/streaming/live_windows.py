@@ -1,89 +1,90 @@
 """The state that all sliding-window jobs share: the samples of the windows not yet expired.
 
 State is kept per pane, not per window, so an event is stored once instead of thirty times. A pane
-holds plain values while they are few and one sketch from then on, which bounds its size.
+holds plain values while they are few and sketches from then on, which bounds its size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.sketches import SKETCH_SIZE
+from fleetgauge.functions.numbers import nearest_rank
+from fleetgauge.functions.windows import window_bounds
 from fleetgauge.operators.event_clock import judge_lateness, revisions_caused, run_clock
-from fleetgauge.operators.skew import group_limit, split_hot
-from fleetgauge.operators.sliding import sketch_panes, sliding_quantiles
+from fleetgauge.operators.firings import firings
+from fleetgauge.operators.sliding import condense, restrict, sliding_condensed
+from fleetgauge.operators.sweep import Measure
 from fleetgauge.settings import JobSettings
-from fleetgauge.streaming.state import BatchState
+from fleetgauge.streaming.consumer import Batch
 
-_PANE = ("device_id", "first_window", "last_window")
-_STATE = "device_id string, first_window bigint, last_window bigint, value double, sketch binary"
+# ``first_settled`` leaves out the windows that a sample revises in the current batch.
+_STARTS = ("first_live", "first_on_time", "first_settled")
+_PANES = (
+    "device_id string, first_live bigint, first_on_time bigint, last_window bigint, "
+    "value double, sketch binary"
+)
 
 
 class LiveWindows:
-    """One micro-batch of valid events, judged for lateness and added to the inherited samples.
-
-    ``newly_due`` holds the numbers of the windows that became due during the batch, and
-    ``oldest_live`` that of the first window that had not expired by its end.
-    """
+    """One micro-batch of valid events, judged for lateness and added to the inherited samples."""
 
     def __init__(
-        self, events: DataFrame, arrival: Sequence[str], state: BatchState, settings: JobSettings
+        self, events: DataFrame, arrival: tuple[str, str], batch: Batch, settings: JobSettings
     ) -> None:
-        self._state, self._settings = state, settings
-        start_ms = state.clock() or 0
-        clocked = run_clock(events, arrival, settings.tick_ms, start_ms)
-        self._final_ms = clocked.final_ms
-
-        first_after = settings.windows.first_ending_after
-        due_ms, expired_ms = settings.lateness.due_after_ms, settings.lateness.expired_after_ms
-        self.newly_due = range(first_after(start_ms - due_ms), first_after(self._final_ms - due_ms))
-        self.oldest_live = first_after(self._final_ms - expired_ms)
+        self._arrival, self._batch, self._settings = arrival, batch, settings
+        self._shape = {"size_ms": settings.windows.size_ms, "slide_ms": settings.windows.slide_ms}
+        progress = batch.value("progress", {"clock_ms": 0, "windows": self._shape})
+        if progress["windows"] != self._shape:
+            raise ValueError(f"this checkpoint holds windows of {progress['windows']}")
 
+        clocked = run_clock(events, arrival, settings.tick_ms, progress["clock_ms"])
+        self._start_ms, self.clock_ms = progress["clock_ms"], clocked.final_ms
         self.arrivals = judge_lateness(clocked.events, settings)
-        still_live = F.greatest("first_window", F.lit(first_after(start_ms - expired_ms)))
-        inherited = state.rows("panes", _STATE).withColumns(
-            {"first_live": still_live, "first_on_time": still_live}
+
+        inherited = batch.rows("panes", _PANES).withColumn("first_settled", F.col("first_live"))
+        accepted = self.arrivals.where("NOT too_late").withColumns(
+            {"first_settled": F.col("first_on_time"), "sketch": F.lit(None)}
         )
-        accepted = self.arrivals.where(~F.col("too_late")).withColumn("sketch", F.lit(None))
-        self.samples = accepted.select(*inherited.columns).unionByName(inherited)
-
-    def percentiles(self, start: int, stop: int | None, since: str = "first_live") -> DataFrame:
-        """Count and percentile of each device in the windows from ``start`` up to ``stop``."""
-        samples = self.samples.where(F.col("last_window") >= start)
-        wanted = F.col("window") >= start
-        if stop is not None:
-            samples, wanted = samples.where(F.col(since) < stop), wanted & (F.col("window") < stop)
-        fractions = {"percentile95": self._settings.fraction}
-        found = sliding_quantiles(samples, ["device_id"], self._settings.windows, fractions, since)
-        return found.where(wanted)
+        samples = accepted.select(inherited.columns).unionByName(inherited)
+        self._samples = condense(samples, "device_id", _STARTS)
 
     def fired_or_revised(self) -> DataFrame:
         """The current result of each window that became due, or accepted a late event."""
-        due, settings = self.newly_due, self._settings
-        revisable = settings.lateness.allowed // settings.windows.slide + 1
-        revised = (
-            revisions_caused(self.arrivals)
-            .where(F.col("window") < due.start)
-            .select("device_id", "window", F.lit(True).alias("is_revised"))
-            .distinct()
-        )
+        results = self._results(self._due_samples(), Measure("settled_count", since="first_settled"))
+        is_newly_due = F.col("window") >= self._settings.first_pending(self._start_ms)
+        return results.where(is_newly_due | (F.col("sample_count") > F.col("settled_count")))
+
+    def firings(self) -> DataFrame:
+        """Like :meth:`fired_or_revised`, but with a numbered row for every single late event."""
+        late = revisions_caused(self.arrivals)
+        is_newly_due = F.col("window") >= self._settings.first_pending(self._start_ms)
         return (
-            self.percentiles(due.start - revisable, due.stop)
-            .join(revised, ["device_id", "window"], "left")
-            .where((F.col("window") >= due.start) | F.col("is_revised"))
-            .drop("is_revised")
+            firings(self._due_samples(), late, self._arrival, self._settings)
+            .where(is_newly_due | F.col("is_late"))
+            .select("*", *window_bounds(self._settings.windows))
         )
 
+    def still_open(self) -> DataFrame:
+        """The provisional result of each window that is not yet due."""
+        first = F.lit(self._settings.first_pending(self.clock_ms))
+        return self._results(restrict(self._samples, _STARTS, first, F.col("last_window")))
+
     def hand_on(self) -> None:
         """Store the clock and the panes that still have a live window, for the next batch."""
-        live = self.samples.where(F.col("last_window") >= self.oldest_live)
-        limit = min(SKETCH_SIZE, group_limit(live.sparkSession))
-        panes = split_hot(live, _PANE, limit, forced=F.col("sketch").isNotNull()).apply(
-            lambda few: few.select(*_PANE, "value", "sketch"),
-            lambda many: sketch_panes(many, ["device_id"]).withColumn("value", F.lit(None)),
-        )
-        self._state.keep_rows("panes", _STATE, panes)
-        self._state.keep_clock(self._final_ms)
+        first = F.lit(self._settings.first_live(self.clock_ms))
+        live = restrict(self._samples, _STARTS, first, F.col("last_window"))
+        self._batch.keep_rows("panes", _PANES, live)
+        self._batch.keep_value("progress", {"clock_ms": self.clock_ms, "windows": self._shape})
+
+    def _due_samples(self) -> DataFrame:
+        """The samples of the windows that were due and live at some point of the batch."""
+        first = self._settings.first_live(self._start_ms)
+        last = self._settings.first_pending(self.clock_ms) - 1
+        return restrict(self._samples, _STARTS, F.lit(first), F.lit(last))
+
+    def _results(self, samples: DataFrame, *others: Measure) -> DataFrame:
+        windows, rank = self._settings.windows, nearest_rank(self._settings.fraction)
+        measure = Measure("sample_count", {"percentile95": rank}, "first_live")
+        found = sliding_condensed(samples, "device_id", windows, measure, *others)
+        return found.select("*", *window_bounds(windows))

@@ -13,42 +13,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge import schemas
-from fleetgauge.functions.rows import overlay
 from fleetgauge.operators.ranking import TOP_SIZE, top_per_window
+from fleetgauge.operators.skew import broadcast_if_small
 from fleetgauge.operators.writes import net_writes
 from fleetgauge.plans.serving.lookups import newest_per_device
 from fleetgauge.plans.serving.top_lists import top_index
-from fleetgauge.schemas import METRIC_COLUMNS, METRIC_FIELDS
+from fleetgauge.schemas import METRIC_COLUMNS, METRIC_KEY
 from fleetgauge.sources.dataset import Dataset
-from fleetgauge.sources.serving_tables import ServingTables
-from fleetgauge.sources.tables import Folders, KeyedTable
-from fleetgauge.sources.topics import Consumer, Topic
-from fleetgauge.sources.workspace import new_folder, run_together, staged
+from fleetgauge.sources.serving_tables import DAILY, ServingTables
+from fleetgauge.sources.tables import KeyedTable
+from fleetgauge.sources.workspace import new_folder, run_together
+from fleetgauge.streaming.consumer import Batch, Consumer
 from fleetgauge.streaming.replay import replay
 
 
-def latest_table(spark: SparkSession, path: str, buckets: int = 4) -> KeyedTable:
-    """The table with one row per device. ``buckets`` is fixed for the table's lifetime."""
-    folders = Folders.by_hash("device_bucket", "device_id", buckets)
-    return KeyedTable(spark, path, schemas.METRICS, ("device_id",), folders)
+def latest_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table with one row per device."""
+    return KeyedTable(spark, path, schemas.METRICS, METRIC_KEY, DAILY)
 
 
-def start_serving_sink(
-    spark: SparkSession, topic: Topic, consumer: Consumer, tables: ServingTables
-) -> StreamingQuery:
+def start_serving_sink(consumer: Consumer, tables: ServingTables) -> StreamingQuery:
     """Apply every write to both serving tables. Null fields leave stored values as they are."""
-    return consumer.run(
-        topic.subscribe(spark, consumer), lambda writes, _: tables.upsert(net_writes(writes))
-    )
+    return consumer.run(lambda writes, _: tables.upsert(net_writes(writes)))
 
 
 def start_top_index(
-    spark: SparkSession,
-    topic: Topic,
-    consumer: Consumer,
-    by_window: KeyedTable,
-    index: KeyedTable,
-    n: int = TOP_SIZE,
+    consumer: Consumer, by_window: KeyedTable, index: KeyedTable, n: int = TOP_SIZE
 ) -> StreamingQuery:
     """Apply writes to the by-window table, and rank the windows that they touch anew.
 
@@ -56,46 +46,44 @@ def start_top_index(
     A value is never erased, so a list never shrinks and upserting it by rank replaces it.
     """
 
-    def process(writes: DataFrame, _: int) -> None:
-        with staged(net_writes(writes)) as changes:
-            by_window.upsert(changes)
-            windows = changes.select("window_end").distinct()
-            touched = by_window.read_near(changes).join(windows, "window_end", "left_semi")
-            with staged(top_per_window(touched, n)) as lists:
-                index.upsert(lists)
+    def process(writes: DataFrame, batch: Batch) -> None:
+        _, windows = run_together(
+            batch.spark,
+            lambda: by_window.upsert(net_writes(writes)),
+            lambda: broadcast_if_small(writes.select("window_end").distinct()),
+        )
+        touched = by_window.read_near(windows).join(windows, "window_end", "left_semi")
+        index.upsert(top_per_window(touched, n))
 
-    return consumer.run(topic.subscribe(spark, consumer), process)
+    if not index.exists():
+        index.replace(top_per_window(by_window.read(), n))
+    return consumer.run(process)
 
 
 def start_latest_by_device(
-    spark: SparkSession, topic: Topic, consumer: Consumer, latest: KeyedTable
+    consumer: Consumer, stored: DataFrame, latest: KeyedTable
 ) -> StreamingQuery:
-    """Keep each device's newest window. Corrections of older windows are ignored."""
-    fields = ("window_end", *METRIC_FIELDS)
-    new, old = F.col("new"), F.col("old")
-
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("device_id", F.struct(*fields).alias(name))
-
-    def process(writes: DataFrame, _: int) -> None:
-        same_window = F.when(old["window_end"] == new["window_end"], old)
-        rows = (
-            packed(newest_per_device(net_writes(writes)), "new")
-            .join(packed(latest.read(), "old"), "device_id", "left")
-            .where(old.isNull() | (new["window_end"] >= old["window_end"]))
-            .select("device_id", overlay(new, same_window, fields).alias("row"))
-        )
-        with staged(rows.select("device_id", "row.*")) as changes:
-            latest.upsert(changes, skip_nulls=False)
+    """Keep each device's newest window, beginning with the ``stored`` results.
 
-    return consumer.run(topic.subscribe(spark, consumer), process)
+    Every active device gets a new window each minute, so each batch is merged into a fresh copy
+    of the table. Corrections of older windows drop out in that merge.
+    """
+
+    def process(writes: DataFrame, _: Batch) -> None:
+        # A stored row has no write time, so it counts as older than all writes of its key.
+        history = writes.unionByName(latest.read(), allowMissingColumns=True)
+        latest.replace(newest_per_device(net_writes(history)))
+
+    if not latest.exists():
+        latest.replace(newest_per_device(stored))
+    return consumer.run(process)
 
 
 def stream_upsert_both_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the write log onto working copies of both serving tables, and return both."""
     data = Dataset(spark, data_dir)
-    tables = ServingTables.copy_of(data)
-    replay(data.writes(), "written_at", partial(start_serving_sink, spark, tables=tables))
+    tables = data.working_copies()
+    replay(data.writes(), "written_at", partial(start_serving_sink, tables=tables))
     by_device, by_window = (
         table.read().select(F.lit(layout).alias("layout"), *METRIC_COLUMNS)
         for layout, table in (("by_device", tables.by_device), ("by_window", tables.by_window))
@@ -107,12 +95,8 @@ def stream_top_devices_index(spark: SparkSession, data_dir: str, n: int = TOP_SI
     """Index the stored top lists, follow the write log, and return the final index."""
     data = Dataset(spark, data_dir)
     by_window, index = ServingTables.at(spark).by_window, top_index(spark)
-    run_together(
-        spark,
-        lambda: by_window.replace(data.by_window()),
-        lambda: index.replace(top_per_window(data.by_window(), n)),
-    )
-    job = partial(start_top_index, spark, by_window=by_window, index=index, n=n)
+    by_window.replace(data.by_window())
+    job = partial(start_top_index, by_window=by_window, index=index, n=n)
     replay(data.writes(), "written_at", job)
     return index.read().drop(index.folders.name)
 
@@ -121,6 +105,6 @@ def stream_latest_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from each device's newest stored row, follow the write log, and return the table."""
     data = Dataset(spark, data_dir)
     latest = latest_table(spark, new_folder(spark, "latest"))
-    latest.replace(newest_per_device(data.by_device()))
-    replay(data.writes(), "written_at", partial(start_latest_by_device, spark, latest=latest))
+    job = partial(start_latest_by_device, stored=data.by_device(), latest=latest)
+    replay(data.writes(), "written_at", job)
     return latest.read().drop(latest.folders.name)

@@ -10,19 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge import schemas
-from fleetgauge.functions.windows import window_bounds
 from fleetgauge.functions.wire import encode_event
 from fleetgauge.operators.decoding import accepted, decode, rejected, valid_events
 from fleetgauge.operators.event_clock import judge_lateness, run_clock
 from fleetgauge.settings import JobSettings
 from fleetgauge.sources.dataset import Dataset
-from fleetgauge.sources.serving_tables import HOURLY, ServingTables
-from fleetgauge.sources.tables import BatchLog
-from fleetgauge.sources.topics import Consumer, KafkaTopic, Topic
+from fleetgauge.sources.serving_tables import DAILY, HOURLY, ServingTables
+from fleetgauge.sources.tables import BatchLog, Folders
+from fleetgauge.sources.topics import KafkaTopic
 from fleetgauge.sources.workspace import cached, new_folder, run_together
+from fleetgauge.streaming.consumer import Batch, Consumer
 from fleetgauge.streaming.live_windows import LiveWindows
 from fleetgauge.streaming.replay import replay
-from fleetgauge.streaming.state import BatchState
 
 
 @dataclass(frozen=True)
@@ -34,21 +33,17 @@ class JobOutputs:
     quarantine: BatchLog
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str) -> JobOutputs:
+    def at(cls, spark: SparkSession, root: str, folders: Folders = HOURLY) -> JobOutputs:
         """Outputs under one folder, named so that the folder can be read as a :class:`Dataset`."""
         return cls(
-            ServingTables.at(spark, root, HOURLY),
+            ServingTables.at(spark, root, folders),
             BatchLog(spark, f"{root}/late_messages.parquet", schemas.DEAD_LETTERS),
             BatchLog(spark, f"{root}/quarantined_messages.parquet", schemas.QUARANTINE),
         )
 
 
 def start_p95_job(
-    spark: SparkSession,
-    topic: Topic,
-    consumer: Consumer,
-    outputs: JobOutputs,
-    settings: JobSettings = JobSettings(),
+    consumer: Consumer, outputs: JobOutputs, settings: JobSettings = JobSettings()
 ) -> StreamingQuery:
     """Keep each device's sliding percentile in both serving tables.
 
@@ -56,48 +51,46 @@ def start_p95_job(
     windows have all expired becomes a dead letter, and an unusable message is quarantined.
     """
 
-    def process(messages: DataFrame, batch_id: int) -> None:
-        state = BatchState(spark, consumer, batch_id)
-        with cached(decode(messages)) as decoded:
-            live = LiveWindows(accepted(decoded), schemas.MESSAGE_ORDER, state, settings)
-            bounds = window_bounds(settings.windows)
+    def process(messages: DataFrame, batch: Batch) -> None:
+        with cached(messages) as decoded:
+            live = LiveWindows(accepted(decoded), schemas.MESSAGE_ORDER, batch, settings)
             run_together(
-                spark,
-                lambda: outputs.tables.publish(live.fired_or_revised().select("*", *bounds)),
-                lambda: outputs.dead_letters.append(_dead_letters(live.arrivals), batch_id),
-                lambda: outputs.quarantine.append(rejected(decoded), batch_id),
+                batch.spark,
+                lambda: outputs.tables.publish(live.fired_or_revised()),
+                lambda: outputs.dead_letters.append(_dead_letters(live.arrivals), batch.label),
+                lambda: outputs.quarantine.append(rejected(decoded), batch.label),
                 live.hand_on,
             )
 
     outputs.tables.create_if_absent()
-    return consumer.run(topic.subscribe(spark, consumer), process)
+    return consumer.run(process, lambda stream: decode(stream).drop("message_key"))
 
 
 def start_dead_letter_job(
-    spark: SparkSession,
-    topic: Topic,
-    consumer: Consumer,
-    dead_letters: BatchLog | KafkaTopic,
-    settings: JobSettings = JobSettings(),
+    consumer: Consumer, dead_letters: BatchLog | KafkaTopic, settings: JobSettings = JobSettings()
 ) -> StreamingQuery:
     """Only the dead-letter branch of :func:`start_p95_job`. Its whole state is the event clock."""
 
-    def process(messages: DataFrame, batch_id: int) -> None:
-        state = BatchState(spark, consumer, batch_id)
-        with cached(valid_events(messages)) as events:
-            clocked = run_clock(events, schemas.MESSAGE_ORDER, settings.tick_ms, state.clock() or 0)
-            dead_letters.append(_dead_letters(judge_lateness(clocked.events, settings)), batch_id)
-        state.keep_clock(clocked.final_ms)
+    def process(valid: DataFrame, batch: Batch) -> None:
+        start_ms = batch.value("clock_ms", 0)
+        with cached(valid) as events:
+            clocked = run_clock(events, schemas.MESSAGE_ORDER, settings.tick_ms, start_ms)
+            judged = judge_lateness(clocked.events, settings)
+            dead_letters.append(_dead_letters(judged), batch.label)
+        batch.keep_value("clock_ms", clocked.final_ms)
 
-    return consumer.run(topic.subscribe(spark, consumer), process)
+    return consumer.run(process, lambda stream: valid_events(stream).drop("message_key"))
 
 
 def cpu_p95_stream_job(
-    spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()
+    spark: SparkSession,
+    data_dir: str,
+    settings: JobSettings = JobSettings(),
+    output: str | None = None,
 ) -> DataFrame:
     """Replay the stored messages through the main job and return its by-device table."""
-    outputs = JobOutputs.at(spark, new_folder(spark, "p95-job"))
-    job = partial(start_p95_job, spark, outputs=outputs, settings=settings)
+    outputs = JobOutputs.at(spark, output or new_folder(spark, "p95-job"), DAILY)
+    job = partial(start_p95_job, outputs=outputs, settings=settings)
     replay(Dataset(spark, data_dir).messages(), "received_at", job)
     return outputs.tables.by_device.read().select(
         "device_id", "window_start", "window_end", "sample_count", "percentile95"
@@ -109,7 +102,7 @@ def too_late_stream_job(
 ) -> DataFrame:
     """Replay the stored messages through the dead-letter branch and decode what it wrote."""
     letters = BatchLog(spark, new_folder(spark, "dead-letters"), schemas.DEAD_LETTERS)
-    job = partial(start_dead_letter_job, spark, dead_letters=letters, settings=settings)
+    job = partial(start_dead_letter_job, dead_letters=letters, settings=settings)
     replay(Dataset(spark, data_dir).messages(), "received_at", job)
     return valid_events(letters.read()).select(
         F.col("letter_id").alias("message_id"), *schemas.EVENT_COLUMNS

@@ -6,56 +6,61 @@ import math
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetgauge.functions.numbers import floor_div
 from fleetgauge.sources import files
-from fleetgauge.sources.topics import Consumer, FolderTopic
+from fleetgauge.sources.topics import FolderTopic
 from fleetgauge.sources.workspace import temporary_folder
+from fleetgauge.streaming.consumer import Consumer
 
 DELIVERIES_SETTING = "spark.fleetgauge.replay.minDeliveries"
 
 _ROWS_PER_CORE_AND_DELIVERY = 5_000_000
-_MIN_ROWS_PER_FILE = 10_000
+_MIN_ROWS_PER_FILE = 20_000
 _BACKLOG = -1
 
 
 def replay(
     rows: DataFrame,
     arrived_at: str,
-    start_job: Callable[[FolderTopic, Consumer], StreamingQuery],
+    start_job: Callable[[Consumer], StreamingQuery],
     name: str = "replay",
     start_at: str = "earliest",
     backlog_before: datetime | None = None,
 ) -> None:
-    """Deliver ``rows`` to a new topic in consecutive spans of ``arrived_at``, running the job on each.
+    """Deliver ``rows`` to a new topic in spans of ``arrived_at``, and run the job on each.
 
     The job stops after every delivery and resumes from its checkpoint for the next, as it would
     under a scheduler. Rows before ``backlog_before`` are in the topic before its first start.
     """
     spark = rows.sparkSession
-    with temporary_folder(spark, name) as folder:
+    with temporary_folder(spark, "replay") as folder:
         topic = FolderTopic(f"{folder}/topic", rows.schema.toDDL())
-        consumer = Consumer(name, f"{folder}/consumers", start_at)
+        consumer = Consumer(spark, topic, name, f"{folder}/consumers", start_at)
         files.make_folder(spark, topic.path)
         for delivery in _write_deliveries(rows, arrived_at, backlog_before, f"{folder}/pending"):
             if files.exists(spark, f"{folder}/pending/{delivery}"):
                 files.move(spark, f"{folder}/pending/{delivery}", f"{topic.path}/{delivery}")
-            start_job(topic, consumer).awaitTermination()
+            start_job(consumer).awaitTermination()
 
 
 def _write_deliveries(
     rows: DataFrame, arrived_at: str, backlog_before: datetime | None, path: str
 ) -> list[str]:
-    """Write spans of similar size to one folder each, and return the folders' names in order."""
-    spark = rows.sparkSession
-    cores, row_count = spark.sparkContext.defaultParallelism, rows.count()
+    """Write equal spans of time to one folder each, and return the folders' names in order."""
+    spark, time_us = rows.sparkSession, F.unix_micros(arrived_at)
+    row_count, first_us, last_us = rows.agg(F.count("*"), F.min(time_us), F.max(time_us)).first()
+    if row_count == 0:
+        return []
+    cores = spark.sparkContext.defaultParallelism
     count = max(
         int(spark.conf.get(DELIVERIES_SETTING, "2")),
         math.ceil(row_count / (cores * _ROWS_PER_CORE_AND_DELIVERY)),
     )
-    delivery, first = _span_number(rows, F.unix_micros(arrived_at), count), 0
+    delivery, first = floor_div(time_us - first_us, (last_us - first_us) // count + 1), 0
     if backlog_before is not None:
         is_backlog = F.col(arrived_at) < F.lit(backlog_before)
         delivery, first = F.when(is_backlog, _BACKLOG).otherwise(delivery), _BACKLOG
@@ -66,10 +71,3 @@ def _write_deliveries(
         .parquet(path)
     )
     return [f"delivery={number}" for number in range(first, count)]
-
-
-def _span_number(rows: DataFrame, time: Column, count: int) -> Column:
-    shares = [(number + 1) / count for number in range(count)]
-    ends = rows.agg(F.percentile_approx(time, shares, 100 * count)).first()[0] or []
-    passed = F.filter(F.lit(ends[:-1]).cast("array<bigint>"), lambda end: time > end)
-    return F.size(passed)

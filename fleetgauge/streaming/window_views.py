@@ -1,7 +1,8 @@
-"""Two other ways to publish the sliding percentiles: early but provisional, or late but final."""
+"""Other ways to publish the sliding percentiles: provisional, final, or as a full changelog."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
@@ -10,80 +11,91 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions.validity import is_valid_event
-from fleetgauge.functions.windows import window_bounds
 from fleetgauge.schemas import METRIC_KEY, READING_ORDER
 from fleetgauge.settings import JobSettings, Lateness
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.serving_tables import DAILY
 from fleetgauge.sources.tables import BatchLog, KeyedTable
-from fleetgauge.sources.topics import Consumer, Topic
 from fleetgauge.sources.workspace import new_folder, run_together
+from fleetgauge.streaming.consumer import Batch, Consumer
 from fleetgauge.streaming.live_windows import LiveWindows
 from fleetgauge.streaming.replay import replay
-from fleetgauge.streaming.state import BatchState
 
 WINDOW_RESULTS = (
     "device_id string, window_start timestamp, window_end timestamp, "
     "sample_count bigint, percentile95 double"
 )
+FIRINGS = (
+    "device_id string, window_end timestamp, revision int, sample_count bigint, percentile95 double"
+)
+
+
+def preview_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table of provisional results."""
+    return KeyedTable(spark, path, WINDOW_RESULTS, METRIC_KEY, DAILY)
 
 
 def start_final_windows(
-    spark: SparkSession,
-    topic: Topic,
-    consumer: Consumer,
-    output: BatchLog,
-    settings: JobSettings = JobSettings(),
+    consumer: Consumer, output: BatchLog, settings: JobSettings = JobSettings()
 ) -> StreamingQuery:
     """Append each window of a reading stream once, when it expires and can no longer change."""
     whole_wait = settings.lateness.out_of_order + settings.lateness.allowed
-    settings = replace(settings, lateness=Lateness(whole_wait, allowed=timedelta(0)))
-
-    def process(readings: DataFrame, batch_id: int) -> None:
-        live = LiveWindows(readings, READING_ORDER, BatchState(spark, consumer, batch_id), settings)
-
-        def publish() -> None:
-            closed = live.percentiles(live.newly_due.start, live.newly_due.stop)
-            output.append(closed.select("*", *window_bounds(settings.windows)), batch_id)
-
-        run_together(spark, publish, live.hand_on)
-
-    return consumer.run(topic.subscribe(spark, consumer).where(is_valid_event()), process)
+    return _start(
+        consumer,
+        replace(settings, lateness=Lateness(whole_wait, allowed=timedelta(0))),
+        lambda live, batch: output.append(live.fired_or_revised(), batch.label),
+    )
 
 
 def start_preview(
-    spark: SparkSession,
-    topic: Topic,
-    consumer: Consumer,
-    preview: KeyedTable,
-    settings: JobSettings = JobSettings(),
+    consumer: Consumer, preview: KeyedTable, settings: JobSettings = JobSettings()
 ) -> StreamingQuery:
     """Keep a table of just those windows of a reading stream that are not yet due."""
-    settings = replace(settings, lateness=replace(settings.lateness, allowed=timedelta(0)))
-
-    def process(readings: DataFrame, batch_id: int) -> None:
-        live = LiveWindows(readings, READING_ORDER, BatchState(spark, consumer, batch_id), settings)
-
-        def publish() -> None:
-            still_open = live.percentiles(live.newly_due.stop, None)
-            preview.replace(still_open.select("*", *window_bounds(settings.windows)))
+    return _start(
+        consumer,
+        replace(settings, lateness=replace(settings.lateness, allowed=timedelta(0))),
+        lambda live, _: preview.replace(live.still_open()),
+    )
 
-        run_together(spark, publish, live.hand_on)
 
-    return consumer.run(topic.subscribe(spark, consumer).where(is_valid_event()), process)
+def start_changelog(
+    consumer: Consumer, changelog: BatchLog, settings: JobSettings = JobSettings()
+) -> StreamingQuery:
+    """Append a row when a window of a reading stream fires, and one for every late reading."""
+    return _start(
+        consumer, settings, lambda live, batch: changelog.append(live.firings(), batch.label)
+    )
 
 
 def stream_final_p95(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive for a consumer that takes no revisions, and return what it received."""
     output = BatchLog(spark, new_folder(spark, "final-windows"), WINDOW_RESULTS)
-    job = partial(start_final_windows, spark, output=output)
+    job = partial(start_final_windows, output=output)
     replay(Dataset(spark, data_dir).readings(), "received_at", job)
     return output.read()
 
 
 def stream_open_windows_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive into a preview table and return the windows still open at its end."""
-    preview = KeyedTable(spark, new_folder(spark, "preview"), WINDOW_RESULTS, METRIC_KEY, DAILY)
-    job = partial(start_preview, spark, preview=preview)
+    preview = preview_table(spark, new_folder(spark, "preview"))
+    job = partial(start_preview, preview=preview)
     replay(Dataset(spark, data_dir).readings(), "received_at", job)
     return preview.read().drop(preview.folders.name)
+
+
+def stream_window_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the archive and return the changelog of every window's results."""
+    changelog = BatchLog(spark, new_folder(spark, "changelog"), FIRINGS)
+    job = partial(start_changelog, changelog=changelog)
+    replay(Dataset(spark, data_dir).readings(), "received_at", job)
+    return changelog.read()
+
+
+def _start(
+    consumer: Consumer, settings: JobSettings, publish: Callable[[LiveWindows, Batch], None]
+) -> StreamingQuery:
+    def process(readings: DataFrame, batch: Batch) -> None:
+        live = LiveWindows(readings, READING_ORDER, batch, settings)
+        run_together(batch.spark, partial(publish, live, batch), live.hand_on)
+
+    return consumer.run(process, lambda stream: stream.where(is_valid_event()))
