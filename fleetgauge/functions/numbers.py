@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Integer division rounding down, without a detour through floating point."""
-    by = F.lit(divisor)
-    return F.call_function("div", value - F.pmod(value, by), by)
+    """Integer division rounding down, exact for values within 2**62 of zero.
+
+    Spark's ``div`` rounds towards zero, so the value is made positive first.
+    """
+    lift = 2**62 // divisor
+    return F.call_function("div", value + lift * divisor, F.lit(divisor)) - lift
 
 
 def is_finite(value: Column | str) -> Column:

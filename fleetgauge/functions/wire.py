@@ -8,8 +8,8 @@ for a number, and it ignores whatever follows the first value. Two steps close t
 * The payload is parsed as the first of two array items. The second has a name without that quote,
   so no payload can forge it, and it is in second place only if the payload is exactly one value.
 
-Nearly all payloads are flat objects without escapes. Their members are cut straight out of the
-text, at a fraction of the parser's cost.
+Most payloads are *compact*: exactly what :func:`encode_event` writes, without any escapes. Their
+members are cut straight out of the text, at a fraction of the parser's cost.
 """
 
 from __future__ import annotations
@@ -22,13 +22,12 @@ DEVICE_MEMBER = "deviceId"
 TIME_MEMBER = "timestamp"
 USAGE_MEMBER = "cpuUsage"
 
-_SPACE = r"[ \t\r\n]*+"
+_COMPACT = (
+    rf'\A\{{"{DEVICE_MEMBER}":"[^"\\\x00-\x1f]*+",'
+    rf'"{TIME_MEMBER}":[1-9][0-9]*+,'
+    rf'"{USAGE_MEMBER}":(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?\}}\z'
+)
 _ANY_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_PLAIN_MEMBER = f"{_SPACE}{_PLAIN_STRING}{_SPACE}:{_SPACE}(?:{_PLAIN_STRING}|{_NUMBER}){_SPACE}"
-_FLAT_OBJECT = rf"\A{_SPACE}\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}{_SPACE}\z"
-
 _EVENT_SCHEMA = (
     f'struct<`"{DEVICE_MEMBER}`: string, `"{TIME_MEMBER}`: string, '
     f'`"{USAGE_MEMBER}`: string, closing: string>'
@@ -51,9 +50,9 @@ def encode_event() -> Column:
     )
 
 
-def parse_unless_flat(payload: Column) -> Column:
-    """Parse the three event members, for :func:`event_fields`; null if the payload is flat."""
-    return F.when(~payload.rlike(_FLAT_OBJECT).eqNullSafe(True), _parse(payload, _EVENT_SCHEMA))
+def parse_unless_compact(payload: Column) -> Column:
+    """Parse the three event members, for :func:`event_fields`; null if the payload is compact."""
+    return F.when(~payload.rlike(_COMPACT).eqNullSafe(True), _parse(payload, _EVENT_SCHEMA))
 
 
 def parse_members(payload: Column) -> Column:
@@ -73,16 +72,20 @@ def is_object(parsed: Column) -> Column:
 
 def event_fields(payload: Column, parsed: Column) -> dict[str, Column]:
     """The typed columns of an object; null where a member is missing or has the wrong JSON type."""
-    is_flat, body = parsed.isNull(), F.get(parsed["items"], 0)
+    is_compact, body = parsed.isNull(), F.get(parsed["items"], 0)
+
+    def before_quote(number: int) -> Column:
+        return F.substring_index(F.substring_index(payload, '"', number), '"', -1)
 
-    def text_of(member: str) -> Column:
-        cut_out = F.regexp_extract(payload, rf'"{member}"\s*+:\s*+("[^"]*+|[^,}}\s]++)', 1)
-        return F.when(is_flat, cut_out).otherwise(body[f'"{member}'])
+    def digits(member: str, quote: int) -> Column:
+        cut_out = F.btrim(before_quote(quote), F.lit(":,}"))
+        return F.when(is_compact, cut_out).otherwise(body[f'"{member}'])
 
+    device = _content_if_string(body[f'"{DEVICE_MEMBER}'])
     return {
-        "device_id": _content_if_string(text_of(DEVICE_MEMBER)),
-        "event_ms": text_of(TIME_MEMBER).try_cast("long"),
-        "cpu_usage": text_of(USAGE_MEMBER).try_cast("double"),
+        "device_id": F.when(is_compact, before_quote(4)).otherwise(device),
+        "event_ms": digits(TIME_MEMBER, 7).try_cast("long"),
+        "cpu_usage": digits(USAGE_MEMBER, 9).try_cast("double"),
     }
 
 

@@ -9,6 +9,7 @@ late rows instead of handing them over. This clock moves with every event and do
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +28,7 @@ from fleetgauge.settings import JobSettings, Windows
 from fleetgauge.sources.workspace import write_table
 
 _MAX_STEPS_PER_BUCKET = 256
-_NEVER = np.iinfo(np.int64).max
+_FOREVER = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
@@ -73,26 +74,25 @@ def with_exact_clock(events: DataFrame, arrival: tuple[str, str]) -> DataFrame:
 def run_clock(
     events: DataFrame, arrival: tuple[str, str], tick_ms: int, start_ms: int = 0
 ) -> Clocked:
-    """Add ``clock_ms``, accurate to the tick, without shuffling the events.
+    """Add ``clock_ms``, rounded down to the tick, without shuffling the events.
 
     The clock can enter a tick only with the first event that falls in it, so one row per tick
     describes its whole course. Those rows grow with the time covered, not with traffic. If they
-    are too many to broadcast all the same, the exact clock is used.
+    are too many to broadcast all the same, or all arrived in one burst, the exact clock is used.
     """
+    time, number = arrival
     tick = (floor_div(F.col("event_ms"), tick_ms) * tick_ms).alias("clock_ms")
+    earliest = F.min(F.struct(F.unix_micros(time).alias("_time"), F.col(number).alias("_number")))
     ahead = events.where(F.col("event_ms") >= start_ms + tick_ms)
-    firsts = collect_if_small(
-        ahead.groupBy(tick).agg(F.min(_position(arrival)).alias("at")).select("clock_ms", "at.*")
-    )
-    if firsts is None:
-        final_ms, events = ahead.agg(F.max(tick)).first()[0], with_exact_clock(events, arrival)
-    elif firsts.num_rows == 0:
-        final_ms, events = start_ms, events.withColumn("clock_ms", F.lit(None))
-    else:
-        final_ms = pc.max(firsts["clock_ms"]).as_py()
-        events = _look_up_clock(events, arrival, firsts.to_pandas())
-    clock = F.greatest("clock_ms", F.lit(start_ms).cast("long"))
-    return Clocked(events.withColumn("clock_ms", clock), final_ms)
+    firsts = ahead.groupBy(tick).agg(earliest.alias("at")).select("clock_ms", "at.*")
+
+    few = collect_if_small(firsts)
+    course = None if few is None else _Course(few.to_pandas(), start_ms)
+    if course is not None and course.is_spread_out:
+        return Clocked(course.look_up(events, arrival), course.final_ms)
+    clock = F.greatest(floor_div(F.col("clock_ms"), tick_ms) * tick_ms, F.lit(start_ms))
+    exact = with_exact_clock(events, arrival).withColumn("clock_ms", clock)
+    return Clocked(exact, ahead.agg(F.max(tick)).first()[0])
 
 
 def first_window_within(grace_ms: int | Column, windows: Windows) -> Column:
@@ -129,33 +129,39 @@ def revisions_caused(judged: DataFrame) -> DataFrame:
     return judged.where("first_live < first_on_time").withColumn("window", F.explode(revised))
 
 
-def _position(arrival: tuple[str, str]) -> Column:
-    time, number = arrival
-    return F.struct(F.unix_micros(time).alias("_time"), F.col(number).cast("long").alias("_number"))
-
-
-def _look_up_clock(events: DataFrame, arrival: tuple[str, str], firsts: pd.DataFrame) -> DataFrame:
-    """A range join with the clock's steps, on buckets of arrival time that hold about one each."""
-    firsts = firsts.sort_values(["_time", "_number"], ignore_index=True)
-    steps = firsts[firsts["clock_ms"] == firsts["clock_ms"].cummax()]
-    steps = steps.join(steps[["_time", "_number"]].shift(-1, fill_value=_NEVER), rsuffix="_next")
-    first_us, last_us = int(steps["_time"].min()), int(steps["_time"].max())
-    width_us = (last_us - first_us) // len(steps) + 1
-    if (steps["_time"] // width_us).value_counts().max() > _MAX_STEPS_PER_BUCKET:
-        return with_exact_clock(events, arrival)
-
-    def bucket(time_us: Column | str) -> Column:
-        return floor_div(F.least(time_us, F.lit(last_us)), width_us)
-
-    course = events.sparkSession.createDataFrame(pa.Table.from_pandas(steps, preserve_index=False))
-    course = course.select(
-        "clock_ms",
-        F.struct("_time", "_number").alias("_after"),
-        F.struct("_time_next", "_number_next").alias("_until"),
-        F.explode(F.sequence(bucket("_time"), bucket("_time_next"))).alias("_bucket"),
-    )
-    position = _position(arrival)
-    is_within = (position > F.col("_after")) & (position <= F.col("_until"))
-    same_bucket = bucket(position["_time"]) == F.col("_bucket")
-    clocked = events.join(F.broadcast(course), same_bucket & is_within, "left")
-    return clocked.drop("_after", "_until", "_bucket")
+class _Course:
+    """The steps of the clock, each in force after one arrival and up to the next step's."""
+
+    def __init__(self, firsts: pd.DataFrame, start_ms: int) -> None:
+        firsts = firsts.sort_values(["_time", "_number"])
+        moves = firsts[firsts["clock_ms"] == firsts["clock_ms"].cummax()]
+        times = moves["_time"].tolist() or [0]
+        self._first_us, self._last_us = times[0], times[-1]
+        self._width_us = (times[-1] - times[0]) // len(times) + 1
+        crowding = Counter(time // self._width_us for time in times)
+        self.is_spread_out = max(crowding.values()) <= _MAX_STEPS_PER_BUCKET
+
+        start = pd.DataFrame({"clock_ms": [start_ms], "_time": -_FOREVER, "_number": 0})
+        steps = pd.concat([start, moves], ignore_index=True)
+        following = steps[["_time", "_number"]].shift(-1, fill_value=_FOREVER)
+        self._steps = steps.join(following, rsuffix="_next")
+        self.final_ms = int(steps["clock_ms"].max())
+
+    def look_up(self, events: DataFrame, arrival: tuple[str, str]) -> DataFrame:
+        """A range join on buckets of arrival time, of which there are as many as steps."""
+        steps = events.sparkSession.createDataFrame(pa.Table.from_pandas(self._steps))
+        buckets = F.sequence(self._bucket("_time"), self._bucket("_time_next"))
+        time, number = F.unix_micros(arrival[0]), F.col(arrival[1])
+
+        def is_after(suffix: str) -> Column:
+            other = F.col(f"_time{suffix}")
+            return (time > other) | ((time == other) & (number > F.col(f"_number{suffix}")))
+
+        return events.join(
+            F.broadcast(steps.withColumn("_bucket", F.explode(buckets))),
+            (self._bucket(time) == F.col("_bucket")) & is_after("") & ~is_after("_next"),
+        ).select(*events.columns, "clock_ms")
+
+    def _bucket(self, time_us: Column | str) -> Column:
+        within = clamp(time_us, F.lit(self._first_us), F.lit(self._last_us))
+        return floor_div(within, self._width_us)

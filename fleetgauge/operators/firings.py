@@ -19,7 +19,7 @@ from fleetgauge.functions.windows import each_window
 from fleetgauge.operators.chunks import map_chunks
 from fleetgauge.operators.scans import number_rows
 from fleetgauge.operators.skew import broadcast_if_small, split_hot
-from fleetgauge.operators.sliding import as_sketches, as_weighted, in_blocks
+from fleetgauge.operators.sliding import as_sketches, as_weighted, block_length, block_of, in_blocks
 from fleetgauge.operators.sweep import Measure, Sweep
 from fleetgauge.settings import JobSettings
 
@@ -46,9 +46,9 @@ def firings(
     ``late`` has one row per reading and window. ``revision`` counts a window's results from 1, and
     ``is_late`` marks those that a late reading caused.
     """
-    overlap, ranks = settings.windows.overlap, {"percentile95": nearest_rank(settings.fraction)}
-    late = late.selectExpr(
-        "device_id",
+    windows, length = settings.windows, block_length(settings.windows)
+    late = late.withColumn("_block", block_of(F.col("window"), windows)).selectExpr(
+        *_BLOCK,
         "value",
         "window AS first_settled",
         "window + 1 AS first_on_time",
@@ -57,11 +57,12 @@ def firings(
         f"unix_micros({arrival[0]}) AS _time",
         f"{arrival[1]} AS _number",
     )
-    split = split_hot(in_blocks(late, settings.windows, _STARTS), _BLOCK)
-    blocks = in_blocks(as_weighted(condensed), settings.windows, _STARTS)
+    split = split_hot(late, _BLOCK)
+    blocks = in_blocks(as_weighted(condensed), windows)
     blocks = blocks.unionByName(split.light, allowMissingColumns=True).select(split.light.columns)
+    ranks = {"percentile95": nearest_rank(settings.fraction)}
     measure = Measure("sample_count", ranks, "first_on_time")
-    runs = map_chunks(blocks, _BLOCK, lambda chunk: _by_sweeping(chunk, measure, overlap), _RUNS)
+    runs = map_chunks(blocks, _BLOCK, lambda chunk: _by_sweeping(chunk, measure, length), _RUNS)
     results = runs.select("device_id", each_window(), *_RESULTS)
     if split.hot is not None:
         results = results.unionByName(_by_merging(condensed, split.hot, settings.fraction))
@@ -74,10 +75,10 @@ def firings(
     )
 
 
-def _by_sweeping(chunk: pa.Table, measure: Measure, overlap: int) -> pa.Table:
+def _by_sweeping(chunk: pa.Table, measure: Measure, length: int) -> pa.Table:
     """Stretch the axis, so that each window is followed by one position per late reading."""
-    sweep = Sweep(chunk, "device_id", overlap)
-    stop = sweep.positions("last_window") + 1
+    sweep = Sweep(chunk, "device_id", length)
+    stop = sweep.stop
     late = np.flatnonzero(chunk["_number"].is_valid())
     number, time = (chunk[name].drop_null().to_numpy() for name in ("_number", "_time"))
     late = late[np.lexsort((number, time, stop[late]))]
@@ -86,12 +87,12 @@ def _by_sweeping(chunk: pa.Table, measure: Measure, overlap: int) -> pa.Table:
     def stretched(positions: np.ndarray) -> np.ndarray:
         return positions + np.searchsorted(revised, positions)
 
-    start = stretched(sweep.positions("first_settled"))
+    start = stretched(sweep.start("first_settled"))
     start[late] = revised + np.arange(1, len(late) + 1)
     revisions = (
         sweep.windows(revised, revised)
         | sweep.probe(measure, start, stretched(stop), start[late])
-        | sweep.probe(Measure("on_time_count"), sweep.positions("first_on_time"), stop, revised)
+        | sweep.probe(Measure("on_time_count"), sweep.start("first_on_time"), stop, revised)
     )
     firsts = sweep.runs([measure])
     firsts = firsts.append_column("on_time_count", firsts["sample_count"])

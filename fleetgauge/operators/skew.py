@@ -47,10 +47,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Split:
-    """Rows divided by the size of their group. ``hot`` is ``None`` if no group is large."""
+    """Rows divided by the size of their group. ``hot`` is ``None`` if no group is large.
+
+    ``hot_groups`` holds the keys of each hot group and the number of ``_pieces`` that it needs.
+    """
 
     light: DataFrame
     hot: DataFrame | None = None
+    hot_groups: DataFrame | None = None
     estimated_hot_rows: int = 0
 
     def apply(
@@ -60,6 +64,18 @@ class Split:
         result = light(self.light)
         return result if self.hot is None else result.unionByName(hot(self.hot))
 
+    def dealt_out(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The rows of hot groups, each given one ``_piece`` by columns that tell them apart."""
+        return self._with_piece(rows, F.pmod(F.xxhash64(*by), "_pieces"))
+
+    def in_every_piece(self, rows: DataFrame) -> DataFrame:
+        """The rows of hot groups, copied into every ``_piece`` of their group."""
+        return self._with_piece(rows, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+
+    def _with_piece(self, rows: DataFrame, piece: Column) -> DataFrame:
+        sized = rows.join(self.hot_groups, self.hot_groups.drop("_pieces").columns)
+        return sized.withColumn("_piece", piece).drop("_pieces")
+
 
 def split_hot(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Split:
     """Separate the groups with more than about ``limit`` rows. Keys must not be null.
@@ -69,19 +85,19 @@ def split_hot(rows: DataFrame, keys: Sequence[str], limit: int | None = None) ->
     """
     limit = limit or group_limit(rows.sparkSession)
     share = min(_DRAWS_AT_LIMIT / limit, 1.0)
-    size = (F.count("*") / share).alias("_rows")
-    groups = rows.sample(share, seed=0).groupBy(*keys).agg(size).where(F.col("_rows") > limit)
+    pieces = F.ceil(F.count("*") / (share * limit)).alias("_pieces")
+    groups = rows.sample(share, seed=0).groupBy(*keys).agg(pieces).where("_pieces > 1")
 
     few = collect_if_small(groups)
     if few is None:
         groups = write_table(groups)
-        hot_rows = groups.agg(F.sum("_rows")).first()[0]
+        all_pieces = groups.agg(F.sum("_pieces")).first()[0]
     elif few.num_rows == 0:
         return Split(rows)
     else:
-        groups, hot_rows = _broadcast(few, groups), sum(few["_rows"].to_pylist())
+        groups, all_pieces = _broadcast(few, groups), sum(few["_pieces"].to_pylist())
     light, hot = (rows.join(groups, list(keys), how) for how in ("left_anti", "left_semi"))
-    return Split(light, hot, math.ceil(hot_rows))
+    return Split(light, hot, groups, all_pieces * limit)
 
 
 def in_ranges(rows: DataFrame, order: Sequence[str | Column], estimated_rows: int) -> DataFrame:

@@ -11,13 +11,13 @@ within one slide) is reduced to a sketch before anything is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import sketches
-from fleetgauge.functions.numbers import clamp, floor_div, nearest_rank
+from fleetgauge.functions.numbers import floor_div, nearest_rank
 from fleetgauge.functions.windows import each_window, window_range
 from fleetgauge.operators.chunks import map_chunks
 from fleetgauge.operators.selection import ranges_holding, values_at
@@ -43,11 +43,11 @@ def as_samples(
 def sliding_exact(samples: DataFrame, key: str, windows: Windows, *measures: Measure) -> DataFrame:
     """Exact measures for every key and ``window`` in which at least one of them has a sample."""
     starts = _starts(measures)
-    blocks = in_blocks(samples.select(key, "value", *starts, "last_window"), windows, starts)
+    blocks = in_blocks(samples.select(key, "value", *starts, "last_window"), windows)
     split = split_hot(blocks, [key, "_block"])
     return split.apply(
         lambda light: _by_sweeping(light, key, windows, measures),
-        lambda hot: _by_counting(hot, split.estimated_hot_rows, key, measures),
+        lambda hot: _by_counting(hot, split.estimated_hot_rows, key, windows, measures),
     )
 
 
@@ -64,7 +64,41 @@ def sliding_condensed(
     """:func:`sliding_estimates` for samples that have already been through :func:`condense`."""
     starts = _starts(measures)
     points = as_weighted(condensed).select(key, "value", "weight", *starts, "last_window")
-    return _by_sweeping(in_blocks(points, windows, starts), key, windows, measures)
+    return _by_sweeping(in_blocks(points, windows), key, windows, measures)
+
+
+def sliding_standings(
+    samples: DataFrame, asked: DataFrame, key: str, windows: Windows
+) -> DataFrame:
+    """Where the ``value`` that is asked about for a key and ``window`` stands among its samples.
+
+    Returns the exact ``sample_count``, and how many of them are ``below`` it and ``up_to`` it.
+    Counts add up, so a hot block is simply dealt out in pieces that each get all its questions.
+    """
+    columns, block = [key, "value", "first_window", "last_window"], [key, "_block"]
+    length = block_length(windows)
+    asked = asked.withColumn("_block", block_of(F.col("window"), windows)).selectExpr(
+        *block, "value", "window AS first_window", "window AS last_window", "0L AS weight"
+    )
+    counts = ["sample_count", "below", "up_to"]
+    schema = _runs_schema(asked, key, dict.fromkeys(counts, "bigint"))
+    split = split_hot(in_blocks(samples.select(columns), windows), block)
+
+    def answer(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        found = map_chunks(rows, group, lambda chunk: Sweep(chunk, key, length).standings(), schema)
+        found = found.where("sample_count > 0")
+        return found.selectExpr(key, "first_window AS window", *counts)
+
+    def whole(light: DataFrame) -> DataFrame:
+        return answer(asked.unionByName(light.withColumn("weight", F.lit(1))), block)
+
+    def in_pieces(hot: DataFrame) -> DataFrame:
+        tallies = hot.groupBy(hot.columns).agg(F.count("*").alias("weight"))
+        rows = split.in_every_piece(asked).unionByName(split.dealt_out(tallies, columns))
+        found = answer(rows, [*block, "_piece"]).groupBy(key, "window")
+        return found.agg(*[F.sum(name).alias(name) for name in counts])
+
+    return split.apply(whole, in_pieces)
 
 
 def condense(samples: DataFrame, key: str, starts: Sequence[str]) -> DataFrame:
@@ -107,31 +141,30 @@ def as_weighted(condensed: DataFrame) -> DataFrame:
     )
 
 
-def in_blocks(samples: DataFrame, windows: Windows, starts: Sequence[str]) -> DataFrame:
-    """One row per sample and ``_block``, its window range cut to the part within that block."""
-    length = _WINDOW_LENGTHS_PER_BLOCK * windows.overlap
-    blocks = F.sequence(floor_div(_earliest(starts), length), floor_div(F.col("last_window"), length))
-    first = F.col("_block") * length
-    placed = samples.withColumn("_block", F.explode(blocks))
-    return restrict(placed, starts, first, first + (length - 1))
+def block_length(windows: Windows) -> int:
+    """The number of windows in a block."""
+    return _WINDOW_LENGTHS_PER_BLOCK * windows.overlap
 
 
-def restrict(samples: DataFrame, starts: Sequence[str], first: Column, last: Column) -> DataFrame:
-    """The samples as far as they lie in the windows from ``first`` to ``last``."""
-    beyond = F.col("last_window") + 1
-    return (
-        samples.withColumn("last_window", F.least("last_window", last))
-        .withColumns({name: clamp(name, first, beyond) for name in starts})
-        .where(_earliest(starts) < beyond)
-    )
+def block_of(window: Column, windows: Windows) -> Column:
+    """The number of the block that a window belongs to."""
+    return floor_div(window, block_length(windows))
+
+
+def in_blocks(samples: DataFrame, windows: Windows) -> DataFrame:
+    """One row for each sample and each ``_block`` that it can have a window in."""
+    last = F.col("last_window")
+    blocks = F.sequence(block_of(last - (windows.overlap - 1), windows), block_of(last, windows))
+    return samples.withColumn("_block", F.explode(blocks))
 
 
 def _starts(measures: Sequence[Measure]) -> list[str]:
     return sorted({measure.since for measure in measures})
 
 
-def _earliest(starts: Sequence[str]) -> Column:
-    return F.least(*starts) if len(starts) > 1 else F.col(starts[0])
+def _runs_schema(samples: DataFrame, key: str, fields: Mapping[str, str]) -> str:
+    run = {key: dict(samples.dtypes)[key], "first_window": "bigint", "last_window": "bigint"}
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in {**run, **fields}.items())
 
 
 def _by_sweeping(
@@ -140,17 +173,15 @@ def _by_sweeping(
     fields = {}
     for measure in measures:
         fields |= {measure.count: "bigint"} | dict.fromkeys(measure.ranks, "double")
-    schema = f"{blocks.select(key).schema.toDDL()}, first_window bigint, last_window bigint, "
-    schema += ", ".join(f"`{name}` {data_type}" for name, data_type in fields.items())
-    overlap = windows.overlap
+    schema, length = _runs_schema(blocks, key, fields), block_length(windows)
     runs = map_chunks(
-        blocks, [key, "_block"], lambda chunk: Sweep(chunk, key, overlap).runs(measures), schema
+        blocks, [key, "_block"], lambda chunk: Sweep(chunk, key, length).runs(measures), schema
     )
     return runs.select(key, each_window(), *fields)
 
 
 def _by_counting(
-    blocks: DataFrame, estimated_rows: int, key: str, measures: Sequence[Measure]
+    blocks: DataFrame, estimated_rows: int, key: str, windows: Windows, measures: Sequence[Measure]
 ) -> DataFrame:
     """Slide counts of value ranges, then fetch for each window only the ranges it has a rank in."""
     series = [key, "_block", "_measure"]
@@ -160,9 +191,12 @@ def _by_counting(
 
     order = [key, "_block", "value", *_starts(measures), "last_window"]
     starts = F.posexplode(F.array(*[m.since for m in measures])).alias("_measure", "_since")
+    first = F.col("_block") * block_length(windows)
     tallies = (
         in_ranges(blocks.groupBy(*order).count(), order, estimated_rows)
         .select("*", starts)
+        .withColumn("_since", F.greatest("_since", first))
+        .withColumn("last_window", F.least("last_window", first + (block_length(windows) - 1)))
         .where("_since <= last_window")
     )
     total = F.sum("count").alias("count")

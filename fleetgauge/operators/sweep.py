@@ -1,8 +1,8 @@
 """The part of a sliding percentile that runs inside a task, on one chunk of samples.
 
 Sorting every window would handle each sample thirty times. Instead a sample enters and leaves an
-axis of windows once, and the values of all windows are found together, one bit of their rank at a
-time: a wavelet matrix over signed weights.
+axis of windows once, values are replaced by their *codes* (0 for the smallest, 1 for the next), and
+all windows are searched together, one bit at a time. This is a wavelet matrix with signed weights.
 """
 
 from __future__ import annotations
@@ -30,78 +30,121 @@ class Measure:
 
 
 class Sweep:
-    """A chunk of samples, with the windows of its keys laid end to end on one integer axis."""
+    """A chunk of samples, with the windows of its keys laid end to end on one integer axis.
+
+    A sample counts only in the ``block_length`` windows of the ``_block`` that it was sent to. It
+    may have a ``weight``, and a ``_piece`` that keeps it apart from the block's other pieces.
+    """
+
+    def __init__(self, samples: pa.Table, key: str, block_length: int) -> None:
+        def optional(name: str, default: int) -> np.ndarray:
+            is_given = name in samples.column_names
+            return samples[name].to_numpy() if is_given else np.full(len(samples), default)
 
-    def __init__(self, samples: pa.Table, key: str, overlap: int) -> None:
         self._samples, self._key = samples, key
         keys = samples[key].combine_chunks().dictionary_encode()
-        last = samples["last_window"].to_numpy()
-        self._keys, self._origin = keys.dictionary, last.min() - overlap
-        self._span = last.max() + 2 - self._origin
-        self._shift = keys.indices.to_numpy().astype(np.int64) * self._span - self._origin
-        self._values, self._codes = np.unique(samples["value"].to_numpy(), return_inverse=True)
-        is_weighted = "weight" in samples.column_names
-        self._weights = samples["weight"].to_numpy() if is_weighted else np.ones_like(last)
-
-    def positions(self, column: str) -> np.ndarray:
-        """Where each sample's window number in a column lies on the axis."""
-        return self._samples[column].to_numpy() + self._shift
+        lanes = optional("_piece", 0) * len(keys.dictionary) + keys.indices.to_numpy()
+        first = samples["_block"].to_numpy() * block_length
+        beyond = np.clip(samples["last_window"].to_numpy() + 1, first, first + block_length)
+        self._keys, self._origin = keys.dictionary, first.min()
+        self._span = beyond.max() + 1 - self._origin
+        self._shift = lanes * self._span - self._origin
+        self._floor, self.stop = first + self._shift, beyond + self._shift
+
+        self._values, codes = np.unique(samples["value"].to_numpy(), return_inverse=True)
+        self._codes, self._weights = codes.astype(np.int32), optional("weight", 1)
+
+    def start(self, column: str) -> np.ndarray:
+        """Where each sample enters the axis if it counts from the window in a column on."""
+        return np.clip(self._samples[column].to_numpy() + self._shift, self._floor, self.stop)
 
     def windows(self, first: np.ndarray, last: np.ndarray) -> dict[str, pa.Array]:
         """The key and the window range of stretches of the axis."""
         return {
-            self._key: self._keys.take(first // self._span),
+            self._key: self._keys.take(first // self._span % len(self._keys)),
             "first_window": pa.array(first % self._span + self._origin),
             "last_window": pa.array(last % self._span + self._origin),
         }
 
     def runs(self, measures: Sequence[Measure]) -> pa.Table:
         """The measures of each run of consecutive windows that hold the same samples."""
-        stop = self.positions("last_window") + 1
-        starts = [self.positions(measure.since) for measure in measures]
-        edges = np.unique_counts(np.concatenate([*starts, stop])).values
+        starts = [self.start(measure.since) for measure in measures]
+        edges = np.unique_counts(np.concatenate([*starts, self.stop])).values
         columns = self.windows(edges[:-1], edges[1:] - 1)
         for measure, start in zip(measures, starts):
-            columns |= self.probe(measure, start, stop, edges[:-1])
+            columns |= self.probe(measure, start, self.stop, edges[:-1])
         return pa.table(columns).filter(sum(columns[m.count].to_numpy() for m in measures) > 0)
 
     def probe(
         self, measure: Measure, start: np.ndarray, stop: np.ndarray, at: np.ndarray
     ) -> dict[str, pa.Array]:
         """A measure at each position in ``at``, of the samples with ``start <= at < stop``."""
-        edges = np.concatenate([start, stop])
-        order = np.argsort(edges)
-        codes = np.tile(self._codes.astype(np.int32), 2)[order]
-        changes = np.concatenate([self._weights, -self._weights])[order]
-        passed = np.searchsorted(edges[order], at, side="right")
-        counts = _prefix_sums(changes)[passed]
+        search = _Search(self._codes, self._weights, start, stop, at)
+        counts = search.weight()
         columns = {measure.count: pa.array(counts)}
         if measure.ranks:
             ranks = np.array([rank.of_array(counts) for rank in measure.ranks.values()])
-            for name, found in zip(measure.ranks, _codes_at(ranks, codes, changes, passed)):
-                columns[name] = pa.array(self._values[found], mask=counts == 0)
+            found = np.zeros_like(ranks)
+            for bit in search.bits:
+                lower = search.weight_of_lower_half(bit)
+                is_higher = ranks > lower
+                found, ranks = 2 * found + is_higher, ranks - lower * is_higher
+                search.follow(bit, is_higher)
+            for name, codes in zip(measure.ranks, found):
+                columns[name] = pa.array(self._values[codes], mask=counts == 0)
         return columns
 
-
-def _codes_at(
-    ranks: np.ndarray, codes: np.ndarray, changes: np.ndarray, passed: np.ndarray
-) -> np.ndarray:
-    """The code at each rank, among the weights left after the first ``passed`` changes.
-
-    Each step moves the changes whose code has a 0 in the next bit to the front, and follows the
-    half that holds the rank. Changes to other codes cancel out, as whatever enters also leaves.
+    def standings(self) -> pa.Table:
+        """For each sample of weight 0, how many values of its window are lower, or not higher."""
+        start, is_asked = self.start("first_window"), self._weights == 0
+        at, codes = start[is_asked], self._codes[is_asked]
+        search = _Search(self._codes, self._weights, start, self.stop, at)
+        counts, below = search.weight(), np.zeros_like(at)
+        for bit in search.bits:
+            is_higher = codes & bit > 0
+            below += search.weight_of_lower_half(bit) * is_higher
+            search.follow(bit, is_higher)
+        found = {"sample_count": counts, "below": below, "up_to": below + search.weight()}
+        return pa.table(self.windows(at, at) | found)
+
+
+class _Search:
+    """A binary search over the codes of the values, run for many positions of the axis at once.
+
+    A sample is two changes of weight, and each position sees the changes before it. Every step
+    moves the changes with a 0 in the next bit to the front, and a position follows the half that
+    it chose. Changes to other codes cancel out, as whatever enters also leaves.
     """
-    found = np.zeros_like(ranks)
-    for bit in reversed(range(int(codes.max()).bit_length())):
-        is_low = codes & (1 << bit) == 0
-        low_weight, low_passed = _prefix_sums(changes * is_low)[passed], _prefix_sums(is_low)[passed]
-        is_high = ranks > low_weight
-        found = 2 * found + is_high
-        ranks = ranks - low_weight * is_high
-        passed = np.where(is_high, np.count_nonzero(is_low) + passed - low_passed, low_passed)
-        low_first = np.concatenate([np.flatnonzero(is_low), np.flatnonzero(~is_low)])
-        codes, changes = codes[low_first], changes[low_first]
-    return found
+
+    def __init__(
+        self,
+        codes: np.ndarray,
+        weights: np.ndarray,
+        start: np.ndarray,
+        stop: np.ndarray,
+        at: np.ndarray,
+    ) -> None:
+        edges = np.concatenate([start, stop])
+        order = np.argsort(edges)
+        self._codes = np.tile(codes, 2)[order]
+        self._changes = np.concatenate([weights, -weights])[order]
+        self._seen = np.searchsorted(edges[order], at, side="right")
+        self.bits = [1 << place for place in reversed(range(int(codes.max()).bit_length()))]
+
+    def weight(self) -> np.ndarray:
+        """At each position, the weight of the codes that it has not ruled out."""
+        return _prefix_sums(self._changes)[self._seen]
+
+    def weight_of_lower_half(self, bit: int) -> np.ndarray:
+        return _prefix_sums(self._changes * (self._codes & bit == 0))[self._seen]
+
+    def follow(self, bit: int, is_higher: np.ndarray) -> None:
+        is_low = self._codes & bit == 0
+        low, high = np.flatnonzero(is_low), np.flatnonzero(~is_low)
+        low_seen = _prefix_sums(is_low)[self._seen]
+        self._seen = np.where(is_higher, len(low) + self._seen - low_seen, low_seen)
+        low_first = np.concatenate([low, high])
+        self._codes, self._changes = self._codes[low_first], self._changes[low_first]
 
 
 def _prefix_sums(values: np.ndarray) -> np.ndarray:

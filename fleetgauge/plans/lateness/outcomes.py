@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import nearest_rank
-from fleetgauge.functions.times import MINUTE_MS
+from fleetgauge.functions.times import HOUR_MS, MINUTE_MS, truncate
 from fleetgauge.functions.windows import window_bounds
 from fleetgauge.functions.wire import encode_event
 from fleetgauge.operators.event_clock import (
@@ -123,25 +123,55 @@ def compare_policies(
     """Revisions and losses under each allowed lateness, all counted in the same pass."""
     windows, due_after_ms = settings.windows, settings.lateness.due_after_ms
     clocked = run_clock(readings, READING_ORDER, gcd(settings.tick_ms, MINUTE_MS))
+    # Readings that met the same clock in the same windows fare alike under every policy.
+    cases = as_samples(clocked.events, windows).groupBy("clock_ms", "first_window", "last_window")
+    keeps_all_policies = readings.sparkSession.range(1).selectExpr("0L AS count")
+    policy = F.explode(F.lit(sorted(set(allowed_minutes)))).alias("lateness_minutes")
+
     first, beyond = F.col("first_window"), F.col("last_window") + 1
     on_time = first_window_within(due_after_ms, windows)
-
-    def total(pairs: Column) -> Column:
-        return F.coalesce(F.sum(pairs), F.lit(0))
-
-    def outcome(minutes: int) -> Column:
-        live = first_window_within(due_after_ms + minutes * MINUTE_MS, windows)
-        return F.struct(
-            F.lit(minutes).alias("lateness_minutes"),
+    allowed_ms = F.col("lateness_minutes").cast("long") * MINUTE_MS
+    live = first_window_within(allowed_ms + due_after_ms, windows)
+
+    def total(per_reading: Column) -> Column:
+        return F.coalesce(F.sum(per_reading.cast("long") * F.col("count")), F.lit(0))
+
+    return (
+        cases.count()
+        .unionByName(keeps_all_policies, allowMissingColumns=True)
+        .select("*", policy)
+        .groupBy("lateness_minutes")
+        .agg(
             total(beyond - on_time).alias("on_time_pairs"),
             total(on_time - live).alias("revised_pairs"),
             total(live - first).alias("dropped_pairs"),
-            F.count_if(live > first).alias("affected_readings"),
-            F.count_if(live == beyond).alias("too_late_readings"),
+            total(live > first).alias("affected_readings"),
+            total(live == beyond).alias("too_late_readings"),
         )
+    )
+
 
-    outcomes = F.array(*map(outcome, allowed_minutes)).alias("outcomes")
-    return as_samples(clocked.events, windows).agg(outcomes).select(F.inline("outcomes"))
+def losses_to_fast_clocks(readings: DataFrame, settings: JobSettings = JobSettings()) -> DataFrame:
+    """Per hour of arrival, the losses that only readings dated in the future have caused.
+
+    One device that runs ahead moves the clock for the whole fleet. A dropped pair of reading and
+    window is *avoidable* if a clock that never overtakes arrival time would have let it count.
+    """
+    windows, received_ms = settings.windows, F.unix_millis("received_at")
+    capped = readings.withColumns(
+        {"claimed_ms": F.col("event_ms"), "event_ms": F.least("event_ms", received_ms)}
+    )
+    honest = run_clock(capped, READING_ORDER, settings.tick_ms).events.drop("event_ms")
+    honest = honest.withColumnsRenamed({"claimed_ms": "event_ms", "clock_ms": "honest_ms"})
+    samples, _ = _replay(honest, settings)
+    head_start_ms = F.col("clock_ms") - F.col("honest_ms")
+    fair = first_window_within(head_start_ms + settings.lateness.expired_after_ms, windows)
+    return samples.groupBy(truncate("received_at", HOUR_MS).alias("received_hour")).agg(
+        F.count("*").alias("reading_count"),
+        F.count_if(F.col("event_ms") > received_ms).alias("ahead_count"),
+        F.sum(F.col("first_live") - F.col("first_window")).alias("dropped_pairs"),
+        F.sum(F.col("first_live") - fair).alias("avoidable_pairs"),
+    )
 
 
 def classify_reading_lateness(
@@ -174,6 +204,11 @@ def lateness_policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_policies(Dataset(spark, data_dir).valid_readings())
 
 
+def fast_clock_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the archive's loss comes from devices whose clocks run ahead."""
+    return losses_to_fast_clocks(Dataset(spark, data_dir).valid_readings())
+
+
 def _replay(readings: DataFrame, settings: JobSettings) -> tuple[DataFrame, int]:
     clocked = run_clock(readings, READING_ORDER, settings.tick_ms)
     return judge_lateness(clocked.events, settings), clocked.final_ms

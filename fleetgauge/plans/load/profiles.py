@@ -36,7 +36,7 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTER_COUNT) -> DataFrame:
     """Add a ``cluster_id`` and the squared ``distance`` from that cluster's average profile."""
     points = write_table(profiles).withColumn("features", array_to_vector("profile"))
-    if points.isEmpty():
+    if points.select("profile").distinct().limit(2).count() < 2:
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
         starts = [KMeans(k=clusters, seed=n, predictionCol="cluster_id") for n in range(_STARTS)]

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import floor_div, nearest_rank
 from fleetgauge.functions.times import MINUTE_MS
+from fleetgauge.functions.windows import first_ending_after
 from fleetgauge.operators.selection import order_statistics
 from fleetgauge.operators.series import end_minute, oldest_first
+from fleetgauge.operators.sliding import as_samples, sliding_standings
 from fleetgauge.plans.lateness.progress import DELAY_RANKS
 from fleetgauge.schemas import METRIC_KEY
 from fleetgauge.settings import JobSettings, Lateness, Windows
@@ -20,33 +22,17 @@ RANK_TOLERANCE = 0.01
 def audit_values(
     stored: DataFrame, readings: DataFrame, settings: JobSettings = JobSettings()
 ) -> DataFrame:
-    """Judge each stored percentile by its rank among the readings of its window.
-
-    Ranking a known value takes two counts and no sort. Readings meet the stored values of their
-    device once, as a short list per period, and are counted where they are.
-    """
-    size_ms = settings.windows.size_ms
-    claim, usage, end_ms = F.col("percentile95"), F.col("cpu_usage"), F.unix_millis("window_end")
-    periods = F.sequence(floor_div(end_ms - size_ms, size_ms), floor_div(end_ms - 1, size_ms))
-    claims = (
-        stored.withColumn("period", F.explode(periods))
-        .groupBy("device_id", "period")
-        .agg(F.collect_list(F.struct("window_end", "percentile95")).alias("claims"))
-    )
-    counts = (
-        _covered_by(stored, readings, settings.windows)
-        .withColumn("period", floor_div(F.col("event_ms"), size_ms))
-        .join(claims, ["device_id", "period"])
-        .select("device_id", "event_ms", "cpu_usage", F.inline("claims"))
-        .where(F.col("event_ms").between(end_ms - size_ms, end_ms - 1))
-        .groupBy(*METRIC_KEY)
-        .agg(
-            F.count("*").alias("sample_count"),
-            F.count_if(usage < claim).alias("below"),
-            F.count_if(usage <= claim).alias("up_to"),
-        )
+    """Judge each stored percentile by its rank among the readings of its window."""
+    windows, claim, size = settings.windows, F.col("percentile95"), F.col("sample_count")
+    has_value = claim.isNotNull() & ~F.isnan(claim)
+    stored = stored.withColumns(
+        {
+            "window": first_ending_after(F.unix_millis("window_end") - 1, windows),
+            "value": F.when(has_value, claim).otherwise(0.0),
+        }
     )
-    size, has_value = F.col("sample_count"), claim.isNotNull() & ~F.isnan(claim)
+    samples = as_samples(_covered_by(stored, readings, windows), windows)
+    counts = sliding_standings(samples, stored, "device_id", windows)
     lowest = nearest_rank(max(settings.fraction - RANK_TOLERANCE, 0)).of(size)
     highest = nearest_rank(min(settings.fraction + RANK_TOLERANCE, 1)).of(size)
     verdict = (
@@ -57,7 +43,7 @@ def audit_values(
         .otherwise("ok")
     )
     return (
-        stored.join(counts, list(METRIC_KEY), "left")
+        stored.join(counts, ["device_id", "window"], "left")
         .fillna(0, ["sample_count", "below"])
         .select(
             *METRIC_KEY,

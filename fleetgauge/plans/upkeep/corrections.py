@@ -59,28 +59,27 @@ def reconcile(
 ) -> DataFrame:
     """Recompute exactly the windows that hold a dead letter, and store those that differ.
 
-    Writes and returns a report of these windows, with ``stored_p95`` as it was before and a
-    ``change_type`` of ``insert``, ``update`` or ``keep``. A second run finds only ``keep``.
+    Writes and returns a report of these windows against the by-device table, with ``stored_p95``
+    as it was before and a ``change_type`` of ``insert``, ``update`` or ``keep``. Each table gets
+    the rows that it lacks, so a second run completes a failed one and otherwise changes nothing.
     """
     with (
         staged(valid_events(letters).select(*EVENT_COLUMNS).distinct()) as late,
         staged(_readings_near(late, readings, settings.windows.size_ms)) as nearby,
         staged(_windows_holding(late, nearby, settings)) as recomputed,
     ):
-        stored = tables.by_device.read_near(recomputed).select(
-            *METRIC_KEY, F.col("percentile95").alias("stored_p95"), F.lit(True).alias("is_stored")
-        )
-        change_type = (
-            F.when(F.col("is_stored").isNull(), "insert")
-            .when(F.col("stored_p95") == F.col("percentile95"), "keep")
-            .otherwise("update")
-        )
-        compared = recomputed.join(stored, list(METRIC_KEY), "left").select(
-            *recomputed.columns, "stored_p95", change_type.alias("change_type")
+        by_device, by_window = tables.by_device, tables.by_window
+
+        def correct(table: KeyedTable, compared: DataFrame) -> DataFrame:
+            table.upsert(compared.where("change_type != 'keep'"))
+            return compared
+
+        changes, _ = run_together(
+            readings.sparkSession,
+            lambda: correct(by_device, write_table(_compared_with(by_device, recomputed), report)),
+            lambda: correct(by_window, _compared_with(by_window, recomputed)),
         )
-        changes = write_table(compared, report)
-    tables.publish(changes.where(F.col("change_type") != "keep"))
-    return changes
+    return changes.drop("last_updated")
 
 
 def cpu_p95_backfill_job(
@@ -102,6 +101,20 @@ def reconcile_late_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(data.dead_letters(), data.readings(), data.working_copies())
 
 
+def _compared_with(table: KeyedTable, recomputed: DataFrame) -> DataFrame:
+    stored = table.read_near(recomputed).select(
+        *METRIC_KEY, F.col("percentile95").alias("stored_p95"), F.lit(True).alias("is_stored")
+    )
+    change_type = (
+        F.when(F.col("is_stored").isNull(), "insert")
+        .when(F.col("stored_p95") == F.col("percentile95"), "keep")
+        .otherwise("update")
+    )
+    return recomputed.join(stored, list(METRIC_KEY), "left").select(
+        *recomputed.columns, "stored_p95", change_type.alias("change_type")
+    )
+
+
 def _readings_near(late: DataFrame, readings: DataFrame, reach_ms: int) -> DataFrame:
     """The usable readings that may share a window with a late event of their device."""
     period = floor_div(F.col("event_ms"), reach_ms)
@@ -139,5 +152,9 @@ def _windows_holding(late: DataFrame, readings: DataFrame, settings: JobSettings
         Measure("letter_count", since="marks_since"),
     )
     return found.where(F.col("letter_count") > 0).select(
-        "device_id", *window_bounds(windows), "sample_count", "percentile95"
+        "device_id",
+        *window_bounds(windows),
+        "sample_count",
+        "percentile95",
+        F.current_timestamp().alias("last_updated"),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,13 @@ from fleetgauge.operators.writes import net_writes, side_by_side
 from fleetgauge.schemas import METRIC_COLUMNS, METRIC_FIELDS, METRIC_KEY, WRITE_ORDER
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.serving_tables import ServingTables
-from fleetgauge.sources.workspace import staged, write_table
+from fleetgauge.sources.tables import BatchLog
+from fleetgauge.sources.workspace import new_folder, staged, write_table
+
+FEED = (
+    "write_id bigint, written_at timestamp, device_id string, window_end timestamp, "
+    "change_type string, old_p95 double, new_p95 double"
+)
 
 
 def last_writes(writes: DataFrame) -> DataFrame:
@@ -81,7 +89,13 @@ def upsert_skip_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write what the write log changes in the by-window table, as a feed for other stores."""
+    """Append what the write log changes in the by-window table to a feed for other stores.
+
+    Changes that the feed already holds are skipped, so the job can run again on a longer log.
+    """
     data = Dataset(spark, data_dir)
+    feed = BatchLog(spark, output or new_folder(spark, "feed"), FEED)
     with staged(data.writes().distinct()) as writes:
-        return write_table(value_changes(data.by_window(), writes), output)
+        changes = value_changes(data.by_window(), writes)
+        feed.append(changes.join(feed.read(), "write_id", "left_anti"), uuid.uuid4().hex)
+    return feed.read()

@@ -1,14 +1,26 @@
-"""A Spark session for the command line."""
+"""The Spark session that the jobs run best in."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Results depend on none of these. Master, sizing and the shared folder are left to spark-submit.
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Spark's default timestamp encoding has no statistics, so a filter on it could skip no file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every micro-batch builds its plans anew; these two make that several times cheaper.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
-def get_session(app_name: str = "fleetgauge") -> SparkSession:
-    """The active session or a new one; master and sizing are left to ``spark-submit``.
 
-    Results never depend on the session's time zone. UTC only makes printed times unambiguous.
-    """
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+def get_session(app_name: str = "fleetgauge") -> SparkSession:
+    """The active session as it is, or a new one with the recommended settings."""
+    builder = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
     return SparkSession.getActiveSession() or builder.getOrCreate()

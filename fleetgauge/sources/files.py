@@ -22,13 +22,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def partition_folders(spark: SparkSession, path: str) -> list[str]:
-    """The sorted ``column=value`` names directly inside a folder; none if it doesn't exist."""
+def visible_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder, except those that Spark ignores; none if it doesn't exist."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     names = (child.getPath().getName() for child in file_system.listStatus(location))
-    return sorted(name for name in names if "=" in name)
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

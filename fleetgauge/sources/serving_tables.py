@@ -18,7 +18,7 @@ HOURLY = Folders.by_hour("window_hour", "window_end")
 
 @dataclass(frozen=True)
 class ServingTables:
-    """``by_device`` has a device's rows newest first, ``by_window`` a window's devices descending."""
+    """A device's rows are stored newest first, and a window's rows by descending device."""
 
     by_device: KeyedTable
     by_window: KeyedTable
@@ -38,7 +38,7 @@ class ServingTables:
             def laid_out(layout: Folders) -> KeyedTable:
                 return KeyedTable(spark, f"{root}/{name}.parquet", SCHEMA, key, layout, key[1:])
 
-            in_use = {folder.partition("=")[0] for folder in laid_out(folders).folder_names()}
+            in_use = {folder.partition("=")[0] for folder in laid_out(folders).versions().layers()}
             return laid_out(next((f for f in (DAILY, HOURLY) if f.name in in_use), folders))
 
         return cls(

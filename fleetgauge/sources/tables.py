@@ -17,13 +17,11 @@ from pyspark.sql.types import StructType
 from fleetgauge.functions.rows import last_non_null
 from fleetgauge.functions.times import utc_date, utc_hour_of_day
 from fleetgauge.sources import files
+from fleetgauge.sources.versions import CHANGES, COMPACTED, WHOLE, Versions
 from fleetgauge.sources.workspace import Publisher
 
 COMPACT_FROM_VERSIONS = 16
 
-# What a version holds: the whole table, the whole of some folders, or changed rows.
-_WHOLE, _COMPACTED, _CHANGES = "kind=whole", "kind=compacted", "kind=changes"
-
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer recognises and prunes from joins and unions."""
@@ -57,13 +55,6 @@ class Folders:
         return cls(name, "string", value)
 
 
-@dataclass(frozen=True)
-class _Version:
-    path: str
-    kind: str
-    folders: list[str]
-
-
 class KeyedTable:
     """A table with one row per key, its files in key order so that readers can skip most of them.
 
@@ -84,90 +75,57 @@ class KeyedTable:
         self._identity, self._descending = (folders.name, *key), descending
         self._publisher = Publisher(spark, path)
 
+    def versions(self) -> Versions:
+        return Versions(self.spark, self.path)
+
     def exists(self) -> bool:
-        return bool(self._numbers())
+        return bool(self.versions().paths)
 
     def create_if_absent(self) -> None:
         if not self.exists():
-            files.make_folder(self.spark, f"{self.path}/version=0/{_WHOLE}")
+            files.make_folder(self.spark, f"{self.path}/{self._next_version()}/{WHOLE}")
 
     def read(self) -> DataFrame:
         """All rows, with the folder column last. Filters on the key reach the files."""
-        layers = self._layers()
-        settled = [paths[0] for paths in layers if len(paths) == 1]
-        layered = [path for paths in layers if len(paths) > 1 for path in paths]
-        rows = self._scan(settled).drop("version")
+        versions = self.versions()
+        rows, layered = self._scan(versions.settled()).drop("version"), versions.layered()
         return rows.unionByName(self._fold(self._scan(layered))) if layered else rows
 
     def read_near(self, keys: DataFrame) -> DataFrame:
-        """The rows of those folders that the given keys fall in: one per day or hour at most."""
+        """The rows of those days or hours that the given keys fall in."""
         touched = keys.select(self.folders.value()).distinct().collect()
         return self.read().where(F.col(self.folders.name).isin([row[0] for row in touched]))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
-        self._rewrite(self._spread(self._in_folders(rows)), _WHOLE, self._next_version())
+        self._rewrite(self._spread(self._in_folders(rows)), WHOLE, self._next_version())
 
     def retain(self, condition: Column) -> None:
         """Drop the rows that fail a condition. Fails if another job writes in the meantime."""
         version = self._next_version()
-        self._rewrite(self._spread(self.read().where(condition)), _WHOLE, version)
+        self._rewrite(self._spread(self.read().where(condition)), WHOLE, version)
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or overwrite rows, one per key. A null or absent field keeps its stored value."""
         with self._publisher.draft(self._next_version) as draft:
-            self._write(self._in_folders(changes), f"{draft}/{_CHANGES}")
-        if any(len(paths) >= COMPACT_FROM_VERSIONS for paths in self._layers()):
+            self._write(self._in_folders(changes), f"{draft}/{CHANGES}")
+        if any(len(paths) >= COMPACT_FROM_VERSIONS for paths in self.versions().layers().values()):
             # If another job writes in the meantime, a later upsert tries again.
             with suppress(FileExistsError):
                 self.compact()
 
     def compact(self) -> None:
         """Rewrite the folders that have several versions, so that reading them needs no shuffle."""
-        version = self._next_version()
-        layered = [path for paths in self._layers() if len(paths) > 1 for path in paths]
-        if layered:
-            self._rewrite(self._fold(self._spread(self._scan(layered))), _COMPACTED, version)
-
-    def folder_names(self) -> set[str]:
-        return {folder for version in self._versions() for folder in version.folders}
-
-    def obsolete(self) -> list[str]:
-        """The versions that no new query will read, for whoever reclaims the storage."""
-        versions = self._versions()
-        in_use = {path.rsplit("/", 2)[0] for paths in self._layers() for path in paths}
-        # Even when empty, these two cancel older rows and keep version numbers from coming back.
-        in_use.update(v.path for v in versions if v.kind == _WHOLE or v is versions[-1])
-        paths = (f"{self.path}/version={number}" for number in self._numbers())
-        return [path for path in paths if path not in in_use]
-
-    def _numbers(self) -> list[int]:
-        names = (name.partition("=") for name in files.partition_folders(self.spark, self.path))
-        return sorted(int(number) for column, _, number in names if column == "version")
+        versions = self.versions()
+        if versions.layered():
+            rows = self._fold(self._spread(self._scan(versions.layered())))
+            self._rewrite(rows, COMPACTED, versions.next_name)
 
     def _next_version(self) -> str:
-        return f"version={max(self._numbers(), default=0) + 1}"
-
-    def _versions(self) -> list[_Version]:
-        """The versions from the last whole one on, oldest first."""
-        versions = []
-        for number in reversed(self._numbers()):
-            path = f"{self.path}/version={number}"
-            for kind in files.partition_folders(self.spark, path):
-                folders = files.partition_folders(self.spark, f"{path}/{kind}")
-                versions.append(_Version(path, kind, folders))
-                if kind == _WHOLE:
-                    return versions[::-1]
-        return versions[::-1]
-
-    def _layers(self) -> list[list[str]]:
-        """For each folder, the paths that together make up its content."""
-        layers: dict[str, list[str]] = {}
-        for version in self._versions():
-            for folder in version.folders:
-                below = layers.get(folder, []) if version.kind == _CHANGES else []
-                layers[folder] = [*below, f"{version.path}/{version.kind}/{folder}"]
-        return list(layers.values())
+        versions = self.versions()
+        if not versions.paths and files.visible_names(self.spark, self.path):
+            raise ValueError(f"{self.path} holds other files, which a new table would hide")
+        return versions.next_name
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, version bigint, {self.folders.name} {self.folders.data_type}"
@@ -196,7 +154,7 @@ class KeyedTable:
 
     def _rewrite(self, rows: DataFrame, kind: str, version: str) -> None:
         """What this rewrite supersedes stays until the next one, for queries still reading it."""
-        superseded_earlier = self.obsolete()
+        superseded_earlier = self.versions().obsolete()
         with self._publisher.draft(version) as draft:
             self._write(rows, f"{draft}/{kind}")
         for path in superseded_earlier:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,16 @@ class KafkaTopic:
     name: str
     messages_per_batch: int | None = None
 
+    SCHEME: ClassVar[str] = "kafka://"
+
+    @classmethod
+    def at(cls, address: str, messages_per_batch: int | None = None) -> KafkaTopic:
+        """The topic at ``kafka://host:port,host:port/name``."""
+        servers, _, name = address.removeprefix(cls.SCHEME).partition("/")
+        if not (address.startswith(cls.SCHEME) and servers and name):
+            raise ValueError(f"expected {cls.SCHEME}servers/topic, got {address!r}")
+        return cls(servers, name, messages_per_batch)
+
     def source_options(self, consumer_name: str, start_at: str) -> dict[str, str]:
         options = {
             "kafka.bootstrap.servers": self.servers,

@@ -8,6 +8,8 @@ where it is joined and aggregated like any other input.
 from __future__ import annotations
 
 import json
+import logging
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -21,10 +23,12 @@ from fleetgauge.settings import to_millis
 from fleetgauge.sources import files
 from fleetgauge.sources.tables import conform, empty_frame
 from fleetgauge.sources.topics import FolderTopic, Topic
-from fleetgauge.sources.workspace import Publisher
+from fleetgauge.sources.workspace import Publisher, staged
 
 START_POSITIONS = ("earliest", "latest")
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -54,6 +58,10 @@ class Batch:
         files.write_note(self.spark, f"{self.kept_folder}/{name}.json", json.dumps(value))
 
 
+Process = Callable[[DataFrame, Batch], None]
+Transform = Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class Consumer:
     """Who reads a topic, from where, and how often.
@@ -77,13 +85,23 @@ class Consumer:
     def checkpoint(self) -> str:
         return f"{self.checkpoint_root}/{self.name}"
 
-    def run(
-        self,
-        process: Callable[[DataFrame, Batch], None],
-        prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream,
-        output_mode: str = "append",
+    def run(self, process: Process, prepare: Transform = lambda stream: stream) -> StreamingQuery:
+        """Start a query that applies ``prepare`` to each row and ``process`` to each batch."""
+        return self._start(prepare, "append", process)
+
+    def run_aggregation(
+        self, aggregate: Transform, output_mode: str, process: Process
     ) -> StreamingQuery:
-        """Start a query that applies ``prepare`` to the stream and ``process`` to each batch."""
+        """Start a query whose state Spark keeps. ``process`` gets what each batch emits."""
+
+        def computed_once(rows: DataFrame, batch: Batch) -> None:
+            # Spark stores its state as the rows are read, so they must be read whole, and once.
+            with staged(rows) as fixed:
+                process(fixed, batch)
+
+        return self._start(aggregate, output_mode, computed_once)
+
+    def _start(self, prepare: Transform, output_mode: str, process: Process) -> StreamingQuery:
         spark, marker = self.spark, f"{self.checkpoint}/subscribed"
         handle = self._with_state(process)
 
@@ -100,20 +118,20 @@ class Consumer:
             return start(stream, availableNow=True)
         return start(stream, processingTime=f"{to_millis(self.interval)} milliseconds")
 
-    def _with_state(
-        self, process: Callable[[DataFrame, Batch], None]
-    ) -> Callable[[DataFrame, int], None]:
-        """A batch's state appears only after all its outputs, so it also marks the batch as done."""
+    def _with_state(self, process: Process) -> Callable[[DataFrame, int], None]:
+        """A batch's state appears only after all its outputs, so it also marks the batch done."""
         parent, identity = f"{self.checkpoint}/state", self._identity()
         publisher = Publisher(self.spark, parent)
 
         def handle(rows: DataFrame, number: int) -> None:
             if files.exists(self.spark, f"{parent}/batch={number}"):
                 return
+            started = time.monotonic()
             inherited = f"{parent}/batch={number - 1}" if number else None
             with publisher.draft(f"batch={number}") as kept:
                 process(rows, Batch(self.spark, f"{number:010d}-{identity}", inherited, kept))
             publisher.withdraw(f"{parent}/batch={number - 1}")
+            _log.info("%s: batch %d took %.1f s", self.name, number, time.monotonic() - started)
 
         return handle
 
@@ -123,11 +141,11 @@ class Consumer:
         if not files.exists(self.spark, path):
             with Publisher(self.spark, self.checkpoint).draft("identity") as draft:
                 files.make_folder(self.spark, f"{draft}/id={uuid.uuid4().hex}")
-        return files.partition_folders(self.spark, path)[0].removeprefix("id=")
+        return files.visible_names(self.spark, path)[0].removeprefix("id=")
 
 
 def obsolete_state(spark: SparkSession, checkpoint: str) -> list[str]:
     """The state that earlier runs of a consumer left behind, for whoever reclaims the storage."""
-    names = files.partition_folders(spark, f"{checkpoint}/state")
+    names = files.visible_names(spark, f"{checkpoint}/state")
     names.sort(key=lambda name: int(name.removeprefix("batch=")))
     return [f"{checkpoint}/state/{name}" for name in names[:-1]]

@@ -98,7 +98,7 @@ def start_heavy_device_watch(consumer: Consumer, days: KeyedTable) -> StreamingQ
             .select(F.col("window.start").alias("day"), "day_total", is_heavy.alias("devices"))
         )
 
-    return consumer.run(lambda updated, _: days.upsert(updated), per_day, output_mode="update")
+    return consumer.run_aggregation(per_day, "update", lambda updated, _: days.upsert(updated))
 
 
 def stream_silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,14 @@ holds plain values while they are few and sketches from then on, which bounds it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import nearest_rank
 from fleetgauge.functions.windows import window_bounds
 from fleetgauge.operators.event_clock import judge_lateness, revisions_caused, run_clock
 from fleetgauge.operators.firings import firings
-from fleetgauge.operators.sliding import condense, restrict, sliding_condensed
+from fleetgauge.operators.sliding import condense, sliding_condensed
 from fleetgauge.operators.sweep import Measure
 from fleetgauge.settings import JobSettings
 from fleetgauge.streaming.consumer import Batch
@@ -43,48 +43,48 @@ class LiveWindows:
         self.arrivals = judge_lateness(clocked.events, settings)
 
         inherited = batch.rows("panes", _PANES).withColumn("first_settled", F.col("first_live"))
-        accepted = self.arrivals.where("NOT too_late").withColumns(
+        fresh = self.arrivals.withColumns(
             {"first_settled": F.col("first_on_time"), "sketch": F.lit(None)}
         )
-        samples = accepted.select(inherited.columns).unionByName(inherited)
+        samples = fresh.select(inherited.columns).unionByName(inherited)
         self._samples = condense(samples, "device_id", _STARTS)
 
     def fired_or_revised(self) -> DataFrame:
         """The current result of each window that became due, or accepted a late event."""
-        results = self._results(self._due_samples(), Measure("settled_count", since="first_settled"))
-        is_newly_due = F.col("window") >= self._settings.first_pending(self._start_ms)
-        return results.where(is_newly_due | (F.col("sample_count") > F.col("settled_count")))
+        settled = Measure("settled_count", since="first_settled")
+        results = self._results(self._settings.first_live(self._start_ms), settled)
+        return results.where(self._is_newly_due() | (F.col("sample_count") > F.col(settled.count)))
 
     def firings(self) -> DataFrame:
         """Like :meth:`fired_or_revised`, but with a numbered row for every single late event."""
-        late = revisions_caused(self.arrivals)
-        is_newly_due = F.col("window") >= self._settings.first_pending(self._start_ms)
+        samples = self._samples_from(self._settings.first_live(self._start_ms))
         return (
-            firings(self._due_samples(), late, self._arrival, self._settings)
-            .where(is_newly_due | F.col("is_late"))
+            firings(samples, revisions_caused(self.arrivals), self._arrival, self._settings)
+            .where(self._is_newly_due() | F.col("is_late"))
             .select("*", *window_bounds(self._settings.windows))
         )
 
     def still_open(self) -> DataFrame:
         """The provisional result of each window that is not yet due."""
-        first = F.lit(self._settings.first_pending(self.clock_ms))
-        return self._results(restrict(self._samples, _STARTS, first, F.col("last_window")))
+        first = self._settings.first_pending(self.clock_ms)
+        return self._results(first).where(F.col("window") >= first)
 
     def hand_on(self) -> None:
         """Store the clock and the panes that still have a live window, for the next batch."""
-        first = F.lit(self._settings.first_live(self.clock_ms))
-        live = restrict(self._samples, _STARTS, first, F.col("last_window"))
-        self._batch.keep_rows("panes", _PANES, live)
+        first = self._settings.first_live(self.clock_ms)
+        self._batch.keep_rows("panes", _PANES, self._samples_from(first))
         self._batch.keep_value("progress", {"clock_ms": self.clock_ms, "windows": self._shape})
 
-    def _due_samples(self) -> DataFrame:
-        """The samples of the windows that were due and live at some point of the batch."""
-        first = self._settings.first_live(self._start_ms)
-        last = self._settings.first_pending(self.clock_ms) - 1
-        return restrict(self._samples, _STARTS, F.lit(first), F.lit(last))
+    def _is_newly_due(self) -> Column:
+        before, after = map(self._settings.first_pending, (self._start_ms, self.clock_ms))
+        return F.col("window").between(before, after - 1)
 
-    def _results(self, samples: DataFrame, *others: Measure) -> DataFrame:
+    def _samples_from(self, window: int) -> DataFrame:
+        return self._samples.where(F.col("last_window") >= window)
+
+    def _results(self, first: int, *others: Measure) -> DataFrame:
+        """Results that are complete for the windows from ``first`` on."""
         windows, rank = self._settings.windows, nearest_rank(self._settings.fraction)
         measure = Measure("sample_count", {"percentile95": rank}, "first_live")
-        found = sliding_condensed(samples, "device_id", windows, measure, *others)
+        found = sliding_condensed(self._samples_from(first), "device_id", windows, measure, *others)
         return found.select("*", *window_bounds(windows))

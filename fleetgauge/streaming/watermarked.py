@@ -1,0 +1,72 @@
+"""Sliding percentiles on Spark's own watermark and state store, for dashboards.
+
+This is the cheapest way to keep the windows: a reading updates one pane, and a pane is merged into
+its windows once, when the watermark has passed it. In return a reading that misses its pane is
+silently lost to all its windows, and whether it does depends on where batches are cut. Where every
+reading must be accounted for, use the jobs built on :mod:`fleetgauge.streaming.live_windows`.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+from math import gcd
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from fleetgauge.functions import sketches
+from fleetgauge.functions.validity import is_valid_event
+from fleetgauge.settings import JobSettings
+from fleetgauge.sources.dataset import Dataset
+from fleetgauge.sources.tables import BatchLog
+from fleetgauge.sources.workspace import new_folder
+from fleetgauge.streaming.consumer import Consumer
+from fleetgauge.streaming.replay import replay
+
+FLEET_RESULTS = (
+    "window_start timestamp, window_end timestamp, sample_count bigint, percentile95 double"
+)
+
+
+def watermarked_percentiles(
+    readings: DataFrame, keys: Sequence[str] = (), settings: JobSettings = JobSettings()
+) -> DataFrame:
+    """A stream with one row per key and window, emitted when the window expires."""
+    size_ms, slide_ms = settings.windows.size_ms, settings.windows.slide_ms
+    return (
+        readings.where(is_valid_event())
+        .withColumn("event_time", F.timestamp_millis("event_ms"))
+        .withWatermark("event_time", f"{settings.lateness.expired_after_ms} milliseconds")
+        .groupBy(*keys, F.window("event_time", f"{gcd(size_ms, slide_ms)} milliseconds"))
+        .agg(sketches.sketch_of("cpu_usage").alias("sketch"))
+        .groupBy(*keys, F.window("window", f"{size_ms} milliseconds", f"{slide_ms} milliseconds"))
+        .agg(sketches.merge_all("sketch").alias("sketch"))
+        .select(
+            *keys,
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            sketches.sketch_count("sketch").alias("sample_count"),
+            sketches.sketch_quantile("sketch", settings.fraction).alias("percentile95"),
+        )
+    )
+
+
+def start_fleet_percentiles(
+    consumer: Consumer, output: BatchLog, settings: JobSettings = JobSettings()
+) -> StreamingQuery:
+    """Append the percentile of all devices together, once for each window of a reading stream."""
+    return consumer.run_aggregation(
+        lambda readings: watermarked_percentiles(readings, settings=settings),
+        "append",
+        lambda windows, batch: output.append(windows, batch.label),
+    )
+
+
+def stream_fleet_p95(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the archive and return the fleet-wide p95 as a live dashboard would have shown it."""
+    output = BatchLog(spark, new_folder(spark, "fleet-p95"), FLEET_RESULTS)
+    job = partial(start_fleet_percentiles, output=output)
+    replay(Dataset(spark, data_dir).readings(), "received_at", job)
+    return output.read()
