@@ -50,14 +50,14 @@ def encode_event() -> Column:
     )
 
 
-def parse_unless_compact(payload: Column) -> Column:
+def parse_event(payload: Column) -> Column:
     """Parse the three event members, for :func:`event_fields`; null if the payload is compact."""
-    return F.when(~payload.rlike(_COMPACT).eqNullSafe(True), _parse(payload, _EVENT_SCHEMA))
+    return _parse_unless_compact(payload, _EVENT_SCHEMA)
 
 
 def parse_members(payload: Column) -> Column:
-    """Parse all top-level members, for :func:`member_types`."""
-    return _parse(payload, "map<string, string>")
+    """Parse all top-level members, for :func:`member_types`; null if the payload is compact."""
+    return _parse_unless_compact(payload, "map<string, string>")
 
 
 def is_object(parsed: Column) -> Column:
@@ -90,20 +90,21 @@ def event_fields(payload: Column, parsed: Column) -> dict[str, Column]:
 
 
 def member_types(parsed: Column) -> Column:
-    """An array with one ``(member_name, json_type)`` for each distinct top-level name."""
+    """A map from each top-level name of an object to the JSON type of its value."""
     body = F.get(parsed["items"], 0)
-    return F.transform(
-        F.array_distinct(F.map_keys(body)),
-        lambda name: F.struct(
-            _content_if_string(name).alias("member_name"), _json_type(body[name]).alias("json_type")
-        ),
+    names = F.array_distinct(F.map_keys(body))
+    found = F.map_from_arrays(
+        F.transform(names, _content_if_string), F.transform(names, lambda n: _json_type(body[n]))
     )
+    compact = (DEVICE_MEMBER, "string", TIME_MEMBER, "number", USAGE_MEMBER, "number")
+    return F.when(parsed.isNull(), F.create_map(*map(F.lit, compact))).otherwise(found)
 
 
-def _parse(payload: Column, item_type: str) -> Column:
+def _parse_unless_compact(payload: Column, item_type: str) -> Column:
     marked = F.regexp_replace(payload, _ANY_STRING, r'"\\"$1')
-    framed = F.concat_ws("", F.lit('{"items":['), marked, F.lit(',{"closing":"."}]}'))
-    return F.from_json(framed, f"items array<{item_type}>, corrupt string", _STRICT)
+    framed = F.concat(F.lit('{"items":['), F.nvl(marked, F.lit("")), F.lit(',{"closing":"."}]}'))
+    parsed = F.from_json(framed, f"items array<{item_type}>, corrupt string", _STRICT)
+    return F.when(payload.rlike(_COMPACT), None).otherwise(parsed)
 
 
 def _content_if_string(text: Column) -> Column:

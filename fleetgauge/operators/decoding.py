@@ -19,7 +19,7 @@ def decode(messages: DataFrame) -> DataFrame:
     fields = computed_once(_is_object=wire.is_object(parsed), **wire.event_fields(payload, parsed))
     reason = F.when(F.col("_is_object"), event_defect("bad_timestamp")).otherwise("malformed")
     return (
-        messages.select("*", computed_once(_parsed=wire.parse_unless_compact(payload)))
+        messages.select("*", computed_once(_parsed=wire.parse_event(payload)))
         .select("*", fields)
         .withColumn("reason", reason)
         .withColumn("payload", F.when(F.col("reason").isNotNull(), payload))

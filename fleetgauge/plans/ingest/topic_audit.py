@@ -18,11 +18,11 @@ def members_seen(messages: DataFrame) -> DataFrame:
     Payloads that are not one JSON object share the row with no name and the type ``malformed``.
     """
     parsed = F.col("parsed")
-    malformed = F.struct(F.lit("").alias("member_name"), F.lit("malformed").alias("json_type"))
-    members = F.when(wire.is_object(parsed), wire.member_types(parsed))
+    malformed = F.create_map(F.lit(""), F.lit("malformed"))
+    members = F.when(wire.is_object(parsed), wire.member_types(parsed)).otherwise(malformed)
     return (
         messages.select("received_at", computed_once(parsed=wire.parse_members(F.col("payload"))))
-        .select("received_at", F.inline(members.otherwise(F.array(malformed))))
+        .select("received_at", F.explode(members).alias("member_name", "json_type"))
         .groupBy("member_name", "json_type")
         .agg(
             F.count("*").alias("message_count"),

@@ -26,9 +26,8 @@ def newest_of_device(metrics: DataFrame, device_id: str) -> DataFrame:
 
 def newest_per_device(metrics: DataFrame) -> DataFrame:
     """Every device's newest window."""
-    newest = F.max(F.struct("window_end", *METRIC_FIELDS)).alias("newest")
-    per_device = metrics.groupBy("device_id").agg(newest)
-    return per_device.select("device_id", "newest.*").select(*METRIC_COLUMNS)
+    newest = [F.max_by(name, "window_end").alias(name) for name in ("window_end", *METRIC_FIELDS)]
+    return metrics.groupBy("device_id").agg(*newest).select(*METRIC_COLUMNS)
 
 
 def history_of_device(metrics: DataFrame, device_id: str) -> DataFrame:

@@ -115,10 +115,10 @@ class KeyedTable:
                 self.compact()
 
     def compact(self) -> None:
-        """Rewrite the folders that have several versions, so that reading them needs no shuffle."""
+        """Rewrite upserted folders, so that reading needs no shuffle and files don't overlap."""
         versions = self.versions()
-        if versions.layered():
-            rows = self._fold(self._spread(self._scan(versions.layered())))
+        if versions.changed():
+            rows = self._fold(self._spread(self._scan(versions.changed())))
             self._rewrite(rows, COMPACTED, versions.next_name)
 
     def _next_version(self) -> str:

@@ -52,6 +52,11 @@ class Versions:
         """The paths whose rows must be merged with those of others."""
         return [path for paths in self.layers().values() if len(paths) > 1 for path in paths]
 
+    def changed(self) -> list[str]:
+        """All paths of the days or hours that have had an upsert since they were last rewritten."""
+        upserted = (paths for paths in self.layers().values() if f"/{CHANGES}/" in paths[-1])
+        return [path for paths in upserted for path in paths]
+
     def obsolete(self) -> list[str]:
         """The versions that no new query will read."""
         in_use = {path.rsplit("/", 2)[0] for path in (*self.settled(), *self.layered())}

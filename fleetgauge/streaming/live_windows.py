@@ -52,14 +52,14 @@ class LiveWindows:
     def fired_or_revised(self) -> DataFrame:
         """The current result of each window that became due, or accepted a late event."""
         settled = Measure("settled_count", since="first_settled")
-        results = self._results(self._settings.first_live(self._start_ms), settled)
+        results = self._results(self._due_samples(), settled)
         return results.where(self._is_newly_due() | (F.col("sample_count") > F.col(settled.count)))
 
     def firings(self) -> DataFrame:
         """Like :meth:`fired_or_revised`, but with a numbered row for every single late event."""
-        samples = self._samples_from(self._settings.first_live(self._start_ms))
+        late = revisions_caused(self.arrivals)
         return (
-            firings(samples, revisions_caused(self.arrivals), self._arrival, self._settings)
+            firings(self._due_samples(), late, self._arrival, self._settings)
             .where(self._is_newly_due() | F.col("is_late"))
             .select("*", *window_bounds(self._settings.windows))
         )
@@ -67,7 +67,7 @@ class LiveWindows:
     def still_open(self) -> DataFrame:
         """The provisional result of each window that is not yet due."""
         first = self._settings.first_pending(self.clock_ms)
-        return self._results(first).where(F.col("window") >= first)
+        return self._results(self._samples_from(first)).where(F.col("window") >= first)
 
     def hand_on(self) -> None:
         """Store the clock and the panes that still have a live window, for the next batch."""
@@ -82,9 +82,14 @@ class LiveWindows:
     def _samples_from(self, window: int) -> DataFrame:
         return self._samples.where(F.col("last_window") >= window)
 
-    def _results(self, first: int, *others: Measure) -> DataFrame:
-        """Results that are complete for the windows from ``first`` on."""
+    def _due_samples(self) -> DataFrame:
+        """All samples of the windows that were due and live at some point of the batch."""
+        last_due = F.lit(self._settings.first_pending(self.clock_ms) - 1)
+        samples = self._samples_from(self._settings.first_live(self._start_ms))
+        return samples.withColumn("last_window", F.least("last_window", last_due))
+
+    def _results(self, samples: DataFrame, *others: Measure) -> DataFrame:
         windows, rank = self._settings.windows, nearest_rank(self._settings.fraction)
         measure = Measure("sample_count", {"percentile95": rank}, "first_live")
-        found = sliding_condensed(self._samples_from(first), "device_id", windows, measure, *others)
+        found = sliding_condensed(samples, "device_id", windows, measure, *others)
         return found.select("*", *window_bounds(windows))

@@ -20,6 +20,7 @@ DELIVERIES_SETTING = "spark.fleetgauge.replay.minDeliveries"
 
 _ROWS_PER_CORE_AND_DELIVERY = 5_000_000
 _MIN_ROWS_PER_FILE = 20_000
+_MAX_FILES_PER_TASK = 3
 _BACKLOG = -1
 
 
@@ -64,10 +65,9 @@ def _write_deliveries(
     if backlog_before is not None:
         is_backlog = F.col(arrived_at) < F.lit(backlog_before)
         delivery, first = F.when(is_backlog, _BACKLOG).otherwise(delivery), _BACKLOG
-    (
-        rows.withColumn("delivery", delivery)
-        .write.partitionBy("delivery")
-        .option("maxRecordsPerFile", max(_MIN_ROWS_PER_FILE, row_count // (count * cores) + 1))
-        .parquet(path)
-    )
+    rows = rows.withColumn("delivery", delivery)
+    if count > _MAX_FILES_PER_TASK:
+        rows = rows.hint("rebalance", "delivery")
+    rows_per_file = max(_MIN_ROWS_PER_FILE, row_count // (count * cores) + 1)
+    rows.write.partitionBy("delivery").option("maxRecordsPerFile", rows_per_file).parquet(path)
     return [f"delivery={number}" for number in range(first, count)]

@@ -45,7 +45,7 @@ def test_upserts_insert_overwrite_and_skip_nulls(table, results):
     assert content(table.read()) == expected
     table.compact()
     assert content(table.read()) == expected
-    assert table.versions().layered() == []
+    assert table.versions().layered() == table.versions().changed() == []
 
 
 def test_an_upsert_writes_only_its_own_rows(table, results):
