@@ -6,6 +6,8 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from fleetgauge.cli import questions, streams, upkeep
 from fleetgauge.session import get_session
 
@@ -26,5 +28,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("fleetgauge").setLevel(logging.INFO)
     try:
         return options.run(get_session(f"fleetgauge {options.command}"), options) or 0
-    except ValueError as problem:
+    except (AnalysisException, ValueError) as problem:
         parser.error(str(problem))

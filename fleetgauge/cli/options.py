@@ -8,10 +8,12 @@ import re
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.settings import JobSettings, Lateness, Windows
+from fleetgauge.sources.serving_tables import DAILY, ServingTables
+from fleetgauge.sources.tables import Folders
 
 Commands = argparse._SubParsersAction
 
@@ -71,6 +73,19 @@ def add_tables(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--tables", required=True, help="the folder that holds the serving tables")
 
 
+def add_keyspace(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--keyspace", help="catalog.keyspace, to keep the results in Cassandra")
+
+
+def serving_tables(
+    spark: SparkSession, options: argparse.Namespace, root: str, folders: Folders = DAILY
+) -> ServingTables:
+    """The tables in the keyspace if one is named, and otherwise those under ``root``."""
+    if options.keyspace:
+        return ServingTables.in_cassandra(spark, options.keyspace)
+    return ServingTables.at(spark, root, folders)
+
+
 def add_destination(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="a new folder for the whole result; else a few rows print")
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetgauge import schemas
 from fleetgauge.cli import options as shared
 from fleetgauge.plans.serving.top_lists import top_index
-from fleetgauge.sources.serving_tables import HOURLY, ServingTables
+from fleetgauge.sources.serving_tables import HOURLY
 from fleetgauge.sources.tables import BatchLog
 from fleetgauge.sources.topics import FolderTopic, KafkaTopic, Topic
 from fleetgauge.sources.workspace import shared_folder
@@ -62,6 +62,7 @@ def register(commands: shared.Commands) -> None:
     parser.add_argument("--start-at", choices=START_POSITIONS, default="latest")
     parser.add_argument("--interval", type=shared.duration, default=timedelta(minutes=1))
     parser.add_argument("--once", action="store_true", help="read what is there, then stop")
+    shared.add_keyspace(parser)
     shared.add_settings(parser)
 
 
@@ -83,7 +84,7 @@ def _start(consumer: Consumer, options: Namespace) -> StreamingQuery:
     def log(name: str, schema: str) -> BatchLog:
         return BatchLog(spark, path(name), schema)
 
-    tables = ServingTables.at(spark, options.output, HOURLY)
+    tables = shared.serving_tables(spark, options, options.output, HOURLY)
     letters = options.dead_letters or log("late_messages", schemas.DEAD_LETTERS)
     match options.job:
         case "p95":

@@ -25,7 +25,7 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
     quarantine = f"{options.tables}/quarantined_readings.parquet"
     corrections.backfill(
         _readings(spark, options),
-        ServingTables.at(spark, options.tables),
+        shared.serving_tables(spark, options, options.tables),
         corrections.reading_quarantine(spark, quarantine),
         shared.settings_of(options),
     )
@@ -37,7 +37,7 @@ def reconcile(spark: SparkSession, options: Namespace) -> None:
     changes = corrections.reconcile(
         spark.read.schema(schemas.DEAD_LETTERS).parquet(path),
         _readings(spark, options),
-        ServingTables.at(spark, options.tables),
+        shared.serving_tables(spark, options, options.tables),
         shared.settings_of(options),
         options.report,
     )
@@ -80,6 +80,7 @@ def register(commands: shared.Commands) -> None:
         shared.add_tables(parser)
     for run in (backfill, reconcile):
         parsers[run].add_argument("--readings", required=True, help="the archive, in Parquet")
+        shared.add_keyspace(parsers[run])
         shared.add_settings(parsers[run])
     parsers[load].add_argument("--data", required=True, help="the folder that holds the exports")
     parsers[reconcile].add_argument("--letters", help="the dead letters, if not beside the tables")

@@ -16,7 +16,7 @@ def net_writes(writes: DataFrame) -> DataFrame:
 
 
 def side_by_side(**sides: DataFrame) -> DataFrame:
-    """Every key of two tables, with each side's fields as a struct that is null if it lacks the key."""
+    """Every key of two tables, with each side's fields as a struct; null if it lacks the key."""
     left, right = (
         rows.select(*METRIC_KEY, F.struct(*METRIC_FIELDS).alias(name))
         for name, rows in sides.items()

@@ -38,7 +38,7 @@ def hourly_quality(readings: DataFrame) -> DataFrame:
 
 
 def distinct_letters(letters: DataFrame) -> DataFrame:
-    """One row per event in the dead letters, with its deliveries counted and the first one named."""
+    """One row per event in the dead letters, with its deliveries counted and the first named."""
     return (
         valid_events(letters)
         .groupBy(*EVENT_COLUMNS)

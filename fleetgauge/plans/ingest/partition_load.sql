@@ -2,7 +2,8 @@ WITH counted AS (
     SELECT
         *,
         to_timestamp(epoch_us(received_at) // 3600000000 * 3600) AS received_hour,
-        count(*) OVER (PARTITION BY topic_partition, epoch_us(received_at) // 60000000) AS in_minute,
+        count(*) OVER (PARTITION BY topic_partition, epoch_us(received_at) // 60000000)
+            AS in_minute,
         count(message_key) OVER (PARTITION BY topic_partition, received_hour, message_key) AS of_key
     FROM device_messages
 )

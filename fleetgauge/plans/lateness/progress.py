@@ -37,7 +37,7 @@ def watermark_by_minute(readings: DataFrame, lateness: Lateness = Lateness()) ->
 
 
 def watermark_by_partition(readings: DataFrame, lateness: Lateness = Lateness()) -> DataFrame:
-    """Each topic partition's watermark in each minute, and whether it is the one furthest behind."""
+    """Each topic partition's watermark in each minute, and whether it is furthest behind."""
     active = write_table(
         readings.groupBy(_received_minute(), "topic_partition").agg(
             F.count("*").alias("reading_count"), F.max("event_ms").alias("latest_ms")

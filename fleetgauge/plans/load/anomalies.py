@@ -63,7 +63,8 @@ def score_windows(levels: DataFrame, pattern: DataFrame) -> DataFrame:
     """Add a signed ``score``: the distance from the pattern in units of the device's scatter."""
     device = Window.partitionBy("device_id")
     residual = F.col("median_usage") - F.col("expected_usage")
-    scatter = F.greatest(_MAD_TO_SIGMA * F.median(F.abs(residual)).over(device), F.lit(_MIN_SCATTER))
+    deviation = _MAD_TO_SIGMA * F.median(F.abs(residual)).over(device)
+    scatter = F.greatest(deviation, F.lit(_MIN_SCATTER))
     # A window with fewer readings than is usual for its device has a noisier median.
     thinness = F.greatest(F.median("sample_count").over(device) / F.col("sample_count"), F.lit(1.0))
     return levels.join(pattern, ["device_id", "slot"]).withColumn(

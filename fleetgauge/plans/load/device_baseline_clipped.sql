@@ -5,7 +5,9 @@ WITH RECURSIVE passes AS (
     UNION ALL
     SELECT device_id, reading_count, clip_rounds + 1, remaining
     FROM (
-        SELECT *, [usage FOR usage IN kept IF abs(usage - mean) <= 3 * deviation + 1e-9] AS remaining
+        SELECT
+            *,
+            [usage FOR usage IN kept IF abs(usage - mean) <= 3 * deviation + 1e-9] AS remaining
         FROM (SELECT *, list_avg(kept) AS mean, list_stddev_pop(kept) AS deviation FROM passes)
     )
     WHERE clip_rounds < 10 AND len(remaining) < len(kept)

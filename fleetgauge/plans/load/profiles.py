@@ -36,11 +36,13 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTER_COUNT) -> DataFrame:
     """Add a ``cluster_id`` and the squared ``distance`` from that cluster's average profile."""
     points = write_table(profiles).withColumn("features", array_to_vector("profile"))
-    if points.select("profile").distinct().limit(2).count() < 2:
+    if points.isEmpty():
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
-        starts = [KMeans(k=clusters, seed=n, predictionCol="cluster_id") for n in range(_STARTS)]
-        fits = run_together(points.sparkSession, *[partial(start.fit, points) for start in starts])
+        # Unlike the default solver, this one copes with fewer distinct profiles than clusters.
+        k_means = partial(KMeans, k=clusters, solver="row", predictionCol="cluster_id")
+        starts = [partial(k_means(seed=seed).fit, points) for seed in range(_STARTS)]
+        fits = run_together(points.sparkSession, *starts)
         assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
 
     centre = F.array(*[F.avg(F.col("profile")[hour]) for hour in _HOURS]).alias("centre")

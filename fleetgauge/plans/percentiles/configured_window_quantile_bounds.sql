@@ -3,7 +3,9 @@ WITH placed AS (
     FROM events
     WHERE event_type IS NOT NULL AND ts IS NOT NULL AND isfinite(value)
 ),
-pooled AS (SELECT event_type, window_start, list_sort(list(value)) AS sorted FROM placed GROUP BY ALL)
+pooled AS (
+    SELECT event_type, window_start, list_sort(list(value)) AS sorted FROM placed GROUP BY ALL
+)
 SELECT
     event_type,
     window_start,

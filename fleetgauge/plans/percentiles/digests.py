@@ -152,7 +152,7 @@ def device_digest_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fleet_daily_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet's usage distribution per UTC day, merged from the exported digests of its devices."""
+    """The fleet's usage distribution per UTC day, merged from its devices' exported digests."""
     readings = Dataset(spark, data_dir).valid_readings()
     dated = readings.withColumn("event_date", utc_date(F.col("event_ms")))
     exported = build_digests(dated, ["event_date", "device_id"], "cpu_usage", "reading_id")

@@ -1,5 +1,6 @@
 WITH pooled AS (
-    SELECT window_start, window_end, max(cpu_usage) AS max_usage, list_sort(list(cpu_usage)) AS sorted
+    SELECT
+        window_start, window_end, max(cpu_usage) AS max_usage, list_sort(list(cpu_usage)) AS sorted
     FROM $window_readings
     GROUP BY ALL
 )

@@ -47,6 +47,7 @@ def backfill(
     def set_aside() -> None:
         quarantine.upsert(unusable_readings(readings))
 
+    tables.create_if_absent()
     run_together(readings.sparkSession, recompute, set_aside)
 
 

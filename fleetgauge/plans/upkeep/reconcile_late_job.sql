@@ -6,7 +6,10 @@ placed AS (
     FROM (FROM readings UNION ALL (FROM letters EXCEPT FROM readings))
 ),
 pooled AS (
-    SELECT device_id, to_timestamp(end_minute * 60) AS window_end, list_sort(list(cpu_usage)) AS sorted
+    SELECT
+        device_id,
+        to_timestamp(end_minute * 60) AS window_end,
+        list_sort(list(cpu_usage)) AS sorted
     FROM placed SEMI JOIN touched USING (device_id, end_minute)
     GROUP BY ALL
 )

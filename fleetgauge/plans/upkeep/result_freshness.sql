@@ -1,5 +1,7 @@
 WITH delays AS (
-    SELECT window_end, floor((epoch_us(last_updated) - epoch_us(window_end)) / 1000)::BIGINT AS delay
+    SELECT
+        window_end,
+        floor((epoch_us(last_updated) - epoch_us(window_end)) / 1000)::BIGINT AS delay
     FROM metrics_by_window
 )
 SELECT

@@ -4,7 +4,8 @@ SELECT
     percentile95,
     coalesce(sample_count, 0) AS sample_count,
     CASE WHEN NOT isnan(percentile95)
-        THEN coalesce(len([usage FOR usage IN sorted IF usage < percentile95]), 0) END AS below_count,
+        THEN coalesce(len([usage FOR usage IN sorted IF usage < percentile95]), 0)
+    END AS below_count,
     CASE
         WHEN percentile95 IS NULL OR isnan(percentile95) THEN 'no_value'
         WHEN sorted IS NULL THEN 'no_readings'

@@ -22,13 +22,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def visible_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder, except those that Spark ignores; none if it doesn't exist."""
+def child_names(spark: SparkSession, path: str, pattern: str = "[!_.]*") -> list[str]:
+    """The sorted names in a folder, by default those that Spark would read; none if it's absent."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
-    names = (child.getPath().getName() for child in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return sorted(child.getPath().getName() for child in file_system.listStatus(location, matching))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge import schemas
+from fleetgauge.sources.cassandra import CassandraTable
 from fleetgauge.sources.tables import Folders, KeyedTable, conform
 from fleetgauge.sources.workspace import new_folder, run_together, staged
 
@@ -15,13 +16,18 @@ SCHEMA = f"{schemas.METRICS}, sample_count bigint"
 DAILY = Folders.by_date("window_date", "window_end")
 HOURLY = Folders.by_hour("window_hour", "window_end")
 
+_KEYS = {
+    "metrics_by_device": ("device_id", "window_end"),
+    "metrics_by_window": ("window_end", "device_id"),
+}
+
 
 @dataclass(frozen=True)
 class ServingTables:
     """A device's rows are stored newest first, and a window's rows by descending device."""
 
-    by_device: KeyedTable
-    by_window: KeyedTable
+    by_device: KeyedTable | CassandraTable
+    by_window: KeyedTable | CassandraTable
 
     @classmethod
     def at(
@@ -41,10 +47,13 @@ class ServingTables:
             in_use = {folder.partition("=")[0] for folder in laid_out(folders).versions().layers()}
             return laid_out(next((f for f in (DAILY, HOURLY) if f.name in in_use), folders))
 
-        return cls(
-            table("metrics_by_device", ("device_id", "window_end")),
-            table("metrics_by_window", ("window_end", "device_id")),
-        )
+        return cls(*[table(name, key) for name, key in _KEYS.items()])
+
+    @classmethod
+    def in_cassandra(cls, spark: SparkSession, keyspace: str) -> ServingTables:
+        """The tables in an existing ``catalog.keyspace``."""
+        names = {f"{keyspace}.{name}": key for name, key in _KEYS.items()}
+        return cls(*[CassandraTable(spark, name, SCHEMA, key) for name, key in names.items()])
 
     def create_if_absent(self) -> None:
         self.by_device.create_if_absent()

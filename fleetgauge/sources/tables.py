@@ -123,7 +123,7 @@ class KeyedTable:
 
     def _next_version(self) -> str:
         versions = self.versions()
-        if not versions.paths and files.visible_names(self.spark, self.path):
+        if not versions.paths and files.child_names(self.spark, self.path):
             raise ValueError(f"{self.path} holds other files, which a new table would hide")
         return versions.next_name
 

@@ -23,14 +23,14 @@ class Versions:
     """One listing of a table's folder."""
 
     def __init__(self, spark: SparkSession, table: str) -> None:
-        names = (name.partition("=") for name in files.visible_names(spark, table))
-        numbers = sorted(int(number) for column, _, number in names if column == "version")
+        names = files.child_names(spark, table, "version=*")
+        numbers = sorted(int(name.removeprefix("version=")) for name in names)
         self.paths = [f"{table}/version={number}" for number in numbers]
         self.next_name = f"version={max(numbers, default=0) + 1}"
         self._since_whole: list[_Version] = []
         for path in reversed(self.paths):
-            for kind in files.visible_names(spark, path):
-                folders = files.visible_names(spark, f"{path}/{kind}")
+            for kind in files.child_names(spark, path):
+                folders = files.child_names(spark, f"{path}/{kind}")
                 self._since_whole.insert(0, _Version(path, kind, folders))
                 if kind == WHOLE:
                     return

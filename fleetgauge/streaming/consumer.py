@@ -141,11 +141,11 @@ class Consumer:
         if not files.exists(self.spark, path):
             with Publisher(self.spark, self.checkpoint).draft("identity") as draft:
                 files.make_folder(self.spark, f"{draft}/id={uuid.uuid4().hex}")
-        return files.visible_names(self.spark, path)[0].removeprefix("id=")
+        return files.child_names(self.spark, path)[0].removeprefix("id=")
 
 
 def obsolete_state(spark: SparkSession, checkpoint: str) -> list[str]:
     """The state that earlier runs of a consumer left behind, for whoever reclaims the storage."""
-    names = files.visible_names(spark, f"{checkpoint}/state")
+    names = files.child_names(spark, f"{checkpoint}/state")
     names.sort(key=lambda name: int(name.removeprefix("batch=")))
     return [f"{checkpoint}/state/{name}" for name in names[:-1]]

@@ -84,8 +84,9 @@ def start_dedupe(
         def remember() -> None:
             received_ms = F.unix_millis("received_at")
             horizon_ms = known.agg(F.max(received_ms)).scalar() - to_millis(memory)
-            recent = known.where(received_ms >= horizon_ms).groupBy(*EVENT_COLUMNS)
-            batch.keep_rows("recent", _RECENT, recent.agg(F.max("received_at").alias("received_at")))
+            events = known.where(received_ms >= horizon_ms).groupBy(*EVENT_COLUMNS)
+            recent = events.agg(F.max("received_at").alias("received_at"))
+            batch.keep_rows("recent", _RECENT, recent)
 
         run_together(batch.spark, publish, remember)
 

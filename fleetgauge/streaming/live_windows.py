@@ -6,6 +6,9 @@ holds plain values while they are few and sketches from then on, which bounds it
 
 from __future__ import annotations
 
+import logging
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,8 @@ _PANES = (
     "value double, sketch binary"
 )
 
+_log = logging.getLogger(__name__)
+
 
 class LiveWindows:
     """One micro-batch of valid events, judged for lateness and added to the inherited samples."""
@@ -74,6 +79,7 @@ class LiveWindows:
         first = self._settings.first_live(self.clock_ms)
         self._batch.keep_rows("panes", _PANES, self._samples_from(first))
         self._batch.keep_value("progress", {"clock_ms": self.clock_ms, "windows": self._shape})
+        _log.info("the event clock is at %s", datetime.fromtimestamp(self.clock_ms / 1000, UTC))
 
     def _is_newly_due(self) -> Column:
         before, after = map(self._settings.first_pending, (self._start_ms, self.clock_ms))

@@ -34,6 +34,7 @@ def latest_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def start_serving_sink(consumer: Consumer, tables: ServingTables) -> StreamingQuery:
     """Apply every write to both serving tables. Null fields leave stored values as they are."""
+    tables.create_if_absent()
     return consumer.run(lambda writes, _: tables.upsert(net_writes(writes)))
 
 

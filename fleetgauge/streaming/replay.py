@@ -55,7 +55,7 @@ def _write_deliveries(
     spark, time_us = rows.sparkSession, F.unix_micros(arrived_at)
     row_count, first_us, last_us = rows.agg(F.count("*"), F.min(time_us), F.max(time_us)).first()
     if row_count == 0:
-        return []
+        return ["delivery=0"]
     cores = spark.sparkContext.defaultParallelism
     count = max(
         int(spark.conf.get(DELIVERIES_SETTING, "2")),

@@ -18,7 +18,7 @@ from tests.support import epoch_ms, payload
 DEVICES = [
     *["device-7"] * 7,
     *["device-9", "device-10", "Device-7", "device-7 ", "", "12", 'a"b\\c', "x/y}"],
-    *["zähler", "zähler", "ｄev", "\U0001f321"],
+    *["z\u00e4hler", "za\u0308hler", "\uff44ev", "\U0001f321"],
 ]
 USAGES = [0.0, -0.0, -1.0, 79.999, 80.0, 90.0, 100.0, 100.0, 4000.5, 1e-7, nan, inf, -inf, None]
 BAD_TIMES = [None, -1, 0, 1, 59_999, 1_741_560_000, 4_000_000_000_000, 1_741_560_000_000_000]
@@ -35,7 +35,7 @@ BAD_PAYLOADS = [
 ]
 PATHS = [
     *[f"/metrics/devices/{device}" for device in (*DEVICES, "unknown", "device-7/", "device-7\n")],
-    *[f"/metrics/top/{n}" for n in (0, 1, 3, "007", 2**31 - 1, 2**31, -1, "", "3\n", "٣")],
+    *[f"/metrics/top/{n}" for n in (0, 1, 3, "007", 2**31 - 1, 2**31, -1, "", "3\n", "\u0663")],
     *["/METRICS/TOP/3", "/health"],
 ]
 
@@ -90,11 +90,7 @@ def write(folder: Path, size: int = 400, seed: int = 0) -> str:
         ],
         "metric_writes": _with_repeats([_write(random, number) for number in range(size)]),
         "api_requests": _with_repeats([_request(random, number) for number in range(size)]),
-        "events": [
-            (random.choice([None, datetime(1969, 12, 31, 23, 59), *[time.replace(tzinfo=None)] * 9]),)
-            + (device, usage)
-            for _, _, time, device, _, usage in readings
-        ],
+        "events": [(_wall_clock(random, row[2]), row[3], row[5]) for row in readings],
     }
     for name, rows in tables.items():
         schema = pa.schema(_SCHEMAS[name])
@@ -111,8 +107,8 @@ def _arrivals(random: Random, size: int, now: datetime) -> list[tuple]:
     rows = []
     for number in random.sample(range(size), size):
         now += random.choices([0, 1, 2, 10, 30], [200, 40, 10, 2, 2])[0] * _MINUTE
-        delay_ms = random.choices([0, 5, 6, 10, 25, 40, 90, -15], [50, 8, 8, 8, 8, 8, 2, 1])[0]
-        event_ms = epoch_ms(now) - delay_ms * 60_000 + random.choice([0, 0, -1, 1, -30_000])
+        behind = random.choices([0, 5, 6, 10, 25, 40, 90, -15], [50, 8, 8, 8, 8, 8, 2, 1])[0]
+        event_ms = epoch_ms(now) - behind * 60_000 + random.choice([0, 0, -1, 1, -30_000])
         if random.random() < 0.05:
             event_ms = random.choice(BAD_TIMES)
         event = (random.choice([*DEVICES, None]), event_ms, _usage(random))
@@ -123,14 +119,22 @@ def _arrivals(random: Random, size: int, now: datetime) -> list[tuple]:
     return rows
 
 
-def _encoded(random: Random, device: str | None, time: int | None, usage: float | None):
+def _encoded(
+    random: Random, device: str | None, time: int | None, usage: float | None
+) -> str | None:
     if random.random() < 0.15:
         return random.choice([*BAD_PAYLOADS, None])
     usage = usage if usage is None or abs(usage) < inf else "NaN"
-    layouts = [{"separators": (",", ":"), "ensure_ascii": False}, {"indent": 1}, {"sort_keys": True}]
+    compact = {"separators": (",", ":"), "ensure_ascii": False}
+    layouts = [compact, {"indent": 1}, {"sort_keys": True}]
     return payload(device, time, usage, **random.choice(layouts))
 
 
+def _wall_clock(random: Random, instant: datetime) -> datetime | None:
+    before_the_epoch = datetime(1969, 12, 31, 23, 59)
+    return random.choice([None, before_the_epoch, *[instant.replace(tzinfo=None)] * 9])
+
+
 def _stored_keys() -> list[tuple[str, datetime]]:
     ends = [_FIRST_STORED + minutes * _MINUTE for minutes in _STORED_MINUTES]
     return [(device, end) for device in sorted(set(DEVICES)) for end in ends]
@@ -150,7 +154,8 @@ def _write(random: Random, number: int) -> tuple:
 
 
 def _request(random: Random, number: int) -> tuple:
-    time = _FIRST_STORED + random.randrange(0, 200, 5) * _MINUTE - random.randrange(2) * _MICROSECOND
+    time = _FIRST_STORED + random.randrange(0, 200, 5) * _MINUTE
+    time -= random.randrange(2) * _MICROSECOND
     return number, time, random.choice(PATHS), random.choice([None] * 6 + ["", "timed out"])
 
 

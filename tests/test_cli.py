@@ -14,7 +14,10 @@ from fleetgauge.cli.streams import JOBS
 from tests.support import HandFedTopic, at, epoch_ms, payload
 
 EVENTS = [("a", 0, 10.0), ("a", 290, 20.0), ("b", 291, 70.0), ("b", 300, 5.0), ("a", 1, 99.0)]
-READINGS = [(n, 0, at(300 + n), d, epoch_ms(at(m)), usage) for n, (d, m, usage) in enumerate(EVENTS)]
+READINGS = [
+    (number, 0, at(300 + number), device, epoch_ms(at(minute)), usage)
+    for number, (device, minute, usage) in enumerate(EVENTS)
+]
 INPUTS = {
     schemas.READINGS: READINGS,
     schemas.MESSAGES: [(*row[:4], payload(*row[3:])) for row in READINGS],
@@ -85,6 +88,7 @@ def test_options_come_from_a_file(spark, odd_dir, tmp_path, run):
     "command",
     [
         "top ten --tables {folder}",
+        "top 10 --tables {folder}",
         "compact --tables {folder}",
         "report no_such_report --data {folder}",
         "stream --source {folder} --output {folder} --window 30",

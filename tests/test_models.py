@@ -110,10 +110,11 @@ def test_clusters_are_tighter_than_grouping_by_mean_load(spark, medium_dir):
     assert own.sum() <= 0.8 * distances(by_load)[0].sum()
 
 
-def test_fewer_devices_than_clusters(spark):
-    readings = frame(spark, [("a", 1, 5.0), ("b", 1, 5.0)], EVENTS)
-    clustered = cluster_profiles(daily_profiles(readings))
-    assert rows_of(clustered, "device_id", "distance") == [("a", 0.0), ("b", 0.0)]
+@pytest.mark.parametrize("levels", [[5.0, 5.0], [5.0, 6.0, 7.0]])
+def test_fewer_devices_than_clusters(spark, levels):
+    readings = [(f"device-{number}", 1, level) for number, level in enumerate(levels)]
+    clustered = cluster_profiles(daily_profiles(frame(spark, readings, EVENTS)))
+    assert rows_of(clustered, "device_id", "distance") == [(row[0], 0.0) for row in readings]
 
 
 def test_planted_anomalies_are_flagged_and_daily_habits_are_not(spark):

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetgauge import JobSettings, Lateness, Windows, schemas
+from fleetgauge.operators.skew import GROUP_LIMIT_SETTING
 from fleetgauge.operators.sliding import PANE_LIMIT
 from fleetgauge.plans.lateness.outcomes import reading_outcomes, served_percentiles
 from fleetgauge.plans.percentiles.windowed import exact_percentiles
@@ -165,6 +166,22 @@ def test_state_stays_small_under_a_flood(spark, readings, tmp_path):
     assert estimates == [(2 * size, pytest.approx(0.95 * 2 * size, rel=0.005))] * 30
 
 
+def test_a_late_flood_fires_per_reading_within_one_percent(spark, readings, tmp_path, configure):
+    configure(GROUP_LIMIT_SETTING, 500)
+    log, on_time = BatchLog(spark, f"{tmp_path}/log", window_views.FIRINGS), 1500
+    # Usage rises with every reading, so the value at a rank is that rank.
+    flood = [(n, 0, at(n), "d-1", epoch_ms(at(0)), float(n)) for n in range(1, 6001)]
+    makes_last_window_due = (0, 0, at(on_time + 0.5), "d-2", epoch_ms(at(39)), 0.0)
+    for batch in ([*flood[:4000], makes_last_window_due], flood[4000:]):
+        readings.send(batch)
+        readings.run(window_views.start_changelog, log)
+    last_window = [row[2:] for row in rows_of(log.read()) if row[:2] == ("d-1", at(30))]
+    assert last_window == [
+        (count - on_time + 1, count, pytest.approx(0.95 * count, abs=0.01 * count))
+        for count in range(on_time, 6001)
+    ]
+
+
 def test_stream_and_batch_agree_under_other_settings(spark, odd_dir, tmp_path, configure):
     configure(DELIVERIES_SETTING, 4)
     settings = JobSettings(

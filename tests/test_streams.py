@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
@@ -12,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetgauge import schemas
+from fleetgauge.definitions import definition_of
 from fleetgauge.plans.serving.top_lists import top_index
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.serving_tables import ServingTables
@@ -19,6 +21,7 @@ from fleetgauge.sources.tables import BatchLog
 from fleetgauge.sources.topics import KafkaTopic, as_messages
 from fleetgauge.streaming import alerts, device_watch, intake, materialized
 from fleetgauge.streaming.consumer import obsolete_state
+from tests.comparison import assert_matches
 from tests.support import HandFedTopic, at, frame, rows_of
 
 
@@ -131,6 +134,13 @@ def test_a_lowered_device_lets_the_next_one_into_the_index(spark, tmp_path):
     assert rows_of(index.read(), "top_rank", "device_id") == [(1, "b"), (2, "c")]
 
 
+def test_stored_rows_are_served_even_if_no_write_comes(spark, odd_dir, empty_dir, tmp_path):
+    shutil.copytree(odd_dir, tmp_path, dirs_exist_ok=True)
+    shutil.copy(f"{empty_dir}/metric_writes.parquet", tmp_path)
+    for query in (materialized.stream_top_devices_index, materialized.stream_latest_by_device):
+        assert_matches(query(spark, str(tmp_path)), definition_of(query), str(tmp_path))
+
+
 def test_heavy_devices_are_found_among_more_devices_than_are_tracked(spark, tmp_path):
     topic = HandFedTopic(spark, tmp_path, schemas.READINGS, start_at="latest")
     days = device_watch.heavy_device_table(spark, f"{tmp_path}/days")
@@ -179,7 +189,7 @@ def test_kafka_records_become_messages_with_unique_ids(spark):
     messages = as_messages(frame(spark, records, schema))
     assert messages.dtypes == frame(spark, [], schemas.MESSAGES).dtypes
     assert rows_of(messages, "message_id", "message_key", "payload") == [
-        (1, None, "�"),
+        (1, None, "\ufffd"),
         (65536, "a", "{}"),
         (65537, "", None),
     ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -136,6 +137,18 @@ def test_existing_tables_keep_their_folders_and_read_as_a_dataset(spark, tmp_pat
     assert content(Dataset(spark, str(tmp_path)).by_window()) == [("a", at(61), 2.0)]
 
 
+def test_database_tables_are_declared_with_their_keys_and_take_rows(spark, results):
+    # Spark's own catalog and Parquet stand in for the database, so only the statements are tested.
+    table = replace(ServingTables.in_cassandra(spark, "default").by_device, provider="parquet")
+    for _ in range(2):
+        table.create_if_absent()
+    table.upsert(results(("a", 1, 1.0), ("a", 2, 2.0)))
+    assert content(table.read_near(results(("a", 2, None)))) == [("a", at(2), 2.0)]
+    declared = spark.sql(f"SHOW CREATE TABLE {table.name}").first()[0]
+    assert "PARTITIONED BY (device_id)" in declared
+    assert "'clustering_key' = 'window_end.desc'" in declared
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
 def test_a_log_holds_a_retried_batch_once(spark, tmp_path, file_format):
     log = BatchLog(spark, f"{tmp_path}/log", "id bigint", file_format)

@@ -34,10 +34,11 @@ def test_reconciling_stamps_only_changed_rows_and_only_once(data):
     tables, started = data.working_copies(), datetime.now(UTC)
     report = corrections.reconcile(data.dead_letters(), data.readings(), tables)
     changed = report.where("change_type != 'keep'").select(*KEY, "percentile95")
-    for table, before in ((tables.by_device, data.by_device()), (tables.by_window, data.by_window())):
+    stored = {tables.by_device: data.by_device(), tables.by_window: data.by_window()}
+    for table, before in stored.items():
         after = table.read().select(*METRIC_COLUMNS)
-        assert_same_rows(before.join(report, KEY, "left_anti"), after.join(report, KEY, "left_anti"))
-        assert_same_rows(report.select(changed.columns), after.join(report, KEY, "left_semi"))
+        assert_same_rows(before.join(report, KEY, "anti"), after.join(report, KEY, "anti"))
+        assert_same_rows(report.select(changed.columns), after.join(report, KEY, "semi"))
     assert_same_rows(changed, tables.by_device.read().where(F.col("last_updated") > started))
 
     first_run = [write_table(table.read()) for table in (tables.by_device, tables.by_window)]
@@ -53,7 +54,7 @@ def test_reconciling_again_completes_a_run_that_reached_one_table(data, monkeypa
         patch.setattr(tables.by_window, "upsert", lambda changes: None)
         corrections.reconcile(data.dead_letters(), data.readings(), tables)
     report = corrections.reconcile(data.dead_letters(), data.readings(), tables)
-    stored = tables.by_window.read().join(report, KEY, "left_semi")
+    stored = tables.by_window.read().join(report, KEY, "semi")
     assert_same_rows(report.select(*KEY, "percentile95"), stored)
 
 
@@ -117,8 +118,8 @@ def test_late_events_join_a_digest_once_however_they_are_delivered(spark, data):
     assert_same_rows(at_once.percentiles({"p10": 0.1}), in_parts.percentiles({"p10": 0.1}))
 
 
-def test_too_late_readings_are_written_as_dead_letters(spark, odd_dir, tmp_path):
-    outcomes = classify_reading_lateness(spark, odd_dir, f"{tmp_path}/letters")
-    too_late = Dataset(spark, odd_dir).readings().join(outcomes.where("too_late"), "reading_id", "semi")
+def test_too_late_readings_are_written_as_dead_letters(spark, data, tmp_path):
+    outcomes = classify_reading_lateness(spark, data.folder, f"{tmp_path}/letters")
+    too_late = data.readings().join(outcomes.where("too_late"), "reading_id", "semi")
     letters = valid_events(spark.read.text(f"{tmp_path}/letters").toDF("payload"))
     assert_same_rows(letters.select(*EVENT_COLUMNS), too_late)
