@@ -22,11 +22,10 @@ def load(spark: SparkSession, options: Namespace) -> None:
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Recompute every window that holds an archived reading, however late it came."""
-    quarantine = f"{options.tables}/quarantined_readings.parquet"
     corrections.backfill(
         _readings(spark, options),
         shared.serving_tables(spark, options, options.tables),
-        corrections.reading_quarantine(spark, quarantine),
+        corrections.reading_quarantine(spark, options.tables),
         shared.settings_of(options),
     )
 

@@ -25,6 +25,7 @@ BROADCAST_LIMIT_SETTING = "spark.fleetgauge.maxBroadcastRows"
 # three times as large is then below one in a trillion.
 _DRAWS_AT_LIMIT = 32
 _RANGES_PER_FULL_GROUP = 64
+_MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -33,10 +34,10 @@ def group_limit(spark: SparkSession) -> int:
 
 
 def collect_if_small(rows: DataFrame) -> pa.Table | None:
-    """All rows if they are few enough to send to every executor, otherwise ``None``."""
+    """All rows if they are small enough to send to every executor, otherwise ``None``."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, "200000"))
     head = rows.limit(limit + 1).toArrow()
-    return head if head.num_rows <= limit else None
+    return head if head.num_rows <= limit and head.nbytes <= _MAX_BROADCAST_BYTES else None
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -92,11 +93,17 @@ def split_hot(rows: DataFrame, keys: Sequence[str], limit: int | None = None) ->
     if few is None:
         groups = write_table(groups)
         all_pieces = groups.agg(F.sum("_pieces")).first()[0]
+        # A busy device has a hot group for every minute. Taking all its groups as hot keeps the
+        # list short enough to broadcast, which saves shuffling every row just to tell them apart.
+        coarse = groups.groupBy(keys[0]).agg(F.max("_pieces").alias("_pieces"))
+        few = collect_if_small(coarse)
+        groups = groups if few is None else _broadcast(few, coarse)
     elif few.num_rows == 0:
         return Split(rows)
     else:
         groups, all_pieces = _broadcast(few, groups), sum(few["_pieces"].to_pylist())
-    light, hot = (rows.join(groups, list(keys), how) for how in ("left_anti", "left_semi"))
+    on = groups.drop("_pieces").columns
+    light, hot = rows.join(groups, on, "left_anti"), rows.join(groups, on, "left_semi")
     return Split(light, hot, groups, all_pieces * limit)
 
 

@@ -77,8 +77,10 @@ class DigestStore:
         )
 
     def build(self, events: DataFrame) -> None:
-        """Fill the store from the archive."""
+        """Fill the store from the archive. Late events that it took earlier are folded in again."""
         self._summaries.replace(hourly_summaries(events, "archived"))
+        if self._ledger.exists():
+            self.add_late(self._ledger.read())
 
     def add_late(self, events: DataFrame) -> None:
         """Fold in the events that the ledger doesn't hold yet, without reading the archive."""

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge import schemas
 from fleetgauge.functions.numbers import floor_div, nearest_rank
+from fleetgauge.functions.times import utc_date
 from fleetgauge.functions.validity import is_valid_event
 from fleetgauge.functions.windows import window_bounds
 from fleetgauge.operators.decoding import valid_events
@@ -21,10 +25,13 @@ from fleetgauge.sources.serving_tables import ServingTables
 from fleetgauge.sources.tables import Folders, KeyedTable
 from fleetgauge.sources.workspace import new_folder, run_together, staged, write_table
 
+# A longer filter costs more than it saves, and the whole archive is read instead.
+_MAX_SPANS = 64
+
 
-def reading_quarantine(spark: SparkSession, path: str) -> KeyedTable:
-    """The table in which backfills keep unusable readings, each once."""
-    schema = f"{schemas.READINGS}, defect string"
+def reading_quarantine(spark: SparkSession, root: str) -> KeyedTable:
+    """The table under ``root`` in which backfills keep unusable readings, each once."""
+    path, schema = f"{root}/quarantined_readings.parquet", f"{schemas.READINGS}, defect string"
     folders = Folders.by_date("received_date", "received_at")
     return KeyedTable(spark, path, schema, schemas.READING_ORDER, folders)
 
@@ -84,13 +91,15 @@ def reconcile(
 
 
 def cpu_p95_backfill_job(
-    spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()
+    spark: SparkSession,
+    data_dir: str,
+    settings: JobSettings = JobSettings(),
+    output: str | None = None,
 ) -> DataFrame:
     """Backfill working copies of the serving tables from the archive; return the by-window one."""
-    data = Dataset(spark, data_dir)
-    tables = data.working_copies()
-    quarantine = reading_quarantine(spark, new_folder(spark, "quarantine"))
-    backfill(data.readings(), tables, quarantine, settings)
+    data, root = Dataset(spark, data_dir), output or new_folder(spark, "backfill")
+    tables = data.working_copies(root)
+    backfill(data.readings(), tables, reading_quarantine(spark, root), settings)
     return tables.by_window.read().select(
         "window_end", "device_id", "window_start", "sample_count", "percentile95"
     )
@@ -122,17 +131,28 @@ def _readings_near(late: DataFrame, readings: DataFrame, reach_ms: int) -> DataF
     around = F.explode(F.sequence(period - 1, period + 1))
     wanted = late.select("device_id", around.alias("period")).distinct()
     return (
-        readings.where(is_valid_event())
+        readings.where(is_valid_event() & _is_in_time_of(late, reach_ms))
         .withColumn("period", period)
         .join(broadcast_if_small(wanted), wanted.columns, "left_semi")
         .select(*EVENT_COLUMNS)
     )
 
 
+def _is_in_time_of(late: DataFrame, reach_ms: int) -> Column:
+    """One span of ``event_ms`` per day with late events, so that the scan can skip other files."""
+    days = late.groupBy(utc_date(F.col("event_ms"))).agg(F.min("event_ms"), F.max("event_ms"))
+    spans = days.take(_MAX_SPANS + 1)
+    if len(spans) > _MAX_SPANS:
+        return F.lit(True)
+    near = (F.col("event_ms").between(low - reach_ms, high + reach_ms) for _, low, high in spans)
+    return reduce(or_, near, F.lit(False))
+
+
 def _windows_holding(late: DataFrame, readings: DataFrame, settings: JobSettings) -> DataFrame:
     """A late event that the archive holds too marks its windows, but its value counts only once."""
     windows = settings.windows
-    archived = readings.distinct().withColumn("is_archived", F.lit(True))
+    archived = readings.join(late, list(EVENT_COLUMNS), "left_semi").distinct()
+    archived = archived.withColumn("is_archived", F.lit(True))
     letters = late.join(archived, list(EVENT_COLUMNS), "left").withColumn("is_late", F.lit(True))
     events = readings.unionByName(letters, allowMissingColumns=True)
 

@@ -13,7 +13,7 @@ from fleetgauge.schemas import METRIC_COLUMNS, METRIC_FIELDS, METRIC_KEY, WRITE_
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.serving_tables import ServingTables
 from fleetgauge.sources.tables import BatchLog
-from fleetgauge.sources.workspace import new_folder, staged, write_table
+from fleetgauge.sources.workspace import new_folder, write_table
 
 FEED = (
     "write_id bigint, written_at timestamp, device_id string, window_end timestamp, "
@@ -47,13 +47,11 @@ def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def value_changes(stored: DataFrame, writes: DataFrame) -> DataFrame:
-    """The writes that create a key or move its percentile, with the value before and after.
-
-    ``writes`` must hold each write once.
-    """
+    """The writes that create a key or move its percentile, with the value before and after."""
     value = F.col("percentile95")
     # A stored row has no write time, so it sorts before all writes of its key.
-    history = writes.unionByName(stored, allowMissingColumns=True)
+    written_to = stored.join(writes.select(*METRIC_KEY).distinct(), list(METRIC_KEY), "left_semi")
+    history = write_table(writes.distinct().unionByName(written_to, allowMissingColumns=True))
     earlier = {"old_p95": last_before(value), "earlier_rows": sum_before(F.lit(1))}
     is_insert = F.col("earlier_rows") == 0
     is_update = value.isNotNull() & ~value.eqNullSafe(F.col("old_p95"))
@@ -95,7 +93,6 @@ def metrics_change_feed(spark: SparkSession, data_dir: str, output: str | None =
     """
     data = Dataset(spark, data_dir)
     feed = BatchLog(spark, output or new_folder(spark, "feed"), FEED)
-    with staged(data.writes().distinct()) as writes:
-        changes = value_changes(data.by_window(), writes)
-        feed.append(changes.join(feed.read(), "write_id", "left_anti"), uuid.uuid4().hex)
+    changes = value_changes(data.by_window(), data.writes())
+    feed.append(changes.join(feed.read(), "write_id", "left_anti"), uuid.uuid4().hex)
     return feed.read()

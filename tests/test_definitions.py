@@ -12,6 +12,7 @@ from fleetgauge.definitions import bounds_of, definition_of
 from fleetgauge.operators.skew import BROADCAST_LIMIT_SETTING, GROUP_LIMIT_SETTING
 from fleetgauge.streaming.replay import DELIVERIES_SETTING
 from tests.comparison import assert_matches
+from tests.odd_tables import DEVICES
 
 QUERIES = entry_points()
 
@@ -45,7 +46,14 @@ WITH_HOT_PATH = [
     "stream_window_revisions",
     "window_revision_summary",
 ]
-WITH_BROADCAST = ["sliding_p95_with_lateness", "stream_top_devices_index", "too_late_stream_job"]
+WITH_BROADCAST = [
+    "reconcile_late_job",
+    "sliding_p95_with_lateness",
+    "stored_p95_audit",
+    "stream_top_devices_index",
+    "too_late_stream_job",
+]
+WITH_MANY_HOT_GROUPS = ["sliding_p95_exact", "sliding_quantiles_approx", "stored_p95_audit"]
 
 # Each scenario: the fixture with its tables, its session settings, and its queries.
 SCENARIOS = {
@@ -53,6 +61,11 @@ SCENARIOS = {
     "odd": ("odd_dir", {DELIVERIES_SETTING: 3}, WITH_SQL),
     "empty": ("empty_dir", {}, WITH_SQL),
     "hot": ("odd_dir", {GROUP_LIMIT_SETTING: 2}, WITH_HOT_PATH),
+    "hot_by_device": (
+        "odd_dir",
+        {GROUP_LIMIT_SETTING: 2, BROADCAST_LIMIT_SETTING: len(set(DEVICES))},
+        WITH_MANY_HOT_GROUPS,
+    ),
     "shuffled": ("odd_dir", {GROUP_LIMIT_SETTING: 20, BROADCAST_LIMIT_SETTING: 0}, WITH_BROADCAST),
 }
 

@@ -51,6 +51,13 @@ def test_only_the_hot_key_is_split_off_and_no_row_is_lost(lopsided):
     assert pieces.agg(F.max("count")).first()[0] < 1500
 
 
+def test_too_many_hot_groups_are_listed_by_their_first_key(lopsided, configure):
+    configure(BROADCAST_LIMIT_SETTING, 3)
+    split = split_hot(lopsided.withColumn("minute", F.col("id") % 10), ["key", "minute"], 500)
+    assert rows_of(split.hot_groups, "key") == [(0,)]
+    assert (split.hot.count(), split.light.count()) == (20_000, 40_000)
+
+
 def test_ranges_are_small_and_ordered(lopsided, configure):
     configure(GROUP_LIMIT_SETTING, 64_000)
     ranges = in_ranges(lopsided, ["id"], 60_000).groupBy("_range")

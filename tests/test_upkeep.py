@@ -114,6 +114,7 @@ def test_late_events_join_a_digest_once_however_they_are_delivered(spark, data):
         store.build(data.valid_readings())
         for delivery in deliveries:
             store.add_late(delivery)
+    at_once.build(data.valid_readings())
     assert_same_rows(at_once.corrections(), in_parts.corrections())
     assert_same_rows(at_once.percentiles({"p10": 0.1}), in_parts.percentiles({"p10": 0.1}))
 
