@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
@@ -88,8 +89,8 @@ def _start(consumer: Consumer, options: Namespace) -> StreamingQuery:
     letters = options.dead_letters or log("late_messages", schemas.DEAD_LETTERS)
     match options.job:
         case "p95":
-            quarantine = log("quarantined_messages", schemas.QUARANTINE)
-            outputs = p95_job.JobOutputs(tables, letters, quarantine)
+            outputs = p95_job.JobOutputs.at(spark, options.output)
+            outputs = replace(outputs, tables=tables, dead_letters=letters)
             return p95_job.start_p95_job(consumer, outputs, settings)
         case "dead-letters":
             return p95_job.start_dead_letter_job(consumer, letters, settings)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A sketch is exact up to this many values. Beyond, it keeps about three times as many (25 KB)
-# and its rank error stays under 0.3 %, in whatever order sketches are merged.
+# and its rank error is under 0.3 % with 99 % confidence, in whatever order sketches are merged.
 SKETCH_SIZE = 1024
 
 

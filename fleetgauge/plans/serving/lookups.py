@@ -86,4 +86,4 @@ def metrics_at_window_end(
 
 def latest_window_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the stored results have advanced."""
-    return newest_window(Dataset(spark, data_dir).by_window())
+    return newest_window(Dataset(spark, data_dir).by_window(newest_suffices=True))

@@ -47,9 +47,12 @@ class Dataset:
         """The stored results, in the copy that is keyed by device."""
         return self._results(ServingTables.at(self.spark, self.folder).by_device)
 
-    def by_window(self) -> DataFrame:
-        """The stored results, in the copy that is keyed by window."""
-        return self._results(ServingTables.at(self.spark, self.folder).by_window)
+    def by_window(self, newest_suffices: bool = False) -> DataFrame:
+        """The stored results, in the copy that is keyed by window.
+
+        With ``newest_suffices``, folders that cannot hold the newest window are left out.
+        """
+        return self._results(ServingTables.at(self.spark, self.folder).by_window, newest_suffices)
 
     def writes(self) -> DataFrame:
         """The log of upserts that are still to be applied to the stored results."""
@@ -69,8 +72,9 @@ class Dataset:
         )
         return tables
 
-    def _results(self, table: KeyedTable) -> DataFrame:
+    def _results(self, table: KeyedTable, newest_suffices: bool = False) -> DataFrame:
         if table.exists():
-            return table.read().select(*schemas.METRIC_COLUMNS)
-        plain = self.spark.read.schema(schemas.METRICS).parquet(table.path)
-        return plain.select(*schemas.METRIC_COLUMNS)
+            rows = table.read_newest() if newest_suffices else table.read()
+        else:
+            rows = self.spark.read.schema(schemas.METRICS).parquet(table.path)
+        return rows.select(*schemas.METRIC_COLUMNS)

@@ -60,14 +60,18 @@ class ServingTables:
         self.by_window.create_if_absent()
 
     def upsert(self, changes: DataFrame) -> None:
-        """Apply one row per key to both tables. Null fields never erase stored values."""
-        with staged(conform(changes, SCHEMA)) as fixed:
-            run_together(
-                changes.sparkSession,
-                lambda: self.by_device.upsert(fixed),
-                lambda: self.by_window.upsert(fixed),
-            )
+        """Apply one row per key to both tables. Null fields never erase stored values.
+
+        Each table reads ``changes`` for itself, so they must come out the same every time.
+        """
+        run_together(
+            changes.sparkSession,
+            lambda: self.by_device.upsert(changes),
+            lambda: self.by_window.upsert(changes),
+        )
 
     def publish(self, results: DataFrame) -> None:
-        """Upsert freshly computed results, stamped with the processing time."""
-        self.upsert(results.withColumn("last_updated", F.current_timestamp()))
+        """Compute results once, stamp them with the processing time, and upsert them."""
+        stamped = results.withColumn("last_updated", F.current_timestamp())
+        with staged(conform(stamped, SCHEMA)) as changes:
+            self.upsert(changes)

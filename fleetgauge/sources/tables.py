@@ -96,6 +96,12 @@ class KeyedTable:
         touched = keys.select(self.folders.value()).distinct().collect()
         return self.read().where(F.col(self.folders.name).isin([row[0] for row in touched]))
 
+    def read_newest(self) -> DataFrame:
+        """The rows of the last day or hour. No older file is opened."""
+        newest = max(self.versions().layers(), default="").partition("=")[2]
+        folder = F.lit(newest).try_cast(self.folders.data_type)
+        return self.read().where(F.col(self.folders.name) >= folder)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
         self._rewrite(self._spread(self._in_folders(rows)), WHOLE, self._next_version())
@@ -177,7 +183,9 @@ class BatchLog:
             with Publisher(self.spark, self.path).draft(name) as draft:
                 conform(rows, self.schema).write.partitionBy(*self.folders).save(draft, self.format)
 
-    def read(self) -> DataFrame:
-        if not files.exists(self.spark, self.path):
+    def read(self, batch_label: str | None = None) -> DataFrame:
+        """All rows, or those of one batch."""
+        path = f"{self.path}/batch={batch_label}" if batch_label else self.path
+        if not files.exists(self.spark, path):
             return empty_frame(self.spark, self.schema)
-        return conform(self.spark.read.load(self.path, self.format, self.schema), self.schema)
+        return conform(self.spark.read.load(path, self.format, self.schema), self.schema)

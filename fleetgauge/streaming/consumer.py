@@ -27,6 +27,8 @@ from fleetgauge.sources.workspace import Publisher, staged
 
 START_POSITIONS = ("earliest", "latest")
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 _log = logging.getLogger(__name__)
 
 
@@ -90,16 +92,24 @@ class Consumer:
         return self._start(prepare, "append", process)
 
     def run_aggregation(
-        self, aggregate: Transform, output_mode: str, process: Process
+        self, aggregate: Transform, output_mode: str, process: Process, state_partitions: int
     ) -> StreamingQuery:
-        """Start a query whose state Spark keeps. ``process`` gets what each batch emits."""
+        """Start a query whose state Spark keeps. ``process`` gets what each batch emits.
+
+        Every one of the ``state_partitions`` writes files in every batch, however few keys it has.
+        """
 
         def computed_once(rows: DataFrame, batch: Batch) -> None:
             # Spark stores its state as the rows are read, so they must be read whole, and once.
             with staged(rows) as fixed:
                 process(fixed, batch)
 
-        return self._start(aggregate, output_mode, computed_once)
+        usual = self.spark.conf.get(_PARTITIONS_SETTING)
+        self.spark.conf.set(_PARTITIONS_SETTING, state_partitions)
+        try:
+            return self._start(aggregate, output_mode, computed_once)
+        finally:
+            self.spark.conf.set(_PARTITIONS_SETTING, usual)
 
     def _start(self, prepare: Transform, output_mode: str, process: Process) -> StreamingQuery:
         spark, marker = self.spark, f"{self.checkpoint}/subscribed"

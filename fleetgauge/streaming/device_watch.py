@@ -98,7 +98,9 @@ def start_heavy_device_watch(consumer: Consumer, days: KeyedTable) -> StreamingQ
             .select(F.col("window.start").alias("day"), "day_total", is_heavy.alias("devices"))
         )
 
-    return consumer.run_aggregation(per_day, "update", lambda updated, _: days.upsert(updated))
+    return consumer.run_aggregation(
+        per_day, "update", lambda updated, _: days.upsert(updated), state_partitions=2
+    )
 
 
 def stream_silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:

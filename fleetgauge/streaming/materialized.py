@@ -22,7 +22,7 @@ from fleetgauge.schemas import METRIC_COLUMNS, METRIC_KEY
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.serving_tables import DAILY, ServingTables
 from fleetgauge.sources.tables import KeyedTable
-from fleetgauge.sources.workspace import new_folder, run_together
+from fleetgauge.sources.workspace import new_folder, run_together, staged
 from fleetgauge.streaming.consumer import Batch, Consumer
 from fleetgauge.streaming.replay import replay
 
@@ -34,8 +34,13 @@ def latest_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def start_serving_sink(consumer: Consumer, tables: ServingTables) -> StreamingQuery:
     """Apply every write to both serving tables. Null fields leave stored values as they are."""
+
+    def process(writes: DataFrame, _: Batch) -> None:
+        with staged(net_writes(writes)) as changes:
+            tables.upsert(changes)
+
     tables.create_if_absent()
-    return consumer.run(lambda writes, _: tables.upsert(net_writes(writes)))
+    return consumer.run(process)
 
 
 def start_top_index(

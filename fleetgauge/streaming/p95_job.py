@@ -23,12 +23,15 @@ from fleetgauge.streaming.consumer import Batch, Consumer
 from fleetgauge.streaming.live_windows import LiveWindows
 from fleetgauge.streaming.replay import replay
 
+_WRITES = f"{schemas.METRIC_WRITES}, sample_count bigint"
+
 
 @dataclass(frozen=True)
 class JobOutputs:
-    """Everything that the main job writes."""
+    """Everything that the main job writes. Other streams can follow the ``write_log``."""
 
     tables: ServingTables
+    write_log: BatchLog
     dead_letters: BatchLog | KafkaTopic
     quarantine: BatchLog
 
@@ -37,6 +40,7 @@ class JobOutputs:
         """Outputs under one folder, named so that the folder can be read as a :class:`Dataset`."""
         return cls(
             ServingTables.at(spark, root, folders),
+            BatchLog(spark, f"{root}/metric_writes.parquet", _WRITES),
             BatchLog(spark, f"{root}/late_messages.parquet", schemas.DEAD_LETTERS),
             BatchLog(spark, f"{root}/quarantined_messages.parquet", schemas.QUARANTINE),
         )
@@ -51,12 +55,18 @@ def start_p95_job(
     windows have all expired becomes a dead letter, and an unusable message is quarantined.
     """
 
+    def publish(live: LiveWindows, batch: Batch) -> None:
+        writes = _as_writes(live.fired_or_revised(), batch, settings.first_pending(live.clock_ms))
+        outputs.write_log.append(writes, batch.label)
+        # Fed from the log, both tables get the same estimates and times, even in a retry.
+        outputs.tables.upsert(outputs.write_log.read(batch.label))
+
     def process(messages: DataFrame, batch: Batch) -> None:
         with cached(messages) as decoded:
             live = LiveWindows(accepted(decoded), schemas.MESSAGE_ORDER, batch, settings)
             run_together(
                 batch.spark,
-                lambda: outputs.tables.publish(live.fired_or_revised()),
+                lambda: publish(live, batch),
                 lambda: outputs.dead_letters.append(_dead_letters(live.arrivals), batch.label),
                 lambda: outputs.quarantine.append(rejected(decoded), batch.label),
                 live.hand_on,
@@ -109,6 +119,18 @@ def too_late_stream_job(
     )
 
 
+def _as_writes(results: DataFrame, batch: Batch, first_pending: int) -> DataFrame:
+    """Stamp results with the processing time. Writes are in window order, 1 us apart."""
+    now, age = F.current_timestamp(), first_pending - F.col("window")
+    return results.withColumns(
+        {
+            "write_id": F.xxhash64("device_id", "window", F.lit(batch.label)),
+            "written_at": F.timestamp_micros(F.unix_micros(now) - age),
+            "last_updated": now,
+        }
+    )
+
+
 def _dead_letters(judged: DataFrame) -> DataFrame:
     """The too-late events in the wire format. A letter keeps the id of its message."""
     return judged.where("too_late").withColumns(

@@ -29,6 +29,9 @@ FLEET_RESULTS = (
     "window_start timestamp, window_end timestamp, sample_count bigint, percentile95 double"
 )
 
+# The fleet's state is a few dozen panes and windows, however many devices there are.
+_FLEET_STATE_PARTITIONS = 4
+
 
 def watermarked_percentiles(
     readings: DataFrame, keys: Sequence[str] = (), settings: JobSettings = JobSettings()
@@ -61,6 +64,7 @@ def start_fleet_percentiles(
         lambda readings: watermarked_percentiles(readings, settings=settings),
         "append",
         lambda windows, batch: output.append(windows, batch.label),
+        _FLEET_STATE_PARTITIONS,
     )
 
 

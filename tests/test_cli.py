@@ -11,7 +11,8 @@ from fleetgauge import schemas
 from fleetgauge.cli import main
 from fleetgauge.cli.questions import NOT_FOUND
 from fleetgauge.cli.streams import JOBS
-from tests.support import HandFedTopic, at, epoch_ms, payload
+from fleetgauge.streaming.materialized import latest_table
+from tests.support import HandFedTopic, at, epoch_ms, payload, rows_of
 
 EVENTS = [("a", 0, 10.0), ("a", 290, 20.0), ("b", 291, 70.0), ("b", 300, 5.0), ("a", 1, 99.0)]
 READINGS = [
@@ -52,6 +53,10 @@ def test_a_day_in_the_life_of_the_serving_tables(spark, tmp_path, run):
     assert json.loads(run(f"device a {tables}")[0])["window_end"] == "2024-01-01T04:55:00.000Z"
     assert run(f"device unknown {tables}", NOT_FOUND) == []
 
+    run(f"stream latest {options} --source {tmp_path}/out/metric_writes.parquet")
+    latest = latest_table(spark, f"{tmp_path}/out/latest_by_device.parquet").read()
+    assert rows_of(latest, "device_id", "window_end") == [("a", at(295)), ("b", at(295))]
+
     changes = dict(json.loads(line).values() for line in run(f"reconcile {tables} {archive}"))
     assert changes == {"insert": 1, "update": 29}
     for command in (f"backfill {archive}", "repair", "compact", "expire"):

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from fleetgauge import JobSettings, Lateness, Windows, schemas
 from fleetgauge.operators.skew import GROUP_LIMIT_SETTING
 from fleetgauge.operators.sliding import PANE_LIMIT
+from fleetgauge.operators.writes import net_writes
 from fleetgauge.plans.lateness.outcomes import reading_outcomes, served_percentiles
 from fleetgauge.plans.percentiles.windowed import exact_percentiles
 from fleetgauge.sources.dataset import Dataset
@@ -35,6 +36,7 @@ EVENTS = [
 READINGS = [(number, 0, at(300 + number), *event) for number, event in enumerate(EVENTS)]
 MESSAGES = [(*reading[:4], payload(*reading[3:])) for reading in READINGS]
 BROKEN_MESSAGE = (99, 0, at(399), None, "made-up junk")
+METRICS = schemas.METRIC_COLUMNS
 RESULT = ("device_id", "window_end", "sample_count", "percentile95")
 
 
@@ -63,6 +65,7 @@ def assert_complete(spark, outputs):
     assert rows_of(outputs.tables.by_device.read(), *RESULT) == expected
     by_device, by_window = outputs.tables.by_device.read(), outputs.tables.by_window.read()
     assert rows_of(by_window, *by_device.columns) == rows_of(by_device)
+    assert rows_of(net_writes(outputs.write_log.read()), *METRICS) == rows_of(by_device, *METRICS)
     letters = rows_of(outputs.dead_letters.read(), "letter_id", "payload")
     assert [(number, tuple(json.loads(text).values())) for number, text in letters] == [
         (3, EVENTS[3]),
@@ -205,6 +208,7 @@ def test_spark_watermark_gives_the_batch_result_for_punctual_readings(spark, rea
             lambda stream: watermarked.watermarked_percentiles(stream, ["device_id"]),
             "append",
             lambda windows, batch: log.append(windows, batch.label),
+            state_partitions=3,
         ).awaitTermination()
     exact = rows_of(exact_percentiles(frame(spark, rows, schemas.READINGS)), *RESULT)
     assert rows_of(log.read(), *RESULT) == [row for row in exact if row[1] <= at(84 - 10)]

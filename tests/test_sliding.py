@@ -8,6 +8,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -113,12 +114,13 @@ def test_standings_count_values_below_and_up_to(spark, any_group_size):
     ]
 
 
-def test_a_flooding_device_is_sketched_within_half_a_percent(spark):
+def test_a_flooding_device_is_sketched_within_half_a_percent(spark, tmp_path):
     random, windows = np.random.default_rng(4), windows_of(3000, 1000)
     times = random.integers(0, 6000, 100 * PANE_LIMIT)
     usage = random.lognormal(times / 2000)
     table = pa.table({"device_id": ["hot"] * len(times), "event_ms": times, "cpu_usage": usage})
-    events = spark.createDataFrame(table)
+    pq.write_table(table, tmp_path / "events.parquet")
+    events = spark.read.parquet(str(tmp_path)).repartition(4)
 
     assert condense(as_samples(events, windows), "device_id", ["first_window"]).count() == 6
     found = estimated_percentiles(events, [0.5, 0.95, 0.999], windows).orderBy("window_end")

@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge import schemas
+from fleetgauge.plans.serving.top_lists import top_devices_latest_window
 from fleetgauge.sources import tables
 from fleetgauge.sources.dataset import Dataset
-from fleetgauge.sources.serving_tables import HOURLY, ServingTables
+from fleetgauge.sources.serving_tables import DAILY, HOURLY, ServingTables
 from fleetgauge.sources.tables import BatchLog
 from fleetgauge.sources.workspace import Publisher, shared_folder
 from tests.support import at, frame, rows_of
@@ -56,6 +57,18 @@ def test_an_upsert_writes_only_its_own_rows(table, results):
     assert sum(pq.read_metadata(file).num_rows for file in written) == 1
 
 
+@pytest.mark.parametrize("folders", [DAILY, HOURLY], ids=["daily", "hourly"])
+def test_the_top_list_opens_only_the_newest_folder(spark, tmp_path, results, folders):
+    table = ServingTables.at(spark, str(tmp_path), folders).by_window
+    table.create_if_absent()
+    assert top_devices_latest_window(spark, str(tmp_path)).isEmpty()
+    for value in (1.0, 2.0):
+        table.upsert(results(("a", 1, 9.0), ("a", DAY, value)))
+    for file in Path(table.path).rglob("window_*=2024-01-01*/part-*"):
+        file.write_text("made-up damage")
+    assert content(top_devices_latest_window(spark, str(tmp_path))) == [("a", at(DAY), 2.0)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(table, results):
     table.replace(results(("a", 1, 1.0)))
     poisoned = results(("a", 1, 2.0)).repartition(2).withColumn("sample_count", F.raise_error("x"))
