@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import clamp, floor_div, nearest_rank
-from fleetgauge.functions.times import HOUR_MS, MINUTE_MS
+from fleetgauge.functions.times import HOUR_MS, MINUTE_MS, period_number
 from fleetgauge.operators.selection import order_statistics
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.workspace import write_table
@@ -34,20 +34,24 @@ _CLOSING_MS = 10 * MINUTE_MS
 _RIDGE_PENALTY = 0.01
 
 
-def hourly_examples(readings: DataFrame) -> DataFrame:
-    """One example per device and hour that follows an hour with readings.
-
-    Every feature is read from earlier hours only. They are held within 0 to 100, so that a single
-    absurd reading cannot carry over into a forecast.
-    """
+def hourly_levels(readings: DataFrame) -> DataFrame:
+    """Per device and ``hour`` since the epoch: p95, median, and the mean of the closing minutes."""
     is_closing = F.pmod("event_ms", F.lit(HOUR_MS)) >= HOUR_MS - _CLOSING_MS
-    hours = order_statistics(
+    return order_statistics(
         readings.withColumn("hour", floor_div(F.col("event_ms"), HOUR_MS)),
         ["device_id", "hour"],
         "cpu_usage",
         {"actual_p95": nearest_rank(0.95), "median": nearest_rank(0.5)},
         F.avg(F.when(is_closing, _percent("cpu_usage"))).alias("closing"),
     )
+
+
+def as_examples(hours: DataFrame) -> DataFrame:
+    """One example for each of the :func:`hourly_levels` that directly follows another.
+
+    Every feature is read from earlier hours only. They are held within 0 to 100, so that a single
+    absurd reading cannot carry over into a forecast.
+    """
     p95, median = _percent("actual_p95"), _percent("median")
     in_time = Window.partitionBy("device_id").orderBy("hour")
     so_far = in_time.rangeBetween(Window.unboundedPreceding, -1)
@@ -82,26 +86,32 @@ def train(examples: DataFrame) -> PipelineModel:
     return Pipeline(stages=[assembler, regression]).fit(examples)
 
 
-def backtest(readings: DataFrame, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
-    """Train on the hours that end by ``train_before`` and predict those that start from then on.
+def predict(wanted: DataFrame, learn_from: DataFrame) -> DataFrame:
+    """Add ``predicted_p95`` to examples. With nothing to learn from, the last hour is repeated."""
+    if learn_from.isEmpty():
+        return wanted.withColumn("predicted_p95", F.col("last_p95"))
+    scored = train(learn_from).transform(wanted)
+    return scored.withColumn("predicted_p95", _percent("predicted_p95"))
 
-    With nothing to train on, the forecast is the previous hour's value.
-    """
-    examples = write_table(hourly_examples(readings))
+
+def backtest(readings: DataFrame, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
+    """Train on the hours that end by ``train_before`` and predict those that start from then on."""
+    examples = write_table(as_examples(hourly_levels(readings)))
     start_ms, split_ms = F.unix_millis("hour_start"), F.unix_millis(F.lit(train_before))
     earlier = examples.where(start_ms + HOUR_MS <= split_ms)
-    later = examples.where(start_ms >= split_ms)
-    if earlier.isEmpty():
-        scored = later.withColumn("predicted_p95", F.col("previous_p95"))
-    else:
-        scored = train(earlier).transform(later)
-    return scored.select(
-        "device_id",
-        "hour_start",
-        "actual_p95",
-        "previous_p95",
-        _percent("predicted_p95").alias("predicted_p95"),
-    )
+    scored = predict(examples.where(start_ms >= split_ms), learn_from=earlier)
+    return scored.select("device_id", "hour_start", "actual_p95", "previous_p95", "predicted_p95")
+
+
+def look_ahead(readings: DataFrame) -> DataFrame:
+    """Train on everything so far, and predict the hour after the one of the newest arrival."""
+    now = F.lit(readings.agg(period_number(F.max("received_at"), HOUR_MS)).first()[0])
+    hours = write_table(hourly_levels(readings).where(F.col("hour") <= now))
+    coming = hours.where(F.col("hour") == now).selectExpr("device_id", "hour + 1 AS hour")
+    examples = write_table(as_examples(hours.unionByName(coming, allowMissingColumns=True)))
+    is_past = F.col("actual_p95").isNotNull()
+    scored = predict(examples.where(~is_past), learn_from=examples.where(is_past))
+    return scored.select("device_id", "hour_start", "previous_p95", "predicted_p95")
 
 
 def forecast_hourly_p95(
@@ -111,5 +121,10 @@ def forecast_hourly_p95(
     return backtest(Dataset(spark, data_dir).valid_readings(), train_before)
 
 
+def next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The p95 to expect from each active device in the hour after the archive ends."""
+    return look_ahead(Dataset(spark, data_dir).valid_readings())
+
+
 def _percent(column: str) -> Column:
     return clamp(F.col(column), F.lit(0.0), F.lit(100.0))

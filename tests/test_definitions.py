@@ -112,8 +112,9 @@ def test_only_the_listed_queries_lack_sql():
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
-def test_other_queries_give_no_rows_on_empty_tables(spark, empty_dir, name):
+def test_other_queries_cope_with_empty_and_odd_tables(spark, empty_dir, odd_dir, name):
     assert QUERIES[name](spark, empty_dir).isEmpty()
+    assert not QUERIES[name](spark, odd_dir).toArrow().to_pandas().isna().any(axis=None)
 
 
 @pytest.mark.parametrize(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.times import DAY_MS, HOUR_MS
 from fleetgauge.operators.skew import GROUP_LIMIT_SETTING
 from fleetgauge.plans.load.anomalies import unusual_windows
-from fleetgauge.plans.load.forecast import TRAIN_BEFORE, backtest, forecast_hourly_p95
+from fleetgauge.plans.load.forecast import TRAIN_BEFORE, backtest, forecast_hourly_p95, look_ahead
 from fleetgauge.plans.load.profiles import cluster_load_profiles, cluster_profiles, daily_profiles
 from fleetgauge.plans.percentiles.digests import device_digest_centroids, fleet_daily_centroids
 from fleetgauge.sources.dataset import Dataset
@@ -89,6 +89,16 @@ def test_the_forecast_does_not_look_ahead(spark, small_dir):
     assert with_other_future == [(*row[:2], pytest.approx(row[2])) for row in original]
 
 
+def test_the_live_forecast_is_what_the_backtest_scores(spark, small_dir):
+    readings = Dataset(spark, small_dir).valid_readings()
+    punctual = readings.withColumn("received_at", F.timestamp_millis("event_ms"))
+    live = look_ahead(punctual.where(F.col("received_at") < TRAIN_BEFORE))
+    scored = rows_of(backtest(punctual).where(F.col("hour_start") == TRAIN_BEFORE), *live.columns)
+    forecasts = {row[0]: row for row in rows_of(live)}
+    assert scored
+    assert [forecasts[row[0]] for row in scored] == [(*r[:3], pytest.approx(r[3])) for r in scored]
+
+
 def test_clusters_are_tighter_than_grouping_by_mean_load(spark, medium_dir):
     rows = cluster_load_profiles(spark, medium_dir).collect()
     overall = usage_by(spark, medium_dir, lambda device, _: device)

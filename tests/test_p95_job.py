@@ -35,7 +35,8 @@ EVENTS = [
 ]
 READINGS = [(number, 0, at(300 + number), *event) for number, event in enumerate(EVENTS)]
 MESSAGES = [(*reading[:4], payload(*reading[3:])) for reading in READINGS]
-BROKEN_MESSAGE = (99, 0, at(399), None, "made-up junk")
+# Its payload is made up to be unreadable.
+BROKEN_MESSAGE = (99, 0, at(399), None, "junk")
 METRICS = schemas.METRIC_COLUMNS
 RESULT = ("device_id", "window_end", "sample_count", "percentile95")
 

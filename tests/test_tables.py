@@ -64,8 +64,9 @@ def test_the_top_list_opens_only_the_newest_folder(spark, tmp_path, results, fol
     assert top_devices_latest_window(spark, str(tmp_path)).isEmpty()
     for value in (1.0, 2.0):
         table.upsert(results(("a", 1, 9.0), ("a", DAY, value)))
+    # Made-up damage to the older files: the query would fail if it opened them.
     for file in Path(table.path).rglob("window_*=2024-01-01*/part-*"):
-        file.write_text("made-up damage")
+        file.write_text("not Parquet")
     assert content(top_devices_latest_window(spark, str(tmp_path))) == [("a", at(DAY), 2.0)]
 
 
