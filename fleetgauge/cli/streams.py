@@ -54,7 +54,7 @@ def register(commands: shared.Commands) -> None:
     parser = shared.add_command(commands, stream)
     parser.add_argument("job", nargs="?", choices=list(_SCHEMA_OF), default="p95")
     parser.add_argument("--source", required=True, help="a folder, or kafka://servers/topic")
-    parser.add_argument("--format", default="parquet", help="of the files in a source folder")
+    parser.add_argument("--format", default="parquet", help="of source files; lines is bare JSON")
     parser.add_argument("--batch-size", type=shared.count, help="most files or messages at a time")
     parser.add_argument("--output", required=True, help="the folder for the job's tables")
     parser.add_argument("--dead-letters", type=KafkaTopic.at, help="kafka://servers/topic")

@@ -5,17 +5,21 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge import schemas
 
 _PARTITION_BITS = 16
+_LINE_BITS = 32
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder into which complete files are moved, in the order in which their rows arrived."""
+    """A folder into which complete files are moved, in the order in which their rows arrived.
+
+    ``format`` is one of Spark's, or ``lines`` for small files with one bare payload per line.
+    """
 
     path: str
     schema: str = schemas.MESSAGES
@@ -24,15 +28,17 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, consumer_name: str, start_at: str) -> DataFrame:
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return self._load(spark, **limit)
+        return self._load(spark, F.lit(True), **limit)
 
     def skipping_backlog(self, spark: SparkSession) -> DataFrame:
         """A stream without rows that marks all present files as read, and opens none of them."""
-        return self._load(spark).where("_metadata.file_size < 0")
+        return self._load(spark, F.col("_metadata.file_size") < 0)
 
-    def _load(self, spark: SparkSession, **options: int) -> DataFrame:
-        reader = spark.readStream.option("recursiveFileLookup", True)
-        return reader.load(self.path, self.format, self.schema, **options)
+    def _load(self, spark: SparkSession, is_opened: Column, **options: int) -> DataFrame:
+        reader = spark.readStream.options(recursiveFileLookup=True, **options)
+        if self.format == "lines":
+            return _lines_as_messages(reader.text(self.path, wholetext=True).where(is_opened))
+        return reader.load(self.path, self.format, self.schema).where(is_opened)
 
 
 @dataclass(frozen=True)
@@ -88,3 +94,20 @@ def as_messages(records: DataFrame) -> DataFrame:
         F.make_valid_utf8(F.col("key").cast("string")).alias("message_key"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
     )
+
+
+def _lines_as_messages(files: DataFrame) -> DataFrame:
+    """The lines of a file arrive in their order, at the time when the file was written."""
+    file = F.col("_metadata")
+    first_id = F.shiftleft(F.hash(file["file_path"]).cast("long"), _LINE_BITS)
+    return (
+        files.select(file, F.posexplode(F.split("value", r"\r?\n")).alias("line", "payload"))
+        .where(F.col("payload") != "")
+        .select(
+            (first_id + F.col("line")).alias("message_id"),
+            F.lit(0).alias("topic_partition"),
+            file["file_modification_time"].alias("received_at"),
+            F.lit(None).cast("string").alias("message_key"),
+            "payload",
+        )
+    )

@@ -90,9 +90,12 @@ class LiveWindows:
 
     def _due_samples(self) -> DataFrame:
         """All samples of the windows that were due and live at some point of the batch."""
-        last_due = F.lit(self._settings.first_pending(self.clock_ms) - 1)
-        samples = self._samples_from(self._settings.first_live(self._start_ms))
-        return samples.withColumn("last_window", F.least("last_window", last_due))
+        last_due = self._settings.first_pending(self.clock_ms) - 1
+        return (
+            self._samples_from(self._settings.first_live(self._start_ms))
+            .where(F.col("last_window") < last_due + self._settings.windows.overlap)
+            .withColumn("last_window", F.least("last_window", F.lit(last_due)))
+        )
 
     def _results(self, samples: DataFrame, *others: Measure) -> DataFrame:
         windows, rank = self._settings.windows, nearest_rank(self._settings.fraction)

@@ -11,6 +11,7 @@ from fleetgauge import schemas
 from fleetgauge.cli import main
 from fleetgauge.cli.questions import NOT_FOUND
 from fleetgauge.cli.streams import JOBS
+from fleetgauge.sources.dataset import Dataset
 from fleetgauge.streaming.materialized import latest_table
 from tests.support import HandFedTopic, at, epoch_ms, payload, rows_of
 
@@ -67,6 +68,19 @@ def test_a_day_in_the_life_of_the_serving_tables(spark, tmp_path, run):
     assert all(Path(folder).is_dir() for folder in leftovers)
 
 
+def test_bare_json_lines_are_a_topic(spark, tmp_path, run):
+    topic, tables = tmp_path / "topic", f"{tmp_path}/out"
+    topic.mkdir()
+    for name, events in (("backlog", [("skipped", 999, 1.0)]), ("news", EVENTS)):
+        lines = [payload(device, epoch_ms(at(minute)), usage) for device, minute, usage in events]
+        (topic / f"{name}.jsonl").write_text("\r\n".join([*lines, ""]))
+        places = f"--source {topic} --output {tables} --checkpoint {tmp_path}/consumers"
+        run(f"stream {places} --format lines --once")
+    assert [json.loads(line)["device_id"] for line in run(f"top 9 --tables {tables}")] == ["b", "a"]
+    assert Dataset(spark, tables).dead_letters().count() == 1
+    assert spark.read.parquet(f"{tables}/quarantined_messages.parquet").isEmpty()
+
+
 @pytest.mark.parametrize("schema", JOBS, ids=["messages", "readings", "writes"])
 def test_every_stream_job_starts_and_finishes_a_batch(spark, tmp_path, run, schema):
     options = stream_options(spark, tmp_path, schema)
