@@ -41,9 +41,13 @@ def collect_if_small(rows: DataFrame) -> pa.Table | None:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """A join side that is broadcast if it proves small, and otherwise shuffled as usual."""
+    """A join side that is broadcast if it proves small, and otherwise shuffled.
+
+    A large one is written out first: Spark splits a skewed join only if both sides come straight
+    from a shuffle, which the result of an aggregation does not.
+    """
     small = collect_if_small(rows)
-    return rows if small is None else _broadcast(small, rows)
+    return write_table(rows) if small is None else _broadcast(small, rows)
 
 
 @dataclass(frozen=True)
@@ -107,6 +111,19 @@ def split_hot(rows: DataFrame, keys: Sequence[str], limit: int | None = None) ->
     return Split(light, hot, groups, all_pieces * limit)
 
 
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, row_id: str
+) -> DataFrame:
+    """An inner or left join in which the hot keys of ``rows`` are spread out by ``row_id``."""
+    split = split_hot(rows, keys)
+
+    def in_pieces(hot: DataFrame) -> DataFrame:
+        copies = split.in_every_piece(other)
+        return split.dealt_out(hot, [row_id]).join(copies, [*keys, "_piece"], how).drop("_piece")
+
+    return split.apply(lambda light: light.join(other, list(keys), how), in_pieces)
+
+
 def in_ranges(rows: DataFrame, order: Sequence[str | Column], estimated_rows: int) -> DataFrame:
     """Sort rows across tasks. Adds a rising ``_position`` and the ``_range`` that holds it.
 

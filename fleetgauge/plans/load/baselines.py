@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.chunks import map_chunks
-from fleetgauge.operators.skew import split_hot
+from fleetgauge.operators.skew import broadcast_if_small, split_hot
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.workspace import staged, write_table
 
@@ -102,7 +102,7 @@ def _clip_by_aggregating(usage: DataFrame) -> DataFrame:
             if unsettled.isEmpty():
                 break
             clipped = (
-                values.join(unsettled, "device_id")
+                values.join(broadcast_if_small(unsettled), "device_id")
                 .where(value.between(low, high))
                 .groupBy("device_id", "reading_count")
                 .agg(*measures, F.lit(number).alias("clip_rounds"))

@@ -9,9 +9,11 @@ from fleetgauge.functions.numbers import floor_div
 from fleetgauge.functions.times import MINUTE_MS, truncate
 from fleetgauge.operators.ranking import top_per_window
 from fleetgauge.operators.series import end_minute
+from fleetgauge.operators.skew import broadcast_if_small, salted_join
 from fleetgauge.plans.serving.lookups import newest_per_device
 from fleetgauge.settings import Lateness
 from fleetgauge.sources.dataset import Dataset
+from fleetgauge.sources.workspace import write_table
 
 # The two routes of the read service; each captures its one parameter.
 DEVICE_ROUTE = r"\A/metrics/devices/([^/]+)\z"
@@ -20,11 +22,14 @@ TOP_ROUTE = r"\A/metrics/top/([0-9]+)\z"
 ALERT_PERIOD_MS = 5 * MINUTE_MS
 ALERT_ABOVE_PERCENT = 5
 
+_LONGEST_PAGE = 1024
+
 
 def answer_device_requests(requests: DataFrame, metrics: DataFrame) -> DataFrame:
     """The answer to each device lookup: 200 with the device's newest window, or 404."""
     lookups = requests.select("request_id", _parameter(DEVICE_ROUTE).alias("device_id"))
-    answers = lookups.dropna().distinct().join(newest_per_device(metrics), "device_id", "left")
+    lookups = write_table(lookups.dropna().distinct())
+    answers = salted_join(lookups, newest_per_device(metrics), ["device_id"], "left", "request_id")
     status = F.when(F.col("window_end").isNull(), 404).otherwise(200)
     return answers.select(
         "request_id", "device_id", status.alias("status"), "window_end", "percentile95"
@@ -38,24 +43,18 @@ def answer_top_requests(
     due_minute = floor_div(F.unix_millis("requested_at") - lateness.due_after_ms, MINUTE_MS)
     asked = requests.select(
         "request_id", _parameter(TOP_ROUTE).try_cast("int").alias("n"), due_minute.alias("minute")
-    ).where(F.col("n") > 0)
+    )
+    asked = write_table(asked.where(F.col("n") > 0).distinct())
     deepest = asked.agg(F.max("n")).first()[0] or 0
 
-    # One row per minute remains, whatever the traffic, so a single window can scan them.
-    window_at = (
-        metrics.select(end_minute().alias("minute"), "window_end")
-        .unionByName(asked.select("minute"), allowMissingColumns=True)
-        .groupBy("minute")
-        .agg(F.max("window_end").alias("window_end"))
-        .withColumn("window_end", F.max("window_end").over(Window.orderBy("minute")))
-    )
-    # Lists are joined in pages of doubling length, so no request meets more than 2n rows.
+    # Lists are joined page by page, so a request meets at most twice the rows that it returns.
     lists = top_per_window(metrics, deepest).withColumn("page", _page(F.col("top_rank")))
+    pages = (
+        asked.join(broadcast_if_small(_windows_in_force(asked, metrics)), "minute")
+        .withColumn("page", F.explode(F.sequence(F.lit(1), _page(F.least("n", "device_count")))))
+    )
     return (
-        asked.distinct()
-        .join(window_at, "minute")
-        .withColumn("page", F.explode(F.sequence(F.lit(1), _page(F.col("n")))))
-        .join(lists, ["window_end", "page"])
+        salted_join(pages, lists, ["window_end", "page"], "inner", "request_id")
         .where(F.col("top_rank") <= F.col("n"))
         .select("request_id", "top_rank", "window_end", "device_id", "percentile95")
     )
@@ -103,5 +102,19 @@ def _parameter(route: str) -> Column:
     return F.nullif(F.regexp_extract("request_path", route, 1), F.lit(""))
 
 
+def _windows_in_force(asked: DataFrame, metrics: DataFrame) -> DataFrame:
+    """For each asked ``minute``, the newest stored window up to it and its ``device_count``."""
+    stored = metrics.groupBy("window_end").agg(F.count("*").alias("device_count"))
+    # One row per minute remains, whatever the traffic, so a single window can scan them.
+    return (
+        stored.select(end_minute().alias("minute"), F.struct(*stored.columns).alias("window"))
+        .unionByName(asked.select("minute").distinct(), allowMissingColumns=True)
+        .withColumn("in_force", F.max("window").over(Window.orderBy("minute")))
+        .where("window IS NULL AND in_force IS NOT NULL")
+        .select("minute", "in_force.*")
+    )
+
+
 def _page(rank: Column) -> Column:
-    return F.length(F.bin(rank))
+    """Pages double in length until they reach the longest."""
+    return F.length(F.bin(F.least(rank, F.lit(_LONGEST_PAGE - 1)))) + floor_div(rank, _LONGEST_PAGE)

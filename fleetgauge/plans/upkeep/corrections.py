@@ -151,7 +151,7 @@ def _is_in_time_of(late: DataFrame, reach_ms: int) -> Column:
 def _windows_holding(late: DataFrame, readings: DataFrame, settings: JobSettings) -> DataFrame:
     """A late event that the archive holds too marks its windows, but its value counts only once."""
     windows = settings.windows
-    archived = readings.join(late, list(EVENT_COLUMNS), "left_semi").distinct()
+    archived = readings.distinct().join(late, list(EVENT_COLUMNS), "left_semi")
     archived = archived.withColumn("is_archived", F.lit(True))
     letters = late.join(archived, list(EVENT_COLUMNS), "left").withColumn("is_late", F.lit(True))
     events = readings.unionByName(letters, allowMissingColumns=True)

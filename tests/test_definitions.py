@@ -37,6 +37,7 @@ WITH_HOT_PATH = [
     "rebuild_window_layout",
     "reconcile_late_job",
     "result_freshness",
+    "serve_device_requests",
     "serve_top_requests",
     "sliding_p95_exact",
     "sliding_quantiles_approx",

@@ -9,6 +9,7 @@ import pytest
 from fleetgauge import schemas
 from fleetgauge.plans.load.overload import episodes
 from fleetgauge.plans.serving.lookups import newest_of_device, rows_of_window
+from fleetgauge.plans.serving.requests import answer_top_requests
 from fleetgauge.plans.serving.top_lists import top_of_newest_window
 from tests.support import at, frame, rows_of
 
@@ -29,6 +30,18 @@ def test_the_top_list_breaks_ties_as_text_and_is_never_filled_up(metrics, n):
     assert found == list(enumerate(ranking[:n], 1))
 
 
+def test_long_lists_are_answered_whole_across_pages(spark):
+    stored = [(f"device-{number}", None, at(0), float(number), None) for number in range(3000)]
+    lengths = [1, 1023, 1024, 1025, 2048, 2**31 - 1]
+    requests = [(n, at(5), f"/metrics/top/{n}", None) for n in lengths]
+    answers = answer_top_requests(
+        frame(spark, requests, schemas.REQUESTS), frame(spark, stored, schemas.METRICS)
+    )
+    assert rows_of(answers, "request_id", "top_rank", "percentile95") == [
+        (n, rank, 3000 - rank) for n in lengths for rank in range(1, min(n, 3000) + 1)
+    ]
+
+
 def test_a_negative_list_length_is_refused(metrics):
     with pytest.raises(ValueError, match="negative"):
         top_of_newest_window(metrics, -1)
