@@ -89,6 +89,14 @@ def test_every_stream_job_starts_and_finishes_a_batch(spark, tmp_path, run, sche
         assert (tmp_path / "consumers" / job / "stream" / "commits" / "0").exists()
 
 
+def test_loaded_tables_answer_like_their_exports(small_dir, tmp_path, run):
+    run(f"load --data {small_dir} --tables {tmp_path}")
+    for question in ("top 3", "device device-7"):
+        from_exports = run(f"{question} --tables {small_dir}")
+        assert from_exports
+        assert run(f"{question} --tables {tmp_path}") == from_exports
+
+
 def test_a_report_prints_or_writes(spark, small_dir, tmp_path, run):
     assert "device_count" in run(f"report latest_window_end --data {small_dir}")[1]
     run(f"report latest_window_end --data {small_dir} --output {tmp_path}/report")
