@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,7 @@ from fleetgauge.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _Result = TypeVar("_Result")
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,10 +44,11 @@ def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> st
 def write_table(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read back, which also cuts the lineage.
 
-    Without a path the table goes to the shared folder. An existing path is an error.
+    Without a path the table goes to the shared folder, where it lasts as long as the surrounding
+    :func:`scratch_scope`, if there is one. An existing path is an error.
     """
     spark = rows.sparkSession
-    path = path or new_folder(spark, "table")
+    path = path or new_folder(spark, "table", _scratch.get())
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -60,6 +63,21 @@ def temporary_folder(spark: SparkSession, label: str, parent: str | None = None)
         _remove(spark, path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
+    """A block after which the tables that it wrote without a path are removed.
+
+    It is given a path for what is to outlast it.
+    """
+    lasting = new_folder(spark, "table", _scratch.get())
+    with temporary_folder(spark, "scratch") as folder:
+        outer = _scratch.set(folder)
+        try:
+            yield lasting
+        finally:
+            _scratch.reset(outer)
+
+
 class Publisher:
     """Adds folders to a parent so that readers see each of them complete or not at all."""
 
@@ -104,7 +122,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, *actions: Callable[[], _Result]) -> list[_Result]:
     """Run independent Spark actions side by side. All finish before the first failure is raised."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [action.result() for action in running]
 
 
