@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.llm import exact_dedup, jaccard
-from fleetgauge.llm.frames import scratch_tables
 from fleetgauge.llm.queries import packing_manifest, quality_model
 from fleetgauge.sources.dataset import Dataset
-from fleetgauge.sources.workspace import write_table
+from fleetgauge.sources.workspace import scratch_scope, write_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, each writing Parquet for the next to read."""
     docs = Dataset(spark, sf_dir).table("documents")
     *filters, (_, last) = STAGES
-    with scratch_tables(spark) as store:
+    with scratch_scope(spark) as lasting:
         for _, stage in filters:
-            docs = store(stage(spark, docs, sf_dir))
-        return write_table(last(spark, docs, sf_dir))
+            docs = write_table(stage(spark, docs, sf_dir))
+        return write_table(last(spark, docs, sf_dir), lasting)
