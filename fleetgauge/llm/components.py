@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.frames import Store, with_group_totals
+from fleetgauge.llm.frames import with_group_totals
+from fleetgauge.sources.workspace import write_table
 
 
-def connected_components(edges: DataFrame, store: Store) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest node of its ``component``, which itself gets no row.
 
     ``edges`` has two columns of node ids. The number of edges never grows, and a chain takes a
     number of steps that is logarithmic in its length.
     """
     high, low = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("other")
-    edges = store(edges.select(high, low).where("node > other").distinct())
+    edges = write_table(edges.select(high, low).where("node > other").distinct())
     while not _are_stars(edges):
-        edges = store(_small_star(_large_star(edges)))
+        edges = write_table(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("other", "component")
 
 

@@ -1,17 +1,12 @@
-"""DataFrame building blocks: safe inputs, scratch tables and joins that a hot key cannot stall."""
+"""DataFrame building blocks: safe inputs, and joins that a hot key cannot stall."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.sources.workspace import new_folder, temporary_folder, write_table
-
-Store = Callable[[DataFrame], DataFrame]
-
 
 def text_or_empty(text: str | Column) -> Column:
     """A text with null read as empty, and U+FFFD in place of bytes that are not UTF-8."""
@@ -34,13 +29,6 @@ def one_per_id(rows: DataFrame, id_column: str = "doc_id", by: str = "text") ->
     return chosen.select("row.*").union(rows.where(~has_id))
 
 
-@contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Store]:
-    """A function that fixes rows on shared storage, in tables that last until the block ends."""
-    with temporary_folder(spark, "scratch") as folder:
-        yield lambda rows: write_table(rows, new_folder(spark, "table", folder))
-
-
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: str, *totals: Column
 ) -> DataFrame:

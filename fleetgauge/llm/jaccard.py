@@ -24,16 +24,9 @@ from pyspark.sql import functions as F
 from fleetgauge.llm import shingles
 from fleetgauge.llm.arrays import as_lists, bounds_of, mix, run_bounds, run_numbers
 from fleetgauge.llm.components import connected_components
-from fleetgauge.llm.frames import (
-    Store,
-    one_per_id,
-    scratch_tables,
-    spread_join,
-    text_or_empty,
-    with_group_totals,
-)
+from fleetgauge.llm.frames import one_per_id, spread_join, text_or_empty, with_group_totals
 from fleetgauge.llm.shingles import unpacked
-from fleetgauge.sources.workspace import write_table
+from fleetgauge.sources.workspace import scratch_scope, write_table
 
 # A bucket with this few sets outside its largest component is settled in one pass.
 _FEW_OUTSIDERS = 8
@@ -67,16 +60,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     Documents that are already known to be connected are not compared, so a group of near copies
     costs work in proportion to its size. A row without an id has no component.
     """
-    with scratch_tables(docs.sparkSession) as store:
-        members, sets = _distinct_sets(docs, similarity, store)
-        labels = _label_components(sets, similarity, store)
+    with scratch_scope(docs.sparkSession) as lasting:
+        members, sets = _distinct_sets(docs, similarity)
+        labels = _label_components(sets, similarity)
         labelled = with_group_totals(
             members.join(labels, "node", "left"),
             ["digest"],
             "node",
             F.min(F.coalesce("component", "node")).alias("least"),
         )
-        return write_table(_per_document(labelled, "component_id"))
+        return write_table(_per_document(labelled, "component_id"), lasting)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -95,17 +88,18 @@ def similar_pairs(
     (``doc_id``, ``n_shingles``, ``class_id``). The links of a group can be as many as its pairs;
     :func:`near_duplicate_groups` finds the groups without listing them.
     """
-    with scratch_tables(docs.sparkSession) as store:
-        members, sets = _distinct_sets(docs, similarity, store)
+    with scratch_scope(docs.sparkSession) as lasting:
+        members, sets = _distinct_sets(docs, similarity)
         postings = _postings(sets).withColumn("component", F.col("node"))
         candidates = _candidates(postings, postings, similarity).where("node < other_node")
-        links = _verified(store(candidates), sets, similarity).selectExpr(
+        links = _verified(write_table(candidates), sets, similarity).selectExpr(
             "node AS class_id",
             "other_node AS other_class_id",
             "overlap / (size + other_size - overlap) AS jaccard",
         )
         classes = with_group_totals(members, ["digest"], "node", F.min("node").alias("least"))
-        return write_table(links), write_table(_per_document(classes, "class_id"))
+        classes = _per_document(classes, "class_id")
+        return write_table(links, f"{lasting}/links"), write_table(classes, f"{lasting}/classes")
 
 
 def _per_document(members: DataFrame, name: str) -> DataFrame:
@@ -113,13 +107,11 @@ def _per_document(members: DataFrame, name: str) -> DataFrame:
     return members.selectExpr("node AS doc_id", "size AS n_shingles", least)
 
 
-def _distinct_sets(
-    docs: DataFrame, similarity: Similarity, store: Store
-) -> tuple[DataFrame, DataFrame]:
+def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The size and digest of every set, and the distinct sets that share enough to have a link."""
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text")).toDF("node", "text")
     texts, width = one_per_id(texts, "node"), similarity.shingle_words
-    counted = store(shingles.census(texts, width))
+    counted = write_table(shingles.census(texts, width))
     members, shards = counted.select("node", "size", "digest"), shingles.shard_count(counted)
 
     has_id = F.col("node").isNotNull()
@@ -131,7 +123,7 @@ def _distinct_sets(
         return _with_prefixes(own_tokens, own_sizes, similarity)
 
     sets = tokens.cogroup(sizes).applyInArrow(assemble, _SETS)
-    return members, store(sets.where(F.size("rests") > 0))
+    return members, write_table(sets.where(F.size("rests") > 0))
 
 
 def _with_prefixes(tokens: pa.Table, sizes: pa.Table, similarity: Similarity) -> pa.Table:
@@ -184,7 +176,7 @@ def _postings(sets: DataFrame) -> DataFrame:
     return sets.select("node", "size", F.inline(entries).alias("token", "rest"))
 
 
-def _label_components(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+def _label_components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of each ``node`` that links lead to a smaller one from.
 
     In every pass a few *probes* of each bucket are compared with its sets in other components, and
@@ -197,13 +189,14 @@ def _label_components(sets: DataFrame, similarity: Similarity, store: Store) ->
         quota = _FEW_OUTSIDERS**attempt
         postings = postings.join(labels, "node", "left")
         postings = postings.withColumn("component", F.coalesce("component", "node"))
-        postings = store(_with_probes(postings, quota))
+        postings = write_table(_with_probes(postings, quota))
         if postings.isEmpty():
             break
-        candidates = store(_candidates(postings, postings.where("is_probe"), similarity))
-        links = store(_verified(candidates, sets, similarity).select("component", "other_component"))
+        candidates = write_table(_candidates(postings, postings.where("is_probe"), similarity))
+        links = _verified(candidates, sets, similarity)
+        links = write_table(links.select("component", "other_component"))
         if not links.isEmpty():
-            labels = connected_components(labels.union(links), store)
+            labels = connected_components(labels.union(links))
         postings = postings.where(~F.col("is_probe") & (F.col("outsiders") > quota))
         postings = postings.select("node", "size", "token", "rest")
     return labels

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import in_slices, sliced_udf
 from fleetgauge.llm.encoders import JsonEncoder, PieceEncoder, encoder_for
-from fleetgauge.llm.frames import Store, scratch_tables, spread_join, text_or_empty
+from fleetgauge.llm.frames import spread_join, text_or_empty
 from fleetgauge.operators.skew import broadcast_if_small
-from fleetgauge.sources.workspace import write_table
+from fleetgauge.sources.workspace import scratch_scope, write_table
 
 _WIDENING = 8
 
@@ -50,20 +50,19 @@ def count_tokens(
     whole = texts.where(~is_huge).select("doc_id", "n_bytes", count("text").alias("n_tokens"))
 
     huge = texts.where(is_huge).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    with scratch_tables(docs.sparkSession) as store:
-        counts = _count_by_chunks(huge, encoder, chunk_chars, overlap_chars, store)
-        spliced = spread_join(store(huge.drop("text")), counts, ["digest"], "doc_id")
-        return whole.union(write_table(spliced.select(whole.columns)))
+    with scratch_scope(docs.sparkSession) as lasting:
+        counts = _count_by_chunks(huge, encoder, chunk_chars, overlap_chars)
+        spliced = spread_join(write_table(huge.drop("text")), counts, ["digest"], "doc_id")
+        return whole.union(write_table(spliced.select(whole.columns), lasting))
 
 
-def _count_by_chunks(
-    texts: DataFrame, encoder: _Encoder, stride: int, overlap: int, store: Store
-) -> DataFrame:
+def _count_by_chunks(texts: DataFrame, encoder: _Encoder, stride: int, overlap: int) -> DataFrame:
     """``n_tokens`` for each distinct ``digest`` and ``text``."""
     attempts, pending = [], texts
     while True:
         chunks = _chunks(pending, stride, overlap).dropDuplicates(["digest", "start"])
-        attempts.append(store(_splice(store(_encoded(chunks, encoder, stride, overlap)), stride)))
+        encoded = write_table(_encoded(chunks, encoder, stride, overlap))
+        attempts.append(write_table(_splice(encoded, stride)))
         failed = attempts[-1].where("NOT is_aligned").select("digest")
         if failed.isEmpty():
             return reduce(DataFrame.union, attempts).where("is_aligned")
