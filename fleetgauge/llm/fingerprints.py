@@ -68,9 +68,9 @@ class OrderMinHash:
         return F.aggregate(starts, F.lit(0), count) / self.tuples
 
     def _signature(self, text: str) -> str:
-        kmers = self._kmers(text)
-        in_text_order = np.sort(self._smallest(_numbered(kmers)) & _POSITION, axis=1)
-        hashes = reduce(chain, kmers[in_text_order].T, np.arange(self.tuples, dtype=np.uint64))
+        smallest = self._smallest(_numbered(self._kmers(text)))
+        in_text_order = np.take_along_axis(smallest, np.argsort(smallest & _POSITION), axis=1)
+        hashes = reduce(chain, in_text_order.T >> 32, np.arange(self.tuples, dtype=np.uint64))
         return (mix(hashes) >> 32).astype(">u4").tobytes().hex()
 
     def _kmers(self, text: str) -> np.ndarray:
