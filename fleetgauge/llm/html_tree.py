@@ -54,6 +54,7 @@ _FURNITURE_WORDS = _names(
 )
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NAME = re.compile(r"(?<![^\W_])[A-Za-z]+(?=\d*(?![^\W_]))")
+_MARKUP = re.compile("<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -118,7 +119,9 @@ class _Builder(HTMLParser):
         self._link_chars = 0
 
     def finish(self) -> Node:
-        self.close()
+        # A tag or comment that the page ends in the middle of is no text.
+        if not _MARKUP.match(self.rawdata):
+            self.close()
         while len(self._stack) > 1:
             self._pop()
         self._end_block()
