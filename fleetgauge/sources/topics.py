@@ -1,85 +1,117 @@
-"""Topics that a streaming job can read: a folder of arriving files, or Kafka."""
+"""Topics that a streaming job can read: a folder of arriving files, or Kafka.
+
+A batch always takes all that has arrived. Files and partitions are filled side by side, so a limit
+on either would let later rows overtake earlier ones, which the event clock would then find expired.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 from typing import ClassVar
+from urllib.parse import parse_qsl
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge import schemas
+from fleetgauge.sources.tables import conform
 
 _PARTITION_BITS = 16
-_LINE_BITS = 32
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     """A folder into which complete files are moved, in the order in which their rows arrived.
 
-    ``format`` is one of Spark's, or ``lines`` for small files with one bare payload per line.
+    ``format`` is one of Spark's, or ``lines`` for files with one bare payload per line.
     """
 
     path: str
     schema: str = schemas.MESSAGES
     format: str = "parquet"
-    files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession, consumer_name: str, start_at: str) -> DataFrame:
-        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return self._load(spark, F.lit(True), **limit)
+        return self._load(spark, F.lit(True))
 
     def skipping_backlog(self, spark: SparkSession) -> DataFrame:
         """A stream without rows that marks all present files as read, and opens none of them."""
         return self._load(spark, F.col("_metadata.file_size") < 0)
 
-    def _load(self, spark: SparkSession, is_opened: Column, **options: int) -> DataFrame:
-        reader = spark.readStream.options(recursiveFileLookup=True, **options)
+    def _load(self, spark: SparkSession, is_opened: Column) -> DataFrame:
+        reader = spark.readStream.option("recursiveFileLookup", True)
         if self.format == "lines":
-            return _lines_as_messages(reader.text(self.path, wholetext=True).where(is_opened))
+            return _lines_as_messages(reader.text(self.path).where(is_opened))
         return reader.load(self.path, self.format, self.schema).where(is_opened)
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic of JSON events. Needs the ``spark-sql-kafka`` package on the class path."""
+    """A Kafka topic of JSON events. Needs the ``spark-sql-kafka`` package on the class path.
+
+    ``client`` holds options of the Kafka client, such as ``group.id`` or ``security.protocol``.
+    """
 
     servers: str
     name: str
-    messages_per_batch: int | None = None
+    client: Mapping[str, str] = field(default_factory=dict)
 
     SCHEME: ClassVar[str] = "kafka://"
+    PROVIDER: ClassVar[str] = "kafka"
 
     @classmethod
-    def at(cls, address: str, messages_per_batch: int | None = None) -> KafkaTopic:
-        """The topic at ``kafka://host:port,host:port/name``."""
-        servers, _, name = address.removeprefix(cls.SCHEME).partition("/")
+    def at(cls, address: str, group_id: str | None = None) -> KafkaTopic:
+        """The topic at ``kafka://host:port,host:port/name``, which may end in ``?option=value``."""
+        location, _, options = address.removeprefix(cls.SCHEME).partition("?")
+        servers, _, name = location.partition("/")
         if not (address.startswith(cls.SCHEME) and servers and name):
-            raise ValueError(f"expected {cls.SCHEME}servers/topic, got {address!r}")
-        return cls(servers, name, messages_per_batch)
+            raise ValueError(f"expected {cls.SCHEME}servers/topic, got {location!r}")
+        group = {"group.id": group_id} if group_id else {}
+        return cls(servers, name, dict(parse_qsl(options)) | group)
 
     def source_options(self, consumer_name: str, start_at: str) -> dict[str, str]:
-        options = {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "startingOffsets": start_at,
-            "groupIdPrefix": consumer_name,
-        }
-        if self.messages_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
-        return options
+        """Without a fixed group id, Spark makes one up that begins with the consumer's name."""
+        group = {} if "group.id" in self.client else {"groupIdPrefix": consumer_name}
+        return self._connection() | {"subscribe": self.name, "startingOffsets": start_at} | group
 
     def stream(self, spark: SparkSession, consumer_name: str, start_at: str) -> DataFrame:
         # The partition of a hot device is read by as many tasks as its share of the traffic needs.
         reader = spark.readStream.option("minPartitions", spark.sparkContext.defaultParallelism)
         options = self.source_options(consumer_name, start_at)
-        return as_messages(reader.load(format="kafka", **options))
+        return as_messages(reader.load(format=self.PROVIDER, **options))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that the topic still holds."""
+        options = self._connection() | {"subscribe": self.name}
+        return as_messages(spark.read.load(format=self.PROVIDER, **options))
 
-    def append(self, rows: DataFrame, batch_label: str) -> None:
-        """Publish the ``payload`` column at least once: a retried batch is sent again."""
-        writer = rows.select(F.col("payload").alias("value")).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
+    def send(self, records: DataFrame) -> None:
+        """Publish rows of ``key`` and ``value``, at least once."""
+        options = self._connection() | {"topic": self.name}
+        records.write.save(format=self.PROVIDER, mode="append", **options)
+
+    def _connection(self) -> dict[str, str]:
+        options = {**self.client, "bootstrap.servers": self.servers}
+        return {f"kafka.{name}": value for name, value in options.items()}
+
+
+@dataclass(frozen=True)
+class LetterTopic:
+    """Dead letters in Kafka. A record's key is the letter's id, which marks a redelivery as one."""
+
+    spark: SparkSession
+    topic: KafkaTopic
+
+    def append(self, letters: DataFrame, batch_label: str) -> None:
+        self.topic.send(letters.selectExpr("string(letter_id) AS key", "payload AS value"))
+
+    def read(self) -> DataFrame:
+        """All letters. One without such a key is known by its place in the topic."""
+        letter_id = F.coalesce(F.col("message_key").try_cast("long"), "message_id")
+        letters = self.topic.read(self.spark).withColumn("letter_id", letter_id)
+        return conform(letters, schemas.DEAD_LETTERS)
 
 
 Topic = FolderTopic | KafkaTopic
@@ -96,18 +128,26 @@ def as_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def _lines_as_messages(files: DataFrame) -> DataFrame:
-    """The lines of a file arrive in their order, at the time when the file was written."""
+def _lines_as_messages(lines: DataFrame) -> DataFrame:
+    """The lines of a file arrive in their order, at the time when the file was written.
+
+    A file's ids begin at a 63-bit hash of its path. Each task counts up from the byte at which its
+    part of the file begins, and cannot reach the next part, as a line takes more than a byte.
+    """
+
+    def count_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen: Counter[int] = Counter()
+        for batch in batches:
+            firsts = batch.to_pandas()
+            yield pa.array(firsts + firsts.map(seen) + firsts.groupby(firsts).cumcount())
+            seen.update(firsts.value_counts().to_dict())
+
     file = F.col("_metadata")
-    first_id = F.shiftleft(F.hash(file["file_path"]).cast("long"), _LINE_BITS)
-    return (
-        files.select(file, F.posexplode(F.split("value", r"\r?\n")).alias("line", "payload"))
-        .where(F.col("payload") != "")
-        .select(
-            (first_id + F.col("line")).alias("message_id"),
-            F.lit(0).alias("topic_partition"),
-            file["file_modification_time"].alias("received_at"),
-            F.lit(None).cast("string").alias("message_key"),
-            "payload",
-        )
+    first_id = F.shiftright(F.xxhash64(file["file_path"]), 1) + file["file_block_start"]
+    return lines.where(F.col("value") != "").select(
+        F.arrow_udf(count_up, "bigint").asNondeterministic()(first_id).alias("message_id"),
+        F.lit(0).alias("topic_partition"),
+        file["file_modification_time"].alias("received_at"),
+        F.lit(None).cast("string").alias("message_key"),
+        F.make_valid_utf8("value").alias("payload"),
     )
