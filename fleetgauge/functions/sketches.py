@@ -33,9 +33,3 @@ def sketch_count(sketch: Column | str) -> Column:
 def sketch_quantile(sketch: Column | str, fraction: float) -> Column:
     """The estimated nearest-rank percentile of a non-empty sketch."""
     return F.kll_sketch_get_quantile_double(sketch, F.lit(float(fraction)))
-
-
-def sketch_midpoints(sketch: Column | str, slices: int) -> Column:
-    """An array with the middle value of each of so many equal slices of a non-empty sketch."""
-    fractions = ", ".join(f"{(index + 0.5) / slices}D" for index in range(slices))
-    return F.kll_sketch_get_quantile_double(sketch, F.expr(f"array({fractions})"))

@@ -6,68 +6,73 @@ from ``first_settled`` on they were there before the late readings that are now
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions import sketches
 from fleetgauge.functions.numbers import floor_div, nearest_rank
 from fleetgauge.functions.windows import each_window
 from fleetgauge.operators.chunks import map_chunks
+from fleetgauge.operators.panes import DIGEST_COLUMNS, digest_of_one, merge
 from fleetgauge.operators.scans import number_rows
-from fleetgauge.operators.skew import broadcast_if_small, split_hot
-from fleetgauge.operators.sliding import as_sketches, as_weighted, block_length, block_of, in_blocks
+from fleetgauge.operators.skew import broadcast_if_small, group_limit, split_hot
+from fleetgauge.operators.sliding import block_length, block_of, in_blocks
 from fleetgauge.operators.sweep import Measure, Sweep
 from fleetgauge.settings import JobSettings
 
-_WINDOW = ["device_id", "window"]
+_WINDOW = ["device_id", "last_window"]
 _BLOCK = ["device_id", "_block"]
-_STARTS = ["first_settled", "first_on_time"]
 _RESULTS = ["sample_count", "percentile95", "on_time_count"]
 _RUNS = (
     "device_id string, first_window bigint, last_window bigint, "
     "sample_count bigint, percentile95 double, on_time_count bigint"
 )
-
-# In a flood of late readings, firings whose counts lie this close share one estimate. That moves
-# a rank by at most 0.5 % and makes the estimates grow with the logarithm of the readings.
-_STEP_GROWTH = 1.005
-_FIRINGS_PER_ROW = 100_000
+_STEP_BITS = 31
 
 
 def firings(
-    condensed: DataFrame, late: DataFrame, arrival: tuple[str, str], settings: JobSettings
+    panes: DataFrame, late: DataFrame, arrival: tuple[str, str], settings: JobSettings
 ) -> DataFrame:
     """The on-time result of each device and ``window``, and its result after each late reading.
 
-    ``late`` has one row per reading and window. ``revision`` counts a window's results from 1, and
-    ``is_late`` marks those that a late reading caused.
+    ``panes`` are digests, and ``late`` has one row per reading and window. Every result comes from
+    the readings held at that moment. ``revision`` counts a window's results from 1, and ``is_late``
+    marks those that a late reading caused.
     """
     windows, length = settings.windows, block_length(settings.windows)
-    late = late.withColumn("_block", block_of(F.col("window"), windows)).selectExpr(
+    ranks = {"percentile95": nearest_rank(settings.fraction)}
+    measure = Measure("sample_count", ranks, "first_on_time")
+
+    def sweep(held: DataFrame, added: DataFrame, group: Sequence[str]) -> DataFrame:
+        rows = held.unionByName(added, allowMissingColumns=True).select(added.columns)
+        return map_chunks(rows, group, lambda chunk: _by_sweeping(chunk, measure, length), _RUNS)
+
+    late = late.withColumns({"_block": block_of(F.col("window"), windows), **digest_of_one()})
+    late = late.selectExpr(
         *_BLOCK,
-        "value",
+        *DIGEST_COLUMNS,
         "window AS first_settled",
         "window + 1 AS first_on_time",
         "window AS last_window",
-        "1L AS weight",
         f"unix_micros({arrival[0]}) AS _time",
         f"{arrival[1]} AS _number",
     )
     split = split_hot(late, _BLOCK)
-    blocks = in_blocks(as_weighted(condensed), windows)
-    blocks = blocks.unionByName(split.light, allowMissingColumns=True).select(split.light.columns)
-    ranks = {"percentile95": nearest_rank(settings.fraction)}
-    measure = Measure("sample_count", ranks, "first_on_time")
-    runs = map_chunks(blocks, _BLOCK, lambda chunk: _by_sweeping(chunk, measure, length), _RUNS)
-    results = runs.select("device_id", each_window(), *_RESULTS)
+    runs = sweep(in_blocks(panes, windows), split.light, _BLOCK)
     if split.hot is not None:
-        results = results.unionByName(_by_merging(condensed, split.hot, settings.fraction))
-    return results.selectExpr(
-        *_WINDOW,
+        step = floor_div(F.col("turn") - 1, group_limit(late.sparkSession)) + 1
+        steps = number_rows(split.hot, _WINDOW, ["_time", "_number"], "turn")
+        steps = steps.withColumn("_piece", step).drop("turn")
+        held = _held_before(steps, panes).withColumn("first_settled", F.col("last_window"))
+        held = held.withColumn("_block", block_of(F.col("last_window"), windows))
+        revisions = sweep(held, steps, [*_WINDOW, "_piece"])
+        runs = runs.union(revisions.where("sample_count > on_time_count"))
+    return runs.select("device_id", each_window(), *_RESULTS).selectExpr(
+        "device_id",
+        "window",
         "int(sample_count - greatest(on_time_count, 1) + 1) AS revision",
         "sample_count",
         "percentile95",
@@ -78,9 +83,9 @@ def firings(
 def _by_sweeping(chunk: pa.Table, measure: Measure, length: int) -> pa.Table:
     """Stretch the axis, so that each window is followed by one position per late reading."""
     sweep = Sweep(chunk, "device_id", length)
-    stop = sweep.stop
-    late = np.flatnonzero(chunk["_number"].is_valid())
-    number, time = (chunk[name].drop_null().to_numpy() for name in ("_number", "_time"))
+    samples, stop = sweep.samples, sweep.stop
+    late = np.flatnonzero(samples["_number"].is_valid())
+    number, time = (samples[name].drop_null().to_numpy() for name in ("_number", "_time"))
     late = late[np.lexsort((number, time, stop[late]))]
     revised = stop[late] - 1
 
@@ -99,55 +104,36 @@ def _by_sweeping(chunk: pa.Table, measure: Measure, length: int) -> pa.Table:
     return pa.concat_tables([firsts, pa.table(revisions)])
 
 
-def _by_merging(condensed: DataFrame, late: DataFrame, fraction: float) -> DataFrame:
-    """A running merge of what a window held before and of its late readings, step by step."""
-    devices = broadcast_if_small(late.select("device_id").distinct())
-    on_time = F.when(F.col("first_on_time") <= F.col("window"), sketches.sketch_count("sketch"))
-    pane = ["device_id", *_STARTS, "last_window"]
-    bases = (
-        as_sketches(condensed.join(devices, "device_id", "left_semi"), pane)
+def _held_before(steps: DataFrame, panes: DataFrame) -> DataFrame:
+    """For each step (``_piece``) of a flood of late readings, digests of all that came before it.
+
+    Step 0 is what the window held at first. Steps are paired up in spans of 1, 2, 4 and so on, and
+    each gets the earlier span of every pair whose later span it is in. Those make up its past.
+    """
+    devices = broadcast_if_small(steps.select("device_id").distinct())
+    at_first = (
+        panes.join(devices, "device_id", "left_semi")
         .where("first_settled <= last_window")
         .select("*", each_window("first_settled"))
-        .groupBy(*_WINDOW)
-        .agg(sketches.merge_all("sketch").alias("sketch"), F.sum(on_time).alias("on_time_count"))
-        .withColumn("base_count", sketches.sketch_count("sketch"))
-    )
-    late = late.withColumnRenamed("last_window", "window")
-    steps = (
-        number_rows(late, _WINDOW, ["_time", "_number"], "turn")
-        .groupBy(*_WINDOW, F.floor(F.log("turn") / math.log(_STEP_GROWTH)).alias("step"))
-        .agg(
-            sketches.sketch_of("value").alias("sketch"),
-            F.min("turn").alias("first"),
-            F.max("turn").alias("last"),
+        .selectExpr(
+            "device_id",
+            "window AS last_window",
+            "if(first_on_time <= window, window, window + 1) AS first_on_time",
+            "0L AS _piece",
+            *DIGEST_COLUMNS,
         )
     )
-    so_far = Window.partitionBy(*_WINDOW).orderBy(F.asc_nulls_first("step"))
-
-    def of_base(name: str) -> Column:
-        return F.coalesce(F.first(name).over(so_far), F.lit(0)).alias(name)
-
-    estimate = sketches.sketch_quantile(sketches.merge_all("sketch").over(so_far), fraction)
-    estimates = steps.unionByName(bases, allowMissingColumns=True).select(
-        *_WINDOW,
-        "first",
-        "last",
-        estimate.alias("percentile95"),
-        of_base("on_time_count"),
-        of_base("base_count"),
-    )
-    return _each_turn(estimates).select(
-        *_WINDOW, (F.col("base_count") + F.col("turn")).alias("sample_count"), *_RESULTS[1:]
-    )
-
+    digests = at_first.union(steps.select(at_first.columns))
+    digests = merge(digests, [*_WINDOW, "first_on_time", "_piece"])
+    pair = [*_WINDOW, "level", "pair"]
+
+    def in_spans(rows: DataFrame, side: int) -> DataFrame:
+        return (
+            rows.withColumn("level", F.explode(F.lit(list(range(_STEP_BITS)))))
+            .where(F.getbit("_piece", "level") == side)
+            .withColumn("pair", F.expr("shiftright(_piece, level + 1)"))
+        )
 
-def _each_turn(steps: DataFrame) -> DataFrame:
-    """One row per ``turn`` from ``first`` to ``last``; a long step is shared out among tasks."""
-    first, last = (floor_div(F.col(name), _FIRINGS_PER_ROW) for name in ("first", "last"))
-    start = F.col("piece") * _FIRINGS_PER_ROW
-    turns = F.sequence(F.greatest("first", start), F.least("last", start + _FIRINGS_PER_ROW - 1))
-    return (
-        steps.withColumn("piece", F.explode(F.sequence(first, last)))
-        .repartition(steps.sparkSession.sparkContext.defaultParallelism, *_WINDOW, "piece")
-        .withColumn("turn", F.explode(turns))
-    )
+    later = in_spans(steps.select(*_WINDOW, "_piece").distinct(), 1)
+    earlier = in_spans(digests, 0).join(later, pair, "left_semi")
+    return merge(earlier, [*pair, "first_on_time"]).join(later, pair)

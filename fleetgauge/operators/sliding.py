@@ -5,8 +5,8 @@ Consecutive windows form a *block*. A sample is sent to the one or two blocks th
 in, and there all of a block's windows are answered in one sweep.
 
 No task has to hold an unbounded block. Where results must be exact, an oversized one is counted
-by ranges of values instead. Where they may be estimates, each crowded *pane* (the samples of a key
-within one slide) is reduced to a sketch before anything is shuffled.
+by ranges of values instead. Where they may be estimates, every *pane* (the samples of a key within
+one slide) is reduced to a digest of bounded size first.
 """
 
 from __future__ import annotations
@@ -16,21 +16,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions import sketches
 from fleetgauge.functions.numbers import floor_div, nearest_rank
 from fleetgauge.functions.windows import each_window, window_range
 from fleetgauge.operators.chunks import map_chunks
+from fleetgauge.operators.panes import DIGEST_COLUMNS, digest
 from fleetgauge.operators.selection import ranges_holding, values_at
-from fleetgauge.operators.skew import group_limit, in_ranges, split_hot
+from fleetgauge.operators.skew import in_ranges, split_hot
 from fleetgauge.operators.sweep import Measure, Sweep
 from fleetgauge.settings import Windows
 
-PANE_LIMIT = 2 * sketches.SKETCH_SIZE
-
 # With blocks this many window lengths long, a quarter of the samples go to two blocks.
 _WINDOW_LENGTHS_PER_BLOCK = 4
-# Standing in for a sketch with this many weighted values moves a rank by at most 0.2 %.
-_POINTS_PER_SKETCH = 512
 
 
 def as_samples(
@@ -54,17 +50,15 @@ def sliding_exact(samples: DataFrame, key: str, windows: Windows, *measures: Mea
 def sliding_estimates(
     samples: DataFrame, key: str, windows: Windows, *measures: Measure
 ) -> DataFrame:
-    """Like :func:`sliding_exact` but cheaper for hot keys, whose ranks may be off by 0.5 %."""
-    return sliding_condensed(condense(samples, key, _starts(measures)), key, windows, *measures)
+    """Like :func:`sliding_exact` but from one digest per pane, so ranks may be off by 0.2 %."""
+    panes = digest(samples, [key, *_starts(measures), "last_window"])
+    return sliding_digests(panes, key, windows, *measures)
 
 
-def sliding_condensed(
-    condensed: DataFrame, key: str, windows: Windows, *measures: Measure
-) -> DataFrame:
-    """:func:`sliding_estimates` for samples that have already been through :func:`condense`."""
-    starts = _starts(measures)
-    points = as_weighted(condensed).select(key, "value", "weight", *starts, "last_window")
-    return _by_sweeping(in_blocks(points, windows), key, windows, measures)
+def sliding_digests(panes: DataFrame, key: str, windows: Windows, *measures: Measure) -> DataFrame:
+    """:func:`sliding_estimates` for panes that are digests already."""
+    panes = panes.select(key, *DIGEST_COLUMNS, *_starts(measures), "last_window")
+    return _by_sweeping(in_blocks(panes, windows), key, windows, measures)
 
 
 def sliding_standings(
@@ -101,46 +95,6 @@ def sliding_standings(
     return split.apply(whole, in_pieces)
 
 
-def condense(samples: DataFrame, key: str, starts: Sequence[str]) -> DataFrame:
-    """Bound the size of every pane. Each row then holds either one ``value`` or a ``sketch``.
-
-    ``starts`` names the window columns to preserve. The result can be condensed again.
-    """
-    if "sketch" not in samples.columns:
-        samples = samples.withColumn("sketch", F.lit(None).cast("binary"))
-    columns = [key, *starts, "last_window"]
-    limit = min(PANE_LIMIT, group_limit(samples.sparkSession))
-    return split_hot(samples, [key, "last_window"], limit).apply(
-        lambda light: light.select(*columns, "value", "sketch"),
-        lambda hot: as_sketches(hot, columns).withColumn("value", F.lit(None)),
-    )
-
-
-def as_sketches(condensed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One ``sketch`` of all values and sketches that agree in ``columns``."""
-    sketch = sketches.merge_pair(sketches.sketch_of("value"), sketches.merge_all("sketch"))
-    return condensed.groupBy(*columns).agg(sketch.alias("sketch"))
-
-
-def as_weighted(condensed: DataFrame) -> DataFrame:
-    """Replace each sketch by evenly spaced values whose ``weight`` adds up to its count."""
-    columns = [name for name in condensed.columns if name not in ("value", "sketch")]
-    single = condensed.where("value IS NOT NULL").selectExpr(*columns, "value", "1L AS weight")
-
-    def weight_before(index: Column) -> Column:
-        return floor_div(index * F.col("count") + _POINTS_PER_SKETCH // 2, _POINTS_PER_SKETCH)
-
-    points, index = sketches.sketch_midpoints("sketch", _POINTS_PER_SKETCH), F.col("index")
-    return single.unionByName(
-        condensed.where("sketch IS NOT NULL")
-        .withColumn("count", sketches.sketch_count("sketch"))
-        .select(*columns, "count", F.posexplode(points).alias("index", "value"))
-        .withColumn("weight", weight_before(index + 1) - weight_before(index))
-        .where("weight > 0")
-        .drop("count", "index")
-    )
-
-
 def block_length(windows: Windows) -> int:
     """The number of windows in a block."""
     return _WINDOW_LENGTHS_PER_BLOCK * windows.overlap

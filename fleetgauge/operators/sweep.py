@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from fleetgauge.functions.numbers import Rank
+from fleetgauge.operators.panes import as_points
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,8 @@ class Sweep:
     """A chunk of samples, with the windows of its keys laid end to end on one integer axis.
 
     A sample counts only in the ``block_length`` windows of the ``_block`` that it was sent to. It
-    may have a ``weight``, and a ``_piece`` that keeps it apart from the block's other pieces.
+    may have a ``weight``, and a ``_piece`` that keeps it apart from the block's other pieces. A
+    chunk of digests is taken as the samples that they stand for.
     """
 
     def __init__(self, samples: pa.Table, key: str, block_length: int) -> None:
@@ -41,7 +43,9 @@ class Sweep:
             is_given = name in samples.column_names
             return samples[name].to_numpy() if is_given else np.full(len(samples), default)
 
-        self._samples, self._key = samples, key
+        if "values" in samples.column_names:
+            samples = as_points(samples)
+        self.samples, self._key = samples, key
         keys = samples[key].combine_chunks().dictionary_encode()
         lanes = optional("_piece", 0) * len(keys.dictionary) + keys.indices.to_numpy()
         first = samples["_block"].to_numpy() * block_length
@@ -56,7 +60,7 @@ class Sweep:
 
     def start(self, column: str) -> np.ndarray:
         """Where each sample enters the axis if it counts from the window in a column on."""
-        return np.clip(self._samples[column].to_numpy() + self._shift, self._floor, self.stop)
+        return np.clip(self.samples[column].to_numpy() + self._shift, self._floor, self.stop)
 
     def windows(self, first: np.ndarray, last: np.ndarray) -> dict[str, pa.Array]:
         """The key and the window range of stretches of the axis."""

@@ -23,11 +23,12 @@ from fleetgauge.settings import to_millis
 from fleetgauge.sources import files
 from fleetgauge.sources.tables import conform, empty_frame
 from fleetgauge.sources.topics import FolderTopic, Topic
-from fleetgauge.sources.workspace import Publisher, staged
+from fleetgauge.sources.workspace import Publisher, scratch_scope, staged
 
 START_POSITIONS = ("earliest", "latest")
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_EARLIER_KEPT = "earlier_kept"
 
 _log = logging.getLogger(__name__)
 
@@ -37,21 +38,27 @@ class Batch:
     """One micro-batch. A retry has the same ``label`` and starts from the same inherited state."""
 
     spark: SparkSession
+    number: int
     label: str
-    inherited_folder: str | None
+    state_folder: str
     kept_folder: str
 
-    def rows(self, name: str, schema: str) -> DataFrame:
-        """A table that the batch before has kept; empty for the first batch."""
-        if self.inherited_folder is None:
+    def rows(self, name: str, schema: str, batches: int = 1) -> DataFrame:
+        """A table as the batch before, or so many of them, kept it; empty for the first batch."""
+        numbers = range(max(self.number - batches, 0), self.number)
+        paths = [f"{self.state_folder}/batch={number}/{name}" for number in numbers]
+        if not paths:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(f"{self.inherited_folder}/{name}")
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def value(self, name: str, initial: Any) -> Any:
         """A small JSON value that the batch before has kept; ``initial`` for the first batch."""
-        if self.inherited_folder is None:
-            return initial
-        return json.loads(files.read_note(self.spark, f"{self.inherited_folder}/{name}.json"))
+        path = f"{self.state_folder}/batch={self.number - 1}/{name}.json"
+        return json.loads(files.read_note(self.spark, path)) if self.number else initial
+
+    def keep_earlier(self, batches: int) -> None:
+        """Keep the state of so many batches before this one, for the next to read as well."""
+        self.keep_value(_EARLIER_KEPT, batches)
 
     def keep_rows(self, name: str, schema: str, rows: DataFrame) -> None:
         conform(rows, schema).write.parquet(f"{self.kept_folder}/{name}")
@@ -137,10 +144,10 @@ class Consumer:
             if files.exists(self.spark, f"{parent}/batch={number}"):
                 return
             started = time.monotonic()
-            inherited = f"{parent}/batch={number - 1}" if number else None
-            with publisher.draft(f"batch={number}") as kept:
-                process(rows, Batch(self.spark, f"{number:010d}-{identity}", inherited, kept))
-            publisher.withdraw(f"{parent}/batch={number - 1}")
+            with publisher.draft(f"batch={number}") as kept, scratch_scope(self.spark):
+                process(rows, Batch(self.spark, number, f"{number:010d}-{identity}", parent, kept))
+            for path in obsolete_state(self.spark, self.checkpoint):
+                publisher.withdraw(path)
             _log.info("%s: batch %d took %.1f s", self.name, number, time.monotonic() - started)
 
         return handle
@@ -155,7 +162,11 @@ class Consumer:
 
 
 def obsolete_state(spark: SparkSession, checkpoint: str) -> list[str]:
-    """The state that earlier runs of a consumer left behind, for whoever reclaims the storage."""
+    """The state that a consumer no longer needs. That of earlier runs is left for its owner."""
     names = files.child_names(spark, f"{checkpoint}/state")
-    names.sort(key=lambda name: int(name.removeprefix("batch=")))
-    return [f"{checkpoint}/state/{name}" for name in names[:-1]]
+    numbers = sorted(int(name.removeprefix("batch=")) for name in names)
+    if not numbers:
+        return []
+    note = f"{checkpoint}/state/batch={numbers[-1]}/{_EARLIER_KEPT}.json"
+    oldest = numbers[-1] - (int(files.read_note(spark, note)) if files.exists(spark, note) else 0)
+    return [f"{checkpoint}/state/batch={number}" for number in numbers if number < oldest]

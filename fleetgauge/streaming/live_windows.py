@@ -1,7 +1,7 @@
-"""The state that all sliding-window jobs share: the samples of the windows not yet expired.
+"""The state that all sliding-window jobs share: digests of the panes of unexpired windows.
 
-State is kept per pane, not per window, so an event is stored once instead of thirty times. A pane
-holds plain values while they are few and sketches from then on, which bounds its size.
+State is kept per pane, not per window, so an event is stored once instead of thirty times. A batch
+stores the digests of its own events and leaves the earlier ones as they are, until they expire.
 """
 
 from __future__ import annotations
@@ -16,55 +16,66 @@ from fleetgauge.functions.numbers import nearest_rank
 from fleetgauge.functions.windows import window_bounds
 from fleetgauge.operators.event_clock import judge_lateness, revisions_caused, run_clock
 from fleetgauge.operators.firings import firings
-from fleetgauge.operators.sliding import condense, sliding_condensed
+from fleetgauge.operators.panes import digest, merge
+from fleetgauge.operators.sliding import sliding_digests
 from fleetgauge.operators.sweep import Measure
 from fleetgauge.settings import JobSettings
 from fleetgauge.streaming.consumer import Batch
 
-# ``first_settled`` leaves out the windows that a sample revises in the current batch.
-_STARTS = ("first_live", "first_on_time", "first_settled")
+# Beyond the panes of this many batches, all are merged, so that a stalled clock piles nothing up.
+MAX_BATCHES_KEPT = 64
+
+_PANE = ("device_id", "first_live", "first_on_time", "last_window")
 _PANES = (
     "device_id string, first_live bigint, first_on_time bigint, last_window bigint, "
-    "value double, sketch binary"
+    "values array<double>, weights array<bigint>"
 )
 
 _log = logging.getLogger(__name__)
 
 
 class LiveWindows:
-    """One micro-batch of valid events, judged for lateness and added to the inherited samples."""
+    """One micro-batch of valid events, judged for lateness and added to the inherited panes.
+
+    As a context manager it holds the batch's digests in memory, so that they are computed once.
+    """
 
     def __init__(
         self, events: DataFrame, arrival: tuple[str, str], batch: Batch, settings: JobSettings
     ) -> None:
         self._arrival, self._batch, self._settings = arrival, batch, settings
         self._shape = {"size_ms": settings.windows.size_ms, "slide_ms": settings.windows.slide_ms}
-        progress = batch.value("progress", {"clock_ms": 0, "windows": self._shape})
+        progress = batch.value("progress", {"clocks_ms": [], "windows": self._shape})
         if progress["windows"] != self._shape:
             raise ValueError(f"this checkpoint holds windows of {progress['windows']}")
 
-        clocked = run_clock(events, arrival, settings.tick_ms, progress["clock_ms"])
-        self._start_ms, self.clock_ms = progress["clock_ms"], clocked.final_ms
+        # Where the clock stood after each of the batches whose panes are kept.
+        self._earlier_ms = progress["clocks_ms"]
+        self._start_ms = max(self._earlier_ms, default=0)
+        clocked = run_clock(events, arrival, settings.tick_ms, self._start_ms)
+        self.clock_ms = clocked.final_ms
         self.arrivals = judge_lateness(clocked.events, settings)
+        self._fresh = digest(self.arrivals.where("NOT too_late"), _PANE)
+        self._inherited = batch.rows("panes", _PANES, len(self._earlier_ms))
 
-        inherited = batch.rows("panes", _PANES).withColumn("first_settled", F.col("first_live"))
-        fresh = self.arrivals.withColumns(
-            {"first_settled": F.col("first_on_time"), "sketch": F.lit(None)}
-        )
-        samples = fresh.select(inherited.columns).unionByName(inherited)
-        self._samples = condense(samples, "device_id", _STARTS)
+    def __enter__(self) -> LiveWindows:
+        self._fresh.persist()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._fresh.unpersist()
 
     def fired_or_revised(self) -> DataFrame:
         """The current result of each window that became due, or accepted a late event."""
         settled = Measure("settled_count", since="first_settled")
-        results = self._results(self._due_samples(), settled)
+        results = self._results(self._due_panes(), settled)
         return results.where(self._is_newly_due() | (F.col("sample_count") > F.col(settled.count)))
 
     def firings(self) -> DataFrame:
         """Like :meth:`fired_or_revised`, but with a numbered row for every single late event."""
         late = revisions_caused(self.arrivals)
         return (
-            firings(self._due_samples(), late, self._arrival, self._settings)
+            firings(self._due_panes(), late, self._arrival, self._settings)
             .where(self._is_newly_due() | F.col("is_late"))
             .select("*", *window_bounds(self._settings.windows))
         )
@@ -72,33 +83,43 @@ class LiveWindows:
     def still_open(self) -> DataFrame:
         """The provisional result of each window that is not yet due."""
         first = self._settings.first_pending(self.clock_ms)
-        return self._results(self._samples_from(first)).where(F.col("window") >= first)
+        return self._results(self._panes_from(first)).where(F.col("window") >= first)
 
     def hand_on(self) -> None:
-        """Store the clock and the panes that still have a live window, for the next batch."""
+        """Store the clock, and those of the batch's panes that still have a live window."""
         first = self._settings.first_live(self.clock_ms)
-        self._batch.keep_rows("panes", _PANES, self._samples_from(first))
-        self._batch.keep_value("progress", {"clock_ms": self.clock_ms, "windows": self._shape})
+        # No pane of a batch lies ahead of the clock at its end.
+        kept = [ms for ms in self._earlier_ms if ms // self._settings.windows.slide_ms >= first]
+        panes = self._fresh.where(F.col("last_window") >= first)
+        if len(kept) >= MAX_BATCHES_KEPT:
+            kept, panes = [], merge(self._panes_from(first), _PANE)
+        self._batch.keep_rows("panes", _PANES, panes)
+        self._batch.keep_earlier(len(kept))
+        progress = {"clocks_ms": [*kept, self.clock_ms], "windows": self._shape}
+        self._batch.keep_value("progress", progress)
         _log.info("the event clock is at %s", datetime.fromtimestamp(self.clock_ms / 1000, UTC))
 
     def _is_newly_due(self) -> Column:
         before, after = map(self._settings.first_pending, (self._start_ms, self.clock_ms))
         return F.col("window").between(before, after - 1)
 
-    def _samples_from(self, window: int) -> DataFrame:
-        return self._samples.where(F.col("last_window") >= window)
+    def _panes_from(self, window: int) -> DataFrame:
+        """``first_settled`` leaves out the windows that a pane revises in the current batch."""
+        fresh = self._fresh.withColumn("first_settled", F.col("first_on_time"))
+        inherited = self._inherited.withColumn("first_settled", F.col("first_live"))
+        return fresh.unionByName(inherited).where(F.col("last_window") >= window)
 
-    def _due_samples(self) -> DataFrame:
-        """All samples of the windows that were due and live at some point of the batch."""
+    def _due_panes(self) -> DataFrame:
+        """All panes of the windows that were due and live at some point of the batch."""
         last_due = self._settings.first_pending(self.clock_ms) - 1
         return (
-            self._samples_from(self._settings.first_live(self._start_ms))
+            self._panes_from(self._settings.first_live(self._start_ms))
             .where(F.col("last_window") < last_due + self._settings.windows.overlap)
             .withColumn("last_window", F.least("last_window", F.lit(last_due)))
         )
 
-    def _results(self, samples: DataFrame, *others: Measure) -> DataFrame:
+    def _results(self, panes: DataFrame, *others: Measure) -> DataFrame:
         windows, rank = self._settings.windows, nearest_rank(self._settings.fraction)
         measure = Measure("sample_count", {"percentile95": rank}, "first_live")
-        found = sliding_condensed(samples, "device_id", windows, measure, *others)
+        found = sliding_digests(panes, "device_id", windows, measure, *others)
         return found.select("*", *window_bounds(windows))

@@ -1,4 +1,4 @@
-"""Other ways to publish the sliding percentiles: provisional, final, or as a full changelog."""
+"""Other ways to publish the sliding percentiles: provisional, final, fleet-wide or every firing."""
 
 from __future__ import annotations
 
@@ -8,23 +8,24 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions.validity import is_valid_event
-from fleetgauge.schemas import METRIC_KEY, READING_ORDER
+from fleetgauge.schemas import EVENT_COLUMNS, METRIC_KEY, READING_ORDER
 from fleetgauge.settings import JobSettings, Lateness
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.serving_tables import DAILY
 from fleetgauge.sources.tables import BatchLog, KeyedTable
-from fleetgauge.sources.workspace import new_folder, run_together
+from fleetgauge.sources.workspace import cached, new_folder, run_together
 from fleetgauge.streaming.consumer import Batch, Consumer
 from fleetgauge.streaming.live_windows import LiveWindows
 from fleetgauge.streaming.replay import replay
 
-WINDOW_RESULTS = (
-    "device_id string, window_start timestamp, window_end timestamp, "
-    "sample_count bigint, percentile95 double"
+FLEET_RESULTS = (
+    "window_start timestamp, window_end timestamp, sample_count bigint, percentile95 double"
 )
+WINDOW_RESULTS = f"device_id string, {FLEET_RESULTS}"
 FIRINGS = (
     "device_id string, window_end timestamp, revision int, sample_count bigint, percentile95 double"
 )
@@ -36,14 +37,21 @@ def preview_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_final_windows(
-    consumer: Consumer, output: BatchLog, settings: JobSettings = JobSettings()
+    consumer: Consumer,
+    output: BatchLog,
+    settings: JobSettings = JobSettings(),
+    pooled: bool = False,
 ) -> StreamingQuery:
-    """Append each window of a reading stream once, when it expires and can no longer change."""
+    """Append each window of a reading stream once, when it expires and can no longer change.
+
+    If ``pooled``, a window holds the readings of all devices together.
+    """
     whole_wait = settings.lateness.out_of_order + settings.lateness.allowed
     return _start(
         consumer,
         replace(settings, lateness=Lateness(whole_wait, allowed=timedelta(0))),
         lambda live, batch: output.append(live.fired_or_revised(), batch.label),
+        pooled,
     )
 
 
@@ -75,6 +83,14 @@ def stream_final_p95(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.read()
 
 
+def stream_fleet_p95(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the archive and return the fleet-wide p95 as a live dashboard would have shown it."""
+    output = BatchLog(spark, new_folder(spark, "fleet-p95"), FLEET_RESULTS)
+    job = partial(start_final_windows, output=output, pooled=True)
+    replay(Dataset(spark, data_dir).readings(), "received_at", job)
+    return output.read()
+
+
 def stream_open_windows_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive into a preview table and return the windows still open at its end."""
     preview = preview_table(spark, new_folder(spark, "preview"))
@@ -92,10 +108,17 @@ def stream_window_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _start(
-    consumer: Consumer, settings: JobSettings, publish: Callable[[LiveWindows, Batch], None]
+    consumer: Consumer,
+    settings: JobSettings,
+    publish: Callable[[LiveWindows, Batch], None],
+    pooled: bool = False,
 ) -> StreamingQuery:
+    def usable(stream: DataFrame) -> DataFrame:
+        readings = stream.where(is_valid_event()).select(*READING_ORDER, *EVENT_COLUMNS)
+        return readings.withColumn("device_id", F.lit("")) if pooled else readings
+
     def process(readings: DataFrame, batch: Batch) -> None:
-        live = LiveWindows(readings, READING_ORDER, batch, settings)
-        run_together(batch.spark, partial(publish, live, batch), live.hand_on)
+        with cached(readings), LiveWindows(readings, READING_ORDER, batch, settings) as live:
+            run_together(batch.spark, partial(publish, live, batch), live.hand_on)
 
-    return consumer.run(process, lambda stream: stream.where(is_valid_event()))
+    return consumer.run(process, usable)

@@ -15,10 +15,9 @@ from hypothesis import strategies as st
 
 from fleetgauge import JobSettings, Lateness, Windows
 from fleetgauge.functions.numbers import nearest_rank
+from fleetgauge.operators import panes
 from fleetgauge.operators.sliding import (
-    PANE_LIMIT,
     as_samples,
-    condense,
     sliding_estimates,
     sliding_exact,
     sliding_standings,
@@ -32,6 +31,7 @@ from fleetgauge.plans.percentiles.windowed import (
 from tests.support import at, frame, percentile, rows_of
 
 EVENTS = "device_id string, event_ms bigint, cpu_usage double"
+OPERATORS = (sliding_estimates, sliding_exact)
 FRACTIONS = {"lowest": 0, "median": 0.5, "p95": 0.95, "highest": 1}
 MEASURE = Measure("n", {name: nearest_rank(fraction) for name, fraction in FRACTIONS.items()})
 
@@ -87,7 +87,7 @@ def test_sweep_agrees_with_sorting(samples):
     )
 
 
-@pytest.mark.parametrize("operator", [sliding_exact, sliding_estimates])
+@pytest.mark.parametrize("operator", OPERATORS)
 @pytest.mark.parametrize("shape", [(60, 10), (50, 50), (70, 30)])
 def test_sliding_tumbling_and_uneven_windows(spark, any_group_size, operator, shape):
     events, windows = random_events(), windows_of(*shape)
@@ -114,21 +114,38 @@ def test_standings_count_values_below_and_up_to(spark, any_group_size):
     ]
 
 
-def test_a_flooding_device_is_sketched_within_half_a_percent(spark, tmp_path):
+def test_a_flooding_device_is_digested_within_a_tenth_of_a_percent(spark, tmp_path):
     random, windows = np.random.default_rng(4), windows_of(3000, 1000)
-    times = random.integers(0, 6000, 100 * PANE_LIMIT)
+    times = random.integers(0, 6000, 100 * panes.CELLS)
     usage = random.lognormal(times / 2000)
     table = pa.table({"device_id": ["hot"] * len(times), "event_ms": times, "cpu_usage": usage})
     pq.write_table(table, tmp_path / "events.parquet")
     events = spark.read.parquet(str(tmp_path)).repartition(4)
 
-    assert condense(as_samples(events, windows), "device_id", ["first_window"]).count() == 6
+    digests = panes.digest(as_samples(events, windows), ["device_id", "last_window"]).collect()
+    assert [len(row["values"]) <= panes.CELLS + 2 for row in digests] == [True] * 6
     found = estimated_percentiles(events, [0.5, 0.95, 0.999], windows).orderBy("window_end")
     for window, row in zip(range(-2, 6), found.collect(), strict=True):
         values = usage[(times >= 1000 * window) & (times < 1000 * window + 3000)]
         assert row.sample_count == len(values)
         shares = [np.mean(values <= row[name]) for name in ("p50", "p95", "p99_9")]
-        assert shares == pytest.approx([0.5, 0.95, 0.999], abs=0.005)
+        assert shares == pytest.approx([0.5, 0.95, 0.999], abs=0.001)
+
+
+def test_a_flooded_pane_keeps_both_tails(spark):
+    usage = [0.0] + [10.0] * 199_989 + [100.0] * 10
+    events = frame(spark, [("hot", 1, value) for value in usage], EVENTS).repartition(4)
+    found = estimated_percentiles(events, [0, 0.5, 0.99999, 1], windows_of(10, 10))
+    assert [row[3:] for row in rows_of(found)] == [(len(usage), 0.0, 10.0, 100.0, 100.0)]
+
+
+def test_digests_that_a_task_hands_on_early_lose_nothing(spark, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr(panes, "_BUFFERED_POINTS", 20)
+    windows = windows_of(60, 10)
+    samples = as_samples(frame(spark, random_events(), EVENTS), windows)
+    estimated, exact = (f(samples, "device_id", windows, MEASURE) for f in OPERATORS)
+    assert rows_of(estimated) == rows_of(exact)
 
 
 def test_a_report_takes_any_columns(spark):
