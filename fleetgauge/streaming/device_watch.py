@@ -80,7 +80,10 @@ def start_silence_watch(
 
 
 def start_heavy_device_watch(consumer: Consumer, days: KeyedTable) -> StreamingQuery:
-    """List each UTC day's heaviest senders. A day's state is one frequent-items sketch."""
+    """List each UTC day's heaviest senders. A day's state is one frequent-items sketch.
+
+    No day is ever closed, so rows count however long after their day they are delivered.
+    """
     most_frequent = F.call_function(
         "approx_top_k",
         F.col("device_id"),
@@ -92,7 +95,6 @@ def start_heavy_device_watch(consumer: Consumer, days: KeyedTable) -> StreamingQ
     def per_day(readings: DataFrame) -> DataFrame:
         return (
             _signs_of_life(readings)
-            .withWatermark("received_at", "1 day")
             .groupBy(F.window("received_at", "24 hours"))
             .agg(F.count("*").alias("day_total"), most_frequent.alias("top"))
             .select(F.col("window.start").alias("day"), "day_total", is_heavy.alias("devices"))
