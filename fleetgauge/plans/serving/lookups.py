@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,8 +13,11 @@ from fleetgauge.functions.times import MINUTE_MS, period_number
 from fleetgauge.operators.ranking import newest_window_end
 from fleetgauge.operators.scans import number_rows
 from fleetgauge.operators.series import end_minute
+from fleetgauge.operators.skew import broadcast_if_small
 from fleetgauge.schemas import METRIC_COLUMNS, METRIC_FIELDS
 from fleetgauge.sources.dataset import Dataset
+from fleetgauge.sources.tables import Table
+from fleetgauge.sources.workspace import write_table
 
 EXAMPLE_DEVICE = "device-7"
 EXAMPLE_WINDOW_END = datetime(2025, 3, 10, 1, 45, tzinfo=UTC)
@@ -30,6 +34,27 @@ def newest_per_device(metrics: DataFrame) -> DataFrame:
     return metrics.groupBy("device_id").agg(*newest).select(*METRIC_COLUMNS)
 
 
+def look_up_device(table: Table, device_id: str) -> DataFrame:
+    """:func:`newest_of_device`, reading no further back than the device was last heard from."""
+    *newer, oldest = table.newest_first()
+    for read in newer:
+        if not (found := newest_of_device(read(), device_id)).isEmpty():
+            return found.select(*METRIC_COLUMNS)
+    return newest_of_device(oldest(), device_id).select(*METRIC_COLUMNS)
+
+
+def look_up_devices(table: Table, devices: DataFrame) -> DataFrame:
+    """:func:`look_up_device` for each distinct ``device_id`` at once."""
+    found = []
+    for read in table.newest_first():
+        rows = read().join(broadcast_if_small(devices), "device_id")
+        found.append(write_table(newest_per_device(rows)))
+        devices = devices.join(found[-1], "device_id", "left_anti")
+        if devices.isEmpty():
+            break
+    return reduce(DataFrame.union, found)
+
+
 def history_of_device(metrics: DataFrame, device_id: str) -> DataFrame:
     """A device's windows numbered from the newest, with the change since the minute before."""
     newest_first = Window.partitionBy("device_id").orderBy(F.desc("window_end"))
@@ -60,7 +85,7 @@ def device_latest_lookup(
     spark: SparkSession, data_dir: str, device_id: str = EXAMPLE_DEVICE
 ) -> DataFrame:
     """The newest stored result of one device."""
-    return newest_of_device(Dataset(spark, data_dir).by_device(), device_id)
+    return look_up_device(Dataset(spark, data_dir).device_table(), device_id)
 
 
 def latest_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +106,10 @@ def metrics_at_window_end(
     spark: SparkSession, data_dir: str, window_end: datetime = EXAMPLE_WINDOW_END
 ) -> DataFrame:
     """The stored results of the whole fleet for one window."""
-    return rows_of_window(Dataset(spark, data_dir).by_window(), window_end)
+    metrics = Dataset(spark, data_dir).window_table().read_around(window_end)
+    return rows_of_window(metrics, window_end)
 
 
 def latest_window_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the stored results have advanced."""
-    return newest_window(Dataset(spark, data_dir).by_window(newest_suffices=True))
+    return newest_window(Dataset(spark, data_dir).window_table().read_newest())

@@ -69,7 +69,7 @@ def time_on_list(metrics: DataFrame, n: int = TOP_SIZE) -> DataFrame:
 
 def top_devices_latest_window(spark: SparkSession, data_dir: str, n: int = TOP_SIZE) -> DataFrame:
     """The devices with the highest stored p95 right now."""
-    return top_of_newest_window(Dataset(spark, data_dir).by_window(newest_suffices=True), n)
+    return top_of_newest_window(Dataset(spark, data_dir).window_table().read_newest(), n)
 
 
 def top_devices_per_window(

@@ -10,11 +10,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.sources.tables import conform
+from fleetgauge.sources.tables import Table, conform
 
 
 @dataclass(frozen=True)
-class CassandraTable:
+class CassandraTable(Table):
     """The table ``catalog.keyspace.name``, partitioned by the first key column.
 
     Within a partition, rows descend by the second. Every insert is an upsert by that key.
@@ -47,3 +47,5 @@ class CassandraTable:
         writer = conform(changes, self.schema).write.format(self.provider).partitionBy(self.key[0])
         writer = writer.option("spark.cassandra.output.ignoreNulls", True)
         writer.saveAsTable(self.name, mode="append")
+
+    upsert_in_bulk = upsert

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge import schemas
 from fleetgauge.functions.validity import is_valid_event
 from fleetgauge.sources.serving_tables import ServingTables
-from fleetgauge.sources.tables import KeyedTable
+from fleetgauge.sources.tables import ExportedTable, KeyedTable, Table
 from fleetgauge.sources.workspace import run_together
 
 
@@ -43,16 +43,21 @@ class Dataset:
         """Events that were set aside as too late, delivered at least once."""
         return self.table("late_messages", schemas.DEAD_LETTERS)
 
-    def by_device(self) -> DataFrame:
+    def device_table(self) -> Table:
         """The stored results, in the copy that is keyed by device."""
-        return self._results(ServingTables.at(self.spark, self.folder).by_device)
+        return self._or_export(ServingTables.at(self.spark, self.folder).by_device)
+
+    def window_table(self) -> Table:
+        """The stored results, in the copy that is keyed by window."""
+        return self._or_export(ServingTables.at(self.spark, self.folder).by_window)
 
-    def by_window(self, newest_suffices: bool = False) -> DataFrame:
-        """The stored results, in the copy that is keyed by window.
+    def by_device(self) -> DataFrame:
+        """All rows of the :meth:`device_table`."""
+        return self.device_table().read().select(*schemas.METRIC_COLUMNS)
 
-        With ``newest_suffices``, folders that cannot hold the newest window are left out.
-        """
-        return self._results(ServingTables.at(self.spark, self.folder).by_window, newest_suffices)
+    def by_window(self) -> DataFrame:
+        """All rows of the :meth:`window_table`."""
+        return self.window_table().read().select(*schemas.METRIC_COLUMNS)
 
     def writes(self) -> DataFrame:
         """The log of upserts that are still to be applied to the stored results."""
@@ -72,9 +77,5 @@ class Dataset:
         )
         return tables
 
-    def _results(self, table: KeyedTable, newest_suffices: bool = False) -> DataFrame:
-        if table.exists():
-            rows = table.read_newest() if newest_suffices else table.read()
-        else:
-            rows = self.spark.read.schema(schemas.METRICS).parquet(table.path)
-        return rows.select(*schemas.METRIC_COLUMNS)
+    def _or_export(self, table: KeyedTable) -> Table:
+        return table if table.exists() else ExportedTable(self.spark, table.path, schemas.METRICS)

@@ -71,7 +71,11 @@ class ServingTables:
         )
 
     def publish(self, results: DataFrame) -> None:
-        """Compute results once, stamp them with the processing time, and upsert them."""
+        """Compute results once, stamp them with the processing time, and upsert them in bulk."""
         stamped = results.withColumn("last_updated", F.current_timestamp())
         with staged(conform(stamped, SCHEMA)) as changes:
-            self.upsert(changes)
+            run_together(
+                changes.sparkSession,
+                lambda: self.by_device.upsert_in_bulk(changes),
+                lambda: self.by_window.upsert_in_bulk(changes),
+            )

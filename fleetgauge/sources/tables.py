@@ -6,9 +6,12 @@ and a query that is already running keeps seeing the state in which it started.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ from pyspark.sql.types import StructType
 from fleetgauge.functions.rows import last_non_null
 from fleetgauge.functions.times import utc_date, utc_hour_of_day
 from fleetgauge.sources import files
-from fleetgauge.sources.versions import CHANGES, COMPACTED, WHOLE, Versions
+from fleetgauge.sources.versions import CHANGES, COMPACTED, TRIMMED, WHOLE, Versions
 from fleetgauge.sources.workspace import Publisher
 
 COMPACT_FROM_VERSIONS = 16
@@ -35,15 +38,21 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Folders:
-    """How a table is split into folders: a partition column derived from the table's key."""
+    """How a table is split into folders: a partition column derived from a ``time`` in its key."""
 
     name: str
     data_type: str
     value: Callable[[], Column]
+    time: str | None = None
+    time_format: str = ""
+
+    @classmethod
+    def single(cls) -> Folders:
+        return cls("folder", "int", lambda: F.lit(0))
 
     @classmethod
     def by_date(cls, name: str, time: str) -> Folders:
-        return cls(name, "date", lambda: utc_date(F.unix_millis(time)))
+        return cls(name, "date", lambda: utc_date(F.unix_millis(time)), time, "%Y-%m-%d")
 
     @classmethod
     def by_hour(cls, name: str, time: str) -> Folders:
@@ -52,10 +61,46 @@ class Folders:
             hour = F.lpad(utc_hour_of_day(epoch_ms).cast("string"), 2, "0")
             return F.concat_ws("T", utc_date(epoch_ms).cast("string"), hour)
 
-        return cls(name, "string", value)
+        return cls(name, "string", value, time, "%Y-%m-%dT%H")
+
+    def holding(self, instant: datetime) -> str:
+        """The name of the folder that an instant falls in."""
+        return f"{self.name}={instant.astimezone(UTC):{self.time_format}}"
+
+
+class Table(ABC):
+    """What lookups need of a store. One that is split by time can leave most of its rows out."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """All rows."""
+
+    def read_around(self, instant: datetime) -> DataFrame:
+        """At least the rows of an instant."""
+        return self.read()
+
+    def newest_first(self) -> list[Callable[[], DataFrame]]:
+        """Readers of ever older spans of time, which together give all rows."""
+        return [self.read]
 
+    def read_newest(self) -> DataFrame:
+        """At least the rows of the newest instant."""
+        return self.newest_first()[0]()
+
+
+@dataclass(frozen=True)
+class ExportedTable(Table):
+    """Plain Parquet that some other program wrote."""
+
+    spark: SparkSession
+    path: str
+    schema: str
 
-class KeyedTable:
+    def read(self) -> DataFrame:
+        return conform(self.spark.read.schema(self.schema).parquet(self.path), self.schema)
+
+
+class KeyedTable(Table):
     """A table with one row per key, its files in key order so that readers can skip most of them.
 
     An upsert costs as much as its own rows: they are added as a new version, and reading takes
@@ -87,46 +132,70 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """All rows, with the folder column last. Filters on the key reach the files."""
-        versions = self.versions()
-        rows, layered = self._scan(versions.settled()).drop("version"), versions.layered()
-        return rows.unionByName(self._fold(self._scan(layered))) if layered else rows
+        return self._read(self.versions().layers().values())
+
+    def read_around(self, instant: datetime) -> DataFrame:
+        """The rows of the day or hour that an instant falls in. No other file is opened."""
+        return self._read([self.versions().layers().get(self.folders.holding(instant), [])])
+
+    def read_before(self, instant: datetime) -> DataFrame:
+        """The rows before an instant. No later day or hour is opened."""
+        layers, last = self.versions().layers(), self.folders.holding(instant)
+        rows = self._read(paths for folder, paths in layers.items() if folder <= last)
+        return rows.where(F.col(self.folders.time) < F.lit(instant))
 
     def read_near(self, keys: DataFrame) -> DataFrame:
         """The rows of those days or hours that the given keys fall in."""
         touched = keys.select(self.folders.value()).distinct().collect()
         return self.read().where(F.col(self.folders.name).isin([row[0] for row in touched]))
 
-    def read_newest(self) -> DataFrame:
-        """The rows of the last day or hour. No older file is opened."""
-        newest = max(self.versions().layers(), default="").partition("=")[2]
-        folder = F.lit(newest).try_cast(self.folders.data_type)
-        return self.read().where(F.col(self.folders.name) >= folder)
+    def newest_first(self) -> list[Callable[[], DataFrame]]:
+        """Readers of the last day or hour, of the two before it, of the next four, and so on."""
+        layers = [paths for _, paths in sorted(self.versions().layers().items(), reverse=True)]
+        sizes = [2**n for n in range(max(len(layers), 1).bit_length())]
+        return [partial(self._read, layers[size - 1 : 2 * size - 1]) for size in sizes]
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
         self._rewrite(self._spread(self._in_folders(rows)), WHOLE, self._next_version())
 
-    def retain(self, condition: Column) -> None:
-        """Drop the rows that fail a condition. Fails if another job writes in the meantime."""
-        version = self._next_version()
-        self._rewrite(self._spread(self.read().where(condition)), WHOLE, version)
+    def drop_before(self, instant: datetime, version: str) -> None:
+        """Drop the rows before an instant, rewriting only the day or hour that it falls in.
+
+        ``version`` is the next one as the caller saw it. If another job has taken it, this fails.
+        """
+        rest = self.read_around(instant).where(F.col(self.folders.time) >= F.lit(instant))
+        self._rewrite(self._spread(rest), TRIMMED, version, self.folders.holding(instant))
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or overwrite rows, one per key. A null or absent field keeps its stored value."""
-        with self._publisher.draft(self._next_version) as draft:
-            self._write(self._in_folders(changes), f"{draft}/{CHANGES}")
-        if any(len(paths) >= COMPACT_FROM_VERSIONS for paths in self.versions().layers().values()):
-            # If another job writes in the meantime, a later upsert tries again.
-            with suppress(FileExistsError):
-                self.compact()
+        self._add(self._in_folders(changes))
 
-    def compact(self) -> None:
+    def upsert_in_bulk(self, changes: DataFrame) -> None:
+        """:meth:`upsert` with a shuffle, after which the files hold separate ranges of keys."""
+        self._add(self._spread(self._in_folders(changes)))
+
+    def compact(self, min_versions: int = 1) -> None:
         """Rewrite upserted folders, so that reading needs no shuffle and files don't overlap."""
         versions = self.versions()
-        if versions.changed():
-            rows = self._fold(self._spread(self._scan(versions.changed())))
+        if paths := versions.changed(min_versions):
+            rows = self._fold(self._spread(self._scan(paths)))
             self._rewrite(rows, COMPACTED, versions.next_name)
 
+    def _add(self, changes: DataFrame) -> None:
+        with self._publisher.draft(self._next_version) as draft:
+            self._write(changes, f"{draft}/{CHANGES}")
+        # If another job writes in the meantime, a later upsert tries again.
+        with suppress(FileExistsError):
+            self.compact(COMPACT_FROM_VERSIONS)
+
+    def _read(self, layers: Iterable[list[str]]) -> DataFrame:
+        settled, layered = [], []
+        for paths in layers:
+            (settled if len(paths) == 1 else layered).extend(paths)
+        rows = self._scan(settled).drop("version")
+        return rows.unionByName(self._fold(self._scan(layered))) if layered else rows
+
     def _next_version(self) -> str:
         versions = self.versions()
         if not versions.paths and files.child_names(self.spark, self.path):
@@ -158,11 +227,15 @@ class KeyedTable:
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.sortWithinPartitions(*self._order()).write.partitionBy(self.folders.name).parquet(path)
 
-    def _rewrite(self, rows: DataFrame, kind: str, version: str) -> None:
-        """What this rewrite supersedes stays until the next one, for queries still reading it."""
+    def _rewrite(self, rows: DataFrame, kind: str, version: str, folder: str = "") -> None:
+        """What this rewrite supersedes stays until the next one, for queries still reading it.
+
+        ``folder`` is made even if no row falls in it.
+        """
         superseded_earlier = self.versions().obsolete()
         with self._publisher.draft(version) as draft:
             self._write(rows, f"{draft}/{kind}")
+            files.make_folder(self.spark, f"{draft}/{kind}/{folder}")
         for path in superseded_earlier:
             self._publisher.withdraw(path)
 
@@ -177,10 +250,12 @@ class BatchLog:
     format: str = "parquet"
     folders: Sequence[str] = ()
 
+    def holds(self, batch_label: str) -> bool:
+        return files.exists(self.spark, f"{self.path}/batch={batch_label}")
+
     def append(self, rows: DataFrame, batch_label: str) -> None:
-        name = f"batch={batch_label}"
-        if not files.exists(self.spark, f"{self.path}/{name}"):
-            with Publisher(self.spark, self.path).draft(name) as draft:
+        if not self.holds(batch_label):
+            with Publisher(self.spark, self.path).draft(f"batch={batch_label}") as draft:
                 conform(rows, self.schema).write.partitionBy(*self.folders).save(draft, self.format)
 
     def read(self, batch_label: str | None = None) -> DataFrame:

@@ -10,6 +10,8 @@ from fleetgauge.sources import files
 
 # What a version holds: the whole table, the whole of some folders, or changed rows.
 WHOLE, COMPACTED, CHANGES = "kind=whole", "kind=compacted", "kind=changes"
+# Or the rest of the oldest folder that is still wanted, which drops all folders before it.
+TRIMMED = "kind=trimmed"
 
 
 @dataclass(frozen=True)
@@ -18,6 +20,9 @@ class _Version:
     kind: str
     folders: list[str]
 
+    def path_of(self, folder: str) -> str:
+        return f"{self.path}/{self.kind}/{folder}"
+
 
 class Versions:
     """One listing of a table's folder."""
@@ -39,28 +44,30 @@ class Versions:
         """For each day or hour, the paths that together make up its content, oldest first."""
         layers: dict[str, list[str]] = {}
         for version in self._since_whole:
+            if version.kind == TRIMMED:
+                layers = {name: layers[name] for name in layers if name > version.folders[0]}
             for folder in version.folders:
                 below = layers.get(folder, []) if version.kind == CHANGES else []
-                layers[folder] = [*below, f"{version.path}/{version.kind}/{folder}"]
+                layers[folder] = [*below, version.path_of(folder)]
         return layers
 
-    def settled(self) -> list[str]:
-        """The paths that hold all there is of their day or hour."""
-        return [paths[0] for paths in self.layers().values() if len(paths) == 1]
-
-    def layered(self) -> list[str]:
-        """The paths whose rows must be merged with those of others."""
-        return [path for paths in self.layers().values() if len(paths) > 1 for path in paths]
-
-    def changed(self) -> list[str]:
-        """All paths of the days or hours that have had an upsert since they were last rewritten."""
+    def changed(self, min_versions: int = 1) -> list[str]:
+        """All paths of the days or hours that have a pending upsert and at least so many paths."""
         upserted = (paths for paths in self.layers().values() if f"/{CHANGES}/" in paths[-1])
-        return [path for paths in upserted for path in paths]
+        return [path for paths in upserted if len(paths) >= min_versions for path in paths]
 
     def obsolete(self) -> list[str]:
-        """The versions that no new query will read."""
-        in_use = {path.rsplit("/", 2)[0] for path in (*self.settled(), *self.layered())}
+        """The versions, and the folders within the other versions, that no new query will read."""
+        needed = {path for paths in self.layers().values() for path in paths}
+        furthest = ""
+        for version in reversed(self._since_whole):
+            if version.kind == TRIMMED and version.folders[0] > furthest:
+                furthest = version.folders[0]
+                needed.add(version.path_of(furthest))
+        in_use = {path.rsplit("/", 2)[0] for path in needed}
         # Even when empty, these two cancel older rows and keep numbers from being used again.
         in_use.update(version.path for version in self._since_whole if version.kind == WHOLE)
         in_use.update(self.paths[-1:])
-        return [path for path in self.paths if path not in in_use]
+        folders = [v.path_of(f) for v in self._since_whole if v.path in in_use for f in v.folders]
+        needed |= in_use
+        return [path for path in (*self.paths, *folders) if path not in needed]

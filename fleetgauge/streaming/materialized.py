@@ -13,23 +13,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge import schemas
+from fleetgauge.functions.rows import overlay
 from fleetgauge.operators.ranking import TOP_SIZE, top_per_window
 from fleetgauge.operators.skew import broadcast_if_small
 from fleetgauge.operators.writes import net_writes
 from fleetgauge.plans.serving.lookups import newest_per_device
 from fleetgauge.plans.serving.top_lists import top_index
-from fleetgauge.schemas import METRIC_COLUMNS, METRIC_KEY
+from fleetgauge.schemas import METRIC_COLUMNS
 from fleetgauge.sources.dataset import Dataset
-from fleetgauge.sources.serving_tables import DAILY, ServingTables
-from fleetgauge.sources.tables import KeyedTable
+from fleetgauge.sources.serving_tables import ServingTables
+from fleetgauge.sources.tables import Folders, KeyedTable
 from fleetgauge.sources.workspace import new_folder, run_together, staged
 from fleetgauge.streaming.consumer import Batch, Consumer
 from fleetgauge.streaming.replay import replay
 
 
-def latest_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table with one row per device."""
-    return KeyedTable(spark, path, schemas.METRICS, METRIC_KEY, DAILY)
+class LatestTable:
+    """One row per device. Its result is stored as one field, so a newer one replaces it whole."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = f"device_id string, result struct<{schemas.METRICS}>"
+        self.table = KeyedTable(spark, path, schema, ["device_id"], Folders.single())
+
+    def read(self) -> DataFrame:
+        return self.table.read().select("device_id", *[f"result.{n}" for n in METRIC_COLUMNS[1:]])
+
+    def fill(self, metrics: DataFrame) -> None:
+        """Start over from the newest of each device's windows."""
+        self.table.replace(self._newest(metrics, "result"))
+
+    def apply(self, writes: DataFrame) -> None:
+        """Store the devices whose newest result the writes change, and no others."""
+        new, old = F.col("written"), F.col("result")
+        result = (
+            F.when(new["window_end"] == old["window_end"], overlay(new, old, METRIC_COLUMNS))
+            .when(new["window_end"] < old["window_end"], old)
+            .otherwise(new)
+        )
+        devices = broadcast_if_small(writes.select("device_id").distinct())
+        stored = self.table.read().join(devices, "device_id", "left_semi")
+        both = self._newest(net_writes(writes), "written").join(stored, "device_id", "left")
+        self.table.upsert(both.where(~result.eqNullSafe(old)).withColumn("result", result))
+
+    @staticmethod
+    def _newest(metrics: DataFrame, name: str) -> DataFrame:
+        return newest_per_device(metrics).select("device_id", F.struct(*METRIC_COLUMNS).alias(name))
 
 
 def start_serving_sink(consumer: Consumer, tables: ServingTables) -> StreamingQuery:
@@ -67,22 +95,12 @@ def start_top_index(
 
 
 def start_latest_by_device(
-    consumer: Consumer, stored: DataFrame, latest: KeyedTable
+    consumer: Consumer, stored: DataFrame, latest: LatestTable
 ) -> StreamingQuery:
-    """Keep each device's newest window, beginning with the ``stored`` results.
-
-    Every active device gets a new window each minute, so each batch is merged into a fresh copy
-    of the table. Corrections of older windows drop out in that merge.
-    """
-
-    def process(writes: DataFrame, _: Batch) -> None:
-        # A stored row has no write time, so it counts as older than all writes of its key.
-        history = writes.unionByName(latest.read(), allowMissingColumns=True)
-        latest.replace(newest_per_device(net_writes(history)))
-
-    if not latest.exists():
-        latest.replace(newest_per_device(stored))
-    return consumer.run(process)
+    """Keep each device's newest window, beginning with the ``stored`` results."""
+    if not latest.table.exists():
+        latest.fill(stored)
+    return consumer.run(lambda writes, _: latest.apply(writes))
 
 
 def stream_upsert_both_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +128,7 @@ def stream_top_devices_index(spark: SparkSession, data_dir: str, n: int = TOP_SI
 def stream_latest_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from each device's newest stored row, follow the write log, and return the table."""
     data = Dataset(spark, data_dir)
-    latest = latest_table(spark, new_folder(spark, "latest"))
+    latest = LatestTable(spark, new_folder(spark, "latest"))
     job = partial(start_latest_by_device, stored=data.by_device(), latest=latest)
     replay(data.writes(), "written_at", job)
-    return latest.read().drop(latest.folders.name)
+    return latest.read()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge import schemas
+from fleetgauge.plans.serving.lookups import device_latest_lookup, metrics_at_window_end
 from fleetgauge.plans.serving.top_lists import top_devices_latest_window
 from fleetgauge.sources import tables
 from fleetgauge.sources.dataset import Dataset
@@ -47,7 +49,8 @@ def test_upserts_insert_overwrite_and_skip_nulls(table, results):
     assert content(table.read()) == expected
     table.compact()
     assert content(table.read()) == expected
-    assert table.versions().layered() == table.versions().changed() == []
+    assert table.versions().changed() == []
+    assert [len(paths) for paths in table.versions().layers().values()] == [1, 1]
 
 
 def test_an_upsert_writes_only_its_own_rows(table, results):
@@ -58,16 +61,62 @@ def test_an_upsert_writes_only_its_own_rows(table, results):
 
 
 @pytest.mark.parametrize("folders", [DAILY, HOURLY], ids=["daily", "hourly"])
-def test_the_top_list_opens_only_the_newest_folder(spark, tmp_path, results, folders):
-    table = ServingTables.at(spark, str(tmp_path), folders).by_window
-    table.create_if_absent()
+def test_lookups_open_only_the_folder_that_they_need(spark, tmp_path, results, folders):
+    serving = ServingTables.at(spark, str(tmp_path), folders)
+    serving.create_if_absent()
     assert top_devices_latest_window(spark, str(tmp_path)).isEmpty()
     for value in (1.0, 2.0):
-        table.upsert(results(("a", 1, 9.0), ("a", DAY, value)))
+        serving.upsert(results(("a", 1, 9.0), ("a", DAY, value)))
     # Made-up damage to the older files: the query would fail if it opened them.
-    for file in Path(table.path).rglob("window_*=2024-01-01*/part-*"):
+    for file in tmp_path.rglob("window_*=2024-01-01*/part-*"):
         file.write_text("not Parquet")
-    assert content(top_devices_latest_window(spark, str(tmp_path))) == [("a", at(DAY), 2.0)]
+    for found in (
+        top_devices_latest_window(spark, str(tmp_path)),
+        device_latest_lookup(spark, str(tmp_path), "a"),
+        metrics_at_window_end(spark, str(tmp_path), at(DAY)),
+    ):
+        assert content(found) == [("a", at(DAY), 2.0)]
+
+
+def test_a_device_that_stopped_long_ago_is_still_found(spark, tmp_path, table, results):
+    stopped = [("stopped", day * DAY, float(day)) for day in range(3)]
+    table.replace(results(*stopped, *[("active", day * DAY, 0.0) for day in range(9)]))
+    found = device_latest_lookup(spark, str(tmp_path), "stopped")
+    assert content(found) == [("stopped", at(2 * DAY), 2.0)]
+    assert device_latest_lookup(spark, str(tmp_path), "unknown").isEmpty()
+
+
+def test_an_upsert_compacts_only_the_crowded_folder(table, results, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_FROM_VERSIONS", 3)
+    table.upsert(results(*[("a", day * DAY, 1.0) for day in range(5)]))
+    for value in (2.0, 3.0):
+        table.upsert(results(("a", 0, value)))
+    compacted = Path(table.path).glob("*/kind=compacted/window_*")
+    assert [folder.name for folder in compacted] == ["window_date=2024-01-01"]
+    assert rows_of(table.read(), "percentile95") == [(1.0,)] * 4 + [(3.0,)]
+
+
+def test_files_of_a_bulk_upsert_hold_separate_ranges(spark, tmp_path, table, results):
+    rows = [(f"device-{n:03d}", day * DAY, 1.0) for n in range(200) for day in range(2)]
+    ServingTables.at(spark, str(tmp_path)).publish(results(*rows).repartition(4))
+    files = {file: pq.read_table(file)["device_id"] for file in Path(table.path).rglob("part-*")}
+    spans = sorted((file.parent, ids[0].as_py(), ids[-1].as_py()) for file, ids in files.items())
+    assert len(spans) <= 4
+    assert all(one[0] != other[0] or one[2] < other[1] for one, other in pairwise(spans))
+
+
+def test_dropped_rows_stay_dropped_when_obsolete_folders_go(table, results):
+    minutes = [day * DAY + hour * 60 for day in range(4) for hour in (1, 9)]
+    table.replace(results(*[("a", minute, 1.0) for minute in minutes]))
+    for minute in (2 * DAY + 300, DAY):
+        table.drop_before(at(minute), table.versions().next_name)
+    table.upsert(results(("b", 0, 1.0)))
+    table.compact()
+    kept = [(at(minute),) for minute in (0, 2 * DAY + 540, 3 * DAY + 60, 3 * DAY + 540)]
+    assert rows_of(table.read(), "window_end") == kept
+    obsolete = [path.removeprefix(table.path) for path in table.versions().obsolete()]
+    days = [f"/version=1/kind=whole/window_date=2024-01-0{day}" for day in (1, 2, 3)]
+    assert obsolete == ["/version=4", *days]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table, results):
@@ -97,7 +146,7 @@ def test_a_long_run_compacts_and_clears_up_only_after_itself(
         table.upsert(results(("a", 1, float(value))))
     assert content(table.read()) == [("a", at(1), 8.0), ("earlier run", at(1), 0.0)]
     versions = table.versions()
-    assert len(versions.layered()) < 3
+    assert max(map(len, versions.layers().values())) < 3
     assert len(versions.paths) <= 6
     assert f"{table.path}/version=1" in versions.obsolete()
 
