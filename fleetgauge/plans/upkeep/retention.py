@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,15 +12,15 @@ from fleetgauge.functions.times import HOUR_MS, period_number, truncate
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.serving_tables import ServingTables
 from fleetgauge.sources.tables import Folders, KeyedTable
-from fleetgauge.sources.workspace import new_folder, staged
+from fleetgauge.sources.workspace import new_folder
 
 KEEP_HOURS = 2
 
-_HOUR_KEY = ("device_id", "hour_start")
-_COVERAGE = ("value_count", "window_count")
+_HOUR_KEY = ["device_id", "hour_start"]
+# ``covered`` lists the windows of a summary, by the milliseconds from its start to their ends.
 _HISTORY_SCHEMA = (
     "device_id string, hour_start timestamp, window_count bigint, value_count bigint, "
-    "min_p95 double, mean_p95 double, max_p95 double"
+    "min_p95 double, mean_p95 double, max_p95 double, covered array<int>"
 )
 
 
@@ -28,37 +30,54 @@ def hourly_history(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _HISTORY_SCHEMA, _HOUR_KEY, folders)
 
 
-def summarise_hours(metrics: DataFrame) -> DataFrame:
-    """Per device and hour of ``window_end``, the windows and the spread of their finite values."""
-    value = F.when(is_finite("percentile95"), F.col("percentile95"))
-    return metrics.groupBy("device_id", truncate("window_end", HOUR_MS).alias("hour_start")).agg(
-        F.count("*").alias("window_count"),
-        F.count(value).alias("value_count"),
-        F.min(value).alias("min_p95"),
-        F.avg(value).alias("mean_p95"),
-        F.max(value).alias("max_p95"),
+def summarise_hours(metrics: DataFrame, stored: DataFrame) -> DataFrame:
+    """The summaries per device and hour that change when windows are added to the stored ones.
+
+    A window that a summary covers already stays in it with the value that it had then.
+    """
+    window = F.struct(
+        F.pmod(F.unix_millis("window_end"), F.lit(HOUR_MS)).cast("int").alias("end"),
+        F.when(is_finite("percentile95"), F.col("percentile95")).alias("value"),
+    )
+    return (
+        metrics.groupBy("device_id", truncate("window_end", HOUR_MS).alias("hour_start"))
+        .agg(F.collect_list(window).alias("windows"))
+        .join(stored, _HOUR_KEY, "left")
+        .fillna({"window_count": 0, "value_count": 0, "mean_p95": 0.0})
+        .withColumn("covered", F.coalesce("covered", F.array()))
+        .withColumn("added", F.expr("filter(windows, w -> NOT array_contains(covered, w.end))"))
+        .where(F.size("added") > 0)
+        .withColumn("finite", F.array_compact("added.value"))
+        .selectExpr(
+            *_HOUR_KEY,
+            "window_count + size(added) AS window_count",
+            "value_count + size(finite) AS value_count",
+            "least(min_p95, array_min(finite)) AS min_p95",
+            """try_divide(aggregate(finite, mean_p95 * value_count, (sum, value) -> sum + value),
+                          value_count + size(finite)) AS mean_p95""",
+            "greatest(max_p95, array_max(finite)) AS max_p95",
+            "sort_array(concat(covered, added.end)) AS covered",
+        )
     )
 
 
 def expire(table: KeyedTable, history: KeyedTable, keep_hours: int = KEEP_HOURS) -> None:
     """Keep the newest hour and ``keep_hours`` before it; summarise and drop everything older.
 
-    Hours expire whole and their summaries are stored first, so a run that stopped between the two
-    steps can simply be repeated. If a correction brings back a few windows of an expired hour,
-    their summary does not displace the fuller one.
+    Summaries are stored first and know which windows they cover. So a run that stopped between the
+    two steps can simply be repeated, and windows that a correction adds to an expired hour join its
+    summary. Folders after the cut-off are not rewritten.
     """
-    hour = period_number("window_end", HOUR_MS)
-    newest = table.read().agg(F.max(hour)).first()[0]
+    version = table.versions().next_name
+    newest = table.read_newest().agg(F.max(period_number("window_end", HOUR_MS))).first()[0]
     if newest is None:
         return
-    is_expired = hour < newest - keep_hours
-    with staged(summarise_hours(table.read().where(is_expired))) as summaries:
-        stored = history.read_near(summaries).select(
-            *_HOUR_KEY, F.struct(*_COVERAGE).alias("stored")
-        )
-        is_fuller = F.col("stored").isNull() | (F.struct(*_COVERAGE) >= F.col("stored"))
-        history.upsert(summaries.join(stored, list(_HOUR_KEY), "left").where(is_fuller))
-    table.retain(~is_expired)
+    cut_off = datetime.fromtimestamp((newest - keep_hours) * HOUR_MS // 1000, UTC)
+    expired = table.read_before(cut_off)
+    if not expired.isEmpty():
+        stored = history.read_near(expired.withColumnRenamed("window_end", "hour_start"))
+        history.upsert(summarise_hours(expired, stored))
+        table.drop_before(cut_off, version)
 
 
 def metrics_retention_rollup(
@@ -69,4 +88,4 @@ def metrics_retention_rollup(
     table.replace(Dataset(spark, data_dir).by_device())
     history = hourly_history(spark, new_folder(spark, "history"))
     expire(table, history, keep_hours)
-    return history.read().drop(history.folders.name)
+    return history.read().drop(history.folders.name, "covered")

@@ -12,9 +12,11 @@ from fleetgauge.operators.writes import net_writes
 from fleetgauge.plans.lateness.outcomes import classify_reading_lateness
 from fleetgauge.plans.percentiles.digests import DigestStore
 from fleetgauge.plans.upkeep import corrections, layouts, retention, upserts
-from fleetgauge.schemas import EVENT_COLUMNS, METRIC_COLUMNS, METRIC_KEY
+from fleetgauge.schemas import EVENT_COLUMNS, METRIC_COLUMNS, METRIC_KEY, METRICS
 from fleetgauge.sources.dataset import Dataset
+from fleetgauge.sources.serving_tables import ServingTables
 from fleetgauge.sources.workspace import write_table
+from tests.support import at, frame, rows_of
 
 KEY = list(METRIC_KEY)
 
@@ -95,7 +97,7 @@ def test_retention_neither_loses_nor_doubles_a_summary(spark, data, tmp_path, mo
     table = data.working_copies().by_device
     history = retention.hourly_history(spark, f"{tmp_path}/history")
     with monkeypatch.context() as patch:
-        patch.setattr(table, "retain", lambda condition: None)
+        patch.setattr(table, "drop_before", lambda instant, version: None)
         retention.expire(table, history)
     summaries = write_table(history.read())
 
@@ -107,6 +109,24 @@ def test_retention_neither_loses_nor_doubles_a_summary(spark, data, tmp_path, mo
     assert summarised + table.read().count() == data.by_device().count()
 
 
+def test_windows_added_to_an_expired_hour_join_its_summary(spark, tmp_path):
+    table = ServingTables.at(spark, str(tmp_path)).by_device
+    history = retention.hourly_history(spark, f"{tmp_path}/history")
+
+    def store(minutes, value):
+        table.upsert(frame(spark, [("a", None, at(n), value, None) for n in minutes], METRICS))
+
+    store([3 * 24 * 60], 1.0)
+    kept = table.versions().layers()
+    for minutes, value in ((range(10), 99.0), (range(10, 40), 5.0), *[(range(40, 45), 100.0)] * 2):
+        store(minutes, value)
+        retention.expire(table, history)
+    mean = pytest.approx((10 * 99 + 30 * 5 + 5 * 100) / 45)
+    assert [row[:7] for row in rows_of(history.read())] == [("a", at(0), 45, 45, 5.0, mean, 100.0)]
+    assert table.read().count() == 1
+    assert all(table.versions().layers()[folder] == paths for folder, paths in kept.items())
+
+
 def test_late_events_join_a_digest_once_however_they_are_delivered(spark, data):
     letters = write_table(valid_events(data.dead_letters()))
     at_once, in_parts = DigestStore(spark), DigestStore(spark)
