@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from fleetgauge.operators.scans import number_rows
 TOP_SIZE = 10
 
 # Up to this rank Spark cuts every group down before the shuffle, by default.
-_EARLY_CUT_LIMIT = 1000
+EARLY_CUT_LIMIT = 1000
 
 
 def newest_window_end(metrics: DataFrame) -> Column:
@@ -20,14 +22,19 @@ def newest_window_end(metrics: DataFrame) -> Column:
 
 def top_per_window(metrics: DataFrame, n: int = TOP_SIZE) -> DataFrame:
     """The first ``n`` rows with a value of each ``window_end``, numbered in ``top_rank``."""
+    return top_per_group(metrics, ["window_end"], n)
+
+
+def top_per_group(metrics: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """:func:`top_per_window` for lists that are told apart by any columns."""
     if n < 0:
         raise ValueError(f"n cannot be negative, got {n}")
     candidates = metrics.where(F.col("percentile95").isNotNull())
     hottest_first = [F.desc("percentile95"), F.desc("device_id")]
-    if n <= _EARLY_CUT_LIMIT:
-        place = F.row_number().over(Window.partitionBy("window_end").orderBy(*hottest_first))
+    if n <= EARLY_CUT_LIMIT:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*hottest_first))
         ranked = candidates.withColumn("top_rank", place)
     else:
-        ranked = number_rows(candidates, ["window_end"], hottest_first, "top_rank")
+        ranked = number_rows(candidates, keys, hottest_first, "top_rank")
     rank = F.col("top_rank")
     return ranked.where(rank <= n).withColumn("top_rank", rank.cast("int"))

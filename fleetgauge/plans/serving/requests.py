@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import floor_div
 from fleetgauge.functions.times import MINUTE_MS, truncate
-from fleetgauge.operators.ranking import top_per_window
+from fleetgauge.operators.ranking import EARLY_CUT_LIMIT, top_per_group
 from fleetgauge.operators.series import end_minute
 from fleetgauge.operators.skew import broadcast_if_small, salted_join
 from fleetgauge.plans.serving.lookups import newest_per_device
@@ -25,9 +27,19 @@ ALERT_ABOVE_PERCENT = 5
 _LONGEST_PAGE = 1024
 
 
+def asked_device() -> Column:
+    """The ``device_id`` that a request looks up; null if it is no device lookup."""
+    return _parameter(DEVICE_ROUTE).alias("device_id")
+
+
+def asked_length() -> Column:
+    """The length ``n`` of the top list that a request asks for; null if it is no valid one."""
+    return _parameter(TOP_ROUTE).try_cast("int").alias("n")
+
+
 def answer_device_requests(requests: DataFrame, metrics: DataFrame) -> DataFrame:
     """The answer to each device lookup: 200 with the device's newest window, or 404."""
-    lookups = requests.select("request_id", _parameter(DEVICE_ROUTE).alias("device_id"))
+    lookups = requests.select("request_id", asked_device())
     lookups = write_table(lookups.dropna().distinct())
     answers = salted_join(lookups, newest_per_device(metrics), ["device_id"], "left", "request_id")
     status = F.when(F.col("window_end").isNull(), 404).otherwise(200)
@@ -41,23 +53,42 @@ def answer_top_requests(
 ) -> DataFrame:
     """The list that each top request would have got from the newest window due at the time."""
     due_minute = floor_div(F.unix_millis("requested_at") - lateness.due_after_ms, MINUTE_MS)
-    asked = requests.select(
-        "request_id", _parameter(TOP_ROUTE).try_cast("int").alias("n"), due_minute.alias("minute")
-    )
+    asked = requests.select("request_id", asked_length(), due_minute.alias("minute"))
     asked = write_table(asked.where(F.col("n") > 0).distinct())
-    deepest = asked.agg(F.max("n")).first()[0] or 0
-
-    # Lists are joined page by page, so a request meets at most twice the rows that it returns.
-    lists = top_per_window(metrics, deepest).withColumn("page", _page(F.col("top_rank")))
-    pages = (
-        asked.join(broadcast_if_small(_windows_in_force(asked, metrics)), "minute")
-        .withColumn("page", F.explode(F.sequence(F.lit(1), _page(F.least("n", "device_count")))))
+    asked = asked.join(broadcast_if_small(_windows_in_force(asked, metrics)), "minute")
+    return heads_of_lists(asked, metrics, ["window_end"]).select(
+        "request_id", "top_rank", "window_end", "device_id", "percentile95"
     )
-    return (
-        salted_join(pages, lists, ["window_end", "page"], "inner", "request_id")
-        .where(F.col("top_rank") <= F.col("n"))
-        .select("request_id", "top_rank", "window_end", "device_id", "percentile95")
+
+
+def asked_lists(asked: DataFrame, metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The top lists that are asked for by their ``keys``, each as long as its own largest ``n``.
+
+    Only a list of which someone wants more than Spark can cut off early is ranked in full.
+    """
+    depth = F.col("depth")
+    depths = broadcast_if_small(asked.groupBy(*keys).agg(F.max("n").alias("depth")))
+    short, deepest = (
+        n or 0
+        for n in depths.agg(F.max(F.when(depth <= EARLY_CUT_LIMIT, depth)), F.max(depth)).first()
     )
+    wanted = metrics.join(depths, list(keys))
+    lists = top_per_group(wanted.where(depth <= short), keys, short)
+    if deepest > short:
+        lists = lists.unionByName(top_per_group(wanted.where(depth > short), keys, deepest))
+    return lists.where(F.col("top_rank") <= depth).drop("depth")
+
+
+def heads_of_lists(asked: DataFrame, metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join each ``request_id`` with the first ``n`` rows of the top list that its ``keys`` name."""
+    lists = write_table(asked_lists(asked, metrics, keys))
+    lengths = broadcast_if_small(lists.groupBy(*keys).agg(F.count("*").alias("length")))
+    # Lists are joined page by page, so a request meets at most twice the rows that it returns.
+    page = F.explode(F.sequence(F.lit(1), _page(F.least("n", "length"))))
+    pages = asked.join(lengths, list(keys)).withColumn("page", page)
+    lists = lists.withColumn("page", _page(F.col("top_rank")))
+    heads = salted_join(pages, lists, [*keys, "page"], "inner", "request_id")
+    return heads.where(F.col("top_rank") <= F.col("n")).drop("length", "page")
 
 
 def error_rates(requests: DataFrame) -> DataFrame:
@@ -103,15 +134,14 @@ def _parameter(route: str) -> Column:
 
 
 def _windows_in_force(asked: DataFrame, metrics: DataFrame) -> DataFrame:
-    """For each asked ``minute``, the newest stored window up to it and its ``device_count``."""
-    stored = metrics.groupBy("window_end").agg(F.count("*").alias("device_count"))
+    """For each asked ``minute``, the ``window_end`` of the newest stored window up to it."""
+    stored = metrics.select(end_minute().alias("minute"), "window_end").distinct()
     # One row per minute remains, whatever the traffic, so a single window can scan them.
     return (
-        stored.select(end_minute().alias("minute"), F.struct(*stored.columns).alias("window"))
-        .unionByName(asked.select("minute").distinct(), allowMissingColumns=True)
-        .withColumn("in_force", F.max("window").over(Window.orderBy("minute")))
-        .where("window IS NULL AND in_force IS NOT NULL")
-        .select("minute", "in_force.*")
+        stored.unionByName(asked.select("minute").distinct(), allowMissingColumns=True)
+        .withColumn("in_force", F.max("window_end").over(Window.orderBy("minute")))
+        .where("window_end IS NULL AND in_force IS NOT NULL")
+        .selectExpr("minute", "in_force AS window_end")
     )
 
 

@@ -9,7 +9,7 @@ import pytest
 from fleetgauge import schemas
 from fleetgauge.plans.load.overload import episodes
 from fleetgauge.plans.serving.lookups import newest_of_device, rows_of_window
-from fleetgauge.plans.serving.requests import answer_top_requests
+from fleetgauge.plans.serving.requests import answer_top_requests, asked_lists
 from fleetgauge.plans.serving.top_lists import top_of_newest_window
 from tests.support import at, frame, rows_of
 
@@ -42,6 +42,13 @@ def test_long_lists_are_answered_whole_across_pages(spark):
     ]
 
 
+def test_only_asked_windows_are_ranked_each_to_its_own_depth(spark):
+    stored = [(str(n), None, at(end), float(n), None) for n in range(1200) for end in range(3)]
+    asked = frame(spark, [(at(0), 2), (at(0), 3), (at(1), 1100)], "window_end timestamp, n int")
+    lists = asked_lists(asked, frame(spark, stored, schemas.METRICS), ["window_end"])
+    assert rows_of(lists.groupBy("window_end").count()) == [(at(0), 3), (at(1), 1100)]
+
+
 def test_a_negative_list_length_is_refused(metrics):
     with pytest.raises(ValueError, match="negative"):
         top_of_newest_window(metrics, -1)
