@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import clamp, floor_div
-from fleetgauge.operators.skew import group_limit, split_hot
+from fleetgauge.operators.skew import split_hot
 
 COMPRESSION = 100
 
@@ -33,8 +33,8 @@ def build_digests(
     split = split_hot(points, keys)
 
     def in_pieces(hot: DataFrame) -> DataFrame:
-        pieces = math.ceil(split.estimated_hot_rows / group_limit(rows.sparkSession))
-        return _compress_as_tree(hot, keys, row_id, pieces, compression)
+        most_pieces = split.hot_groups.agg(F.max("_pieces")).first()[0]
+        return _compress_as_tree(split.dealt_out(hot, [row_id]), keys, most_pieces, compression)
 
     return split.apply(lambda light: _compress(light, keys, compression), in_pieces)
 
@@ -44,13 +44,14 @@ def merge_digests(
 ) -> DataFrame:
     """Merge the digests of each group. ``digest_id`` tells the digests of a group apart."""
     pieces = max(1, math.ceil(digests.count() / _DIGESTS_PER_MERGE))
-    return _compress_as_tree(_centroids(digests), keys, digest_id, pieces, compression)
+    dealt = digests.withColumn("_piece", F.pmod(F.xxhash64(digest_id), F.lit(pieces)))
+    return _compress_as_tree(_centroids(dealt), keys, pieces, compression)
 
 
 def _compress_as_tree(
-    centroids: DataFrame, keys: Sequence[str], deal_by: str, pieces: int, compression: int
+    centroids: DataFrame, keys: Sequence[str], pieces: int, compression: int
 ) -> DataFrame:
-    centroids = centroids.withColumn("_piece", F.pmod(F.xxhash64(deal_by), F.lit(pieces)))
+    """Compress each ``_piece`` of a group and merge them. No group has more than ``pieces``."""
     while pieces > 1:
         centroids = _centroids(_compress(centroids, [*keys, "_piece"], compression))
         centroids = centroids.withColumn("_piece", floor_div(F.col("_piece"), _DIGESTS_PER_MERGE))

@@ -9,24 +9,25 @@ late rows instead of handing them over. This clock moves with every event and do
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import clamp, floor_div
 from fleetgauge.functions.windows import first_ending_after
-from fleetgauge.operators.skew import broadcast_if_small, collect_if_small
+from fleetgauge.operators.scans import max_before, scan
+from fleetgauge.operators.skew import broadcast_if_small, collect_if_small, group_limit
 from fleetgauge.operators.sliding import as_samples
 from fleetgauge.settings import JobSettings, Windows
-from fleetgauge.sources.workspace import write_table
 
+# An average stretch is this much smaller than a hot group. One task scans a row for each of them.
+_STRETCHES_PER_GROUP, _MAX_STRETCHES = 4, 2**24
 _MAX_STEPS_PER_BUCKET = 256
 _FOREVER = np.iinfo(np.int64).max
 
@@ -42,30 +43,23 @@ class Clocked:
 def with_exact_clock(events: DataFrame, arrival: tuple[str, str]) -> DataFrame:
     """Add ``clock_ms`` to the millisecond; null for the first event. Shuffles the events once.
 
-    Each task runs the clock over its own stretch of arrivals, which is then raised to the largest
-    event time of the stretches before it.
+    The clock is run within equal stretches of arrival time, and then raised to the largest event
+    time of the stretches before. Only a stretch that holds a burst is split further.
     """
+    time_us = F.unix_micros(arrival[0])
+    count, span_us = events.agg(F.count("*"), F.max(time_us) - F.min(time_us)).first()
+    needed = _STRETCHES_PER_GROUP * count // group_limit(events.sparkSession)
+    wanted = max(math.isqrt(count), needed)
+    width_us = (span_us or 0) // min(wanted + 1, _MAX_STRETCHES) + 1
+    events = events.withColumn("_stretch", floor_div(time_us, width_us))
 
-    def within_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        clock = pa.nulls(1, pa.int64())
-        for batch in batches:
-            times = pa.concat_arrays([clock[-1:], batch["event_ms"]])
-            clock = pc.cumulative_max(times, skip_nulls=True)
-            yield batch.append_column("clock_ms", clock[:-1])
-
-    stretches = write_table(
-        events.repartitionByRange(*arrival)
-        .sortWithinPartitions(*arrival)
-        .mapInArrow(within_stretch, f"{events.schema.toDDL()}, clock_ms bigint")
-        .withColumn("_stretch", F.spark_partition_id())
-    )
-    # One row per task remains, so a single window can scan them.
     earlier = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = stretches.groupBy("_stretch").agg(
+    inherited = events.groupBy("_stretch").agg(
         F.max(F.max("event_ms")).over(earlier).alias("_inherited_ms")
     )
     return (
-        stretches.join(broadcast_if_small(inherited), "_stretch")
+        scan(events, ["_stretch"], arrival, {"clock_ms": max_before(F.col("event_ms"))})
+        .join(broadcast_if_small(inherited), "_stretch")
         .withColumn("clock_ms", F.greatest("clock_ms", "_inherited_ms"))
         .drop("_stretch", "_inherited_ms")
     )

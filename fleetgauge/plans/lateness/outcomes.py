@@ -178,10 +178,10 @@ def classify_reading_lateness(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Judge every archived reading, and write those that came too late as JSON dead letters."""
-    outcomes = reading_outcomes(Dataset(spark, data_dir).valid_readings())
-    letters = outcomes.where("too_late").select(encode_event())
+    readings = Dataset(spark, data_dir).valid_readings()
+    letters = _replay(readings, JobSettings())[0].where("too_late").select(encode_event())
     letters.write.text(output or new_folder(spark, "dead-letters"))
-    return outcomes.drop("cpu_usage")
+    return reading_outcomes(readings).drop("cpu_usage")
 
 
 def sliding_p95_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -19,7 +19,6 @@ from fleetgauge.operators.ranking import TOP_SIZE, top_per_window
 from fleetgauge.operators.selection import order_statistics
 from fleetgauge.operators.sliding import as_samples, sliding_estimates, sliding_exact
 from fleetgauge.operators.sweep import Measure
-from fleetgauge.schemas import EVENT_COLUMNS
 from fleetgauge.settings import JobSettings, Windows
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.workspace import write_table
@@ -128,16 +127,22 @@ def windowed_quantile(rows: DataFrame, report: QuantileReport) -> DataFrame:
 def hottest_in_newest_window(
     events: DataFrame, n: int = TOP_SIZE, settings: JobSettings = JobSettings()
 ) -> DataFrame:
-    """The top devices of the newest non-empty window that is due. No other window is computed."""
+    """The top devices of the newest non-empty window that is due.
+
+    One pass over the events finds that window, and a second takes out its samples and no others.
+    """
     windows = settings.windows
     samples = as_samples(events, windows)
-    first_pending = first_ending_after(F.max("event_ms") - settings.lateness.due_after_ms, windows)
-    last_due = F.lit(samples.agg(first_pending - 1).first()[0]).cast("long")
-    with_due_window = samples.where(F.col("first_window") <= last_due)
-    newest = F.lit(with_due_window.agg(F.max(F.least("last_window", last_due))).first()[0])
-
+    # One row per slide remains, whatever the traffic, so a single window can scan them.
+    clock_ms = F.max(F.max("event_ms")).over(Window.partitionBy())
+    last_due = first_ending_after(clock_ms - settings.lateness.due_after_ms, windows) - 1
+    slides = samples.groupBy("first_window", "last_window").agg(last_due.alias("last_due"))
+    due = slides.where("first_window <= last_due")
+    newest = F.lit(due.agg(F.max(F.least("last_window", "last_due"))).first()[0])
+
+    held = samples.where(newest.between(F.col("first_window"), F.col("last_window")))
     per_device = order_statistics(
-        samples.where(newest.between(F.col("first_window"), F.col("last_window"))),
+        write_table(held.select("device_id", "value")),
         ["device_id"],
         "value",
         {"percentile95": nearest_rank(settings.fraction)},
@@ -180,5 +185,4 @@ def configured_window_quantile(
 
 def hottest_devices_now(spark: SparkSession, data_dir: str, n: int = TOP_SIZE) -> DataFrame:
     """From raw messages to the most loaded devices right now, in one batch."""
-    events = valid_events(Dataset(spark, data_dir).messages()).select(*EVENT_COLUMNS)
-    return hottest_in_newest_window(write_table(events), n)
+    return hottest_in_newest_window(valid_events(Dataset(spark, data_dir).messages()), n)

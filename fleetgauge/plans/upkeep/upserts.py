@@ -7,13 +7,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.rows import overlay
 from fleetgauge.operators.scans import last_before, scan, sum_before
+from fleetgauge.operators.skew import broadcast_if_small
 from fleetgauge.operators.writes import net_writes, side_by_side
 from fleetgauge.schemas import METRIC_COLUMNS, METRIC_FIELDS, METRIC_KEY, WRITE_ORDER
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.serving_tables import ServingTables
 from fleetgauge.sources.tables import BatchLog
-from fleetgauge.sources.workspace import new_folder, write_table
+from fleetgauge.sources.workspace import new_folder, run_together, write_table
 
 FEED = (
     "write_id bigint, written_at timestamp, device_id string, window_end timestamp, "
@@ -35,15 +37,16 @@ def last_writes(writes: DataFrame) -> DataFrame:
     )
 
 
-def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows after an upsert, each marked ``inserted``, ``updated`` or ``unchanged``."""
-    change_type = (
-        F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("before").eqNullSafe(F.col("after")), "unchanged")
-        .otherwise("updated")
+def label_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The keys that an upsert would leave ``inserted`` or ``updated``, as their ``change_type``."""
+    keys, before = list(METRIC_KEY), F.col("before")
+    written_to = stored.join(broadcast_if_small(changes.select(keys)), keys, "left_semi")
+    change_type = F.when(before.isNull(), "inserted").otherwise("updated")
+    return (
+        side_by_side(before=written_to, written=changes)
+        .where(~before.eqNullSafe(overlay(F.col("written"), before, METRIC_FIELDS)))
+        .select(*keys, change_type.alias("change_type"))
     )
-    paired = side_by_side(before=before, after=after).select("*", "after.*")
-    return paired.select(*METRIC_COLUMNS, change_type.alias("change_type"))
 
 
 def value_changes(stored: DataFrame, writes: DataFrame) -> DataFrame:
@@ -80,10 +83,15 @@ def upsert_skip_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the write log to a working copy of the by-device table, and return that copy."""
     data = Dataset(spark, data_dir)
     table = ServingTables.at(spark).by_device
-    table.replace(data.by_device())
-    table.upsert(net_writes(data.writes()))
-    table.compact()
-    return label_changes(data.by_device(), table.read())
+    changes = write_table(net_writes(data.writes()))
+    _, labels = run_together(
+        spark,
+        lambda: table.replace(data.by_device()),
+        lambda: broadcast_if_small(label_changes(data.by_device(), changes)),
+    )
+    table.upsert(changes)
+    rows = table.read().join(labels, list(METRIC_KEY), "left").fillna({"change_type": "unchanged"})
+    return rows.select(*METRIC_COLUMNS, "change_type")
 
 
 def metrics_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
