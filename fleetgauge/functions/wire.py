@@ -3,9 +3,9 @@
 Plain ``from_json`` is too forgiving to validate with: it takes ``12`` for a string and ``"NaN"``
 for a number, and it ignores whatever follows the first value. Two steps close those gaps.
 
-* Members are read as text, and every string first gets a quote put in front of its content. The
+* Members are read as text, and every string first gets a mark put in front of its content. The
   first character of a member then tells its JSON type.
-* The payload is parsed as the first of two array items. The second has a name without that quote,
+* The payload is parsed as the first of two array items. The second has a name without that mark,
   so no payload can forge it, and it is in second place only if the payload is exactly one value.
 
 Most payloads are *compact*: exactly what :func:`encode_event` writes, without any escapes. Their
@@ -28,9 +28,11 @@ _COMPACT = (
     rf'"{USAGE_MEMBER}":(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?\}}\z'
 )
 _ANY_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+# Not a double quote, with which the parser itself spells a number that overflows: "Infinity".
+_MARK = "'"
 _EVENT_SCHEMA = (
-    f'struct<`"{DEVICE_MEMBER}`: string, `"{TIME_MEMBER}`: string, '
-    f'`"{USAGE_MEMBER}`: string, closing: string>'
+    f"struct<`{_MARK}{DEVICE_MEMBER}`: string, `{_MARK}{TIME_MEMBER}`: string, "
+    f"`{_MARK}{USAGE_MEMBER}`: string, closing: string>"
 )
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -79,9 +81,9 @@ def event_fields(payload: Column, parsed: Column) -> dict[str, Column]:
 
     def digits(member: str, quote: int) -> Column:
         cut_out = F.btrim(before_quote(quote), F.lit(":,}"))
-        return F.when(is_compact, cut_out).otherwise(body[f'"{member}'])
+        return F.when(is_compact, cut_out).otherwise(body[_MARK + member])
 
-    device = _content_if_string(body[f'"{DEVICE_MEMBER}'])
+    device = _content_if_string(body[_MARK + DEVICE_MEMBER])
     return {
         "device_id": F.when(is_compact, before_quote(4)).otherwise(device),
         "event_ms": digits(TIME_MEMBER, 7).try_cast("long"),
@@ -101,20 +103,20 @@ def member_types(parsed: Column) -> Column:
 
 
 def _parse_unless_compact(payload: Column, item_type: str) -> Column:
-    marked = F.regexp_replace(payload, _ANY_STRING, r'"\\"$1')
+    marked = F.regexp_replace(payload, _ANY_STRING, f'"{_MARK}$1')
     framed = F.concat(F.lit('{"items":['), F.nvl(marked, F.lit("")), F.lit(',{"closing":"."}]}'))
     parsed = F.from_json(framed, f"items array<{item_type}>, corrupt string", _STRICT)
     return F.when(payload.rlike(_COMPACT), None).otherwise(parsed)
 
 
 def _content_if_string(text: Column) -> Column:
-    return F.when(text.startswith('"'), F.substr(text, F.lit(2)))
+    return F.when(text.startswith(_MARK), F.substr(text, F.lit(2)))
 
 
 def _json_type(text: Column) -> Column:
     first = F.substring(text, 1, 1)
     return (
-        F.when(first == '"', "string")
+        F.when(first == _MARK, "string")
         .when(first.isNull(), "null")
         .when(first == "{", "object")
         .when(first == "[", "array")

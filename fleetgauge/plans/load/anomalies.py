@@ -22,7 +22,6 @@ _WINDOW_MS = 30 * MINUTE_MS
 _SLOTS_PER_DAY = DAY_MS // _WINDOW_MS
 _NEIGHBOUR_SLOTS = 2
 _MIN_WINDOWS_TO_LEARN = 4
-_MIN_READINGS_TO_FLAG = 2
 # In percentage points; without it, a device that never varies would be flagged for any change.
 _MIN_SCATTER = 2.0
 # Turns a median absolute deviation into a standard deviation, for normally distributed noise.
@@ -60,15 +59,21 @@ def daily_pattern(levels: DataFrame) -> DataFrame:
 
 
 def score_windows(levels: DataFrame, pattern: DataFrame) -> DataFrame:
-    """Add a signed ``score``: the distance from the pattern in units of the device's scatter."""
+    """Add a signed ``score``: the distance from the pattern in units of the device's scatter.
+
+    Every window gets one. Where the pattern has no row, the device's overall median is expected.
+    """
     device = Window.partitionBy("device_id")
     residual = F.col("median_usage") - F.col("expected_usage")
     deviation = _MAD_TO_SIGMA * F.median(F.abs(residual)).over(device)
     scatter = F.greatest(deviation, F.lit(_MIN_SCATTER))
     # A window with fewer readings than is usual for its device has a noisier median.
     thinness = F.greatest(F.median("sample_count").over(device) / F.col("sample_count"), F.lit(1.0))
-    return levels.join(pattern, ["device_id", "slot"]).withColumn(
-        "score", residual / (scatter * F.sqrt(thinness))
+    expected = F.coalesce("expected_usage", F.median("median_usage").over(device))
+    return (
+        levels.join(pattern, ["device_id", "slot"], "left")
+        .withColumn("expected_usage", expected)
+        .withColumn("score", residual / (scatter * F.sqrt(thinness)))
     )
 
 
@@ -78,7 +83,7 @@ def unusual_windows(readings: DataFrame, flag_from: float = FLAG_FROM_SCORE) ->
     score, start_ms = F.col("score"), F.col("window") * _WINDOW_MS
     return (
         score_windows(levels, daily_pattern(levels))
-        .where((F.abs(score) >= flag_from) & (F.col("sample_count") >= _MIN_READINGS_TO_FLAG))
+        .where(F.abs(score) >= flag_from)
         .select(
             "device_id",
             F.timestamp_millis(start_ms).alias("window_start"),

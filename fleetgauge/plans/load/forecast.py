@@ -103,15 +103,31 @@ def backtest(readings: DataFrame, train_before: datetime = TRAIN_BEFORE) -> Data
     return scored.select("device_id", "hour_start", "actual_p95", "previous_p95", "predicted_p95")
 
 
-def look_ahead(readings: DataFrame) -> DataFrame:
-    """Train on everything so far, and predict the hour after the one of the newest arrival."""
-    now = F.lit(readings.agg(period_number(F.max("received_at"), HOUR_MS)).first()[0])
-    hours = write_table(hourly_levels(readings).where(F.col("hour") <= now))
-    coming = hours.where(F.col("hour") == now).selectExpr("device_id", "hour + 1 AS hour")
+def look_ahead(readings: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Predict the hour from ``now`` for every device that was heard from in the hour before.
+
+    ``now`` is by default the end of the minute of the newest arrival. Hours are counted back from
+    it, so all of them are whole. A reading counts no later than it arrived, and a device whose
+    clock is behind is forecast from its own newest hour.
+    """
+    received_ms = F.unix_millis("received_at")
+    last_minute = period_number(F.max("received_at"), MINUTE_MS)
+    if now:
+        now_ms = F.unix_millis(F.lit(now))
+    else:
+        now_ms = F.lit(readings.agg((last_minute + 1) * MINUTE_MS).first()[0]).cast("long")
+    known = readings.where(received_ms < now_ms)
+    active = known.where(received_ms >= now_ms - HOUR_MS).select("device_id").distinct()
+    from_now = known.withColumn("event_ms", F.least("event_ms", received_ms) - now_ms)
+
+    hours = write_table(hourly_levels(from_now))
+    coming = hours.groupBy("device_id").agg((F.max("hour") + 1).alias("hour"))
+    coming = coming.join(active, "device_id", "left_semi")
     examples = write_table(as_examples(hours.unionByName(coming, allowMissingColumns=True)))
     is_past = F.col("actual_p95").isNotNull()
     scored = predict(examples.where(~is_past), learn_from=examples.where(is_past))
-    return scored.select("device_id", "hour_start", "previous_p95", "predicted_p95")
+    hour_start = F.timestamp_millis(now_ms).alias("hour_start")
+    return scored.select("device_id", hour_start, "previous_p95", "predicted_p95")
 
 
 def forecast_hourly_p95(

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import DAY_MS, HOUR_MS
+from fleetgauge.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
+from fleetgauge.operators import centroids
 from fleetgauge.operators.skew import GROUP_LIMIT_SETTING
 from fleetgauge.plans.load.anomalies import unusual_windows
 from fleetgauge.plans.load.forecast import TRAIN_BEFORE, backtest, forecast_hourly_p95, look_ahead
@@ -54,6 +55,22 @@ def test_device_digests_are_faithful(request, spark, configure, tables, group_li
         assert_faithful(digest, values[digest.device_id])
 
 
+def test_each_hot_group_is_cut_into_as_few_pieces_as_it_needs(spark, configure, monkeypatch):
+    configure(GROUP_LIMIT_SETTING, 30)
+    rows = spark.range(300 * 100).selectExpr("id", "id % 300 AS key", "double(id) AS value")
+    compress, pieces = centroids._compress, []
+
+    def counting_pieces(points, keys, compression):
+        if "_piece" in keys:
+            pieces.append(points.select(keys).distinct().count())
+        return compress(points, keys, compression)
+
+    monkeypatch.setattr(centroids, "_compress", counting_pieces)
+    digests = centroids.build_digests(rows, ["key"], "value", "id")
+    assert rows_of(digests, "sample_count") == [(100,)] * 300
+    assert pieces == [300 * 4]
+
+
 def test_merged_digests_are_faithful_and_finer_in_the_tails(spark, medium_dir):
     values = usage_by(spark, medium_dir, lambda _, time: time // DAY_MS)
     digests = fleet_daily_centroids(spark, medium_dir).collect()
@@ -92,13 +109,20 @@ def test_the_forecast_does_not_look_ahead(spark, small_dir):
 def test_the_live_forecast_is_what_the_backtest_scores(spark, small_dir):
     readings = Dataset(spark, small_dir).valid_readings()
     punctual = readings.withColumn("received_at", F.timestamp_millis("event_ms"))
-    live = look_ahead(punctual.where(F.col("received_at") < TRAIN_BEFORE))
+    live = look_ahead(punctual, now=TRAIN_BEFORE)
     scored = rows_of(backtest(punctual).where(F.col("hour_start") == TRAIN_BEFORE), *live.columns)
     forecasts = {row[0]: row for row in rows_of(live)}
     assert scored
     assert [forecasts[row[0]] for row in scored] == [(*r[:3], pytest.approx(r[3])) for r in scored]
 
 
+def test_every_active_device_is_forecast_a_minute_into_an_hour(spark, medium_dir):
+    now_ms, received_ms = epoch_ms(TRAIN_BEFORE) + MINUTE_MS, F.unix_millis("received_at")
+    readings = Dataset(spark, medium_dir).valid_readings().where(received_ms < now_ms)
+    active = readings.where(received_ms >= now_ms - HOUR_MS).select("device_id").distinct()
+    assert rows_of(look_ahead(readings).dropna(), "device_id") == rows_of(active)
+
+
 def test_clusters_are_tighter_than_grouping_by_mean_load(spark, medium_dir):
     rows = cluster_load_profiles(spark, medium_dir).collect()
     overall = usage_by(spark, medium_dir, lambda device, _: device)
@@ -143,3 +167,10 @@ def test_planted_anomalies_are_flagged_and_daily_habits_are_not(spark):
         ("quiet", at(spike), "above"),
         ("wavy", at(drop), "below"),
     ]
+
+
+def test_thin_data_is_scored_too(spark):
+    rows = [("rare", epoch_ms(at(200 * n)), 90.0 if n == 3 else 10.0) for n in range(7)]
+    readings = frame(spark, rows, EVENTS)
+    assert unusual_windows(readings, flag_from=0).count() == len(rows)
+    assert rows_of(unusual_windows(readings), "window_start", "sample_count") == [(at(600), 1)]

@@ -8,6 +8,7 @@ from random import Random
 
 from fleetgauge.operators.decoding import decode
 from fleetgauge.plans.ingest.events import encode_readings_json, reading_quality_report
+from fleetgauge.plans.ingest.topic_audit import members_seen
 from fleetgauge.sources.dataset import Dataset
 from tests.odd_tables import BAD_PAYLOADS
 from tests.support import frame, payload, rows_of
@@ -22,6 +23,7 @@ TRICKY = [
     COMPACT.replace("}", ',"note":{"a":1,"a":[{"b":"}"}]}}'),
     COMPACT.replace("}", f',"log":"{"x" * 50_000}"}}'),
     COMPACT.replace("}", ',"log":"' + '\\"' * 20_000 + '"}'),
+    COMPACT.replace('"device-7"', "1e999"),
     COMPACT.replace("deviceId", "device\\u0049d"),
     *[COMPACT.replace("device-7", id_) for id_ in ("", "a\tb", "\\ud83c\\udf21", ":,}", "\\q")],
     *[
@@ -84,6 +86,17 @@ def test_a_repeated_member_takes_one_of_its_values(spark):
     assert decode(frame(spark, [(text,)], "payload string")).first().cpu_usage in (41.5, 7)
 
 
+def test_a_number_that_overflows_is_still_a_number(spark):
+    text = r"""{"big": 1e999, "negative": -1e999, "word": "Infinity", "quoted": "Infinity\""}"""
+    seen = members_seen(frame(spark, [(None, text)], "received_at timestamp, payload string"))
+    assert dict(rows_of(seen, "member_name", "json_type")) == {
+        "big": "number",
+        "negative": "number",
+        "word": "string",
+        "quoted": "string",
+    }
+
+
 def test_encoded_readings_parse_back_exactly(spark, odd_dir, tmp_path):
     messages = rows_of(encode_readings_json(spark, odd_dir, f"{tmp_path}/out"))
     readings = Dataset(spark, odd_dir).valid_readings()
