@@ -69,7 +69,8 @@ def reconcile(
 
     Writes and returns a report of these windows against the by-device table, with ``stored_p95``
     as it was before and a ``change_type`` of ``insert``, ``update`` or ``keep``. Each table gets
-    the rows that it lacks, so a second run completes a failed one and otherwise changes nothing.
+    the values and counts that it lacks, so a second run completes a failed one and otherwise
+    changes nothing.
     """
     with (
         staged(valid_events(letters).select(*EVENT_COLUMNS).distinct()) as late,
@@ -79,7 +80,7 @@ def reconcile(
         by_device, by_window = tables.by_device, tables.by_window
 
         def correct(table: KeyedTable, compared: DataFrame) -> DataFrame:
-            table.upsert(compared.where("change_type != 'keep'"))
+            table.upsert(compared.where("change_type != 'keep' OR stored_count != sample_count"))
             return compared
 
         changes, _ = run_together(
@@ -87,7 +88,7 @@ def reconcile(
             lambda: correct(by_device, write_table(_compared_with(by_device, recomputed), report)),
             lambda: correct(by_window, _compared_with(by_window, recomputed)),
         )
-    return changes.drop("last_updated")
+    return changes.drop("last_updated", "stored_count")
 
 
 def cpu_p95_backfill_job(
@@ -112,8 +113,8 @@ def reconcile_late_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compared_with(table: KeyedTable, recomputed: DataFrame) -> DataFrame:
-    stored = table.read_near(recomputed).select(
-        *METRIC_KEY, F.col("percentile95").alias("stored_p95"), F.lit(True).alias("is_stored")
+    stored = table.read_near(recomputed).selectExpr(
+        *METRIC_KEY, "percentile95 stored_p95", "sample_count stored_count", "true is_stored"
     )
     change_type = (
         F.when(F.col("is_stored").isNull(), "insert")
@@ -121,7 +122,7 @@ def _compared_with(table: KeyedTable, recomputed: DataFrame) -> DataFrame:
         .otherwise("update")
     )
     return recomputed.join(stored, list(METRIC_KEY), "left").select(
-        *recomputed.columns, "stored_p95", change_type.alias("change_type")
+        *recomputed.columns, "stored_p95", "stored_count", change_type.alias("change_type")
     )
 
 
@@ -151,7 +152,7 @@ def _is_in_time_of(late: DataFrame, reach_ms: int) -> Column:
 def _windows_holding(late: DataFrame, readings: DataFrame, settings: JobSettings) -> DataFrame:
     """A late event that the archive holds too marks its windows, but its value counts only once."""
     windows = settings.windows
-    archived = readings.distinct().join(late, list(EVENT_COLUMNS), "left_semi")
+    archived = readings.join(late, list(EVENT_COLUMNS), "left_semi").distinct()
     archived = archived.withColumn("is_archived", F.lit(True))
     letters = late.join(archived, list(EVENT_COLUMNS), "left").withColumn("is_late", F.lit(True))
     events = readings.unionByName(letters, allowMissingColumns=True)

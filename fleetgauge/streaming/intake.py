@@ -36,17 +36,21 @@ def archive_table(spark: SparkSession, path: str) -> BatchLog:
     return BatchLog(spark, path, f"{schemas.READINGS}, event_date date", folders=["event_date"])
 
 
+def as_readings(decoded: DataFrame) -> DataFrame:
+    """The usable ones of decoded messages, as the archive keeps them."""
+    return accepted(decoded).withColumns(
+        {"reading_id": F.col("message_id"), "event_date": utc_date(F.col("event_ms"))}
+    )
+
+
 def start_archive(consumer: Consumer, archive: BatchLog, quarantine: BatchLog) -> StreamingQuery:
     """Write every message exactly once: decoded to the archive, or as it came to the quarantine."""
 
     def process(messages: DataFrame, batch: Batch) -> None:
         with cached(messages) as decoded:
-            readings = accepted(decoded).withColumns(
-                {"reading_id": F.col("message_id"), "event_date": utc_date(F.col("event_ms"))}
-            )
             run_together(
                 batch.spark,
-                lambda: archive.append(readings, batch.label),
+                lambda: archive.append(as_readings(decoded), batch.label),
                 lambda: quarantine.append(rejected(decoded), batch.label),
             )
 

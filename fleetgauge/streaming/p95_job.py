@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge import schemas
+from fleetgauge.functions.windows import each_window, window_bounds
 from fleetgauge.functions.wire import encode_event
 from fleetgauge.operators.decoding import accepted, decode, rejected, valid_events
 from fleetgauge.operators.event_clock import judge_lateness, run_clock
-from fleetgauge.settings import JobSettings
+from fleetgauge.operators.sliding import as_samples
+from fleetgauge.plans.upkeep.corrections import reconcile
+from fleetgauge.settings import JobSettings, Windows
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.serving_tables import DAILY, HOURLY, ServingTables
 from fleetgauge.sources.tables import BatchLog, Folders
-from fleetgauge.sources.topics import KafkaTopic
+from fleetgauge.sources.topics import LetterTopic
 from fleetgauge.sources.workspace import cached, new_folder, run_together
 from fleetgauge.streaming.consumer import Batch, Consumer
+from fleetgauge.streaming.intake import archive_table, as_readings
 from fleetgauge.streaming.live_windows import LiveWindows
 from fleetgauge.streaming.replay import replay
 
@@ -28,12 +32,16 @@ _WRITES = f"{schemas.METRIC_WRITES}, sample_count bigint"
 
 @dataclass(frozen=True)
 class JobOutputs:
-    """Everything that the main job writes. Other streams can follow the ``write_log``."""
+    """Everything that the main job writes. Other streams can follow the ``write_log``.
+
+    With an ``archive`` of its valid messages, the job's own outputs suffice to :meth:`correct` it.
+    """
 
     tables: ServingTables
     write_log: BatchLog
-    dead_letters: BatchLog | KafkaTopic
+    dead_letters: BatchLog | LetterTopic
     quarantine: BatchLog
+    archive: BatchLog | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, folders: Folders = HOURLY) -> JobOutputs:
@@ -45,6 +53,12 @@ class JobOutputs:
             BatchLog(spark, f"{root}/quarantined_messages.parquet", schemas.QUARANTINE),
         )
 
+    def correct(self, settings: JobSettings = JobSettings()) -> DataFrame:
+        """Recompute the windows of all dead letters so far from the archive, and report them."""
+        if self.archive is None:
+            raise ValueError("a job that keeps no archive cannot correct itself")
+        return reconcile(self.dead_letters.read(), self.archive.read(), self.tables, settings)
+
 
 def start_p95_job(
     consumer: Consumer, outputs: JobOutputs, settings: JobSettings = JobSettings()
@@ -61,14 +75,21 @@ def start_p95_job(
         # Fed from the log, both tables get the same estimates and times, even in a retry.
         outputs.tables.upsert(outputs.write_log.read(batch.label))
 
+    def archive(decoded: DataFrame, batch: Batch) -> None:
+        outputs.quarantine.append(rejected(decoded), batch.label)
+        if outputs.archive:
+            outputs.archive.append(as_readings(decoded), batch.label)
+
     def process(messages: DataFrame, batch: Batch) -> None:
-        with cached(messages) as decoded:
-            live = LiveWindows(accepted(decoded), schemas.MESSAGE_ORDER, batch, settings)
+        with (
+            cached(messages) as decoded,
+            LiveWindows(accepted(decoded), schemas.MESSAGE_ORDER, batch, settings) as live,
+        ):
             run_together(
                 batch.spark,
                 lambda: publish(live, batch),
                 lambda: outputs.dead_letters.append(_dead_letters(live.arrivals), batch.label),
-                lambda: outputs.quarantine.append(rejected(decoded), batch.label),
+                lambda: archive(decoded, batch),
                 live.hand_on,
             )
 
@@ -77,7 +98,7 @@ def start_p95_job(
 
 
 def start_dead_letter_job(
-    consumer: Consumer, dead_letters: BatchLog | KafkaTopic, settings: JobSettings = JobSettings()
+    consumer: Consumer, dead_letters: BatchLog | LetterTopic, settings: JobSettings = JobSettings()
 ) -> StreamingQuery:
     """Only the dead-letter branch of :func:`start_p95_job`. Its whole state is the event clock."""
 
@@ -107,6 +128,32 @@ def cpu_p95_stream_job(
     )
 
 
+def stream_then_correct_job(
+    spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()
+) -> DataFrame:
+    """Replay the messages through the main job, and correct its tables with its own dead letters.
+
+    Returns the by-device table, with how many messages each window had counted in the stream and
+    how many dead letters fall in it.
+    """
+    root = new_folder(spark, "corrected-job")
+    archive = archive_table(spark, f"{root}/device_readings.parquet")
+    outputs = replace(JobOutputs.at(spark, root, DAILY), archive=archive)
+    job = partial(start_p95_job, outputs=outputs, settings=settings)
+    replay(Dataset(spark, data_dir).messages(), "received_at", job)
+    outputs.correct(settings)
+
+    key, counts = list(schemas.METRIC_KEY), ["streamed_count", "letter_count"]
+    streamed = outputs.write_log.read().groupBy(key).agg(F.max("sample_count").alias(counts[0]))
+    return (
+        outputs.tables.by_device.read()
+        .join(streamed, key, "left")
+        .join(_letters_per_window(outputs.dead_letters.read(), settings.windows), key, "left")
+        .fillna(0, counts)
+        .select("device_id", "window_start", "window_end", *counts, "sample_count", "percentile95")
+    )
+
+
 def too_late_stream_job(
     spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()
 ) -> DataFrame:
@@ -136,3 +183,16 @@ def _dead_letters(judged: DataFrame) -> DataFrame:
     return judged.where("too_late").withColumns(
         {"letter_id": F.col("message_id"), "payload": encode_event()}
     )
+
+
+def _letters_per_window(letters: DataFrame, windows: Windows) -> DataFrame:
+    """The ``letter_count`` of each device and window. A redelivered letter counts once."""
+    events = valid_events(letters).select("letter_id", *schemas.EVENT_COLUMNS).distinct()
+    return (
+        as_samples(events, windows)
+        .groupBy("device_id", "first_window", "last_window")
+        .count()
+        .select("*", each_window())
+        .groupBy("device_id", window_bounds(windows)[1])
+        .agg(F.sum("count").alias("letter_count"))
+    )

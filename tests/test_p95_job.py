@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetgauge import JobSettings, Lateness, Windows, schemas
+from fleetgauge.operators.panes import CELLS
 from fleetgauge.operators.skew import GROUP_LIMIT_SETTING
-from fleetgauge.operators.sliding import PANE_LIMIT
 from fleetgauge.operators.writes import net_writes
 from fleetgauge.plans.lateness.outcomes import reading_outcomes, served_percentiles
-from fleetgauge.plans.percentiles.windowed import exact_percentiles
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.tables import BatchLog
-from fleetgauge.streaming import watermarked, window_views
+from fleetgauge.streaming import live_windows, window_views
+from fleetgauge.streaming.consumer import obsolete_state
+from fleetgauge.streaming.intake import archive_table
 from fleetgauge.streaming.p95_job import JobOutputs, start_p95_job
 from fleetgauge.streaming.replay import DELIVERIES_SETTING, replay
-from tests.support import HandFedTopic, at, epoch_ms, frame, payload, rows_of
+from tests.support import HandFedTopic, at, epoch_ms, frame, payload, percentile, rows_of
 
 # In order of arrival. The second event takes the clock to 01:00, and the last to 03:20.
 EVENTS = [
@@ -121,7 +124,7 @@ def test_windows_are_published_when_due_and_revised_until_they_expire(spark, mes
         90: (1, 20.0),
     }
     assert_complete(spark, outputs)
-    assert rows_of(kept_panes(spark, messages, 3), "device_id", "value") == [("d-2", 0.0)]
+    assert rows_of(kept_panes(spark, messages, 3), "device_id", "values") == [("d-2", [0.0])]
 
 
 def test_a_failure_between_the_outputs_loses_and_doubles_nothing(
@@ -160,7 +163,7 @@ def test_a_checkpoint_refuses_other_windows(messages, outputs):
 
 
 def test_state_stays_small_under_a_flood(spark, readings, tmp_path):
-    preview, size = window_views.preview_table(spark, f"{tmp_path}/preview"), 5 * PANE_LIMIT
+    preview, size = window_views.preview_table(spark, f"{tmp_path}/preview"), 5 * CELLS
     for batch in range(2):
         numbers = range(batch * size, (batch + 1) * size)
         readings.send([(n, 0, at(batch), "hot", epoch_ms(at(0)), float(n)) for n in numbers])
@@ -170,6 +173,41 @@ def test_state_stays_small_under_a_flood(spark, readings, tmp_path):
     assert estimates == [(2 * size, pytest.approx(0.95 * 2 * size, rel=0.005))] * 30
 
 
+def test_a_batch_stores_only_its_own_panes_until_they_expire(spark, readings, tmp_path):
+    log = BatchLog(spark, f"{tmp_path}/log", window_views.WINDOW_RESULTS)
+    busy = [(n, 0, at(0), f"d-{n % 5}", epoch_ms(at(n % 4)), 1.0) for n in range(1000)]
+    for batch in (busy, [(1000, 0, at(1), "d-0", epoch_ms(at(3)), 2.0)]):
+        readings.send(batch)
+        readings.run(window_views.start_final_windows, log)
+    assert [kept_panes(spark, readings, batch).count() for batch in (0, 1)] == [20, 1]
+    assert obsolete_state(spark, readings.consumer.checkpoint) == []
+
+    readings.send([(1001, 0, at(2), "d-0", epoch_ms(at(43)), 3.0)])
+    readings.run(window_views.start_final_windows, log)
+    assert ("d-0", at(30), 201) in rows_of(log.read(), *RESULT[:3])
+    assert len(obsolete_state(spark, readings.consumer.checkpoint)) == 2
+
+
+def test_state_is_merged_while_the_clock_stands_still(spark, readings, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_windows, "MAX_BATCHES_KEPT", 2)
+    preview = window_views.preview_table(spark, f"{tmp_path}/preview")
+    for number in range(4):
+        readings.send([(number, 0, at(number), "d-1", epoch_ms(at(0)), float(number))])
+        readings.run(window_views.start_preview, preview)
+    assert rows_of(kept_panes(spark, readings, 2), "values") == [([0.0, 1.0, 2.0],)]
+    assert rows_of(preview.read(), "sample_count") == [(4,)] * 30
+
+
+def test_no_firing_knows_of_a_later_reading(spark, readings, tmp_path, configure):
+    configure(GROUP_LIMIT_SETTING, 300)
+    log = BatchLog(spark, f"{tmp_path}/log", window_views.FIRINGS)
+    # Usage rises with every reading, so the maximum tells which one came last.
+    flood = [(n, 0, at(n), "d-1", epoch_ms(at(0)), float(n)) for n in range(1, 5001)]
+    readings.send([(0, 0, at(0), "d-2", epoch_ms(at(39)), 0.0), *flood])
+    readings.run(window_views.start_changelog, log, JobSettings(fraction=1.0))
+    assert [row[2:] for row in rows_of(log.read())] == [(n, n, n) for n in range(1, 5001)]
+
+
 def test_a_late_flood_fires_per_reading_within_one_percent(spark, readings, tmp_path, configure):
     configure(GROUP_LIMIT_SETTING, 500)
     log, on_time = BatchLog(spark, f"{tmp_path}/log", window_views.FIRINGS), 1500
@@ -200,24 +238,27 @@ def test_stream_and_batch_agree_under_other_settings(spark, odd_dir, tmp_path, c
     assert list(last_firings.values()) == rows_of(in_batch, *RESULT)
 
 
-def test_spark_watermark_gives_the_batch_result_for_punctual_readings(spark, readings, tmp_path):
-    rows = [(n, 0, at(n), f"d-{n % 2}", epoch_ms(at(n - n % 7)), n * 37 % 101.0) for n in range(90)]
-    log = BatchLog(spark, f"{tmp_path}/log", window_views.WINDOW_RESULTS)
-    for batch in (rows[:50], rows[50:]):
-        readings.send(batch)
-        readings.consumer.run_aggregation(
-            lambda stream: watermarked.watermarked_percentiles(stream, ["device_id"]),
-            "append",
-            lambda windows, batch: log.append(windows, batch.label),
-            state_partitions=3,
-        ).awaitTermination()
-    exact = rows_of(exact_percentiles(frame(spark, rows, schemas.READINGS)), *RESULT)
-    assert rows_of(log.read(), *RESULT) == [row for row in exact if row[1] <= at(84 - 10)]
-
-
-def test_the_fleet_stream_emits_a_window_once_and_overcounts_none(spark, small_dir):
-    emitted = rows_of(watermarked.stream_fleet_p95(spark, small_dir), "window_end", "sample_count")
-    windows = exact_percentiles(Dataset(spark, small_dir).valid_readings())
-    complete = dict(rows_of(windows.groupBy("window_end").sum("sample_count")))
-    assert len(dict(emitted)) == len(emitted) > 0.9 * len(complete)
-    assert all(0 < count <= complete[end] for end, count in emitted)
+@pytest.mark.parametrize("cuts", [(0, 8), (0, 2, 7, 8)])
+def test_the_fleet_stream_counts_a_reading_in_all_live_windows(spark, readings, tmp_path, cuts):
+    log = BatchLog(spark, f"{tmp_path}/log", window_views.FLEET_RESULTS)
+    for start, stop in pairwise(cuts):
+        readings.send(READINGS[start:stop])
+        readings.run(window_views.start_final_windows, log, JobSettings(), True)
+    windows = {end: rest for end, *rest in rows_of(log.read(), *RESULT[1:])}
+    assert windows[at(61)] == windows[at(70)] == [3, 99.0]
+    assert windows[at(71)] == [2, 33.0]
+
+
+def test_redelivered_letters_change_no_corrected_row(spark, messages, outputs, tmp_path):
+    outputs = replace(outputs, archive=archive_table(spark, f"{tmp_path}/archive"))
+    messages.send(MESSAGES)
+    messages.run(start_p95_job, outputs)
+    outputs.correct()
+    tables = (outputs.tables.by_device, outputs.tables.by_window)
+    corrected = [rows_of(table.read()) for table in tables]
+    whole = (4, percentile([10.0, 77.0, 78.0, 55.0], 0.95))
+    assert [windows_of_first_device(table, *RESULT[2:])[31] for table in tables] == [whole] * 2
+
+    outputs.dead_letters.append(outputs.dead_letters.read(), "redelivery")
+    assert set(rows_of(outputs.correct(), "change_type")) == {("keep",)}
+    assert [rows_of(table.read()) for table in tables] == corrected
