@@ -49,7 +49,10 @@ def last_before(value: Column) -> Running:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *passes: Mapping[str, Running]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    *passes: Mapping[str, Running],
 ) -> DataFrame:
     """Add running aggregates per group. A pass may use the columns of the passes before it.
 
@@ -114,7 +117,7 @@ def _scan_ranges(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Run
 
 
 def _over_earlier(
-    running: Running, value: Column, group: Sequence[str], order: Sequence[str]
+    running: Running, value: Column, group: Sequence[str], order: Sequence[str | Column]
 ) -> Column:
     earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     result = running.accumulate(value).over(earlier)

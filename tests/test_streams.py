@@ -14,12 +14,13 @@ from pyspark.errors import StreamingQueryException
 
 from fleetgauge import schemas
 from fleetgauge.definitions import definition_of
+from fleetgauge.plans.serving.as_of import ANSWERS
 from fleetgauge.plans.serving.top_lists import top_index
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.serving_tables import ServingTables
 from fleetgauge.sources.tables import BatchLog
 from fleetgauge.sources.topics import KafkaTopic, as_messages
-from fleetgauge.streaming import alerts, device_watch, intake, materialized
+from fleetgauge.streaming import alerts, device_watch, intake, live_store, materialized
 from fleetgauge.streaming.consumer import obsolete_state
 from tests.comparison import assert_matches
 from tests.support import HandFedTopic, at, frame, rows_of
@@ -134,6 +135,40 @@ def test_a_lowered_device_lets_the_next_one_into_the_index(spark, tmp_path):
     assert rows_of(index.read(), "top_rank", "device_id") == [(1, "b"), (2, "c")]
 
 
+def test_only_devices_whose_newest_result_changes_are_written(spark, tmp_path):
+    latest = materialized.LatestTable(spark, f"{tmp_path}/latest")
+    stored = [write(0, device, 5, 1.0) for device in "abcde"]
+    latest.fill(frame(spark, stored, schemas.METRIC_WRITES))
+    writes = [write(1, "a", 6, None), write(2, "b", 5, 2.0), write(3, "c", 4, 9.0)]
+    latest.apply(frame(spark, [*writes, write(4, "d", 5, None)], schemas.METRIC_WRITES))
+    written = spark.read.parquet(latest.table.versions().paths[-1])
+    assert rows_of(written, "device_id") == [("a",), ("b",)]
+    values = dict(rows_of(latest.read(), "device_id", "percentile95"))
+    assert values == {"a": None, "b": 2.0, "c": 1.0, "d": 1.0, "e": 1.0}
+
+
+def test_a_retried_batch_answers_once_and_as_of_each_request(spark, tmp_path, monkeypatch):
+    def unreachable(_):
+        raise OSError("the table cannot be reached")
+
+    def request(number, minute, path):
+        return *[None] * 7, number, at(100 + minute), f"/metrics/{path}", None
+
+    topic = HandFedTopic(spark, tmp_path, live_store.WRITES_AND_REQUESTS)
+    tables = ServingTables.at(spark, f"{tmp_path}/tables")
+    answers = BatchLog(spark, f"{tmp_path}/answers", ANSWERS)
+    writes = [write(1, "a", 5, 9.0), write(2, "b", 5, 5.0), write(3, "a", 5, 1.0)]
+    asked = [request(1, 0, "devices/a"), request(2, 2, "devices/a"), request(3, 2, "top/1")]
+    topic.send([*writes, *asked, request(4, 3, "top/1")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="reached"):
+        patch.setattr(tables.by_window, "upsert", unreachable)
+        topic.run(live_store.start_live_store, tables, answers)
+    topic.run(live_store.start_live_store, tables, answers)
+    found = rows_of(answers.read(), "request_id", "answer_rank", "percentile95")
+    assert found == [(1, 0, None), (2, 1, 9.0), (3, 1, 9.0), (4, 1, 5.0)]
+    assert tables.by_window.read().count() == 2
+
+
 def test_stored_rows_are_served_even_if_no_write_comes(spark, odd_dir, empty_dir, tmp_path):
     shutil.copytree(odd_dir, tmp_path, dirs_exist_ok=True)
     shutil.copy(f"{empty_dir}/metric_writes.parquet", tmp_path)
@@ -158,6 +193,15 @@ def test_heavy_devices_are_found_among_more_devices_than_are_tracked(spark, tmp_
     assert dict(day.devices) == pytest.approx({"flood": 12_000, "just heavy": 400}, abs=200)
 
 
+def test_heavy_devices_count_days_that_arrive_in_reverse(spark, tmp_path):
+    topic = HandFedTopic(spark, tmp_path, schemas.READINGS)
+    days = device_watch.heavy_device_table(spark, f"{tmp_path}/days")
+    for day, count in ((0, 1), (9, 2), (5, 3), (0, 100)):
+        topic.send([reading(0, day * 24 * 60)] * count)
+        topic.run(device_watch.start_heavy_device_watch, days)
+    assert [total for _, total in rows_of(days.read(), "day", "day_total")] == [101, 3, 2]
+
+
 def test_heavy_devices_of_the_archive(spark, small_dir):
     senders = rows_of(Dataset(spark, small_dir).readings(), "received_at", "device_id")
     counts = Counter((time.date(), device) for time, device in senders if device is not None)
@@ -171,13 +215,20 @@ def test_heavy_devices_of_the_archive(spark, small_dir):
 
 def test_kafka_addresses_and_options():
     # The broker names are made up; nothing connects to them.
-    topic = KafkaTopic.at("kafka://one:9092,two:9092/events", messages_per_batch=500)
+    topic = KafkaTopic.at("kafka://one:9092,two:9092/events")
     assert topic.source_options("p95", "latest") == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "events",
         "startingOffsets": "latest",
         "groupIdPrefix": "p95",
-        "maxOffsetsPerTrigger": "500",
+    }
+    secured = KafkaTopic.at("kafka://one:9092/events?security.protocol=SSL", group_id="fleet")
+    assert secured.source_options("p95", "earliest") == {
+        "kafka.bootstrap.servers": "one:9092",
+        "kafka.security.protocol": "SSL",
+        "kafka.group.id": "fleet",
+        "subscribe": "events",
+        "startingOffsets": "earliest",
     }
     with pytest.raises(ValueError):
         KafkaTopic.at("kafka://no-topic")
