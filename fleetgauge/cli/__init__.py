@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 
-from fleetgauge.cli import questions, streams, upkeep
+from fleetgauge.cli import questions, streams, topics, upkeep
 from fleetgauge.session import get_session
 
 
@@ -20,7 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         fromfile_prefix_chars="@",
     )
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for module in (streams, questions, upkeep):
+    for module in (streams, questions, upkeep, topics):
         module.register(commands)
     options = parser.parse_args(arguments)
 

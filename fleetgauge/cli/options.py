@@ -11,9 +11,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge import schemas
 from fleetgauge.settings import JobSettings, Lateness, Windows
 from fleetgauge.sources.serving_tables import DAILY, ServingTables
-from fleetgauge.sources.tables import Folders
+from fleetgauge.sources.tables import BatchLog, Folders
+from fleetgauge.sources.topics import KafkaTopic, LetterTopic
 
 Commands = argparse._SubParsersAction
 
@@ -86,6 +88,13 @@ def serving_tables(
     return ServingTables.at(spark, root, folders)
 
 
+def dead_letters(spark: SparkSession, address: str | None, root: str) -> BatchLog | LetterTopic:
+    """The dead letters in a Kafka topic or a folder, by default the one under ``root``."""
+    if address and address.startswith(KafkaTopic.SCHEME):
+        return LetterTopic(spark, KafkaTopic.at(address))
+    return BatchLog(spark, address or f"{root}/late_messages.parquet", schemas.DEAD_LETTERS)
+
+
 def add_destination(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="a new folder for the whole result; else a few rows print")
 

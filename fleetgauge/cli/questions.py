@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
-from argparse import Namespace, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 
 from pyspark.sql import SparkSession
 
 from fleetgauge.catalog import entry_points
 from fleetgauge.cli import options as shared
 from fleetgauge.plans.percentiles.windowed import QuantileReport, configured_window_quantile
-from fleetgauge.plans.serving.lookups import device_latest_lookup
-from fleetgauge.plans.serving.top_lists import top_devices_latest_window
+from fleetgauge.plans.serving.lookups import look_up_device
+from fleetgauge.plans.serving.top_lists import top_of_newest_window
 from fleetgauge.settings import JobSettings
+from fleetgauge.sources.dataset import Dataset
+from fleetgauge.sources.serving_tables import ServingTables
+from fleetgauge.sources.tables import Table
 
 NOT_FOUND = 4
 
 
 def device(spark: SparkSession, options: Namespace) -> int:
     """Print a device's newest result as JSON. An unknown device gives exit status 4."""
-    found = shared.print_json(device_latest_lookup(spark, options.tables, options.device_id))
-    return 0 if found else NOT_FOUND
+    by_device, _ = _store(spark, options)
+    return 0 if shared.print_json(look_up_device(by_device, options.device_id)) else NOT_FOUND
 
 
 def top(spark: SparkSession, options: Namespace) -> None:
     """Print the most loaded devices of the newest window as JSON lines."""
-    devices = top_devices_latest_window(spark, options.tables, options.n)
+    _, by_window = _store(spark, options)
+    devices = top_of_newest_window(by_window.read_newest(), options.n)
     shared.print_json(devices.orderBy("top_rank"))
 
 
@@ -44,11 +48,11 @@ def quantile(spark: SparkSession, options: Namespace) -> None:
 def register(commands: shared.Commands) -> None:
     parser = shared.add_command(commands, device)
     parser.add_argument("device_id")
-    shared.add_tables(parser)
+    _add_store(parser)
 
     parser = shared.add_command(commands, top)
     parser.add_argument("n", type=shared.count)
-    shared.add_tables(parser)
+    _add_store(parser)
 
     parser, known = shared.add_command(commands, report), entry_points()
     parser.add_argument("name", choices=known, metavar="NAME")
@@ -63,3 +67,18 @@ def register(commands: shared.Commands) -> None:
         parser.add_argument(f"--{name}", default=getattr(default, name), help="(%(default)s)")
     shared.add_settings(parser, JobSettings(default.windows, fraction=default.fraction))
     shared.add_destination(parser)
+
+
+def _add_store(parser: ArgumentParser) -> None:
+    either = parser.add_mutually_exclusive_group(required=True)
+    either.add_argument("--tables", help="the folder that holds the serving tables")
+    either.add_argument("--keyspace", help="catalog.keyspace, if they are kept in Cassandra")
+
+
+def _store(spark: SparkSession, options: Namespace) -> tuple[Table, Table]:
+    """The by-device and the by-window table."""
+    if options.keyspace:
+        tables = ServingTables.in_cassandra(spark, options.keyspace)
+        return tables.by_device, tables.by_window
+    data = Dataset(spark, options.tables)
+    return data.device_table(), data.window_table()

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge import schemas
 from fleetgauge.cli import options as shared
+from fleetgauge.plans.serving.as_of import ANSWERS
 from fleetgauge.plans.serving.top_lists import top_index
 from fleetgauge.sources.serving_tables import HOURLY
 from fleetgauge.sources.tables import BatchLog
@@ -20,9 +21,9 @@ from fleetgauge.streaming import (
     alerts,
     device_watch,
     intake,
+    live_store,
     materialized,
     p95_job,
-    watermarked,
     window_views,
 )
 from fleetgauge.streaming.consumer import START_POSITIONS, Consumer
@@ -32,6 +33,7 @@ JOBS = {
     schemas.MESSAGES: ("p95", "dead-letters", "archive", "tap"),
     schemas.READINGS: ("dedupe", "final", "preview", "changelog", "fleet", "silences", "heavy"),
     schemas.METRIC_WRITES: ("sink", "top-index", "latest", "alerts"),
+    live_store.WRITES_AND_REQUESTS: ("serve",),
 }
 
 _SCHEMA_OF = {job: schema for schema, jobs in JOBS.items() for job in jobs}
@@ -39,15 +41,20 @@ _SCHEMA_OF = {job: schema for schema, jobs in JOBS.items() for job in jobs}
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job, by default the main one: p95 per device into the serving tables."""
+    if options.correct and not (options.once and options.job == "p95"):
+        raise ValueError("--correct needs the job p95 and --once")
     consumer = Consumer(
         spark,
         _topic(options),
-        options.name or options.job,
+        options.name or options.group_id or options.job,
         options.checkpoint or f"{shared_folder(spark)}/consumers",
         options.start_at,
         None if options.once else options.interval,
     )
     _start(consumer, options).awaitTermination()
+    if options.correct:
+        changes = _main_outputs(spark, options).correct(shared.settings_of(options))
+        shared.print_json(changes.groupBy("change_type").count())
 
 
 def register(commands: shared.Commands) -> None:
@@ -55,9 +62,12 @@ def register(commands: shared.Commands) -> None:
     parser.add_argument("job", nargs="?", choices=list(_SCHEMA_OF), default="p95")
     parser.add_argument("--source", required=True, help="a folder, or kafka://servers/topic")
     parser.add_argument("--format", default="parquet", help="of source files; lines is bare JSON")
-    parser.add_argument("--batch-size", type=shared.count, help="most files or messages at a time")
+    parser.add_argument("--group-id", help="a fixed consumer group; it also names the consumer")
     parser.add_argument("--output", required=True, help="the folder for the job's tables")
-    parser.add_argument("--dead-letters", type=KafkaTopic.at, help="kafka://servers/topic")
+    parser.add_argument("--dead-letters", help="a folder, or kafka://servers/topic")
+    parser.add_argument(
+        "--correct", action="store_true", help="p95 with --once: archive, then fold in dead letters"
+    )
     parser.add_argument("--name", help="of the consumer; by default that of the job")
     parser.add_argument("--checkpoint", help="a shared folder; by default in spark.checkpoint.dir")
     parser.add_argument("--start-at", choices=START_POSITIONS, default="latest")
@@ -70,10 +80,21 @@ def register(commands: shared.Commands) -> None:
 def _topic(options: Namespace) -> Topic:
     schema = _SCHEMA_OF[options.job]
     if not options.source.startswith(KafkaTopic.SCHEME):
-        return FolderTopic(options.source, schema, options.format, options.batch_size)
+        return FolderTopic(options.source, schema, options.format)
     if schema != schemas.MESSAGES:
         raise ValueError(f"only these jobs read from Kafka: {', '.join(JOBS[schemas.MESSAGES])}")
-    return KafkaTopic.at(options.source, options.batch_size)
+    return KafkaTopic.at(options.source, options.group_id)
+
+
+def _main_outputs(spark: SparkSession, options: Namespace) -> p95_job.JobOutputs:
+    root = options.output
+    archive = intake.archive_table(spark, f"{root}/device_readings.parquet")
+    return replace(
+        p95_job.JobOutputs.at(spark, root),
+        tables=shared.serving_tables(spark, options, root, HOURLY),
+        dead_letters=shared.dead_letters(spark, options.dead_letters, root),
+        archive=archive if options.correct else None,
+    )
 
 
 def _start(consumer: Consumer, options: Namespace) -> StreamingQuery:
@@ -85,15 +106,13 @@ def _start(consumer: Consumer, options: Namespace) -> StreamingQuery:
     def log(name: str, schema: str) -> BatchLog:
         return BatchLog(spark, path(name), schema)
 
-    tables = shared.serving_tables(spark, options, options.output, HOURLY)
-    letters = options.dead_letters or log("late_messages", schemas.DEAD_LETTERS)
+    outputs = _main_outputs(spark, options)
+    tables = outputs.tables
     match options.job:
         case "p95":
-            outputs = p95_job.JobOutputs.at(spark, options.output)
-            outputs = replace(outputs, tables=tables, dead_letters=letters)
             return p95_job.start_p95_job(consumer, outputs, settings)
         case "dead-letters":
-            return p95_job.start_dead_letter_job(consumer, letters, settings)
+            return p95_job.start_dead_letter_job(consumer, outputs.dead_letters, settings)
         case "archive":
             archive = intake.archive_table(spark, path("device_readings"))
             quarantine = log("unarchived_messages", schemas.QUARANTINE)
@@ -112,8 +131,8 @@ def _start(consumer: Consumer, options: Namespace) -> StreamingQuery:
             output = log("window_revisions", window_views.FIRINGS)
             return window_views.start_changelog(consumer, output, settings)
         case "fleet":
-            output = log("fleet_windows", watermarked.FLEET_RESULTS)
-            return watermarked.start_fleet_percentiles(consumer, output, settings)
+            output = log("fleet_windows", window_views.FLEET_RESULTS)
+            return window_views.start_final_windows(consumer, output, settings, pooled=True)
         case "silences":
             silences = device_watch.silence_table(spark, path("silences"))
             return device_watch.start_silence_watch(consumer, silences, settings.windows.size)
@@ -126,7 +145,9 @@ def _start(consumer: Consumer, options: Namespace) -> StreamingQuery:
             index = top_index(spark, path("top_devices"))
             return materialized.start_top_index(consumer, tables.by_window, index)
         case "latest":
-            latest = materialized.latest_table(spark, path("latest_by_device"))
+            latest = materialized.LatestTable(spark, path("latest_by_device"))
             return materialized.start_latest_by_device(consumer, tables.by_device.read(), latest)
         case "alerts":
             return alerts.start_overload_alerts(consumer, log("alerts", alerts.TRANSITIONS))
+        case "serve":
+            return live_store.start_live_store(consumer, tables, log("answers", ANSWERS))

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge import schemas
 from fleetgauge.cli import options as shared
 from fleetgauge.plans.upkeep import corrections, layouts, retention
+from fleetgauge.sources import files
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.serving_tables import ServingTables
+from fleetgauge.sources.tables import BatchLog
 from fleetgauge.sources.versions import Versions
 from fleetgauge.streaming.consumer import obsolete_state
 
@@ -32,9 +34,11 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
 
 def reconcile(spark: SparkSession, options: Namespace) -> None:
     """Correct the windows that dead letters fall in, and print how many changed."""
-    path = options.letters or f"{options.tables}/late_messages.parquet"
+    letters = shared.dead_letters(spark, options.letters, options.tables)
+    if isinstance(letters, BatchLog) and not files.exists(spark, letters.path):
+        raise ValueError(f"there are no dead letters at {letters.path}")
     changes = corrections.reconcile(
-        spark.read.schema(schemas.DEAD_LETTERS).parquet(path),
+        letters.read(),
         _readings(spark, options),
         shared.serving_tables(spark, options, options.tables),
         shared.settings_of(options),
@@ -52,7 +56,7 @@ def expire(spark: SparkSession, options: Namespace) -> None:
     """Replace the old windows of both serving tables by hourly summaries."""
     tables = _existing_tables(spark, options)
     history = retention.hourly_history(spark, f"{options.tables}/hourly_history.parquet")
-    for table in (tables.by_window, tables.by_device):
+    for table in (tables.by_device, tables.by_window):
         retention.expire(table, history, options.keep_hours)
 
 
@@ -82,7 +86,7 @@ def register(commands: shared.Commands) -> None:
         shared.add_keyspace(parsers[run])
         shared.add_settings(parsers[run])
     parsers[load].add_argument("--data", required=True, help="the folder that holds the exports")
-    parsers[reconcile].add_argument("--letters", help="the dead letters, if not beside the tables")
+    parsers[reconcile].add_argument("--letters", help="another folder, or kafka://servers/topic")
     parsers[reconcile].add_argument("--report", help="a new folder for the list of windows")
     parsers[expire].add_argument("--keep-hours", type=shared.count, default=retention.KEEP_HOURS)
 

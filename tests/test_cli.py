@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,8 +12,17 @@ from fleetgauge import schemas
 from fleetgauge.cli import main
 from fleetgauge.cli.questions import NOT_FOUND
 from fleetgauge.cli.streams import JOBS
+from fleetgauge.definitions import bounds_of, definition_of
+from fleetgauge.sources import serving_tables
+from fleetgauge.sources.cassandra import CassandraTable
 from fleetgauge.sources.dataset import Dataset
-from fleetgauge.streaming.materialized import latest_table
+from fleetgauge.sources.topics import KafkaTopic
+from fleetgauge.streaming.alerts import stream_overload_alerts
+from fleetgauge.streaming.live_store import WRITES_AND_REQUESTS
+from fleetgauge.streaming.materialized import LatestTable
+from fleetgauge.streaming.p95_job import cpu_p95_stream_job
+from fleetgauge.streaming.window_views import stream_final_p95
+from tests.comparison import assert_matches
 from tests.support import HandFedTopic, at, epoch_ms, payload, rows_of
 
 EVENTS = [("a", 0, 10.0), ("a", 290, 20.0), ("b", 291, 70.0), ("b", 300, 5.0), ("a", 1, 99.0)]
@@ -24,6 +34,7 @@ INPUTS = {
     schemas.READINGS: READINGS,
     schemas.MESSAGES: [(*row[:4], payload(*row[3:])) for row in READINGS],
     schemas.METRIC_WRITES: [(1, at(9), "a", None, at(5), 95.0, None)],
+    WRITES_AND_REQUESTS: [(*[None] * 7, 1, at(9), "/metrics/top/3", None)],
 }
 
 
@@ -55,7 +66,7 @@ def test_a_day_in_the_life_of_the_serving_tables(spark, tmp_path, run):
     assert run(f"device unknown {tables}", NOT_FOUND) == []
 
     run(f"stream latest {options} --source {tmp_path}/out/metric_writes.parquet")
-    latest = latest_table(spark, f"{tmp_path}/out/latest_by_device.parquet").read()
+    latest = LatestTable(spark, f"{tmp_path}/out/latest_by_device.parquet").read()
     assert rows_of(latest, "device_id", "window_end") == [("a", at(295)), ("b", at(295))]
 
     changes = dict(json.loads(line).values() for line in run(f"reconcile {tables} {archive}"))
@@ -81,7 +92,68 @@ def test_bare_json_lines_are_a_topic(spark, tmp_path, run):
     assert spark.read.parquet(f"{tables}/quarantined_messages.parquet").isEmpty()
 
 
-@pytest.mark.parametrize("schema", JOBS, ids=["messages", "readings", "writes"])
+def test_a_large_file_of_lines_is_read_in_parts_and_in_order(spark, tmp_path, run, configure):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 64)
+    (tmp_path / "topic").mkdir()
+    (tmp_path / "topic" / "large.jsonl").write_text("\n".join(map(str, range(1000))))
+    places = f"--source {tmp_path}/topic --output {tmp_path} --checkpoint {tmp_path}/consumers"
+    run(f"stream tap {places} --format lines --start-at earliest --once")
+    messages = Dataset(spark, str(tmp_path)).messages()
+    assert len(messages.inputFiles()) == 4
+    by_id = dict(rows_of(messages, "message_id", "payload"))
+    assert list(by_id.values()) == list(map(str, range(1000)))
+
+
+def test_chained_jobs_lose_nothing_of_batches_with_many_files(spark, small_dir, tmp_path, run):
+    out = f"{tmp_path}/out"
+    Dataset(spark, small_dir).messages().repartition(8).write.parquet(f"{tmp_path}/topic")
+    options = f"--output {out} --checkpoint {tmp_path}/consumers --start-at earliest --once"
+    run(f"stream tap --source {tmp_path}/topic {options}")
+    for job, source in (
+        ("p95", "device_messages"),
+        ("alerts", "metric_writes"),
+        ("archive", "device_messages"),
+        ("final", "device_readings"),
+    ):
+        assert len(Dataset(spark, out).table(source).inputFiles()) > 1
+        run(f"stream {job} --source {out}/{source}.parquet {options}")
+
+    data = Dataset(spark, out)
+    final, alerts = (data.table(name).drop("batch") for name in ("final_windows", "alerts"))
+    served = data.device_table().read().select(final.columns)
+    assert_matches(served, bounds_of(cpu_p95_stream_job), small_dir)
+    assert_matches(alerts, definition_of(stream_overload_alerts), out)
+    assert_matches(final, bounds_of(stream_final_p95), out)
+
+
+def test_a_database_and_a_broker_take_the_place_of_folders(spark, tmp_path, run, monkeypatch):
+    # Spark's own catalog stands in for the database, and a folder for the broker.
+    spark.sql(f"CREATE DATABASE fleet LOCATION '{tmp_path}/database'")
+    in_catalog = partial(CassandraTable, provider="parquet")
+    monkeypatch.setattr(serving_tables, "CassandraTable", in_catalog)
+    broker = f"{tmp_path}/broker"
+    record = f"{broker}/partition=0/offset=0/timestamp=2024-01-01 00%3A00%3A00"
+    monkeypatch.setattr(KafkaTopic, "PROVIDER", "parquet")
+    monkeypatch.setattr(KafkaTopic, "_connection", lambda _: {"basePath": broker, "path": record})
+    options, letters = stream_options(spark, tmp_path, schemas.MESSAGES), "kafka://stand-in/late"
+    run(f"stream {options} --keyspace fleet --dead-letters {letters} --group-id main")
+    run(f"stream archive {options}")
+
+    assert rows_of(KafkaTopic.at(letters).read(spark), "message_key") == [("4",)]
+    assert [json.loads(line)["device_id"] for line in run("top 5 --keyspace fleet")] == ["b", "a"]
+    assert json.loads(run("device b --keyspace fleet")[0])["percentile95"] == 70
+    places = f"--tables {tmp_path}/out --readings {tmp_path}/out/device_readings.parquet"
+    printed = run(f"reconcile {places} --keyspace fleet --letters {letters}")
+    assert dict(json.loads(line).values() for line in printed) == {"insert": 1, "update": 29}
+
+
+def test_the_main_job_corrects_itself(spark, tmp_path, run):
+    printed = run(f"stream {stream_options(spark, tmp_path, schemas.MESSAGES)} --correct")
+    assert dict(json.loads(line).values() for line in printed) == {"insert": 1, "update": 29}
+
+
+@pytest.mark.parametrize("schema", JOBS, ids=["messages", "readings", "writes", "requests"])
 def test_every_stream_job_starts_and_finishes_a_batch(spark, tmp_path, run, schema):
     options = stream_options(spark, tmp_path, schema)
     for job in JOBS[schema]:
@@ -120,6 +192,8 @@ def test_options_come_from_a_file(spark, odd_dir, tmp_path, run):
         "report no_such_report --data {folder}",
         "stream --source {folder} --output {folder} --window 30",
         "stream --source {folder} --output {folder} --fraction 95",
+        "stream --source {folder} --output {folder} --correct",
+        "reconcile --tables {folder} --readings {folder}",
         "stream alerts --source kafka://broker/topic --output {folder}",
     ],
 )

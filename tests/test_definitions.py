@@ -23,11 +23,12 @@ WITHOUT_SQL = {
     "device_digest_centroids",
     "encode_readings_json",
     "fleet_daily_centroids",
-    "stream_fleet_p95",
+    "repartition_topic_job",
     "stream_heavy_devices",
 }
 WITH_SQL = sorted(QUERIES.keys() - WITHOUT_SQL)
 WITH_HOT_PATH = [
+    "classify_reading_lateness",
     "cpu_p95_stream_job",
     "device_baseline_clipped",
     "device_delay_profile",
@@ -38,6 +39,7 @@ WITH_HOT_PATH = [
     "reconcile_late_job",
     "result_freshness",
     "serve_device_requests",
+    "serve_live_store_job",
     "serve_top_requests",
     "sliding_p95_exact",
     "sliding_quantiles_approx",
@@ -112,7 +114,7 @@ def test_only_the_listed_queries_lack_sql():
     assert {name for name in QUERIES if sql_of(name) is None} == WITHOUT_SQL
 
 
-@pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
+@pytest.mark.parametrize("name", sorted(WITHOUT_SQL - {"repartition_topic_job"}))
 def test_other_queries_cope_with_empty_and_odd_tables(spark, empty_dir, odd_dir, name):
     assert QUERIES[name](spark, empty_dir).isEmpty()
     assert not QUERIES[name](spark, odd_dir).toArrow().to_pandas().isna().any(axis=None)
