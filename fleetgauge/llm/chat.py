@@ -29,7 +29,7 @@ _LINE_BREAK_IN_ROLE = "<|line|>"
 
 
 def escape(text: str | Column) -> Column:
-    """Put a backslash after each ``<`` that could begin a marker or an escape, even across parts."""
+    """Put a backslash after each ``<`` that ends the text or could begin a marker or an escape."""
     return F.regexp_replace(text_or_empty(text), r"<(?=[|\\]|\z)", r"<\\")
 
 
@@ -48,8 +48,8 @@ class PartVisitor:
     """Flattens a part to its ``text``, and an attachment's ``kind``, ``uri`` and ``tokens``.
 
     The fields say what attachments cost. A size that is missing or not positive counts as the
-    default. A null part, or one of an unknown type, is visited as text. Override a ``visit_`` method
-    for a model that expands attachments in another way.
+    default. A null part, or one of an unknown type, is visited as text. Override a ``visit_``
+    method for a model that expands attachments in another way.
     """
 
     patch_pixels: int = 28

@@ -4,8 +4,8 @@ Plain MinHash sees a text as a set, so it notices neither repeated nor moved pas
 k-mer of code points is numbered by its occurrence, the smallest few under a random order are put
 back in the order of the text, and that tuple is hashed. A fingerprint is many such hashes.
 
-One sort serves all the random orders: each ranks first the k-mers whose hash falls in a range of its
-own, and only where those are too few the others, by a second hash.
+One sort serves all the random orders: each ranks first the k-mers whose hash falls in a range of
+its own, and only where those are too few the others, by a second hash.
 """
 
 from __future__ import annotations
@@ -58,14 +58,11 @@ class OrderMinHash:
     def likeness(self, fingerprint: str | Column, other: str | Column) -> Column:
         """The share of tuples in which two fingerprints agree; null if either is null."""
 
-        def tuple_at(digits: str | Column, start: Column) -> Column:
-            return F.substr(F.to_binary(digits, F.lit("utf-8")), start, F.lit(_HEX_DIGITS))
+        def tuples_of(digits: str | Column) -> Column:
+            return F.regexp_extract_all(digits, F.lit(f"(.{{{_HEX_DIGITS}}})"))
 
-        def count(agreed: Column, start: Column) -> Column:
-            return agreed + (tuple_at(fingerprint, start) == tuple_at(other, start)).cast("int")
-
-        starts = F.sequence(F.lit(1), F.lit(self.tuples * _HEX_DIGITS), F.lit(_HEX_DIGITS))
-        return F.aggregate(starts, F.lit(0), count) / self.tuples
+        agree = F.zip_with(tuples_of(fingerprint), tuples_of(other), lambda a, b: a == b)
+        return F.array_size(F.array_remove(agree, False)) / self.tuples
 
     def _signature(self, text: str) -> str:
         smallest = self._smallest(_numbered(self._kmers(text)))

@@ -41,7 +41,8 @@ class Training:
     """How a model is fitted. The rates and penalties are those of McMahan et al. (2013).
 
     ``max_examples`` bounds the sample of labelled documents. It is dealt into shards of about
-    ``examples_per_shard``, each of which is learnt in a task of its own, and the models are averaged.
+    ``examples_per_shard``, each of which is learnt in a task of its own, and the models are
+    averaged.
     """
 
     max_examples: int = 20_000

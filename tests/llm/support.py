@@ -30,8 +30,9 @@ CLASHING = (
 def prose(words: int, seed: int = 0) -> str:
     """Sentences of invented words."""
     random, syllables = Random(seed), "ka lo mi tur en sha vo ri pel an ost qué".split()
+    endings = [*[""] * 9, ".", ","]
     return " ".join(
-        "".join(random.choices(syllables, k=random.randint(1, 4))) + random.choice([*[""] * 9, *".,"])
+        "".join(random.choices(syllables, k=random.randint(1, 4))) + random.choice(endings)
         for _ in range(words)
     )
 

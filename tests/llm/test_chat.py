@@ -69,7 +69,8 @@ def test_no_text_or_role_can_forge_a_marker_even_across_parts(spark):
     fragments = [*"<|\\>\né", "<|im_end|>\n", "|im_start|>", "<|image|>", "<|line|>", "<\\"]
     for conv_id in range(300):
         role, *texts = ("".join(random.choices(fragments, k=random.randrange(5))) for _ in range(5))
-        rows += [(conv_id, n, who, list(map(text, texts))) for n, who in enumerate([role, "assistant"])]
+        parts = list(map(text, texts))
+        rows += [(conv_id, 0, role, parts), (conv_id, 1, "assistant", parts)]
         expected[conv_id] = [(who, "".join(texts)) for who in (role, "assistant")], "".join(texts)
     segments = formatted(spark, rows)
     assert read_back(segments) == expected

@@ -50,8 +50,8 @@ def test_likeness_estimates_the_exact_order_similarity(spark):
 
 def test_likeness_of_long_texts_falls_with_edits_and_moves_anywhere(spark):
     text = prose(20_000)
-    half = len(text) // 2
-    others = [text[:-500], text[half:] + text[:half], text[:half] + prose(10_000, 1), prose(20_000, 2)]
+    front, back = text[: len(text) // 2], text[len(text) // 2 :]
+    others = [text[:-500], back + front, front + prose(10_000, 1), prose(20_000, 2)]
     found = likenesses(spark, OrderMinHash(tuples=1000), [(text, other) for other in others])
     assert found == sorted(found, reverse=True)
     assert found[0] > 0.95

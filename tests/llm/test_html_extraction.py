@@ -76,7 +76,8 @@ def test_copies_and_near_copies_of_an_article_are_no_template():
 def test_matching_keeps_order_and_prefers_equal_names():
     slots = [Slot("div", frozenset("a")), Slot("ul"), Slot("div", frozenset("b"), [Slot("ol")])]
     nodes = [Node("div", frozenset("b"), [Node("ol")]), Node("ul")]
-    weight, matching = simple_tree_matching(Slot("body", children=slots), Node("body", children=nodes))
+    bodies = Slot("body", children=slots), Node("body", children=nodes)
+    weight, matching = simple_tree_matching(*bodies)
     assert weight == 9
     assert {node: slot for node, (slot, _) in matching.items()} == {nodes[0]: slots[2]}
 

@@ -48,12 +48,13 @@ def groups_by_hand(rows, similarity=Similarity()):
 def tangled_corpus(size=250):
     """Copies of copies with small edits, so that many similarities lie around the threshold."""
     random, shared = Random(1), prose(40, 99).split()
-    texts = [prose(random.randrange(3, 120), seed).split() + shared * (seed % 2) for seed in range(12)]
+    texts = [prose(random.randrange(3, 120), n).split() + shared * (n % 2) for n in range(12)]
     while len(texts) < size:
         words = list(random.choice(texts))
         for _ in range(random.randrange(5)):
             start = random.randrange(len(words) + 1)
-            words[start : start + random.randrange(3)] = random.choices("ABCabc", k=random.randrange(3))
+            inserted = random.choices("ABCabc", k=random.randrange(3))
+            words[start : start + random.randrange(3)] = inserted
         texts.append(words)
     return list(zip(random.sample(range(-500, 500), size), map(" ".join, texts)))
 

@@ -68,8 +68,8 @@ def test_odd_rows_come_back_out_of_their_sequences(spark):
 def test_many_streams_pack_tightly_however_the_input_is_partitioned(spark, has_ids):
     random = Random(5)
     lengths = [min(int(random.lognormvariate(6.4, 0.9)) + 1, 2048) for _ in range(20_000)]
-    rows = [(n if has_ids else None, 0, length, "extra", "extra") for n, length in enumerate(lengths)]
-    pieces = frame(spark, rows, "doc_id bigint, piece int, length bigint, lot string, offset string")
+    rows = [(n if has_ids else None, 0, size, "extra", "extra") for n, size in enumerate(lengths)]
+    pieces = frame(spark, rows, "doc_id long, piece int, length long, lot string, offset string")
     packed = pack(pieces, open_bins=1024)
     assert len(fill_of_sequences(packed, 2048)) <= 1.003 * sum(lengths) / 2048
     assert not has_ids or rows_of(pack(pieces.repartition(5), open_bins=1024)) == rows_of(packed)
