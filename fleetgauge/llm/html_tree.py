@@ -158,7 +158,7 @@ class _Builder(HTMLParser):
         naming = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
         names = frozenset(map(str.lower, _WORD.findall(" ".join(_NAME.findall(naming)))))
         signs = (names & _FURNITURE_WORDS) | ({tag} & {"form", *_FURNITURE})
-        if self._open_tags["article"]:
+        if self._open_tags["article"] or self._open_tags["main"]:
             signs -= {"header"}
         is_furniture = bool(signs) and tag not in ("html", "body")
         is_in_code = self._open_tags["pre"] or self._open_tags["code"]

@@ -30,6 +30,7 @@ class Slot:
     constants: set[str] = field(default_factory=set)
     chars: int = 0
     varying_chars: int = 0
+    longest_run: int = 0
 
 
 # For each matched child of a node, the child of the slot and the matching below them.
@@ -98,17 +99,26 @@ class Wrapper:
             place = slot.children.index(child_slot, place) + 1
 
     def _main_child(self, node: Node) -> Node | None:
-        """The child that holds the whole article, if there is one."""
+        """The child that holds the whole article, if there is one.
+
+        Comments can outweigh an article, but come in many short runs. So a child with both the
+        headline and the longest varying run goes before one that merely has most of the text.
+        """
         if node.tag == "article" or not node.children:
             return None
         anchored = [child for child in node.children if child.is_anchored]
         if len(anchored) == 1:
             return anchored[0]
         sizes = {child: self._slots[child].varying_chars for child in node.children}
-        main, total = max(sizes, key=sizes.get), sum(sizes.values())
-        stray = sum(size for child, size in sizes.items() if child.tag == TEXT)
-        is_dominant = sizes[main] > _DOMINANT_SHARE * total and stray <= _STRAY_SHARE * total
-        return main if main.tag in LAYOUT and is_dominant and not _is_one_part(main, node) else None
+        total = sum(sizes.values())
+        if sum(size for child, size in sizes.items() if child.tag == TEXT) > _STRAY_SHARE * total:
+            return None
+        main = max(node.children, key=lambda child: self._slots[child].longest_run)
+        if not (main.has_headline and sizes[main]):
+            main = max(sizes, key=sizes.get)
+            if sizes[main] <= _DOMINANT_SHARE * total:
+                return None
+        return main if main.tag in LAYOUT and not _is_one_part(main, node) else None
 
     def _varying_blocks(self, node: Node) -> Iterator[str]:
         constants = self._slots[node].constants
@@ -146,8 +156,10 @@ def _find_constants(slot: Slot, min_pages: float) -> None:
     slot.constants = {text for text, pages in slot.texts.items() if pages >= needed}
     slot.chars = sum(len(text) * pages for text, pages in slot.texts.items())
     slot.varying_chars = slot.chars - sum(len(text) * slot.texts[text] for text in slot.constants)
+    slot.longest_run = slot.varying_chars
     for child in slot.children:
         _find_constants(child, min_pages)
+        slot.longest_run = max(slot.longest_run, child.longest_run)
         slot.chars += child.chars
         slot.varying_chars += child.varying_chars
     if slot.tag == "article" and 2 * slot.varying_chars < slot.chars:

@@ -28,6 +28,8 @@ SITES = {
     "unnamed": """<div><div>{boilerplate}</div>{optional}<div><a>{other}</a> <a>More</a></div>
         <div><h1>{title}</h1><div>{body}<p>Thank you for reading.</div></div>
         <div>Seen {number} times</div><div><p>{boilerplate}<p>Write to us.</div></div>""",
+    "obscure": """<div class="qz">{boilerplate}</div><div class="xk"><h1>{title}</h1>{body}</div>
+        <div class="wv">{comments}</div>""",
     "tabular": """<table><tr><td colspan=2>{boilerplate}<tr><td><a>{other}</a><br><a>Home</a>
         <td><h1>{title}</h1>{body}<tr><td>Made by hand</table>""",
 }
@@ -47,6 +49,7 @@ def page_of(site, number):
         other=prose(200, -number - 10**6),
         boilerplate=prose(400, 10**7),
         optional="<section>We are hiring.</section>" * (number % 2),
+        comments=f"<div><div>Reader</div><p>{prose(40, 10**8 + number)}</div>" * 5,
         number=number,
     )
     return html, "\n\n".join(blocks)
