@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 
 from fleetgauge.cli import questions, streams, topics, upkeep
 from fleetgauge.session import get_session
+from fleetgauge.sources.workspace import scratch_scope
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -26,7 +27,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fleetgauge").setLevel(logging.INFO)
+    spark = get_session(f"fleetgauge {options.command}")
     try:
-        return options.run(get_session(f"fleetgauge {options.command}"), options) or 0
+        with scratch_scope(spark):
+            return options.run(spark, options) or 0
     except (AnalysisException, ValueError) as problem:
         parser.error(str(problem))
