@@ -99,8 +99,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, open_bins: int = 8192) -> Data
 
     Pieces have a ``doc_id``, a ``piece`` number and a ``length``; other columns are passed on. They
     are dealt by hash into independent streams, and arrive in runs of about ``open_bins``, longest
-    first, so that short pieces find the gaps that long ones left. Neither partitioning nor a
-    repeated task changes the result.
+    first, so that short pieces find the gaps that long ones left. A repeated task gives the same
+    result, and so does any partitioning of pieces whose ids don't repeat.
     """
     pieces = pieces.drop("sequence_id", "offset")
     # The serial number only spreads and orders pieces that are alike in all three columns.
