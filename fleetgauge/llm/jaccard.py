@@ -30,6 +30,7 @@ from fleetgauge.sources.workspace import scratch_scope, write_table
 
 # A bucket with this few sets outside its largest component is settled in one pass.
 _FEW_OUTSIDERS = 8
+_KIND_BITS = 8
 
 _SETS = (
     "node bigint, size bigint, tokens array<bigint>, weights array<bigint>, "
@@ -49,9 +50,9 @@ class Similarity:
         if min(self.shingle_words, self.orders) < 1 or not 0 < self.percent <= 100:
             raise ValueError("shingle_words and orders must be positive, and percent 1 to 100")
 
-    def is_reached(self, overlap: Column) -> Column:
-        """Whether an intersection is enough for sets of ``size`` and ``other_size``."""
-        return 100 * overlap >= self.percent * (F.col("size") + F.col("other_size") - overlap)
+    def is_reached(self, overlap: Column, size: Column) -> Column:
+        """Whether an intersection is enough for sets of this size and of ``other_size``."""
+        return 100 * overlap >= self.percent * (size + F.col("other_size") - overlap)
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -231,11 +232,26 @@ def _as_other(rows: DataFrame, *unchanged: str) -> DataFrame:
 
 
 def _candidates(postings: DataFrame, probes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs from a bucket that have enough left, from its token on, to reach the threshold."""
+    """Pairs from a bucket that have enough left, from its token on, to reach the threshold.
+
+    That depends only on size and rest, a posting's *kind*. So a probe first picks among the kinds
+    in its bucket, and never meets the postings of the others.
+    """
+    # Rounded, in the pair's favour, so that the kinds of a bucket are few whatever its size.
+    step = F.expr(f"shiftleft(1L, greatest(length(bin(size)) - {_KIND_BITS}, 0))")
+    size, rest = F.col("size"), F.col("rest")
+    kind = F.struct((size - size % step).alias("size"), (rest + F.pmod(-rest, step)).alias("rest"))
+
+    def can_link(own: Column) -> Column:
+        return similarity.is_reached(F.least(own["rest"], "other_rest"), own["size"])
+
+    kinds = postings.groupBy("token").agg(F.collect_set(kind).alias("kinds"))
+    probes = _as_other(probes, "token").join(kinds, "token")
+    probes = probes.withColumn("kind", F.explode(F.filter("kinds", can_link))).drop("kinds")
     return (
-        spread_join(postings, _as_other(probes, "token"), ["token"], "node")
+        spread_join(postings.withColumn("kind", kind), probes, ["token", "kind"], "node")
         .where("component != other_component")
-        .where(similarity.is_reached(F.least("rest", "other_rest")))
+        .where(can_link(F.struct(size, rest)))
         .select("node", "component", "other_node", "other_component")
         .distinct()
     )
@@ -249,7 +265,8 @@ def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) ->
     for order in range(1, similarity.orders):
         pairs = pairs.where(f"arrays_overlap(prefixes[{order}], other_prefixes[{order}])")
     overlap = F.arrow_udf(_overlaps, "bigint")("tokens", "weights", "other_tokens")
-    return pairs.withColumn("overlap", overlap).where(similarity.is_reached(F.col("overlap")))
+    pairs = pairs.withColumn("overlap", overlap)
+    return pairs.where(similarity.is_reached(F.col("overlap"), F.col("size")))
 
 
 def _overlaps(tokens: pa.Array, weights: pa.Array, other_tokens: pa.Array) -> pa.Array:
