@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 import unicodedata
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -43,11 +43,6 @@ def encoder_for(spark: SparkSession, path: str) -> Callable[[], JsonEncoder | Pi
     return per_worker(spark, kind, read_model(path))
 
 
-def stays_within_words(pieces: Iterable[str]) -> bool:
-    """Whether no piece of a SentencePiece vocabulary reaches from one word into the next."""
-    return not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces)
-
-
 class WordMemo:
     """Encodes each distinct word once, for tokenizers in which words don't affect each other.
 
@@ -138,7 +133,7 @@ class PieceEncoder:
     def __init__(self, model: bytes) -> None:
         self._processor = SentencePieceProcessor(model_proto=model)
         pieces = map(self._processor.id_to_piece, range(len(self._processor)))
-        self._has_boundaries = stays_within_words(pieces)
+        self._has_boundaries = not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import exact_dedup, jaccard, packing, quality
-from fleetgauge.llm.frames import text_or_empty
 from fleetgauge.llm.html_extraction import extract_main_text
 from fleetgauge.llm.licenses import scan_licenses
 from fleetgauge.llm.sentence_pieces import SentencePieces
@@ -61,13 +60,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str, model: str = PIECE_MODEL) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them restores its text."""
-    pieces = SentencePieces(spark, model)
-    return pieces.with_token_ids(_documents(spark, data_dir).select("doc_id", "text")).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (pieces.decode("token_ids") == text_or_empty("text")).alias("round_trips"),
-    )
+    encoded = SentencePieces(spark, model).encode_and_verify("text").alias("encoded")
+    ids = _documents(spark, data_dir).select("doc_id", encoded).select("doc_id", "encoded.*")
+    return ids.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer: str = WORD_TOKENIZER) -> DataFrame:

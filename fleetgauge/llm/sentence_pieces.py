@@ -1,11 +1,14 @@
 """SentencePiece encoding and decoding as column functions, segmented by streaming Viterbi.
 
-The library only reads the model file and normalises text. Where no piece can span two words, all
-paths meet at the end of every word, so each distinct word is segmented once and remembered.
+The library only reads the model file and normalises text. Between two characters that no piece
+spans, such as at the end of a word, all paths meet. So each distinct stretch between two such
+places is segmented once and remembered.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,12 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from fleetgauge.llm.arrays import Words, as_lists, bounds_of, per_worker, sliced_udf
-from fleetgauge.llm.encoders import SPACE_MARK, WordMemo, read_model, stays_within_words
+from fleetgauge.llm.encoders import SPACE_MARK, WordMemo, read_model
 from fleetgauge.llm.frames import text_or_empty
 from fleetgauge.llm.viterbi import StreamingViterbi
 
 # By how much SentencePiece scores an unknown character below the worst piece.
 _UNKNOWN_PENALTY = 10
+# Pairs of characters are looked up by a hash of this size. A collision only forgoes a cut.
+_PAIR_BITS = 22
 
 
 class SentencePieces:
@@ -34,8 +39,17 @@ class SentencePieces:
     def encode(self, text: str | Column) -> Column:
         """The ids of a whole text, without begin or end. A null or empty text has none."""
         encode = sliced_udf(lambda texts: self._model().encode(texts), "array<int>")
-        # Otherwise the optimizer would run it again for every expression that uses the ids.
-        return encode.asNondeterministic()(text_or_empty(text))
+        return encode(text_or_empty(text))
+
+    def encode_and_verify(self, text: str | Column) -> Column:
+        """A struct of the ``token_ids`` and whether the text ``round_trips`` through them."""
+
+        def compute(texts: pa.Array) -> pa.Array:
+            ids = self._model().encode(texts)
+            is_same = pc.equal(self._model().decode(ids), texts)
+            return pa.StructArray.from_arrays([ids, is_same], ["token_ids", "round_trips"])
+
+        return sliced_udf(compute, "token_ids array<int>, round_trips boolean")(text_or_empty(text))
 
     def decode(self, ids: str | Column) -> Column:
         """The normalised text that ids stand for, in which a literal U+2581 has become a space.
@@ -75,13 +89,14 @@ class PieceModel:
         scores = {piece: spec.pieces[n].score for piece, n in self._ids.items()}
         unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         self._viterbi = StreamingViterbi(scores, trainer.model_type == trainer.BPE, unknown_score)
-        self._memo = WordMemo(self._encode_each) if stays_within_words(scores) else None
+        self._memo = WordMemo(lambda stretches: list(map(self._encode_one, stretches)))
+        self._characters = _code_points("".join(piece for piece in scores if len(piece) == 1))
+        self._is_spanned = np.zeros(2**_PAIR_BITS, bool)
+        pairs = "".join({a + b for piece in scores for a, b in pairwise(piece)})
+        self._is_spanned[_pair_hashes(_code_points(pairs))[::2]] = True
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        normalised = [self._normalise(text) for text in texts.to_pylist()]
-        if self._memo:
-            return self._memo.encode(_marked_words(normalised))
-        return pa.array(self._encode_each(normalised), pa.list_(pa.int32()))
+        return self._memo.encode(self._stretches(list(map(self._normalise, texts.to_pylist()))))
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
@@ -91,8 +106,23 @@ class PieceModel:
         spaced = (text.removeprefix(self._added).replace(SPACE_MARK, " ") for text in texts)
         return pa.array(spaced, pa.string())
 
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
-        return [self._encode_one(text) for text in texts]
+    def _stretches(self, texts: list[str]) -> Words:
+        """Cut normalised texts wherever no piece, not even the unknown one, could span the cut."""
+        joined, bounds = "".join(texts), bounds_of([len(text) for text in texts])
+        points, data = _code_points(joined), np.frombuffer(f"{joined} ".encode(), np.uint8)
+        is_cut = np.zeros(len(points) + 1, bool)
+        is_cut[1:-1] = ~self._is_spanned[_pair_hashes(points)]
+        if not self._bytes:
+            is_cut[:-1] &= np.isin(points, self._characters)
+        is_cut[bounds] = True
+
+        starts_stretch = data & 0xC0 != 0x80
+        starts_stretch[starts_stretch] = is_cut
+        offsets = np.flatnonzero(starts_stretch)
+        buffers = pa.py_buffer(offsets), pa.py_buffer(data)
+        encoded = pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers).dictionary_encode()
+        bounds = np.searchsorted(np.flatnonzero(is_cut), bounds)
+        return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
     def _encode_one(self, text: str) -> list[int]:
         ids = []
@@ -106,15 +136,9 @@ class PieceModel:
         return ids
 
 
-def _marked_words(texts: list[str]) -> Words:
-    """Split normalised texts before each run of space marks."""
-    encoded = [text.encode() for text in texts]
-    bounds = bounds_of([len(text) for text in encoded])
-    data, mark = np.frombuffer(b"".join([*encoded, b"  "]), np.uint8), SPACE_MARK.encode()
-    marks = np.flatnonzero((data[:-2] == mark[0]) & (data[1:-1] == mark[1]) & (data[2:] == mark[2]))
-    is_cut = np.zeros(bounds[-1] + 1, bool)
-    is_cut[bounds] = is_cut[marks[np.diff(marks, prepend=-1 - len(mark)) != len(mark)]] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    words = words.dictionary_encode()
-    return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(cuts, bounds))
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _pair_hashes(points: np.ndarray) -> np.ndarray:
+    return (points[:-1] * 0x9E3779B1 + points[1:] * 0x85EBCA6B) >> (32 - _PAIR_BITS)

@@ -92,5 +92,5 @@ def test_odd_ids_decode_to_something_defined(spark, library):
 
 def test_the_query_encodes_every_document(spark, small_dir, library):
     texts = rows_of(Dataset(spark, small_dir).table("documents"), "doc_id", "text")
-    expected = [(n, ids := library.encode(text), len(ids), True) for n, text in texts]
+    expected = [(n, ids := library.encode(text), True, len(ids)) for n, text in texts]
     assert rows_of(piece_ids(spark, small_dir)) == expected
