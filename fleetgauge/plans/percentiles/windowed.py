@@ -129,18 +129,33 @@ def hottest_in_newest_window(
 ) -> DataFrame:
     """The top devices of the newest non-empty window that is due.
 
-    One pass over the events finds that window, and a second takes out its samples and no others.
+    One pass over the events finds that window, and the span of ``received_at`` in which its samples
+    came. A second reads just that span.
     """
     windows = settings.windows
     samples = as_samples(events, windows)
     # One row per slide remains, whatever the traffic, so a single window can scan them.
     clock_ms = F.max(F.max("event_ms")).over(Window.partitionBy())
-    last_due = first_ending_after(clock_ms - settings.lateness.due_after_ms, windows) - 1
-    slides = samples.groupBy("first_window", "last_window").agg(last_due.alias("last_due"))
-    due = slides.where("first_window <= last_due")
-    newest = F.lit(due.agg(F.max(F.least("last_window", "last_due"))).first()[0])
+    first_pending = first_ending_after(clock_ms - settings.lateness.due_after_ms, windows)
+    received_us = F.unix_micros("received_at")
+    found = (
+        samples.groupBy("first_window", "last_window")
+        .agg(
+            first_pending.alias("first_pending"),
+            F.min(received_us).alias("from_us"),
+            F.max(received_us).alias("until_us"),
+        )
+        .select("*", each_window())
+        .where("window < first_pending")
+        .groupBy("window")
+        .agg(F.min("from_us"), F.max("until_us"))
+        .orderBy(F.desc("window"))
+        .first()
+    )
+    newest, *span_us = (F.lit(value).cast("long") for value in found or [None] * 3)
 
-    held = samples.where(newest.between(F.col("first_window"), F.col("last_window")))
+    arrived = samples.where(F.col("received_at").between(*map(F.timestamp_micros, span_us)))
+    held = arrived.where(newest.between(F.col("first_window"), F.col("last_window")))
     per_device = order_statistics(
         write_table(held.select("device_id", "value")),
         ["device_id"],
