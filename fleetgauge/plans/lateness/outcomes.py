@@ -28,7 +28,7 @@ from fleetgauge.operators.sweep import Measure
 from fleetgauge.schemas import EVENT_COLUMNS, READING_ORDER
 from fleetgauge.settings import JobSettings
 from fleetgauge.sources.dataset import Dataset
-from fleetgauge.sources.workspace import new_folder
+from fleetgauge.sources.workspace import new_folder, run_together
 
 SWEEP_MINUTES = (0, 1, 2, 5, 10, 15, 30, 60)
 
@@ -179,9 +179,13 @@ def classify_reading_lateness(
 ) -> DataFrame:
     """Judge every archived reading, and write those that came too late as JSON dead letters."""
     readings = Dataset(spark, data_dir).valid_readings()
-    letters = _replay(readings, JobSettings())[0].where("too_late").select(encode_event())
-    letters.write.text(output or new_folder(spark, "dead-letters"))
-    return reading_outcomes(readings).drop("cpu_usage")
+
+    def write_letters() -> None:
+        too_late = _replay(readings, JobSettings())[0].where("too_late")
+        too_late.select(encode_event()).write.text(output or new_folder(spark, "dead-letters"))
+
+    _, outcomes = run_together(spark, write_letters, lambda: reading_outcomes(readings))
+    return outcomes.drop("cpu_usage")
 
 
 def sliding_p95_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
