@@ -92,19 +92,6 @@ def test_bare_json_lines_are_a_topic(spark, tmp_path, run):
     assert spark.read.parquet(f"{tables}/quarantined_messages.parquet").isEmpty()
 
 
-def test_a_large_file_of_lines_is_read_in_parts_and_in_order(spark, tmp_path, run, configure):
-    configure("spark.sql.files.maxPartitionBytes", 1000)
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 64)
-    (tmp_path / "topic").mkdir()
-    (tmp_path / "topic" / "large.jsonl").write_text("\n".join(map(str, range(1000))))
-    places = f"--source {tmp_path}/topic --output {tmp_path} --checkpoint {tmp_path}/consumers"
-    run(f"stream tap {places} --format lines --start-at earliest --once")
-    messages = Dataset(spark, str(tmp_path)).messages()
-    assert len(messages.inputFiles()) == 4
-    by_id = dict(rows_of(messages, "message_id", "payload"))
-    assert list(by_id.values()) == list(map(str, range(1000)))
-
-
 def test_chained_jobs_lose_nothing_of_batches_with_many_files(spark, small_dir, tmp_path, run):
     out = f"{tmp_path}/out"
     Dataset(spark, small_dir).messages().repartition(8).write.parquet(f"{tmp_path}/topic")

@@ -19,7 +19,7 @@ from fleetgauge.plans.serving.top_lists import top_index
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.serving_tables import ServingTables
 from fleetgauge.sources.tables import BatchLog
-from fleetgauge.sources.topics import KafkaTopic, as_messages
+from fleetgauge.sources.topics import FolderTopic, KafkaTopic, as_messages
 from fleetgauge.streaming import alerts, device_watch, intake, live_store, materialized
 from fleetgauge.streaming.consumer import obsolete_state
 from tests.comparison import assert_matches
@@ -61,6 +61,19 @@ def test_a_consumer_that_starts_over_adds_to_the_same_log(spark, tmp_path):
     assert rows_of(log.read(), "message_id") == [(1,), (1,)]
 
 
+def test_a_large_file_of_lines_is_read_in_parts_and_in_order(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 64)
+    topic = HandFedTopic(spark, tmp_path, schemas.MESSAGES)
+    topic.consumer = replace(topic.consumer, topic=FolderTopic(str(topic.folder), format="lines"))
+    (topic.folder / "large.jsonl").write_text("\n".join(map(str, range(1000))))
+    log = BatchLog(spark, f"{tmp_path}/log", schemas.MESSAGES)
+    topic.run(intake.start_tap, log)
+    assert len(log.read().inputFiles()) == 4
+    by_id = dict(rows_of(log.read(), "message_id", "payload"))
+    assert list(by_id.values()) == list(map(str, range(1000)))
+
+
 def test_a_running_job_keeps_one_state_and_forgets_old_readings(spark, tmp_path):
     topic = HandFedTopic(spark, tmp_path, schemas.READINGS, interval=timedelta(milliseconds=50))
     log = BatchLog(spark, f"{tmp_path}/log", intake.KEPT_READINGS)
