@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -21,13 +22,17 @@ import fleetgauge
 cloudpickle.register_pickle_by_value(fleetgauge)
 
 # Work on a text takes some dozen times its size in memory, so batches are handled in slices.
-_SLICE_SIZE = 4 * 2**20
+_SLICE_SIZE = 2 * 2**20
 
 _Built = TypeVar("_Built")
 
 
 def slices(values: pa.Array) -> Iterator[slice]:
     """Runs of whole texts or lists, each of a few million bytes or elements plus one value."""
+    # Workers outlive stages, and array code makes too few objects to trigger a collection. An
+    # earlier stage's tokenizer and memo would otherwise stay in memory beside this one's work.
+    gc.collect()
+    pa.default_memory_pool().release_unused()
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // _SLICE_SIZE)) + 1
