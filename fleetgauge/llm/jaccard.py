@@ -274,7 +274,7 @@ def _overlaps(tokens: pa.Array, weights: pa.Array, other_tokens: pa.Array) -> pa
 
     def keyed_by_pair(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         bounds = bounds_of(lists.value_lengths().to_numpy())
-        return lists.flatten().to_numpy() ^ mix(run_numbers(bounds)).view(np.int64), bounds
+        return mix(lists.flatten().to_numpy()).view(np.int64) + run_numbers(bounds), bounds
 
     own, bounds = keyed_by_pair(tokens)
     is_common = pc.is_in(own, pa.array(keyed_by_pair(other_tokens)[0]))
