@@ -16,16 +16,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.frames import text_or_empty, with_group_totals
+from fleetgauge.llm.frames import bitmap_slot, split_by_bitmap, text_or_empty, with_group_totals
 from fleetgauge.sources.workspace import staged, write_table
 
 _WHITE_SPACE = "\t\n\v\f\r "
 _PREFIX_CHARS = 64
-# The bitmap is broadcast as at most this many pairs of longs. A document that only shares its bit
-# with a survivor is hashed for nothing, and then turns out to be alone.
-_BITMAP_WORDS = 2**21
-
-_VERDICT = ("keep_id", "group_size", "kept")
+_MARKS = ("keep_id", "group_size", "kept")
 
 
 def normalised(text: str | Column) -> Column:
@@ -39,8 +35,8 @@ def mark_copies(docs: DataFrame, columns: Sequence[str | Column] = ("doc_id",))
     These three replace columns of the same names.
     """
     marked = _marked(docs, F.struct(*columns))
-    names = [name for name in marked.select("row.*").columns if name.lower() not in _VERDICT]
-    return marked.select(*[F.col("row")[name].alias(name) for name in names], *_VERDICT)
+    names = [name for name in marked.select("row.*").columns if name.lower() not in _MARKS]
+    return marked.select(*[F.col("row")[name].alias(name) for name in names], *_MARKS)
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
@@ -49,10 +45,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
 
 def _marked(docs: DataFrame, row: Column) -> DataFrame:
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(64 * _BITMAP_WORDS))
-    rows = docs.select(row, "doc_id", "text", slot).toDF("row", "doc_id", "text", "slot")
-    word, bit = F.expr("slot div 64"), F.expr("shiftleft(1L, int(slot % 64))")
-
+    rows = docs.select(row.alias("row"), "doc_id", "text", bitmap_slot("doc_id"))
     text = normalised("text")
     outlines = rows.select(
         "slot",
@@ -61,12 +54,9 @@ def _marked(docs: DataFrame, row: Column) -> DataFrame:
     )
     with staged(outlines) as outlines:
         survivors = _not_alone(_not_alone(outlines, "length"), "length", "prefix")
-        bitmap = write_table(survivors.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
-
-    rows = rows.join(F.broadcast(bitmap), word == F.col("word"), "left")
-    survives = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
-    alone = rows.where(~survives).selectExpr("row", "doc_id", "1L", "true")
-    return _by_full_hash(rows.where(survives)).union(alone)
+        # A row that only shares its slot with a survivor is hashed too, and turns out to be alone.
+        suspects, alone = split_by_bitmap(rows, survivors)
+    return _by_full_hash(suspects).union(alone.selectExpr("row", "doc_id", "1L", "true"))
 
 
 def _not_alone(outlines: DataFrame, *keys: str) -> DataFrame:

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.sources.workspace import write_table
+
+# A bitmap of ids is broadcast as at most this many pairs of longs.
+_BITMAP_WORDS = 2**21
+
 
 def text_or_empty(text: str | Column) -> Column:
     """A text with null read as empty, and U+FFFD in place of bytes that are not UTF-8."""
@@ -29,6 +34,23 @@ def one_per_id(rows: DataFrame, id_column: str = "doc_id", by: str = "text") ->
     return chosen.select("row.*").union(rows.where(~has_id))
 
 
+def bitmap_slot(id_column: str) -> Column:
+    """The ``slot`` of an id, for :func:`split_by_bitmap`."""
+    return F.pmod(F.xxhash64(id_column), F.lit(64 * _BITMAP_WORDS)).alias("slot")
+
+
+def split_by_bitmap(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``slot`` is among the wanted ones, and the others, without shuffling them.
+
+    Ids can share a slot, so the first part holds more than was asked for as the bitmap fills up.
+    """
+    word, bit = F.expr("slot div 64"), F.expr("shiftleft(1L, int(slot % 64))")
+    bitmap = write_table(wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    joined = rows.join(F.broadcast(bitmap), word == F.col("word"), "left")
+    is_set = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    return joined.where(is_set).select(rows.columns), joined.where(~is_set).select(rows.columns)
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: str, *totals: Column
 ) -> DataFrame:

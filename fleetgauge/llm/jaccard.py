@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 from fleetgauge.llm import shingles
 from fleetgauge.llm.arrays import as_lists, bounds_of, mix, run_bounds, run_numbers
 from fleetgauge.llm.components import connected_components
-from fleetgauge.llm.frames import one_per_id, spread_join, text_or_empty, with_group_totals
+from fleetgauge.llm.frames import (
+    bitmap_slot,
+    one_per_id,
+    split_by_bitmap,
+    spread_join,
+    text_or_empty,
+    with_group_totals,
+)
 from fleetgauge.llm.shingles import unpacked
 from fleetgauge.sources.workspace import scratch_scope, write_table
 
@@ -77,7 +84,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The document with the least id of each group, and those without an id, with all columns."""
     docs = one_per_id(docs)
     copies = near_duplicate_groups(docs, similarity).where("doc_id != component_id")
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    rows = docs.select(F.struct("*"), F.col("doc_id").cast("long")).toDF("row", "doc_id")
+    # Only the texts of likely copies are shuffled to meet the list.
+    slot = bitmap_slot("doc_id")
+    suspects, others = split_by_bitmap(rows.select("*", slot), copies.select(slot))
+    return suspects.join(copies, "doc_id", "left_anti").unionByName(others).select("row.*")
 
 
 def similar_pairs(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fleetgauge.definitions import definition_of
-from fleetgauge.llm import exact_dedup
+from fleetgauge.llm import exact_dedup, frames
 from fleetgauge.llm.exact_dedup import drop_copies, mark_copies
 from fleetgauge.llm.queries import exact_copies
 from tests.comparison import assert_matches
@@ -32,7 +32,7 @@ def marked_by_hand(rows):
 
 @pytest.mark.parametrize("bitmap_words", [2**21, 1])
 def test_odd_rows_whether_or_not_the_bitmap_is_crowded(spark, monkeypatch, bitmap_words):
-    monkeypatch.setattr(exact_dedup, "_BITMAP_WORDS", bitmap_words)
+    monkeypatch.setattr(frames, "_BITMAP_WORDS", bitmap_words)
     marked = mark_copies(documents(spark, ROWS), ["*"])
     found = rows_of(marked, "doc_id", "text", "keep_id", "group_size", "kept")
     assert found == in_order(marked_by_hand(ROWS))
