@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Panes of up to 1,300 values lose nothing. In larger ones a rank moves by about 0.04 % per merge.
 CELLS = 2048
@@ -32,11 +33,29 @@ def digest_of_one(value: str = "value") -> dict[str, Column]:
 
 def digest(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The digests of each group's ``value``, which must not be null."""
-    return merge(samples.withColumns(digest_of_one()), keys)
+    schema = samples.withColumns(digest_of_one()).select(*keys, *DIGEST_COLUMNS).schema
+    return _reduced(samples.select(*keys, "value"), keys, schema)
 
 
 def merge(digests: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge the digests of each group, first within each task and again after the shuffle.
+    """Merge the digests of each group."""
+    rows = digests.select(*keys, *DIGEST_COLUMNS)
+    return _reduced(rows, keys, rows.schema)
+
+
+def as_points(digests: pa.Table) -> pa.Table:
+    """One row with ``value`` and ``weight`` for each point of each digest."""
+    owners = pc.list_parent_indices(digests["values"])
+    return (
+        digests.drop_columns(list(DIGEST_COLUMNS))
+        .take(owners)
+        .append_column("value", pc.list_flatten(digests["values"]))
+        .append_column("weight", pc.list_flatten(digests["weights"]))
+    )
+
+
+def _reduced(rows: DataFrame, keys: Sequence[str], schema: StructType) -> DataFrame:
+    """Reduce values or digests, first within each task and again after the shuffle.
 
     A task keeps a bounded number of points. One that has to hand some on early may leave a group
     with a few rows instead of one, which mean the same.
@@ -44,7 +63,7 @@ def merge(digests: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, points = [], 0
-        for batch in batches:
+        for batch in map(_as_digests, batches):
             held.append(batch)
             points += len(batch["values"].flatten())
             if points > _BUFFERED_POINTS:
@@ -56,18 +75,18 @@ def merge(digests: DataFrame, keys: Sequence[str]) -> DataFrame:
         if held:
             yield _merged(pa.concat_batches(held), keys)
 
-    rows = digests.select(*keys, *DIGEST_COLUMNS)
-    return rows.mapInArrow(combine, rows.schema).repartition(*keys).mapInArrow(combine, rows.schema)
+    return rows.mapInArrow(combine, schema).repartition(*keys).mapInArrow(combine, schema)
 
 
-def as_points(digests: pa.Table) -> pa.Table:
-    """One row with ``value`` and ``weight`` for each point of each digest."""
-    owners = pc.list_parent_indices(digests["values"])
+def _as_digests(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Single values become lists only here, where that copies nothing."""
+    if "values" in rows.column_names:
+        return rows
+    offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32))
     return (
-        digests.drop_columns(list(DIGEST_COLUMNS))
-        .take(owners)
-        .append_column("value", pc.list_flatten(digests["values"]))
-        .append_column("weight", pc.list_flatten(digests["weights"]))
+        rows.drop_columns("value")
+        .append_column("values", pa.ListArray.from_arrays(offsets, rows["value"]))
+        .append_column("weights", pa.ListArray.from_arrays(offsets, pa.repeat(1, len(rows))))
     )
 
 
@@ -80,7 +99,9 @@ def _merged(rows: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
         group = group.astype(np.int64)
     owners = pc.list_parent_indices(rows["values"]).to_numpy()
     values, weights = (rows[name].flatten().to_numpy() for name in DIGEST_COLUMNS)
-    order = np.lexsort((values, group[owners]))
+    # Two plain sorts, the second of group and rank in one word, are far cheaper than a lexsort.
+    by_value = np.argsort(values)
+    order = by_value[np.sort(group[owners[by_value]] << 32 | np.arange(len(values))) % 2**32]
     owners, values, weights = owners[order], values[order], weights[order]
     group = group[owners]
 
