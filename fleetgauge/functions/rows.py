@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# About 146,000 years, which leaves a decimal of 38 digits room for a long below the time.
+_FURTHEST_US = 2**62
+
 
 def computed_once(**columns: Column) -> Column:
     """Select expensive columns so that later filters use their values instead of repeating them.
@@ -22,8 +26,16 @@ def overlay(top: Column, bottom: Column, fields: Sequence[str]) -> Column:
     return F.struct(*[F.coalesce(top[name], bottom[name]).alias(name) for name in fields])
 
 
-def last_non_null(value: Column, order: Sequence[str]) -> Column:
-    """Aggregate to the last non-null value in the given order."""
-    # A struct would make Spark aggregate by sorting, so a single column goes without one.
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
+def position_of(time: str, number: str) -> Column:
+    """One decimal that orders rows by a timestamp and then by a long, nulls first.
+
+    Spark can keep its minimum or maximum in a hash table. For that of a struct it sorts all rows.
+    """
+    time_us = F.least(F.greatest(F.unix_micros(time), F.lit(-_FURTHEST_US)), F.lit(_FURTHEST_US))
+    shifted = time_us.cast("decimal(19, 0)") * F.lit(Decimal(2**64))
+    return shifted + F.coalesce(number, F.lit(-(2**63)))
+
+
+def last_non_null(value: Column, position: Column) -> Column:
+    """Aggregate to the non-null value with the greatest position."""
     return F.max_by(value, F.when(value.isNotNull(), position))

@@ -43,7 +43,7 @@ def last_before(value: Column) -> Running:
     return Running(
         value,
         lambda v: F.last(v, ignorenulls=True),
-        lambda v: last_non_null(v, ["_position"]),
+        lambda v: last_non_null(v, F.col("_position")),
         F.coalesce,
     )
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.rows import last_non_null
+from fleetgauge.functions.rows import last_non_null, position_of
 from fleetgauge.schemas import METRIC_FIELDS, METRIC_KEY, WRITE_ORDER
 
 
 def net_writes(writes: DataFrame) -> DataFrame:
     """One row per key that has the same effect as all its writes: each field's last value."""
-    fields = [last_non_null(F.col(name), WRITE_ORDER).alias(name) for name in METRIC_FIELDS]
-    return writes.groupBy(*METRIC_KEY).agg(*fields)
+    fields = [last_non_null(F.col(name), F.col("position")).alias(name) for name in METRIC_FIELDS]
+    placed = writes.withColumn("position", position_of(*WRITE_ORDER))
+    return placed.groupBy(*METRIC_KEY).agg(*fields)
 
 
 def side_by_side(**sides: DataFrame) -> DataFrame:

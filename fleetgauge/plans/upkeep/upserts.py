@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.rows import overlay
+from fleetgauge.functions.rows import overlay, position_of
 from fleetgauge.operators.scans import last_before, scan, sum_before
 from fleetgauge.operators.skew import broadcast_if_small
 from fleetgauge.operators.writes import net_writes, side_by_side
@@ -25,14 +25,12 @@ FEED = (
 
 def last_writes(writes: DataFrame) -> DataFrame:
     """Each key's last write as a whole, and how many different writes the key has had."""
+    last = [F.max_by(name, "position").alias(name) for name in (*WRITE_ORDER, *METRIC_FIELDS)]
     return (
         writes.distinct()
+        .withColumn("position", position_of(*WRITE_ORDER))
         .groupBy(*METRIC_KEY)
-        .agg(
-            F.max(F.struct(*WRITE_ORDER, *METRIC_FIELDS)).alias("last"),
-            F.count("*").alias("write_count"),
-        )
-        .select("*", "last.*")
+        .agg(*last, F.count("*").alias("write_count"))
         .select(*METRIC_COLUMNS, "write_id", "written_at", "write_count")
     )
 

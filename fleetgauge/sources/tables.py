@@ -211,7 +211,7 @@ class KeyedTable(Table):
 
     def _fold(self, versions: DataFrame) -> DataFrame:
         fields = [name for name in versions.columns if name not in self._identity]
-        newest = [last_non_null(F.col(name), ["version"]).alias(name) for name in fields]
+        newest = [last_non_null(F.col(name), F.col("version")).alias(name) for name in fields]
         return versions.groupBy(*self._identity).agg(*newest).drop("version")
 
     def _in_folders(self, rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions.numbers import is_finite
-from fleetgauge.functions.rows import last_non_null
+from fleetgauge.functions.rows import last_non_null, position_of
 from fleetgauge.operators.scans import last_before, max_before, scan
 from fleetgauge.plans.load.overload import OVERLOAD_FROM
 from fleetgauge.schemas import METRIC_KEY, WRITE_ORDER
@@ -64,7 +64,7 @@ def start_overload_alerts(
             )
             devices = scanned.groupBy("device_id").agg(
                 F.max("window_end").alias("window_end"),
-                last_non_null(decisive, WRITE_ORDER).alias("on_alert"),
+                last_non_null(decisive, position_of(*WRITE_ORDER)).alias("on_alert"),
             )
             run_together(
                 batch.spark,

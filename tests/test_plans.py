@@ -6,12 +6,15 @@ import re
 
 import pytest
 
+from fleetgauge.functions.rows import position_of
+from fleetgauge.operators import event_clock
 from fleetgauge.operators.decoding import valid_events
 from fleetgauge.operators.event_clock import run_clock
 from fleetgauge.operators.writes import net_writes
 from fleetgauge.plans.percentiles.windowed import sliding_p95_exact
 from fleetgauge.plans.serving.lookups import device_latest_lookup
 from fleetgauge.plans.serving.top_lists import top_devices_latest_window
+from fleetgauge.plans.upkeep.upserts import last_writes
 from fleetgauge.schemas import READING_ORDER
 from fleetgauge.sources.dataset import Dataset
 
@@ -43,6 +46,33 @@ def test_the_event_clock_does_not_shuffle_the_events(spark, small_dir, plan_of):
     assert "BroadcastHashJoin" in plan
 
 
+def test_the_event_clock_does_not_sort_the_events(spark, small_dir, plan_of, monkeypatch):
+    plans = []
+
+    def watched(rows):
+        plans.append(plan_of(rows))
+        return rows.toArrow()
+
+    monkeypatch.setattr(event_clock, "collect_if_small", watched)
+    run_clock(Dataset(spark, small_dir).valid_readings(), READING_ORDER, 60_000)
+    assert ["Sort" in plan for plan in plans] == [False]
+
+
+@pytest.mark.parametrize("fold", [net_writes, last_writes])
+def test_writes_are_folded_without_sorting_them(spark, small_dir, plan_of, fold):
+    assert "Sort" not in plan_of(fold(Dataset(spark, small_dir).writes()))
+
+
+def test_positions_keep_the_order_of_extreme_times_and_numbers(spark):
+    times = [None, -(6 * 10**16), -1, 0, 25 * 10**16, 25 * 10**16 + 1, 2**63 - 1]
+    numbers = [-(2**63), 1 - 2**63, -1, 0, 2**63 - 2, 2**63 - 1]
+    pairs = [(time, number) for time in times for number in numbers]
+    rows = spark.createDataFrame(pairs, "us bigint, number bigint")
+    rows = rows.selectExpr("timestamp_micros(us) AS time", "number")
+    positions = [row[0] for row in rows.select(position_of("time", "number")).collect()]
+    assert positions == sorted(set(positions))
+
+
 def test_a_payload_is_parsed_once_and_in_the_jvm(spark, small_dir, plan_of):
     plan = plan_of(valid_events(Dataset(spark, small_dir).messages()).where("cpu_usage > 50"))
     assert plan.count("from_json") == 1
