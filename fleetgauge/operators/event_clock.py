@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import clamp, floor_div
-from fleetgauge.functions.rows import position_of
 from fleetgauge.functions.windows import first_ending_after
 from fleetgauge.operators.scans import max_before, scan
 from fleetgauge.operators.skew import broadcast_if_small, collect_if_small, group_limit
@@ -77,11 +76,10 @@ def run_clock(
     """
     time, number = arrival
     tick = (floor_div(F.col("event_ms"), tick_ms) * tick_ms).alias("clock_ms")
+    # A struct makes each task sort by tick, which costs less here than a wide decimal would.
+    earliest = F.min(F.struct(F.unix_micros(time).alias("_time"), F.col(number).alias("_number")))
     ahead = events.where(F.col("event_ms") >= start_ms + tick_ms)
-    firsts = ahead.groupBy(tick).agg(
-        F.min(F.unix_micros(time)).alias("_time"),
-        F.min_by(number, position_of(time, number)).alias("_number"),
-    )
+    firsts = ahead.groupBy(tick).agg(earliest.alias("at")).select("clock_ms", "at.*")
 
     few = collect_if_small(firsts)
     course = None if few is None else _Course(few.to_pandas(), start_ms)

@@ -7,7 +7,6 @@ import re
 import pytest
 
 from fleetgauge.functions.rows import position_of
-from fleetgauge.operators import event_clock
 from fleetgauge.operators.decoding import valid_events
 from fleetgauge.operators.event_clock import run_clock
 from fleetgauge.operators.writes import net_writes
@@ -46,18 +45,6 @@ def test_the_event_clock_does_not_shuffle_the_events(spark, small_dir, plan_of):
     assert "BroadcastHashJoin" in plan
 
 
-def test_the_event_clock_does_not_sort_the_events(spark, small_dir, plan_of, monkeypatch):
-    plans = []
-
-    def watched(rows):
-        plans.append(plan_of(rows))
-        return rows.toArrow()
-
-    monkeypatch.setattr(event_clock, "collect_if_small", watched)
-    run_clock(Dataset(spark, small_dir).valid_readings(), READING_ORDER, 60_000)
-    assert ["Sort" in plan for plan in plans] == [False]
-
-
 @pytest.mark.parametrize("fold", [net_writes, last_writes])
 def test_writes_are_folded_without_sorting_them(spark, small_dir, plan_of, fold):
     assert "Sort" not in plan_of(fold(Dataset(spark, small_dir).writes()))
