@@ -21,17 +21,20 @@ def text_or_empty(text: str | Column) -> Column:
 def one_per_id(rows: DataFrame, id_column: str = "doc_id", by: str = "text") -> DataFrame:
     """Of rows that share an id, the one that is greatest in ``by``. Rows without an id all stay.
 
-    Only the ids are shuffled unless one of them does repeat.
+    A hash of the whole row settles ties, so every reading picks the same. Beside the ids, only the
+    rows whose id is likely to repeat are shuffled.
     """
-    has_id = F.col(id_column).isNotNull()
-    counts = rows.where(has_id).groupBy(F.col(id_column).alias("id")).count()
-    if counts.where("count > 1").isEmpty():
+    key = F.col(id_column)
+    named = rows.where(key.isNotNull()).select(key, text_or_empty(by), F.struct("*"))
+    named = named.toDF("id", "text", "row")
+    repeated = named.groupBy("id").count().where("count > 1")
+    if repeated.isEmpty():
         return rows
-    whole = rows.where(has_id).select(
-        F.col(id_column).alias("id"), text_or_empty(by).alias("rank"), F.struct("*").alias("row")
-    )
-    chosen = whole.groupBy("id").agg(F.max_by("row", "rank").alias("row"))
-    return chosen.select("row.*").union(rows.where(~has_id))
+    slot = bitmap_slot("id")
+    suspects, others = split_by_bitmap(named.select("*", slot), repeated.select(slot))
+    rank = F.struct("text", F.xxhash64(F.col("row").cast("string")))
+    chosen = suspects.groupBy("id").agg(F.max_by("row", rank).alias("row"))
+    return chosen.select("row.*").union(others.select("row.*")).union(rows.where(key.isNull()))
 
 
 def bitmap_slot(id_column: str) -> Column:
