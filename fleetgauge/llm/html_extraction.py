@@ -17,6 +17,7 @@ from fleetgauge.llm.frames import text_or_empty
 from fleetgauge.llm.html_tree import parse_page
 from fleetgauge.llm.html_wrapper import Wrapper
 from fleetgauge.operators.skew import broadcast_if_small
+from fleetgauge.sources.workspace import write_table
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -36,13 +37,23 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     rows = pages.select("page_id", "url", text_or_empty("html").alias("html"), host.alias("host"))
     cohorts = F.ceil(F.count("*") / cohort_pages).alias("cohorts")
     large_hosts = broadcast_if_small(rows.groupBy("host").agg(cohorts).where("cohorts > 1"))
-    cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
+    cohort = F.pmod("lot", F.coalesce("cohorts", F.lit(1)))
 
     schema = StructType(rows.schema.fields[:2]).add("text", "string")
-    dealt = rows.join(large_hosts, "host", "left").withColumn("cohort", cohort)
+    dealt = _with_lots(rows, cohort_pages).join(large_hosts, "host", "left")
+    dealt = dealt.select(*rows.columns, cohort.alias("cohort"))
     return dealt.groupBy("host", "cohort").applyInArrow(_extract_cohort, schema)
 
 
+def _with_lots(rows: DataFrame, cohort_pages: int) -> DataFrame:
+    """Add a pseudo-random ``lot`` that no more rows share than fit in a cohort."""
+    alike = rows.groupBy(F.xxhash64("page_id", "url")).count()
+    if alike.where(F.col("count") > cohort_pages).isEmpty():
+        return rows.withColumn("lot", F.xxhash64("page_id", "url", "html"))
+    # Written, so that a repeated task cannot number the rows in another way.
+    return write_table(rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
+
+
 def _extract_cohort(cohort: pa.Table) -> pa.Table:
     pages = cohort["html"].to_pylist()
     trees = {html: parse_page(html) for html in sorted(set(pages))}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from fleetgauge.llm import html_extraction
 from fleetgauge.llm.html_extraction import extract_main_text
 from fleetgauge.llm.html_tree import Node, parse_page
 from fleetgauge.llm.html_wrapper import Slot, Wrapper, simple_tree_matching
@@ -110,6 +111,20 @@ def test_odd_rows(spark):
     assert extract_main_text(frame(spark, [], PAGES)).collect() == []
 
 
+def test_a_flood_of_one_row_is_spread_over_cohorts(spark, monkeypatch):
+    extract_cohort = html_extraction._extract_cohort
+
+    def bounded(cohort):
+        if len(cohort) > 60:
+            raise ValueError(f"a cohort of {len(cohort)} rows")
+        return extract_cohort(cohort)
+
+    monkeypatch.setattr(html_extraction, "_extract_cohort", bounded)
+    html, article = page_of("semantic", 0)
+    pages = frame(spark, [(None, "https://one.example/", html)] * 600, PAGES)
+    assert rows_of(extract_main_text(pages, cohort_pages=20), "text") == [(article,)] * 600
+
+
 def test_the_query_returns_what_the_article_elements_hold(spark, medium_dir):
     pages = rows_of(Dataset(spark, medium_dir).table("pages"), "page_id", "html")
     articles = [(n, html[html.index("<article>") : html.index("</article>")]) for n, html in pages]
