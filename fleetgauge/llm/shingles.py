@@ -40,9 +40,9 @@ _MAX_HOT_SHINGLES = 2**20
 _MIN_HOT_REPEATS = 1000
 
 _CENSUS = "node bigint, size bigint, digest binary, repeated array<bigint>, repeats array<bigint>"
-_POSTINGS = "shard bigint, node array<bigint>, shingle array<bigint>"
+_POSTINGS = "shard int, node array<bigint>, shingle array<bigint>"
 _TOKENS = (
-    "shard bigint, node array<bigint>, token array<bigint>, "
+    "shard int, node array<bigint>, token array<bigint>, "
     "frequency array<bigint>, weight array<bigint>"
 )
 
@@ -105,7 +105,7 @@ def sizes_by_shard(sets: DataFrame, shards: int) -> DataFrame:
             nodes = batch["node"].to_numpy()
             yield _packed(nodes, shards, node=nodes, size=batch["size"].to_numpy())
 
-    schema = "shard bigint, node array<bigint>, size array<bigint>"
+    schema = "shard int, node array<bigint>, size array<bigint>"
     return sets.select("node", "size").mapInArrow(deal, schema)
 
 
@@ -127,7 +127,8 @@ def shared_tokens(texts: DataFrame, counted: DataFrame, width: int, shards: int)
         tokens = _as_tokens(unpacked(postings, "node"), unpacked(postings, "shingle"), hot.value)
         return pa.table(_packed(tokens["node"], shards, **tokens))
 
-    return texts.mapInArrow(post, _POSTINGS).groupBy("shard").applyInArrow(return_shared, _TOKENS)
+    postings = _dealt_in_turn(texts.mapInArrow(post, _POSTINGS), shards)
+    return postings.groupBy("shard").applyInArrow(return_shared, _TOKENS)
 
 
 def unpacked(shard: pa.Table, column: str) -> np.ndarray:
@@ -141,7 +142,14 @@ def _packed(route: np.ndarray, shards: int, **columns: np.ndarray) -> pa.RecordB
     order = np.argsort(shard, kind="stable")
     bounds = run_bounds(shard[order])
     lists = {name: as_lists(bounds, values[order]) for name, values in columns.items()}
-    return pa.record_batch({"shard": shard[order[bounds[:-1]]].astype(np.int64), **lists})
+    return pa.record_batch({"shard": shard[order[bounds[:-1]]].astype(np.int32), **lists})
+
+
+def _dealt_in_turn(rows: DataFrame, shards: int) -> DataFrame:
+    """Give no task more shards than its share. They are too few for a hash to spread evenly."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(shards // partitions, 1)
+    return rows.repartitionById(math.ceil(shards / share), "shard")
 
 
 def _hot_shingles(counted: DataFrame) -> pa.Table:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
 
@@ -103,6 +104,15 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(compared) < 2 * 3000
 
 
+@pytest.mark.parametrize(("shards", "loads"), [(2, [1, 1]), (9, [3, 3, 3]), (7, [1, 2, 2, 2])])
+def test_shards_are_spread_evenly_in_one_shuffle(spark, shards, loads):
+    rows = frame(spark, [(n,) for n in range(shards)], "shard int")
+    dealt = shingles._dealt_in_turn(rows, shards).groupBy("shard")
+    handled = dealt.applyInArrow(lambda shard: shard, "shard int")
+    tasks = rows_of(handled.selectExpr("spark_partition_id()"))
+    assert sorted(Counter(tasks).values()) == loads
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
