@@ -14,8 +14,8 @@ from html.parser import HTMLParser
 
 TEXT = "#text"
 
-# Beyond these a tree is flattened, which keeps all text and bounds the cost of aligning it.
-_MAX_DEPTH, _MAX_CHILDREN = 64, 64
+# Beyond this a tree is flattened, which keeps all text and bounds the cost of aligning it.
+_MAX_DEPTH = 64
 
 
 def _names(listing: str) -> frozenset[str]:
@@ -208,8 +208,6 @@ def _tidy(element: Node, page_chars: int) -> None:
             kept.append(child)
     element.children = _with_runs_joined(kept)
     element.measure()
-    if len(element.children) > _MAX_CHILDREN:
-        element.children = _with_runs_joined([n for n in element.walk() if n.tag == TEXT])
 
 
 def _wraps_the_article(element: Node, page_chars: int) -> bool:

@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
+from fleetgauge.llm.html_matching import Matching, simple_tree_matching
 from fleetgauge.llm.html_tree import LAYOUT, TEXT, Node
 
 # A text is constant if this share of the pages that fill its slot have it there, and enough pages
@@ -33,35 +34,6 @@ class Slot:
     longest_run: int = 0
 
 
-# For each matched child of a node, the child of the slot and the matching below them.
-_Matching = dict[Node, tuple[Slot, "_Matching"]]
-
-
-def simple_tree_matching(slot: Slot, node: Node) -> tuple[int, _Matching]:
-    """The heaviest matching that keeps levels and order (Yang, 1991), and its weight.
-
-    Nodes match if their tags do. A pair weighs 1, or 3 if its class and id names agree as well.
-    """
-    if slot.tag != node.tag:
-        return 0, {}
-    below = [[simple_tree_matching(s, n) for n in node.children] for s in slot.children]
-    best = [[0] * (len(node.children) + 1) for _ in range(len(slot.children) + 1)]
-    for i, row in enumerate(below):
-        for j, (weight, _) in enumerate(row):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + weight)
-
-    matching, i, j = {}, len(slot.children), len(node.children)
-    while best[i][j]:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            matching[node.children[j]] = slot.children[i], below[i][j][1]
-    return best[-1][-1] + (3 if slot.names == node.names else 1), matching
-
-
 class Wrapper:
     """Induced from all the given pages. Those with the same text count as one."""
 
@@ -84,7 +56,7 @@ class Wrapper:
         blocks = list(self._varying_blocks(region))
         return blocks if region.has_headline else self._headline_before(region, page) + blocks
 
-    def _absorb(self, slot: Slot, node: Node, matching: _Matching, is_new: bool) -> None:
+    def _absorb(self, slot: Slot, node: Node, matching: Matching, is_new: bool) -> None:
         """Record a node in its slot. Children without a match become optional slots."""
         self._slots[node] = slot
         if is_new:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 
 from fleetgauge.llm import html_extraction
@@ -86,6 +88,55 @@ def test_matching_keeps_order_and_prefers_equal_names():
     assert {node: slot for node, (slot, _) in matching.items()} == {nodes[0]: slots[2]}
 
 
+def test_matching_is_the_heaviest_for_any_trees():
+    random = Random(0)
+
+    def tree(kind, depth, tag="div"):
+        tags = random.choices(["div", "ul"], k=random.randrange(8) if depth else 0)
+        return kind(tag, frozenset(random.choice("ab")), [tree(kind, depth - 1, t) for t in tags])
+
+    def heaviest(slot, node):
+        if slot.tag != node.tag:
+            return 0
+        best = [0] * (len(node.children) + 1)
+        for child_slot in slot.children:
+            above, best = best, [0]
+            for j, child in enumerate(node.children):
+                best.append(max(best[j], above[j + 1], above[j] + heaviest(child_slot, child)))
+        return best[-1] + (3 if slot.names == node.names else 1)
+
+    for _ in range(100):
+        slot, node = tree(Slot, 3), tree(Node, 3)
+        assert simple_tree_matching(slot, node)[0] == heaviest(slot, node)
+
+
+@pytest.mark.parametrize("comments", [64, 65, 500])
+def test_a_long_thread_displaces_no_article(comments):
+    articles = [[prose(6, n), prose(30, 10 + n), prose(30, 20 + n)] for n in range(6)]
+    pages = [
+        SITES["obscure"].format(
+            boilerplate=prose(400, 10**7),
+            title=title,
+            body="".join(f"<p>{block}" for block in body),
+            # The comments are made up for the test.
+            comments="".join(
+                f"<div><div>Reader</div><p>{prose(40, 1000 * (n + 1) + k)}</div>"
+                for k in range(5 if n else comments)
+            ),
+        )
+        for n, (title, *body) in enumerate(articles)
+    ]
+    assert extracted(*pages) == articles
+
+
+@pytest.mark.parametrize("siblings", [62, 64, 65, 500])
+def test_a_wide_article_keeps_its_parts_and_loses_its_links(siblings):
+    parts = [prose(10, n) for n in range(siblings)]
+    body = "".join(f"<div>{part}</div>" for part in parts)
+    html = f"<article><h1>Title</h1>{body}<div><a>Next</a></div></article>"
+    assert extracted(html) == [["Title", *parts]]
+
+
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
