@@ -1,26 +1,50 @@
 """The main text of web pages, by wrappers that are induced from the pages of each host.
 
 The trees of a host's pages are aligned by simple tree matching. What is constant across them is
-template, and the article is the slot in which most of the varying text stands. A large host is
-dealt into *cohorts* that each get a wrapper of their own, so every page takes part in an induction
-and no task holds more than a cohort.
+template, and the article is the slot in which most of the varying text stands. Each host has one
+wrapper: its distinct page shapes are merged into one template, a *cohort* at a time, and Spark
+counts the blocks in each slot over all its distinct pages. No task gathers the pages of a host.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetgauge.llm.frames import text_or_empty
-from fleetgauge.llm.html_tree import parse_page
-from fleetgauge.llm.html_wrapper import Wrapper
-from fleetgauge.operators.skew import broadcast_if_small
+from fleetgauge.llm.html_tree import parse_page, restore_page, runs_of, shape_of
+from fleetgauge.llm.html_wrapper import (
+    CONSTANT_SHARE,
+    MIN_PAGES,
+    Census,
+    Wrapper,
+    merge_shapes,
+    slot_numbers,
+    tallies,
+    text_digest,
+)
 from fleetgauge.sources.workspace import write_table
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
+_RUN = pa.struct({"blocks": pa.list_(pa.string()), "link_chars": pa.int64()})
+_TALLY = pa.struct({"node": pa.int32(), "block": pa.int64(), "chars": pa.int64()})
+_PARSED = pa.schema(
+    {
+        "shape": pa.string(),
+        "runs": pa.list_(_RUN),
+        "digest": pa.binary(),
+        "tallies": pa.list_(_TALLY),
+    }
+)
+
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     """Each row's ``page_id`` and ``url``, with the ``text`` of the article in its ``html``.
@@ -31,33 +55,100 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
 
     Null or empty html gives an empty text. Pages without a host are aligned with each other, and a
     host with fewer than three distinct pages has no constant nodes. Repeated rows and null ids keep
-    their rows, and other columns are ignored.
+    their rows, and other columns are ignored. Pages with the same text count as one, and their
+    blocks are compared as 64-bit hashes.
     """
     host = F.regexp_extract(F.lower(F.trim(text_or_empty("url"))), _HOST, 1)
     rows = pages.select("page_id", "url", text_or_empty("html").alias("html"), host.alias("host"))
-    cohorts = F.ceil(F.count("*") / cohort_pages).alias("cohorts")
-    large_hosts = broadcast_if_small(rows.groupBy("host").agg(cohorts).where("cohorts > 1"))
-    cohort = F.pmod("lot", F.coalesce("cohorts", F.lit(1)))
+    schema = StructType([*rows.drop("html").schema, *from_arrow_schema(_PARSED)])
+    parsed = write_table(rows.mapInArrow(_by_cohort(_parse_cohort, cohort_pages), schema))
+
+    # Joined tables are written first, so that Spark can broadcast them or split a hot host's rows.
+    shapes = write_table(parsed.select("host", "shape").distinct())
+    templates = write_table(_templates(shapes, max(cohort_pages, 2)))
+    census = F.to_json(F.struct("template", "counts")).alias("census")
+    counted = templates.join(_counts(parsed, shapes.join(templates, "host")), "host", "left")
+    censuses = write_table(counted.select("host", census))
 
     schema = StructType(rows.schema.fields[:2]).add("text", "string")
-    dealt = _with_lots(rows, cohort_pages).join(large_hosts, "host", "left")
-    dealt = dealt.select(*rows.columns, cohort.alias("cohort"))
-    return dealt.groupBy("host", "cohort").applyInArrow(_extract_cohort, schema)
+    trees = parsed.join(censuses, "host").select("page_id", "url", "shape", "runs", "census")
+    return trees.mapInArrow(_by_cohort(_extract_cohort, cohort_pages), schema)
+
+
+def _templates(shapes: DataFrame, cohort_size: int) -> DataFrame:
+    """Each host's ``template``: cohorts of shapes are merged, then cohorts of those, and so on."""
+    count = F.ceil(F.count("*") / cohort_size).alias("cohorts")
+    hosts = write_table(shapes.groupBy("host").agg(count))
+    cohort = F.pmod(F.xxhash64("shape"), "cohorts").alias("cohort")
+    merged = shapes.join(hosts, "host").select("host", cohort, "shape")
+    cohorts = hosts.agg(F.max("cohorts")).first()[0] or 1
+    while True:
+        merged = merged.groupBy("host", "cohort").applyInArrow(_merge_cohort, merged.schema)
+        if cohorts == 1:
+            return merged.select("host", F.col("shape").alias("template"))
+        merged = merged.withColumn("cohort", F.expr(f"cohort div {cohort_size}"))
+        cohorts = -(-cohorts // cohort_size)
+
+
+def _counts(parsed: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The ``counts`` of each host's :class:`Census`, given its shapes with their ``template``."""
+    key = F.unhex(F.sha2("shape", 256)).alias("shape_key")
+    slots = F.udf(slot_numbers, "array<int>", useArrow=False)("template", "shape")
+    places = write_table(shapes.select("host", key, slots.alias("slots")))
+    distinct = parsed.groupBy("host", "digest").agg(F.min(F.struct(key, "tallies")).alias("page"))
+    counts = write_table(
+        distinct.select("host", "page.*")
+        .join(places, ["host", "shape_key"])
+        .select("host", "slots", F.inline("tallies"))
+        .groupBy("host", F.col("slots")[F.col("node")].alias("slot"), "block")
+        .agg(F.count("*").alias("pages"), F.sum("chars").alias("chars"))
+        .where(F.col("block").isNull() | (F.col("pages") >= MIN_PAGES))
+    )
+    totals = counts.where("block IS NULL").select("host", "slot", F.col("pages").alias("filled"))
+    return (
+        counts.join(totals, ["host", "slot"])
+        .where(F.col("pages") >= CONSTANT_SHARE * F.col("filled"))
+        .groupBy("host")
+        .agg(F.collect_list(F.array("slot", "block", "pages", "chars")).alias("counts"))
+    )
+
 
+def _by_cohort(convert: Callable[[pa.RecordBatch], pa.RecordBatch], size: int) -> Callable:
+    """A function for ``mapInArrow`` that holds the trees of at most ``size`` pages at a time."""
 
-def _with_lots(rows: DataFrame, cohort_pages: int) -> DataFrame:
-    """Add a pseudo-random ``lot`` that no more rows share than fit in a cohort."""
-    alike = rows.groupBy(F.xxhash64("page_id", "url")).count()
-    if alike.where(F.col("count") > cohort_pages).isEmpty():
-        return rows.withColumn("lot", F.xxhash64("page_id", "url", "html"))
-    # Written, so that a repeated task cannot number the rows in another way.
-    return write_table(rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
+    def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), size):
+                yield convert(batch.slice(start, size))
 
+    return convert_all
 
-def _extract_cohort(cohort: pa.Table) -> pa.Table:
+
+def _parse_cohort(cohort: pa.RecordBatch) -> pa.RecordBatch:
     pages = cohort["html"].to_pylist()
-    trees = {html: parse_page(html) for html in sorted(set(pages))}
-    wrapper = Wrapper(list(trees.values()))
-    texts = {html: "\n\n".join(wrapper.extract(tree)) for html, tree in trees.items()}
-    extracted = pa.array([texts[html] for html in pages], pa.string())
-    return cohort.select(["page_id", "url"]).append_column("text", extracted)
+    trees = {html: parse_page(html) for html in set(pages)}
+    parsed = cohort.drop_columns("html")
+    for column, derive in zip(_PARSED, (shape_of, runs_of, text_digest, tallies)):
+        values = pa.array([derive(trees[html]) for html in pages], column.type)
+        parsed = parsed.append_column(column, values)
+    return parsed
+
+
+def _merge_cohort(cohort: pa.Table) -> pa.Table:
+    template = pa.array([merge_shapes(cohort["shape"].to_pylist())], pa.string())
+    return cohort.select(["host", "cohort"]).slice(0, 1).append_column("shape", template)
+
+
+def _extract_cohort(cohort: pa.RecordBatch) -> pa.RecordBatch:
+    texts = []
+    for shape, runs, census in zip(*(cohort[c].to_pylist() for c in ("shape", "runs", "census"))):
+        page = restore_page(shape, [(run["blocks"], run["link_chars"]) for run in runs])
+        texts.append("\n\n".join(_wrapper(census).extract(page)))
+    return cohort.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+
+@lru_cache
+def _wrapper(census: str) -> Wrapper:
+    """A host whose pages have no text has no counts."""
+    fields = json.loads(census)
+    return Wrapper(census=Census(fields["template"], fields.get("counts") or ()))

@@ -11,22 +11,18 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import accumulate, islice, takewhile
 from math import isqrt
-from typing import TYPE_CHECKING
 
 import numpy as np
 
 from fleetgauge.llm.html_tree import Node
 
-if TYPE_CHECKING:
-    from fleetgauge.llm.html_wrapper import Slot
-
 NAMES_WEIGHT = 2
 
 # For each matched child of a node, the child of the slot and the matching below them.
-Matching = dict[Node, tuple["Slot", "Matching"]]
+Matching = dict[Node, tuple[Node, "Matching"]]
 
 
-def simple_tree_matching(slot: Slot, node: Node, pair_weight: int = 1) -> tuple[int, Matching]:
+def simple_tree_matching(slot: Node, node: Node, pair_weight: int = 1) -> tuple[int, Matching]:
     """The heaviest matching that keeps levels and order, and its weight.
 
     Nodes match if their tags do. A pair weighs ``pair_weight``, and :data:`NAMES_WEIGHT` more if
@@ -44,7 +40,7 @@ def simple_tree_matching(slot: Slot, node: Node, pair_weight: int = 1) -> tuple[
     return total, matching
 
 
-def _are_alike(pair: tuple[Slot, Node]) -> bool:
+def _are_alike(pair: tuple[Node, Node]) -> bool:
     slot, node = pair
     if (slot.tag, slot.names, len(slot.children)) != (node.tag, node.names, len(node.children)):
         return False
@@ -52,8 +48,8 @@ def _are_alike(pair: tuple[Slot, Node]) -> bool:
 
 
 def _heaviest_pairs(
-    slots: list[Slot], nodes: list[Node], pair_weight: int
-) -> Iterator[tuple[Slot, Node]]:
+    slots: list[Node], nodes: list[Node], pair_weight: int
+) -> Iterator[tuple[Node, Node]]:
     """The siblings that match, last first. Rows between the kept ones are computed again."""
     if len(slots) * len(nodes) <= 1:
         yield from ((slot, node) for slot, node in zip(slots, nodes) if slot.tag == node.tag)
@@ -96,14 +92,14 @@ class _Peers:
             for tag, peers in children.items()
         }
 
-    def weights(self, slot: Slot) -> np.ndarray:
+    def weights(self, slot: Node) -> np.ndarray:
         """The weight of a slot's heaviest matching with each of the nodes."""
         weights = reduce(self.next_row, slot.children, self.first_row)[self._ends] + self._offsets
         if slot.names in self._named:
             weights[self._named[slot.names]] += NAMES_WEIGHT
         return weights
 
-    def next_row(self, best: np.ndarray, child_slot: Slot) -> np.ndarray:
+    def next_row(self, best: np.ndarray, child_slot: Node) -> np.ndarray:
         """The best weights up to each child, once one more slot may be matched."""
         if child_slot.tag not in self._below:
             return best

@@ -6,14 +6,18 @@ comments differ from page to page just as articles do.
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import TypeVar
 
 TEXT = "#text"
 
+_Tree = TypeVar("_Tree")
+
 # Beyond this a tree is flattened, which keeps all text and bounds the cost of aligning it.
 _MAX_DEPTH = 64
 
@@ -99,6 +103,41 @@ def parse_page(html: str) -> Node:
     return root
 
 
+def shape_of(tree: Node) -> str:
+    """The tags, names and nesting of a tree, as JSON."""
+
+    def nested(node: Node) -> list:
+        return [node.tag, sorted(node.names), *map(nested, node.children)]
+
+    return json.dumps(nested(tree))
+
+
+def tree_of(shape: str, kind: type[_Tree]) -> _Tree:
+    """A tree without texts that has a shape."""
+
+    def build(nested: list) -> _Tree:
+        return kind(nested[0], frozenset(nested[1]), [build(child) for child in nested[2:]])
+
+    return build(json.loads(shape))
+
+
+def runs_of(page: Node) -> list[tuple[list[str], int]]:
+    """What a page holds besides its shape: the ``blocks`` and ``link_chars`` of each run."""
+    return [(node.blocks, node.link_chars) for node in page.walk() if node.tag == TEXT]
+
+
+def restore_page(shape: str, runs: Sequence[tuple[list[str], int]]) -> Node:
+    """The page that has this shape and these runs."""
+    page, last_first = tree_of(shape, Node), reversed(runs)
+    for node in reversed(list(page.walk())):
+        if node.tag == TEXT:
+            node.blocks, node.link_chars = next(last_first)
+            node.chars = sum(map(len, node.blocks))
+        else:
+            node.measure()
+    return page
+
+
 @dataclass(frozen=True)
 class _Open:
     """An open element, and the node that its content goes to."""

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
+from hashlib import sha256
 
-from fleetgauge.llm.html_matching import Matching, simple_tree_matching
-from fleetgauge.llm.html_tree import LAYOUT, TEXT, Node
+from xxhash import xxh3_64_intdigest
+
+from fleetgauge.llm.html_matching import NAMES_WEIGHT, Matching, simple_tree_matching
+from fleetgauge.llm.html_tree import LAYOUT, TEXT, Node, shape_of, tree_of
 
 # A text is constant if this share of the pages that fill its slot have it there, and enough pages
 # do. Within an article it takes more of them, as a few articles may well share a paragraph.
-_CONSTANT_SHARE = 0.8
-_MIN_PAGES, _MIN_PAGES_IN_ARTICLE = 3, 8
+CONSTANT_SHARE = 0.8
+MIN_PAGES, _MIN_PAGES_IN_ARTICLE = 3, 8
 _MENU_LINK_SHARE = 0.8
 # The search for the article enters a child with this share of the varying text, unless more than a
 # little of it stands beside the child as paragraphs.
@@ -20,56 +24,99 @@ _DOMINANT_SHARE, _STRAY_SHARE = 0.5, 0.1
 
 
 @dataclass(eq=False)
-class Slot:
-    """A place in the template, with the texts that ``pages`` distinct pages have there."""
+class Slot(Node):
+    """A place in the template, where ``pages`` distinct pages have runs of ``run_chars`` in all.
+
+    ``texts`` has the pages and characters of the blocks there, by their hash.
+    """
 
-    tag: str
-    names: frozenset[str] = frozenset()
-    children: list[Slot] = field(default_factory=list)
     pages: int = 0
-    texts: Counter[str] = field(default_factory=Counter)
-    constants: set[str] = field(default_factory=set)
-    chars: int = 0
+    run_chars: int = 0
+    texts: dict[int, tuple[int, int]] = field(default_factory=dict)
+    constants: set[int] = field(default_factory=set)
     varying_chars: int = 0
     longest_run: int = 0
 
 
+@dataclass(frozen=True)
+class Census:
+    """The shape of a template, and rows of slot number, block hash, pages and characters.
+
+    A row without a hash is the total of its slot. Blocks too rare to be constant may be missing.
+    """
+
+    template: str
+    counts: Sequence[tuple[int, int | None, int, int]]
+
+
+def merge_shapes(shapes: Iterable[str]) -> str:
+    """The shape of a template with room for each of the shapes, be it of a page or a template."""
+    root = Node("html")
+    for shape in sorted(set(shapes)):
+        tree = tree_of(shape, Node)
+        _absorb(root, tree, simple_tree_matching(root, tree)[1])
+    return shape_of(root)
+
+
+@lru_cache(maxsize=256)
+def slot_numbers(template: str, shape: str) -> list[int]:
+    """The slot of each node of a shape that the template has room for, both in page order."""
+    root, tree = tree_of(template, Node), tree_of(shape, Node)
+    numbers = {slot: number for number, slot in enumerate(root.walk())}
+
+    def place(slot: Node, matching: Matching, node: Node) -> Iterator[int]:
+        yield numbers[slot]
+        for child in node.children:
+            yield from place(*matching[child], child)
+
+    # One more pair outweighs all agreeing names, so that no node is left without a slot.
+    pair_weight = NAMES_WEIGHT * sum(1 for _ in tree.walk())
+    return list(place(root, simple_tree_matching(root, tree, pair_weight)[1], tree))
+
+
+def text_digest(page: Node) -> bytes:
+    """Equal for pages with the same blocks, which count as one."""
+    blocks = (block for node in page.walk() for block in node.blocks)
+    return sha256("\n".join(blocks).encode()).digest()
+
+
+def tallies(page: Node) -> list[tuple[int, int | None, int]]:
+    """What a page adds to a :class:`Census`, as rows of node number, block hash and characters."""
+    rows = []
+    for number, node in enumerate(page.walk()):
+        if node.tag == TEXT:
+            blocks = {} if _is_menu(node) else {_hash(b): len(b) for b in node.blocks}
+            rows.append((number, None, sum(blocks.values())))
+            rows += [(number, *block) for block in blocks.items()]
+    return rows
+
+
 class Wrapper:
-    """Induced from all the given pages. Those with the same text count as one."""
+    """Induced from all the given pages, or from a ``census`` of pages that was taken elsewhere."""
 
-    def __init__(self, pages: Sequence[Node]) -> None:
-        self._root = Slot("html")
+    def __init__(self, pages: Sequence[Node] = (), census: Census | None = None) -> None:
+        census = census or _take_census(pages)
+        self._template = census.template
+        self._numbered = list(tree_of(census.template, Slot).walk())
         self._slots: dict[Node, Slot] = {}
-        seen = set()
-        for page in pages:
-            text = tuple(block for node in page.walk() for block in node.blocks)
-            matching = simple_tree_matching(self._root, page)[1]
-            self._absorb(self._root, page, matching, is_new=text not in seen)
-            seen.add(text)
-        _find_constants(self._root, _MIN_PAGES)
+        for number, block, count, chars in census.counts:
+            slot = self._numbered[number]
+            if block is None:
+                slot.pages, slot.run_chars = count, chars
+            else:
+                slot.texts[block] = count, chars
+        _find_constants(self._numbered[0], MIN_PAGES)
 
     def extract(self, page: Node) -> list[str]:
         """The blocks of the article on one of the pages."""
+        numbers = slot_numbers(self._template, shape_of(page))
+        self._slots = {node: self._numbered[n] for node, n in zip(page.walk(), numbers)}
         region = page
         while child := self._main_child(region):
             region = child
         blocks = list(self._varying_blocks(region))
         return blocks if region.has_headline else self._headline_before(region, page) + blocks
 
-    def _absorb(self, slot: Slot, node: Node, matching: Matching, is_new: bool) -> None:
-        """Record a node in its slot. Children without a match become optional slots."""
-        self._slots[node] = slot
-        if is_new:
-            slot.pages += 1
-            slot.texts.update(set(node.blocks) if not _is_menu(node) else ())
-        place = 0
-        for child in node.children:
-            if child not in matching:
-                slot.children.insert(place, Slot(child.tag, child.names))
-            child_slot, below = matching.get(child) or (slot.children[place], {})
-            self._absorb(child_slot, child, below, is_new)
-            place = slot.children.index(child_slot, place) + 1
-
     def _main_child(self, node: Node) -> Node | None:
         """The child that holds the whole article, if there is one.
 
@@ -94,7 +141,7 @@ class Wrapper:
 
     def _varying_blocks(self, node: Node) -> Iterator[str]:
         constants = self._slots[node].constants
-        yield from (block for block in node.blocks if block not in constants)
+        yield from (block for block in node.blocks if _hash(block) not in constants)
         for child in node.children:
             if child.tag in (TEXT, "td", "th", "tr") or child.has_headline or not _is_menu(child):
                 yield from self._varying_blocks(child)
@@ -109,6 +156,35 @@ class Wrapper:
         return headline
 
 
+def _absorb(slot: Node, node: Node, matching: Matching) -> None:
+    """Make room for a node in its slot. Children without a match become optional slots."""
+    place = 0
+    for child in node.children:
+        if child in matching:
+            child_slot, below = matching[child]
+            _absorb(child_slot, child, below)
+            place = slot.children.index(child_slot, place)
+        else:
+            slot.children.insert(place, child)
+        place += 1
+
+
+def _take_census(pages: Sequence[Node]) -> Census:
+    template = merge_shapes(map(shape_of, pages))
+    distinct = {text_digest(page): page for page in sorted(pages, key=shape_of, reverse=True)}
+    counts, sizes = Counter(), Counter()
+    for page in distinct.values():
+        slots = slot_numbers(template, shape_of(page))
+        for node, block, chars in tallies(page):
+            counts[slots[node], block] += 1
+            sizes[slots[node], block] += chars
+    return Census(template, [(*key, count, sizes[key]) for key, count in counts.items()])
+
+
+def _hash(block: str) -> int:
+    return xxh3_64_intdigest(block.encode()) - 2**63
+
+
 def _is_menu(node: Node) -> bool:
     return node.link_chars > _MENU_LINK_SHARE * node.chars
 
@@ -124,10 +200,10 @@ def _find_constants(slot: Slot, min_pages: float) -> None:
     """Mark the constant texts below a slot, and measure what varies."""
     if slot.tag == "article":
         min_pages = max(min_pages, _MIN_PAGES_IN_ARTICLE)
-    needed = max(min_pages, _CONSTANT_SHARE * slot.pages)
-    slot.constants = {text for text, pages in slot.texts.items() if pages >= needed}
-    slot.chars = sum(len(text) * pages for text, pages in slot.texts.items())
-    slot.varying_chars = slot.chars - sum(len(text) * slot.texts[text] for text in slot.constants)
+    needed = max(min_pages, CONSTANT_SHARE * slot.pages)
+    slot.constants = {text for text, (pages, _) in slot.texts.items() if pages >= needed}
+    slot.chars = slot.run_chars
+    slot.varying_chars = slot.chars - sum(slot.texts[text][1] for text in slot.constants)
     slot.longest_run = slot.varying_chars
     for child in slot.children:
         _find_constants(child, min_pages)

@@ -66,6 +66,33 @@ def test_articles_come_out_of_every_site_in_one_cohort_or_many(spark, cohort_pag
     assert rows_of(found, "page_id", "text") == [(n, page[2]) for n, page in enumerate(pages)]
 
 
+def test_a_flood_of_copies_does_not_hide_the_template(spark):
+    pages = [page_of("unnamed", number) for number in range(60)]
+    rows = [(n, f"https://one.example/{n}", html) for n, (html, _) in enumerate(pages)]
+    copies = spark.range(60, 6460).crossJoin(frame(spark, rows[:1], PAGES).drop("page_id"))
+    found = extract_main_text(frame(spark, rows, PAGES).union(copies))
+    expected = [(n, pages[n if n < 60 else 0][1]) for n in range(6460)]
+    assert rows_of(found, "page_id", "text") == expected
+
+
+@pytest.mark.parametrize("cohort_pages", [2, 64])
+def test_constants_are_counted_over_the_whole_host(spark, cohort_pages):
+    articles = [[prose(6, n), prose(30, 1000 + n)] for n in range(300)]
+    rows = [
+        (
+            n,
+            f"https://one.example/{n}",
+            f"<main class='{'abcdef'[n % 6]}'><h1>{title}</h1><p>{body}"
+            + "<section>We are hiring.</section>" * (n < 3),
+        )
+        for n, (title, body) in enumerate(articles)
+    ]
+    elsewhere = (300, "https://two.example/", rows[0][2])
+    found = extract_main_text(frame(spark, [*rows, elsewhere], PAGES), cohort_pages)
+    expected = map("\n\n".join, [*articles, [*articles[0], "We are hiring."]])
+    assert rows_of(found, "page_id", "text") == list(enumerate(expected))
+
+
 def test_it_takes_other_pages_to_tell_unnamed_boilerplate():
     html, article = page_of("unnamed", 0)
     assert "\n\n".join(extracted(html)[0]) != article
