@@ -24,10 +24,15 @@ class Rulebook:
 
 
 def _granted(name: str) -> str:
-    """A sentence that puts something under a licence, unlike one that mentions or denies it."""
+    """A sentence that puts something under a licence, unlike one that mentions or denies it.
+
+    A name belongs to the last granting words before it, at any distance. So each stretch of a
+    sentence is searched once, and a grant does not reach into a denial that follows it.
+    """
     verbs = "licensed|released|distributed|available|published|provided|offered|modify it"
     grant = rf"(?:{verbs})(?: to you)? under|subject to the terms|governed by|license identifier"
-    return rf"(?:(?<!not |never |longer |n t )\b(?:{grant})\b.{{0,80}}?|^license )\b(?:{name})\b"
+    rest = rf"(?:(?! (?:{grant})\b).)*?"
+    return rf"(?:(?<!not |never |longer |n t )\b(?:{grant})\b{rest}|^license )\b(?:{name})\b"
 
 
 def _versioned(name: str, version: str) -> str:

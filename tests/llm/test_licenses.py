@@ -59,6 +59,23 @@ def test_notices_are_told_apart_and_mentions_are_ignored(spark):
     assert sentences[MIT_NOTICE + MIT_GRANT] == ["mit-notice", "mit-grant"]
 
 
+def test_a_grant_reaches_through_its_whole_sentence(spark):
+    apache = (
+        "Licensed under the Apache License, Version 2.0 <LICENSE-APACHE or "
+        "http://www.apache.org/licenses/LICENSE-2.0>"
+    )
+    notices = {
+        f"{apache} or the MIT license": ["Apache-2.0", "MIT"],
+        f"{apache} {'and so on ' * 5000}or the MIT license": ["Apache-2.0", "MIT"],
+        f"{'released under ' * 5000}the MIT license": ["MIT"],
+        f"{apache} and not released under the MIT license": ["Apache-2.0"],
+        f"{apache}, not released under the GPL but offered under MIT": ["Apache-2.0", "MIT"],
+        f"{apache}. They studied at MIT.": ["Apache-2.0"],
+    }
+    scanned = scan_licenses(documents(spark, list(enumerate(notices))))
+    assert rows_of(scanned, "doc_id", "licenses") == list(enumerate(notices.values()))
+
+
 def test_odd_rows_have_no_licence(spark):
     rows = odd_rows()
     found = rows_of(scan_licenses(documents(spark, rows)), "licenses", "license_sentences")
