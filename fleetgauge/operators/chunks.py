@@ -7,6 +7,7 @@ rows. Here Spark shuffles and sorts just the same, but each call gets a *chunk*
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,29 +20,54 @@ import fleetgauge
 # Tasks carry the few functions they need, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(fleetgauge)
 
+_SLICE_ELEMENTS = 2**16
+
 
 def map_chunks(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Apply a function to chunks in which every group is complete, with its rows in any order.
 
-    A chunk is one Arrow batch plus the rest of its first group, so groups must be bounded.
+    A chunk is one of :func:`in_slices` plus the rest of its first group, so groups must be bounded.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _whole_groups(batches):
+        for chunk in _whole_groups(in_slices(batches)):
             yield from function(chunk).to_batches()
 
-    # One 64-bit column can be radix-sorted. Groups whose hashes collide merely share a chunk.
-    hashed = rows.repartition(*keys).withColumn("_hash", F.xxhash64(*keys))
-    return hashed.sortWithinPartitions("_hash").mapInArrow(run, schema)
+    return in_group_order(rows, keys).mapInArrow(run, schema)
+
+
+def in_group_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows so that a task reads one group after another, marked by a leading ``_hash``."""
+    # One 64-bit column can be radix-sorted. Groups whose hashes collide merely arrive together.
+    hashed = rows.repartition(*keys).select(F.xxhash64(*keys).alias("_hash"), "*")
+    return hashed.sortWithinPartitions("_hash")
+
+
+def start_of_last_group(batch: pa.RecordBatch) -> int:
+    """In rows from :func:`in_group_order`, the first one whose group may go on after the batch."""
+    hashes = batch["_hash"].to_numpy()
+    return int(np.searchsorted(hashes, hashes[-1]))
+
+
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a bounded size, where a row counts as much as its longest list.
+
+    Spark fills a batch with thousands of rows, whether their lists hold one element or thousands.
+    """
+    for batch in batches:
+        lengths = [np.diff(c.offsets) for c in batch.columns if pa.types.is_list(c.type)]
+        sizes = np.max([np.ones(len(batch), np.int64), *lengths], axis=0)
+        numbers = (np.cumsum(sizes) - sizes) // _SLICE_ELEMENTS
+        for start, stop in pairwise(np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))):
+            yield batch[start:stop]
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        hashes = batch["_hash"].to_numpy()
-        last_group = int(np.searchsorted(hashes, hashes[-1]))
+        last_group = start_of_last_group(batch)
         if last_group > 0 or (held and held[0]["_hash"][0] != batch["_hash"][0]):
             yield pa.Table.from_batches([*held, batch[:last_group]]).combine_chunks()
             held = []

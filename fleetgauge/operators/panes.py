@@ -9,7 +9,7 @@ rank.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetgauge.operators.chunks import in_group_order, in_slices, start_of_last_group
+
 # Panes of up to 1,300 values lose nothing. In larger ones a rank moves by about 0.04 % per merge.
 CELLS = 2048
 
 DIGEST_COLUMNS = ("values", "weights")
 
-_BUFFERED_POINTS = 2**20
+# Merging takes about 250 bytes per point, in every Python worker of an executor.
+_BUFFERED_POINTS = 2**17
 
 
 def digest_of_one(value: str = "value") -> dict[str, Column]:
@@ -57,25 +60,45 @@ def as_points(digests: pa.Table) -> pa.Table:
 def _reduced(rows: DataFrame, keys: Sequence[str], schema: StructType) -> DataFrame:
     """Reduce values or digests, first within each task and again after the shuffle.
 
-    A task keeps a bounded number of points. One that has to hand some on early may leave a group
-    with a few rows instead of one, which mean the same.
+    A task keeps a bounded number of points. Before the shuffle it hands on what does not shrink.
+    After it, it hands on only finished groups, so each ends as one digest however large it was.
     """
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, points = [], 0
-        for batch in map(_as_digests, batches):
-            held.append(batch)
-            points += len(batch["values"].flatten())
-            if points > _BUFFERED_POINTS:
-                held = [_merged(pa.concat_batches(held), keys)]
-                points = len(held[0]["values"].flatten())
-                if 2 * points > _BUFFERED_POINTS:
-                    yield held.pop()
-                    points = 0
-        if held:
-            yield _merged(pa.concat_batches(held), keys)
-
-    return rows.mapInArrow(combine, schema).repartition(*keys).mapInArrow(combine, schema)
+        return _merged_in_turn(map(_as_digests, batches), keys, _all_if_large)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for digests in _merged_in_turn(batches, ["_hash", *keys], start_of_last_group):
+            yield digests.drop_columns("_hash")
+
+    return in_group_order(rows.mapInArrow(combine, schema), keys).mapInArrow(finish, schema)
+
+
+def _merged_in_turn(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], ready: Callable[[pa.RecordBatch], int]
+) -> Iterator[pa.RecordBatch]:
+    """Merge whenever the buffer is full, and hand on as many leading rows as are ``ready``."""
+    held, points = [], 0
+    for batch in in_slices(batches):
+        held.append(batch)
+        points += _points_in(batch)
+        if points > _BUFFERED_POINTS:
+            merged = _merged(pa.concat_batches(held), keys)
+            done = ready(merged)
+            if done:
+                yield merged[:done]
+            held = [merged[done:]]
+            points = _points_in(held[0])
+    if points:
+        yield _merged(pa.concat_batches(held), keys)
+
+
+def _all_if_large(digests: pa.RecordBatch) -> int:
+    return len(digests) if 2 * _points_in(digests) > _BUFFERED_POINTS else 0
+
+
+def _points_in(digests: pa.RecordBatch) -> int:
+    return len(digests["values"].flatten())
 
 
 def _as_digests(rows: pa.RecordBatch) -> pa.RecordBatch:

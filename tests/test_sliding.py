@@ -16,6 +16,7 @@ from hypothesis import strategies as st
 from fleetgauge import JobSettings, Lateness, Windows
 from fleetgauge.functions.numbers import nearest_rank
 from fleetgauge.operators import panes
+from fleetgauge.operators.chunks import map_chunks
 from fleetgauge.operators.sliding import (
     as_samples,
     sliding_estimates,
@@ -148,6 +149,31 @@ def test_digests_that_a_task_hands_on_early_lose_nothing(spark, configure, monke
     assert rows_of(estimated) == rows_of(exact)
 
 
+def test_a_pane_ends_as_one_digest_however_often_the_buffer_fills(spark, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr(panes, "_BUFFERED_POINTS", 20)
+    samples = spark.range(0, 1200, 1, 4).selectExpr("id % 30 AS pane", "double(id) AS value")
+    assert rows_of(panes.digest(samples, ["pane"])) == [
+        (pane, list(range(pane, 1200, 30)), [1] * 40) for pane in range(30)
+    ]
+
+
+def test_more_full_digests_make_more_chunks_and_not_larger_ones(spark):
+    def sizes(chunk):
+        groups = chunk.group_by("key").aggregate([([], "count_all")])
+        points = len(chunk["values"].combine_chunks().flatten())
+        return groups.append_column("points", pa.repeat(points, len(groups)))
+
+    def largest_chunk(keys):
+        rows = spark.range(4 * keys).selectExpr("id div 4 key", "array_repeat(0D, 2000) `values`")
+        found = map_chunks(rows, ["key"], sizes, "key bigint, count_all bigint, points bigint")
+        found = rows_of(found)
+        assert [row[:2] for row in found] == [(key, 4) for key in range(keys)]
+        return max(row[2] for row in found)
+
+    assert largest_chunk(600) < 1.5 * largest_chunk(60)
+
+
 def test_a_report_takes_any_columns(spark):
     rows = [(7, at(0), 1), (7, at(59), 3), (7, at(60), 9), (None, at(0), 5), (7, None, 5)]
     hourly = Windows(timedelta(hours=1), timedelta(hours=1))
