@@ -46,15 +46,10 @@ def merge(digests: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _reduced(rows, keys, rows.schema)
 
 
-def as_points(digests: pa.Table) -> pa.Table:
-    """One row with ``value`` and ``weight`` for each point of each digest."""
-    owners = pc.list_parent_indices(digests["values"])
-    return (
-        digests.drop_columns(list(DIGEST_COLUMNS))
-        .take(owners)
-        .append_column("value", pc.list_flatten(digests["values"]))
-        .append_column("weight", pc.list_flatten(digests["weights"]))
-    )
+def as_points(digests: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each point of each digest: the number of its row, its value and its weight."""
+    values, weights = (pc.list_flatten(digests[name]).to_numpy() for name in DIGEST_COLUMNS)
+    return pc.list_parent_indices(digests["values"]).to_numpy(), values, weights
 
 
 def _reduced(rows: DataFrame, keys: Sequence[str], schema: StructType) -> DataFrame:
@@ -120,8 +115,7 @@ def _merged(rows: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
         codes = rows[name].dictionary_encode().indices.to_numpy()
         group = pa.array(group * len(rows) + codes).dictionary_encode().indices.to_numpy()
         group = group.astype(np.int64)
-    owners = pc.list_parent_indices(rows["values"]).to_numpy()
-    values, weights = (rows[name].flatten().to_numpy() for name in DIGEST_COLUMNS)
+    owners, values, weights = as_points(rows)
     # Two plain sorts, the second of group and rank in one word, are far cheaper than a lexsort.
     by_value = np.argsort(values)
     order = by_value[np.sort(group[owners[by_value]] << 32 | np.arange(len(values))) % 2**32]

@@ -35,7 +35,7 @@ class Sweep:
 
     A sample counts only in the ``block_length`` windows of the ``_block`` that it was sent to. It
     may have a ``weight``, and a ``_piece`` that keeps it apart from the block's other pieces. A
-    chunk of digests is taken as the samples that they stand for.
+    digest is a sample with many values, which share one copy of its key and its windows.
     """
 
     def __init__(self, samples: pa.Table, key: str, block_length: int) -> None:
@@ -44,7 +44,10 @@ class Sweep:
             return samples[name].to_numpy() if is_given else np.full(len(samples), default)
 
         if "values" in samples.column_names:
-            samples = as_points(samples)
+            self._owners, values, self._weights = as_points(samples)
+        else:
+            self._owners, values = slice(None), samples["value"].to_numpy()
+            self._weights = optional("weight", 1)
         self.samples, self._key = samples, key
         keys = samples[key].combine_chunks().dictionary_encode()
         lanes = optional("_piece", 0) * len(keys.dictionary) + keys.indices.to_numpy()
@@ -55,8 +58,8 @@ class Sweep:
         self._shift = lanes * self._span - self._origin
         self._floor, self.stop = first + self._shift, beyond + self._shift
 
-        self._values, codes = np.unique(samples["value"].to_numpy(), return_inverse=True)
-        self._codes, self._weights = codes.astype(np.int32), optional("weight", 1)
+        self._values, codes = np.unique(values, return_inverse=True)
+        self._codes = codes.astype(np.int32)
 
     def start(self, column: str) -> np.ndarray:
         """Where each sample enters the axis if it counts from the window in a column on."""
@@ -83,7 +86,7 @@ class Sweep:
         self, measure: Measure, start: np.ndarray, stop: np.ndarray, at: np.ndarray
     ) -> dict[str, pa.Array]:
         """A measure at each position in ``at``, of the samples with ``start <= at < stop``."""
-        search = _Search(self._codes, self._weights, start, stop, at)
+        search = _Search(self._codes, self._weights, start[self._owners], stop[self._owners], at)
         counts = search.weight()
         columns = {measure.count: pa.array(counts)}
         if measure.ranks:

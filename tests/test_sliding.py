@@ -88,6 +88,19 @@ def test_sweep_agrees_with_sorting(samples):
     )
 
 
+def test_a_sweep_does_not_copy_the_key_of_a_digest_for_each_point():
+    key, values = "d" * 300, [float(value) for value in range(2000)]
+    digest = {"key": key, "_block": 0, "values": values, "weights": [3] * len(values)}
+    chunk = pa.Table.from_pylist([digest | {"first_window": w, "last_window": w} for w in range(6)])
+    before = pa.total_allocated_bytes()
+    sweep = Sweep(chunk, "key", 6)
+    assert pa.total_allocated_bytes() - before < chunk.nbytes
+    assert [tuple(run.values()) for run in sweep.runs([MEASURE]).to_pylist()] == [
+        (key, w, w, 6000, *[percentile(3 * values, q) for q in FRACTIONS.values()])
+        for w in range(6)
+    ]
+
+
 @pytest.mark.parametrize("operator", OPERATORS)
 @pytest.mark.parametrize("shape", [(60, 10), (50, 50), (70, 30)])
 def test_sliding_tumbling_and_uneven_windows(spark, any_group_size, operator, shape):
