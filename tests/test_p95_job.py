@@ -12,7 +12,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetgauge import JobSettings, Lateness, Windows, schemas
-from fleetgauge.operators.panes import CELLS
+from fleetgauge.operators import chunks, sweep
+from fleetgauge.operators.panes import CELLS, as_points
 from fleetgauge.operators.skew import GROUP_LIMIT_SETTING
 from fleetgauge.operators.writes import net_writes
 from fleetgauge.plans.lateness.outcomes import reading_outcomes, served_percentiles
@@ -40,6 +41,9 @@ READINGS = [(number, 0, at(300 + number), *event) for number, event in enumerate
 MESSAGES = [(*reading[:4], payload(*reading[3:])) for reading in READINGS]
 # Its payload is made up to be unreadable.
 BROKEN_MESSAGE = (99, 0, at(399), None, "junk")
+# Thirty devices that each report 1 to 40 within one minute.
+BUSY_DEVICES = [f"d-{number:02}" for number in range(30)]
+BUSY_EVENTS = [(d, epoch_ms(at(0)), float(usage)) for usage in range(1, 41) for d in BUSY_DEVICES]
 METRICS = schemas.METRIC_COLUMNS
 RESULT = ("device_id", "window_end", "sample_count", "percentile95")
 
@@ -59,6 +63,19 @@ def outputs(spark, tmp_path):
     return JobOutputs.at(spark, f"{tmp_path}/out")
 
 
+@pytest.fixture
+def small_sweeps(monkeypatch):
+    """Cut batches into slices of 100 points, and fail a sweep that gets more than twice that."""
+
+    def checked(digests):
+        if len(digests["values"].combine_chunks().flatten()) > 200:
+            raise ValueError("too many points in one sweep")
+        return as_points(digests)
+
+    monkeypatch.setattr(chunks, "_SLICE_ELEMENTS", 100)
+    monkeypatch.setattr(sweep, "as_points", checked)
+
+
 def windows_of_first_device(table, *columns):
     rows = rows_of(table.read().where("device_id = 'd-1'"), "window_end", *columns)
     return {(end - at(0)) // timedelta(minutes=1): tuple(rest) for end, *rest in rows}
@@ -224,6 +241,19 @@ def test_a_late_flood_fires_per_reading_within_one_percent(spark, readings, tmp_
     ]
 
 
+def test_busy_devices_fire_a_few_at_a_time(spark, readings, tmp_path, small_sweeps):
+    log = BatchLog(spark, f"{tmp_path}/log", window_views.FIRINGS)
+    late = [(device, epoch_ms(at(0)), 41.0) for device in BUSY_DEVICES]
+    events = [*BUSY_EVENTS, ("other", epoch_ms(at(39)), 0.0), *late]
+    readings.send([(n, 0, at(n), *event) for n, event in enumerate(events)])
+    readings.run(window_views.start_changelog, log)
+    assert [row for row in rows_of(log.read()) if row[1] == at(30)] == [
+        (device, at(30), *firing)
+        for device in BUSY_DEVICES
+        for firing in [(1, 40, 38.0), (2, 41, 39.0)]
+    ]
+
+
 def test_stream_and_batch_agree_under_other_settings(spark, odd_dir, tmp_path, configure):
     configure(DELIVERIES_SETTING, 4)
     settings = JobSettings(
