@@ -292,3 +292,17 @@ def test_redelivered_letters_change_no_corrected_row(spark, messages, outputs, t
     outputs.dead_letters.append(outputs.dead_letters.read(), "redelivery")
     assert set(rows_of(outputs.correct(), "change_type")) == {("keep",)}
     assert [rows_of(table.read()) for table in tables] == corrected
+
+
+def test_busy_devices_are_served_and_corrected_a_few_at_a_time(
+    spark, messages, outputs, tmp_path, small_sweeps
+):
+    outputs = replace(outputs, archive=archive_table(spark, f"{tmp_path}/archive"))
+    too_late = [(device, epoch_ms(at(0)), 41.0) for device in BUSY_DEVICES]
+    events = [*BUSY_EVENTS, ("other", epoch_ms(at(200)), 0.0), *too_late]
+    messages.send([(n, 0, at(n), event[0], payload(*event)) for n, event in enumerate(events)])
+    messages.run(start_p95_job, outputs)
+    keys = [(device, at(end)) for device in BUSY_DEVICES for end in range(1, 31)]
+    assert rows_of(outputs.tables.by_device.read(), *RESULT) == [(*key, 40, 38.0) for key in keys]
+    outputs.correct()
+    assert rows_of(outputs.tables.by_device.read(), *RESULT) == [(*key, 41, 39.0) for key in keys]
