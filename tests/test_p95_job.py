@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetgauge import JobSettings, Lateness, Windows, schemas
-from fleetgauge.operators import chunks, sweep
+from fleetgauge.operators import chunks, panes, sweep
 from fleetgauge.operators.panes import CELLS, as_points
 from fleetgauge.operators.skew import GROUP_LIMIT_SETTING
 from fleetgauge.operators.writes import net_writes
@@ -190,6 +190,18 @@ def test_state_stays_small_under_a_flood(spark, readings, tmp_path):
     assert estimates == [(2 * size, pytest.approx(0.95 * 2 * size, rel=0.005))] * 30
 
 
+def test_state_has_one_digest_per_pane_of_a_large_batch(
+    spark, messages, outputs, configure, monkeypatch
+):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    monkeypatch.setattr(panes, "_BUFFERED_POINTS", 100)
+    messages.send([(n, 0, at(n), event[0], payload(*event)) for n, event in enumerate(BUSY_EVENTS)])
+    messages.run(start_p95_job, outputs)
+    assert rows_of(kept_panes(spark, messages, 0), "device_id", "values", "weights") == [
+        (device, list(range(1, 41)), [1] * 40) for device in BUSY_DEVICES
+    ]
+
+
 def test_a_batch_stores_only_its_own_panes_until_they_expire(spark, readings, tmp_path):
     log = BatchLog(spark, f"{tmp_path}/log", window_views.WINDOW_RESULTS)
     busy = [(n, 0, at(0), f"d-{n % 5}", epoch_ms(at(n % 4)), 1.0) for n in range(1000)]
