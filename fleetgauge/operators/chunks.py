@@ -6,13 +6,14 @@ rows. Here Spark shuffles and sorts just the same, but each call gets a *chunk*
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 import fleetgauge
@@ -32,17 +33,17 @@ def map_chunks(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _whole_groups(in_slices(batches)):
+        for chunk, _ in in_chunks(in_slices(batches)):
             yield from function(chunk).to_batches()
 
     return in_group_order(rows, keys).mapInArrow(run, schema)
 
 
-def in_group_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def in_group_order(rows: DataFrame, keys: Sequence[str], *within: Column | str) -> DataFrame:
     """Shuffle rows so that a task reads one group after another, marked by a leading ``_hash``."""
     # One 64-bit column can be radix-sorted. Groups whose hashes collide merely arrive together.
     hashed = rows.repartition(*keys).select(F.xxhash64(*keys).alias("_hash"), "*")
-    return hashed.sortWithinPartitions("_hash")
+    return hashed.sortWithinPartitions("_hash", *within)
 
 
 def start_of_last_group(batch: pa.RecordBatch) -> int:
@@ -64,13 +65,22 @@ def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[start:stop]
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def in_chunks(
+    batches: Iterator[pa.RecordBatch], max_rows: float = math.inf
+) -> Iterator[tuple[pa.Table, bool]]:
+    """Rows from :func:`in_group_order` as chunks, and whether a chunk's group goes on in the next.
+
+    A group is cut only once ``max_rows`` of it are waiting, and by default never.
+    """
     held: list[pa.RecordBatch] = []
     for batch in batches:
         last_group = start_of_last_group(batch)
         if last_group > 0 or (held and held[0]["_hash"][0] != batch["_hash"][0]):
-            yield pa.Table.from_batches([*held, batch[:last_group]]).combine_chunks()
+            yield pa.Table.from_batches([*held, batch[:last_group]]).combine_chunks(), False
+            held = []
+        elif sum(map(len, held)) >= max_rows:
+            yield pa.Table.from_batches(held).combine_chunks(), True
             held = []
         held.append(batch[last_group:])
     if held:
-        yield pa.Table.from_batches(held).combine_chunks()
+        yield pa.Table.from_batches(held).combine_chunks(), False

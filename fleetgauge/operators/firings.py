@@ -6,17 +6,18 @@ from ``first_settled`` on they were there before the late readings that are now
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import floor_div, nearest_rank
 from fleetgauge.functions.windows import each_window
-from fleetgauge.operators.chunks import map_chunks
-from fleetgauge.operators.panes import DIGEST_COLUMNS, digest_of_one, merge
+from fleetgauge.operators.chunks import in_chunks, in_group_order, in_slices
+from fleetgauge.operators.panes import DIGEST_COLUMNS, digest_of_one, gathered, merge
 from fleetgauge.operators.scans import number_rows
 from fleetgauge.operators.skew import broadcast_if_small, group_limit, split_hot
 from fleetgauge.operators.sliding import block_length, block_of, in_blocks
@@ -25,12 +26,14 @@ from fleetgauge.settings import JobSettings
 
 _WINDOW = ["device_id", "last_window"]
 _BLOCK = ["device_id", "_block"]
+_ARRIVAL = ["_time", "_number"]
 _RESULTS = ["sample_count", "percentile95", "on_time_count"]
 _RUNS = (
     "device_id string, first_window bigint, last_window bigint, "
     "sample_count bigint, percentile95 double, on_time_count bigint"
 )
 _STEP_BITS = 31
+_ROWS_PER_TURN = 2**15
 
 
 def firings(
@@ -46,9 +49,14 @@ def firings(
     ranks = {"percentile95": nearest_rank(settings.fraction)}
     measure = Measure("sample_count", ranks, "first_on_time")
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for results in _in_turns(batches, measure, length):
+            yield from results.to_batches()
+
     def sweep(held: DataFrame, added: DataFrame, group: Sequence[str]) -> DataFrame:
         rows = held.unionByName(added, allowMissingColumns=True).select(added.columns)
-        return map_chunks(rows, group, lambda chunk: _by_sweeping(chunk, measure, length), _RUNS)
+        # Digests have no arrival, so each comes before the late readings of all its windows.
+        return in_group_order(rows, group, F.desc("last_window"), *_ARRIVAL).mapInArrow(run, _RUNS)
 
     late = late.withColumns({"_block": block_of(F.col("window"), windows), **digest_of_one()})
     late = late.selectExpr(
@@ -64,7 +72,7 @@ def firings(
     runs = sweep(in_blocks(panes, windows), split.light, _BLOCK)
     if split.hot is not None:
         step = floor_div(F.col("turn") - 1, group_limit(late.sparkSession)) + 1
-        steps = number_rows(split.hot, _WINDOW, ["_time", "_number"], "turn")
+        steps = number_rows(split.hot, _WINDOW, _ARRIVAL, "turn")
         steps = steps.withColumn("_piece", step).drop("turn")
         held = _held_before(steps, panes).withColumn("first_settled", F.col("last_window"))
         held = held.withColumn("_block", block_of(F.col("last_window"), windows))
@@ -80,12 +88,37 @@ def firings(
     )
 
 
-def _by_sweeping(chunk: pa.Table, measure: Measure, length: int) -> pa.Table:
+def _in_turns(
+    batches: Iterator[pa.RecordBatch], measure: Measure, length: int
+) -> Iterator[pa.Table]:
+    """Sweep a burst of late readings in turns. A group's first results come with its last turn."""
+    past: list[pa.Table] = []
+    for rows, goes_on in in_chunks(in_slices(batches), _ROWS_PER_TURN):
+        rows = pa.concat_tables([*past, rows], promote_options="default").combine_chunks()
+        sweep = Sweep(rows, "device_id", length)
+        yield _revisions(sweep, measure)
+        if goes_on:
+            past = _settled(rows)
+        else:
+            past, firsts = [], sweep.runs([measure])
+            yield firsts.append_column("on_time_count", firsts["sample_count"])
+
+
+def _settled(rows: pa.Table) -> list[pa.Table]:
+    """What later turns need. Of the late readings that have fired, that is only their points."""
+    is_on_time = pc.less_equal(rows["first_on_time"], rows["last_window"])
+    is_ahead = pc.less_equal(rows["first_settled"], rows["last_window"][-1])
+    rows = rows.filter(pc.or_(is_on_time, is_ahead))
+    fired = rows.filter(rows["_number"].is_valid()).drop_columns(_ARRIVAL)
+    points = [pa.table(gathered(batch)) for batch in fired.to_batches()]
+    return [rows.filter(rows["_number"].is_null()), *points]
+
+
+def _revisions(sweep: Sweep, measure: Measure) -> pa.Table:
     """Stretch the axis, so that each window is followed by one position per late reading."""
-    sweep = Sweep(chunk, "device_id", length)
     samples, stop = sweep.samples, sweep.stop
     late = np.flatnonzero(samples["_number"].is_valid())
-    number, time = (samples[name].drop_null().to_numpy() for name in ("_number", "_time"))
+    time, number = (samples[name].drop_null().to_numpy() for name in _ARRIVAL)
     late = late[np.lexsort((number, time, stop[late]))]
     revised = stop[late] - 1
 
@@ -94,14 +127,11 @@ def _by_sweeping(chunk: pa.Table, measure: Measure, length: int) -> pa.Table:
 
     start = stretched(sweep.start("first_settled"))
     start[late] = revised + np.arange(1, len(late) + 1)
-    revisions = (
+    return pa.table(
         sweep.windows(revised, revised)
         | sweep.probe(measure, start, stretched(stop), start[late])
         | sweep.probe(Measure("on_time_count"), sweep.start("first_on_time"), stop, revised)
     )
-    firsts = sweep.runs([measure])
-    firsts = firsts.append_column("on_time_count", firsts["sample_count"])
-    return pa.concat_tables([firsts, pa.table(revisions)])
 
 
 def _held_before(steps: DataFrame, panes: DataFrame) -> DataFrame:

@@ -52,6 +52,19 @@ def as_points(digests: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarra
     return pc.list_parent_indices(digests["values"]).to_numpy(), values, weights
 
 
+def gathered(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows that differ only in their points as one row. No point is pooled, and none is sorted."""
+    shared = rows.drop_columns(DIGEST_COLUMNS)
+    group = _group_numbers(shared, shared.column_names)
+    order, firsts = np.argsort(group), np.append(0, np.cumsum(np.bincount(group)))
+    found = shared.take(order[firsts[:-1]])
+    for name in DIGEST_COLUMNS:
+        lists = rows[name].take(order)
+        joined = pa.ListArray.from_arrays(lists.offsets.take(firsts), lists.values, lists.type)
+        found = found.append_column(name, joined)
+    return found
+
+
 def _reduced(rows: DataFrame, keys: Sequence[str], schema: StructType) -> DataFrame:
     """Reduce values or digests, first within each task and again after the shuffle.
 
@@ -108,13 +121,19 @@ def _as_digests(rows: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _merged(rows: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
-    """One digest for each group of rows."""
+def _group_numbers(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """The group of each row, counted from 0 in order of appearance."""
     group = np.zeros(len(rows), np.int64)
     for name in keys:
         codes = rows[name].dictionary_encode().indices.to_numpy()
         group = pa.array(group * len(rows) + codes).dictionary_encode().indices.to_numpy()
         group = group.astype(np.int64)
+    return group
+
+
+def _merged(rows: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
+    """One digest for each group of rows."""
+    group = _group_numbers(rows, keys)
     owners, values, weights = as_points(rows)
     # Two plain sorts, the second of group and rank in one word, are far cheaper than a lexsort.
     by_value = np.argsort(values)

@@ -7,12 +7,13 @@ from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetgauge import JobSettings, Lateness, Windows, schemas
-from fleetgauge.operators import chunks, panes, sweep
+from fleetgauge.operators import chunks, firings, panes, sweep
 from fleetgauge.operators.panes import CELLS, as_points
 from fleetgauge.operators.skew import GROUP_LIMIT_SETTING
 from fleetgauge.operators.writes import net_writes
@@ -76,6 +77,19 @@ def small_sweeps(monkeypatch):
     monkeypatch.setattr(sweep, "as_points", checked)
 
 
+@pytest.fixture
+def short_sweeps(monkeypatch):
+    """Fail a sweep that gets more than 50,000 rows."""
+    start = sweep.Sweep.start
+
+    def checked(self, column):
+        if len(self.samples) > 50_000:
+            raise ValueError("too many rows in one sweep")
+        return start(self, column)
+
+    monkeypatch.setattr(sweep.Sweep, "start", checked)
+
+
 def windows_of_first_device(table, *columns):
     rows = rows_of(table.read().where("device_id = 'd-1'"), "window_end", *columns)
     return {(end - at(0)) // timedelta(minutes=1): tuple(rest) for end, *rest in rows}
@@ -266,6 +280,43 @@ def test_busy_devices_fire_a_few_at_a_time(spark, readings, tmp_path, small_swee
     ]
 
 
+def test_a_late_burst_fires_in_turns_and_exactly(spark, readings, tmp_path, short_sweeps):
+    log, counts = BatchLog(spark, f"{tmp_path}/log", window_views.FIRINGS), range(1, 90_001)
+    # Usage rises with every reading, so the value at a rank is that rank.
+    burst = [(n, 0, at(1), "d-1", epoch_ms(at(0)), float(n)) for n in reversed(counts)]
+    readings.send([(0, 0, at(0), "d-2", epoch_ms(at(39)), 0.0), *burst])
+    readings.run(window_views.start_changelog, log)
+    fired = rows_of(log.read(), "revision", "sample_count", "percentile95")
+    assert fired == [(n, n, (95 * n + 99) // 100) for n in counts]
+
+
+def test_firings_do_not_depend_on_where_turns_end(spark, any_group_size, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    monkeypatch.setattr(firings, "_ROWS_PER_TURN", 2)
+    pick, held, late, expected = Random(4).randrange, [], [], []
+    for number, device in enumerate("aab" * 15):
+        settled, on_time, beyond = sorted(pick(116, 125) for _ in range(3))
+        held.append((device, settled, on_time, beyond - 1, [float(pick(50))], [1]))
+        late.append((device, pick(118, 122), at(pick(5)), number, float(pick(50))))
+    for key in [(device, window) for device in "ab" for window in range(116, 125)]:
+        inside = [row for row in held if row[0] == key[0] and row[1] <= key[1] <= row[3]]
+        if first := [row[4][0] for row in inside if row[2] <= key[1]]:
+            expected.append((*key, 1, len(first), percentile(first, 0.5), False))
+        values = [row[4][0] for row in inside]
+        for *_, value in sorted(row for row in late if row[:2] == key):
+            values.append(value)
+            revision = len(values) - max(len(first), 1) + 1
+            expected.append((*key, revision, len(values), percentile(values, 0.5), True))
+    digests = (
+        "device_id string, first_settled bigint, first_on_time bigint, last_window bigint, "
+        "values array<double>, weights array<bigint>"
+    )
+    arrivals = "device_id string, window bigint, time timestamp, number bigint, value double"
+    held, late = frame(spark, held, digests), frame(spark, late, arrivals)
+    found = firings.firings(held, late, ("time", "number"), JobSettings(fraction=0.5))
+    assert rows_of(found) == expected
+
+
 def test_stream_and_batch_agree_under_other_settings(spark, odd_dir, tmp_path, configure):
     configure(DELIVERIES_SETTING, 4)
     settings = JobSettings(
