@@ -25,15 +25,20 @@ _SLICE_ELEMENTS = 2**16
 
 
 def map_chunks(
-    rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table], pa.Table],
+    schema: str,
+    pack: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda rows: rows,
 ) -> DataFrame:
     """Apply a function to chunks in which every group is complete, with its rows in any order.
 
     A chunk is one of :func:`in_slices` plus the rest of its first group, so groups must be bounded.
+    ``pack`` can give each slice a smaller form to wait in, and must keep its groups in order.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, _ in in_chunks(in_slices(batches)):
+        for chunk, _ in in_chunks(map(pack, in_slices(batches))):
             yield from function(chunk).to_batches()
 
     return in_group_order(rows, keys).mapInArrow(run, schema)

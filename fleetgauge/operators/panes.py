@@ -53,7 +53,8 @@ def as_points(digests: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarra
 
 
 def gathered(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """Rows that differ only in their points as one row. No point is pooled, and none is sorted."""
+    """Values or digests whose other columns agree, as one row. No point is pooled or sorted."""
+    rows = _as_digests(rows)
     shared = rows.drop_columns(DIGEST_COLUMNS)
     group = _group_numbers(shared, shared.column_names)
     order, firsts = np.argsort(group), np.append(0, np.cumsum(np.bincount(group)))

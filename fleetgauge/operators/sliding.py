@@ -11,15 +11,16 @@ one slide) is reduced to a digest of bounded size first.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import floor_div, nearest_rank
 from fleetgauge.functions.windows import each_window, window_range
 from fleetgauge.operators.chunks import map_chunks
-from fleetgauge.operators.panes import DIGEST_COLUMNS, digest
+from fleetgauge.operators.panes import DIGEST_COLUMNS, digest, gathered
 from fleetgauge.operators.selection import ranges_holding, values_at
 from fleetgauge.operators.skew import in_ranges, split_hot
 from fleetgauge.operators.sweep import Measure, Sweep
@@ -42,7 +43,7 @@ def sliding_exact(samples: DataFrame, key: str, windows: Windows, *measures: Mea
     blocks = in_blocks(samples.select(key, "value", *starts, "last_window"), windows)
     split = split_hot(blocks, [key, "_block"])
     return split.apply(
-        lambda light: _by_sweeping(light, key, windows, measures),
+        lambda light: _by_sweeping(light, key, windows, measures, gathered),
         lambda hot: _by_counting(hot, split.estimated_hot_rows, key, windows, measures),
     )
 
@@ -122,15 +123,21 @@ def _runs_schema(samples: DataFrame, key: str, fields: Mapping[str, str]) -> str
 
 
 def _by_sweeping(
-    blocks: DataFrame, key: str, windows: Windows, measures: Sequence[Measure]
+    blocks: DataFrame,
+    key: str,
+    windows: Windows,
+    measures: Sequence[Measure],
+    pack: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda rows: rows,
 ) -> DataFrame:
     fields = {}
     for measure in measures:
         fields |= {measure.count: "bigint"} | dict.fromkeys(measure.ranks, "double")
     schema, length = _runs_schema(blocks, key, fields), block_length(windows)
-    runs = map_chunks(
-        blocks, [key, "_block"], lambda chunk: Sweep(chunk, key, length).runs(measures), schema
-    )
+
+    def sweep(chunk: pa.Table) -> pa.Table:
+        return Sweep(chunk, key, length).runs(measures)
+
+    runs = map_chunks(blocks, [key, "_block"], sweep, schema, pack)
     return runs.select(key, each_window(), *fields)
 
 

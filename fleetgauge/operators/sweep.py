@@ -3,6 +3,7 @@
 Sorting every window would handle each sample thirty times. Instead a sample enters and leaves an
 axis of windows once, values are replaced by their *codes* (0 for the smallest, 1 for the next), and
 all windows are searched together, one bit at a time. This is a wavelet matrix with signed weights.
+A search takes one *band* of neighbouring values at a time, so its size does not follow the chunk's.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ import pyarrow as pa
 from fleetgauge.functions.numbers import Rank
 from fleetgauge.operators.panes import as_points
 
+_POINTS_PER_BAND = 2**15
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -46,7 +49,7 @@ class Sweep:
         if "values" in samples.column_names:
             self._owners, values, self._weights = as_points(samples)
         else:
-            self._owners, values = slice(None), samples["value"].to_numpy()
+            self._owners, values = np.arange(len(samples)), samples["value"].to_numpy()
             self._weights = optional("weight", 1)
         self.samples, self._key = samples, key
         keys = samples[key].combine_chunks().dictionary_encode()
@@ -58,8 +61,8 @@ class Sweep:
         self._shift = lanes * self._span - self._origin
         self._floor, self.stop = first + self._shift, beyond + self._shift
 
-        self._values, codes = np.unique(values, return_inverse=True)
-        self._codes = codes.astype(np.int32)
+        cuts = range(_POINTS_PER_BAND, len(values), _POINTS_PER_BAND)
+        self._values, self._bands = values, np.split(np.argsort(values), cuts)
 
     def start(self, column: str) -> np.ndarray:
         """Where each sample enters the axis if it counts from the window in a column on."""
@@ -85,27 +88,36 @@ class Sweep:
     def probe(
         self, measure: Measure, start: np.ndarray, stop: np.ndarray, at: np.ndarray
     ) -> dict[str, pa.Array]:
-        """A measure at each position in ``at``, of the samples with ``start <= at < stop``."""
-        search = _Search(self._codes, self._weights, start[self._owners], stop[self._owners], at)
-        counts = search.weight()
+        """A measure at the rising positions ``at``, of the samples with ``start <= at < stop``."""
+        start, stop = np.searchsorted(at, start), np.searchsorted(at, stop)
+
+        def spans(band: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            owners = self._owners[band]
+            return self._weights[band], start[owners], stop[owners]
+
+        counts = sum(_weight_at(len(at), *spans(band)) for band in self._bands)
         columns = {measure.count: pa.array(counts)}
         if measure.ranks:
             ranks = np.array([rank.of_array(counts) for rank in measure.ranks.values()])
-            found = np.zeros_like(ranks)
-            for bit in search.bits:
-                lower = search.weight_of_lower_half(bit)
-                is_higher = ranks > lower
-                found, ranks = 2 * found + is_higher, ranks - lower * is_higher
-                search.follow(bit, is_higher)
-            for name, codes in zip(measure.ranks, found):
-                columns[name] = pa.array(self._values[codes], mask=counts == 0)
+            found = np.zeros(ranks.shape, self._values.dtype)
+            for band in self._bands:
+                weight = _weight_at(len(at), *spans(band))
+                is_inside = (ranks > 0) & (ranks <= weight)
+                if is_inside.any():
+                    codes = np.arange(len(band), dtype=np.int32)
+                    search = _Search(codes, *spans(band), np.nonzero(is_inside)[1])
+                    found[is_inside] = self._values[band[search.codes_at(ranks[is_inside])]]
+                ranks -= weight
+            for name, values in zip(measure.ranks, found):
+                columns[name] = pa.array(values, mask=counts == 0)
         return columns
 
     def standings(self) -> pa.Table:
         """For each sample of weight 0, how many values of its window are lower, or not higher."""
         start, is_asked = self.start("first_window"), self._weights == 0
-        at, codes = start[is_asked], self._codes[is_asked]
-        search = _Search(self._codes, self._weights, start, self.stop, at)
+        all_codes = np.unique(self._values, return_inverse=True)[1].astype(np.int32)
+        at, codes = start[is_asked], all_codes[is_asked]
+        search = _Search(all_codes, self._weights, start, self.stop, at)
         counts, below = search.weight(), np.zeros_like(at)
         for bit in search.bits:
             is_higher = codes & bit > 0
@@ -142,6 +154,16 @@ class _Search:
         """At each position, the weight of the codes that it has not ruled out."""
         return _prefix_sums(self._changes)[self._seen]
 
+    def codes_at(self, ranks: np.ndarray) -> np.ndarray:
+        """Search to the end for the code that has a rank, counted from 1, at each position."""
+        found = np.zeros_like(ranks)
+        for bit in self.bits:
+            lower = self.weight_of_lower_half(bit)
+            is_higher = ranks > lower
+            found, ranks = 2 * found + is_higher, ranks - lower * is_higher
+            self.follow(bit, is_higher)
+        return found
+
     def weight_of_lower_half(self, bit: int) -> np.ndarray:
         return _prefix_sums(self._changes * (self._codes & bit == 0))[self._seen]
 
@@ -154,6 +176,14 @@ class _Search:
         self._codes, self._changes = self._codes[low_first], self._changes[low_first]
 
 
+def _weight_at(count: int, weights: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """At each of the positions below ``count``, the weight that has entered and not yet left."""
+    changes = np.zeros(count + 1, np.int64)
+    np.add.at(changes, start, weights)
+    np.subtract.at(changes, stop, weights)
+    return np.cumsum(changes[:-1])
+
+
 def _prefix_sums(values: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(values) + 1, np.int64)
     sums[1:] = values

@@ -369,3 +369,17 @@ def test_busy_devices_are_served_and_corrected_a_few_at_a_time(
     assert rows_of(outputs.tables.by_device.read(), *RESULT) == [(*key, 40, 38.0) for key in keys]
     outputs.correct()
     assert rows_of(outputs.tables.by_device.read(), *RESULT) == [(*key, 41, 39.0) for key in keys]
+
+
+def test_a_correction_does_not_hold_a_row_per_reading(
+    spark, messages, outputs, tmp_path, short_sweeps
+):
+    outputs = replace(outputs, archive=archive_table(spark, f"{tmp_path}/archive"))
+    events = [("d-1", epoch_ms(at(0)), float(usage)) for usage in range(1, 60_001)]
+    events.insert(-1, ("other", epoch_ms(at(200)), 0.0))
+    messages.send([(n, 0, at(n), event[0], payload(*event)) for n, event in enumerate(events)])
+    messages.run(start_p95_job, outputs)
+    outputs.correct()
+    assert rows_of(outputs.tables.by_device.read(), *RESULT) == [
+        ("d-1", at(end), 60_000, 57_000.0) for end in range(1, 31)
+    ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import defaultdict
 from datetime import timedelta
 from random import Random
@@ -101,6 +102,40 @@ def test_a_sweep_does_not_copy_the_key_of_a_digest_for_each_point():
     ]
 
 
+def test_a_large_block_is_searched_in_little_more_than_its_own_size():
+    values = np.random.default_rng(1).integers(0, 50_000, (300, 2000)).astype(float)
+    rows = [
+        {"key": "d", "_block": 0, "values": points, "weights": [2] * len(points)}
+        | {"first_window": number % 6, "last_window": number % 6}
+        for number, points in enumerate(values)
+    ]
+    chunk = pa.Table.from_pylist(rows)
+    tracemalloc.start()
+    try:
+        runs = Sweep(chunk, "key", 6).runs([MEASURE])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * chunk.nbytes
+    held = [2 * values[window::6].ravel().tolist() for window in range(6)]
+    assert [tuple(run.values()) for run in runs.to_pylist()] == [
+        ("d", w, w, 200_000, *[percentile(held[w], q) for q in FRACTIONS.values()])
+        for w in range(6)
+    ]
+
+
+@pytest.mark.parametrize("operator", OPERATORS)
+def test_results_do_not_depend_on_where_bands_end(spark, configure, monkeypatch, operator):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 11)
+    monkeypatch.setattr("fleetgauge.operators.sweep._POINTS_PER_BAND", 3)
+    events, windows = random_events(), windows_of(60, 10)
+    samples = as_samples(frame(spark, events, EVENTS), windows)
+    assert rows_of(operator(samples, "device_id", windows, MEASURE)) == [
+        (*key, len(values), *[percentile(values, q) for q in FRACTIONS.values()])
+        for key, values in values_by_window(events, 60, 10).items()
+    ]
+
+
 @pytest.mark.parametrize("operator", OPERATORS)
 @pytest.mark.parametrize("shape", [(60, 10), (50, 50), (70, 30)])
 def test_sliding_tumbling_and_uneven_windows(spark, any_group_size, operator, shape):
