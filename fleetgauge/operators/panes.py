@@ -10,6 +10,7 @@ rank.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,10 @@ CELLS = 2048
 
 DIGEST_COLUMNS = ("values", "weights")
 
-# Merging takes about 250 bytes per point, in every Python worker of an executor.
+# Every Python worker of an executor has such a buffer.
 _BUFFERED_POINTS = 2**17
+# Pooling takes about 250 bytes per point, so it takes a buffer's groups a few at a time.
+_POINTS_PER_PART = 2**13
 
 
 def digest_of_one(value: str = "value") -> dict[str, Column]:
@@ -92,14 +95,30 @@ def _merged_in_turn(
         held.append(batch)
         points += _points_in(batch)
         if points > _BUFFERED_POINTS:
-            merged = _merged(pa.concat_batches(held), keys)
-            done = ready(merged)
-            if done:
-                yield merged[:done]
-            held = [merged[done:]]
+            yield from _handed_on(held, keys, ready)
             points = _points_in(held[0])
     if points:
-        yield _merged(pa.concat_batches(held), keys)
+        yield from _handed_on(held, keys, len)
+
+
+def _handed_on(
+    held: list[pa.RecordBatch], keys: Sequence[str], ready: Callable[[pa.RecordBatch], int]
+) -> Iterator[pa.RecordBatch]:
+    """Merge a buffer, and leave in it only the digests that are not ``ready``.
+
+    Rows are copied out of the merge, because a slice would keep all of it alive through the next.
+    """
+    merged = pa.concat_batches(list(_merged(_emptied(held), keys)))
+    done = ready(merged)
+    held.append(merged.take(np.arange(done, len(merged))))
+    for start in range(0, done, _POINTS_PER_PART):
+        yield merged.take(np.arange(start, min(start + _POINTS_PER_PART, done)))
+
+
+def _emptied(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows = pa.concat_batches(held)
+    held.clear()
+    return rows
 
 
 def _all_if_large(digests: pa.RecordBatch) -> int:
@@ -123,25 +142,37 @@ def _as_digests(rows: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _group_numbers(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
-    """The group of each row, counted from 0 in order of appearance."""
+    """The group of each row, counted from 0. With a ``_hash``, groups are in its order."""
     group = np.zeros(len(rows), np.int64)
-    for name in keys:
+    if "_hash" in keys:
+        # A dictionary of the hashes, which nearly all differ, would be larger than the rows.
+        _, group = np.unique(rows["_hash"].to_numpy(), return_inverse=True)
+    for name in [key for key in keys if key != "_hash"]:
         codes = rows[name].dictionary_encode().indices.to_numpy()
-        group = pa.array(group * len(rows) + codes).dictionary_encode().indices.to_numpy()
-        group = group.astype(np.int64)
+        _, group = np.unique(group * len(rows) + codes, return_inverse=True)
     return group
 
 
-def _merged(rows: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
-    """One digest for each group of rows."""
-    group = _group_numbers(rows, keys)
+def _merged(rows: pa.RecordBatch, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """One digest for each group of rows, made in parts of whole groups."""
     owners, values, weights = as_points(rows)
+    group = _group_numbers(rows, keys)[owners]
     # Two plain sorts, the second of group and rank in one word, are far cheaper than a lexsort.
-    by_value = np.argsort(values)
-    order = by_value[np.sort(group[owners[by_value]] << 32 | np.arange(len(values))) % 2**32]
-    owners, values, weights = owners[order], values[order], weights[order]
-    group = group[owners]
-
+    order = np.argsort(values)
+    order = order[np.sort(group[order] << 32 | np.arange(len(values))) % 2**32]
+    group = group[order]
+    starts = np.unique(np.searchsorted(group, group[::_POINTS_PER_PART]))
+    for start, stop in pairwise([*starts, len(order)]):
+        part = order[start:stop]
+        firsts, digests = _pooled(group[start:stop] - group[start], values[part], weights[part])
+        columns = rows.select(keys).take(owners[part[firsts]]).columns
+        yield pa.record_batch(columns + digests, schema=rows.schema)
+
+
+def _pooled(
+    group: np.ndarray, values: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, list[pa.Array]]:
+    """Of points in order of group and value: the first of each group, and the digest columns."""
     firsts = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
     before = np.append(0, np.cumsum(weights))
     share = (before[:-1] - before[firsts][group] + weights / 2) / np.diff(before[firsts])[group]
@@ -153,6 +184,4 @@ def _merged(rows: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
 
     offsets = pa.array(np.searchsorted(cuts, firsts), pa.int32())
     pooled = values[medians], np.diff(before[cuts])
-    columns = rows.select(keys).take(owners[firsts[:-1]]).columns
-    columns += [pa.ListArray.from_arrays(offsets, points) for points in pooled]
-    return pa.record_batch(columns, schema=rows.schema)
+    return firsts[:-1], [pa.ListArray.from_arrays(offsets, points) for points in pooled]

@@ -206,6 +206,37 @@ def test_a_pane_ends_as_one_digest_however_often_the_buffer_fills(spark, configu
     ]
 
 
+def test_a_task_that_merges_again_and_again_holds_one_buffer():
+    keys, size, held = ["device", "first_window", "last_window"], 10_000, []
+    before = pa.total_allocated_bytes()
+
+    def minute(number):
+        device, window = np.arange(size), np.full(size, number)
+        rows = pa.record_batch([device, window, window, 1.0 * device + number], [*keys, "value"])
+        return panes._as_digests(rows.take(device))
+
+    def batches():
+        for number in range(50):
+            held.append(pa.total_allocated_bytes() - before)
+            yield minute(number)
+
+    full = minute(0).nbytes / size * panes._BUFFERED_POINTS
+    seen = np.zeros((size, 50), np.int64)
+    tracemalloc.start()
+    try:
+        for digests in panes._merged_in_turn(batches(), keys, len):
+            _, values, weights = panes.as_points(digests)
+            device, window = digests["device"].to_numpy(), digests["last_window"].to_numpy()
+            assert np.array_equal(values, device + window)
+            seen[device, window] += weights
+        _, working = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (seen == 1).all()
+    assert max(held) < full
+    assert working < 2 * full
+
+
 def test_more_full_digests_make_more_chunks_and_not_larger_ones(spark):
     def sizes(chunk):
         groups = chunk.group_by("key").aggregate([([], "count_all")])
